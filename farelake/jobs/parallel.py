@@ -1,0 +1,17 @@
+"""Running independent Spark actions side by side, so that small ones don't leave the cluster idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run the actions under the caller's job group and return their results, or raise once all have ended."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

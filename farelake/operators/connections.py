@@ -1,0 +1,162 @@
+"""Journeys made of separately bought tickets."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from farelake.functions.times import seconds_between, time_literal
+from farelake.operators.history import FareHistory
+from farelake.operators.shopping import TRIP
+from farelake.operators.skew import join_summary
+from farelake.schemas import PARTY, ROUTE
+from farelake.sources.scratch import Scratch, materialize
+
+_MICROSECOND = timedelta(microseconds=1)
+_CHAIN_PRICE = "decimal(18,2)"
+
+
+def self_transfer_fares(
+    history: FareHistory, min_wait: timedelta = timedelta(hours=2), max_wait: timedelta = timedelta(hours=24)
+) -> DataFrame:
+    """For each tracked route and date, the cheapest two tickets through a third airport.
+
+    Both are latest fares for the same party, cabin and currency, with a wait of ``min_wait`` to ``max_wait``
+    between them. ``through_price`` is the cheapest single ticket for comparison.
+    """
+    if max_wait <= min_wait:
+        raise ValueError("max_wait must be longer than min_wait.")
+    ticket = F.struct(F.col("price_total").alias("price"), "snapshot_id")
+    snapshots = history.latest().with_positive_prices().snapshots
+    flights = snapshots.groupBy("search_id", "departure_time", "arrival_time").agg(F.min(ticket).alias("ticket"))
+    legs = materialize(history.with_search(flights).select(*TRIP, "departure_time", "arrival_time", "ticket"))
+
+    arrivals = (
+        legs.where(F.col("arrival_time").isNotNull())
+        .withColumnsRenamed({"destination_iata": "via_iata", "ticket": "first"})
+        .join(_detours(history.routes), ["origin_iata", "via_iata"])
+        .select(*TRIP, "via_iata", "first", (_micros("arrival_time") + min_wait // _MICROSECOND).alias("moment"))
+    )
+    departures = (
+        legs.where(F.col("departure_time").isNotNull())
+        .withColumnsRenamed({"origin_iata": "via_iata", "ticket": "second"})
+        .select("via_iata", "destination_iata", *PARTY, "second", _micros("departure_time").alias("moment"))
+    )
+    journey = F.struct(
+        (F.col("first.price") + F.col("second.price")).alias("total_price"),
+        F.col("first.snapshot_id").alias("first_snapshot_id"),
+        F.col("second.snapshot_id").alias("second_snapshot_id"),
+        "via_iata",
+    )
+    connected = _with_cheapest_onward(arrivals, departures, (max_wait - min_wait) // _MICROSECOND)
+    best = connected.groupBy(*TRIP).agg(F.min(journey).alias("best"))
+    through = legs.groupBy(*TRIP).agg(F.min("ticket.price").alias("through_price"))
+    return best.join(through, list(TRIP), "left").select(
+        *TRIP,
+        "best.via_iata",
+        "best.first_snapshot_id",
+        "best.second_snapshot_id",
+        "best.total_price",
+        "through_price",
+    )
+
+
+def cheapest_ticket_chains(
+    history: FareHistory, starts: int = 10, adults: int = 1, cabin: str = "ECONOMY", currency: str = "GBP"
+) -> DataFrame:
+    """The cheapest chain of tickets from the ``starts`` best-connected airports to all they can reach.
+
+    A ticket costs the lowest positive price ever seen on its route for the given party; dates are ignored.
+    Of equally cheap chains the shortest wins. Each pass extends only the chains that the previous pass
+    improved, until none does, so there is no limit on a chain's length.
+    """
+    scratch = Scratch(history.routes.sparkSession)
+    party = (F.col("adults") == adults) & (F.col("cabin") == cabin) & (F.col("currency") == currency)
+    snapshots = history.with_positive_prices().snapshots
+    lows = history.with_search(snapshots.groupBy("search_id").agg(F.min("price_total").alias("price")))
+    tickets = scratch.table(lows.where(party).groupBy(*ROUTE).agg(F.min("price").alias("through_price")))
+
+    hubs = tickets.groupBy("origin_iata").count().orderBy(F.desc("count"), "origin_iata").limit(starts)
+    chains = tickets.join(hubs, "origin_iata", "left_semi").select(
+        *ROUTE, _chain(F.col("through_price"), F.lit(1)), F.lit(True).alias("improved")
+    )
+    chains = scratch.table(chains)
+    while not chains.where("improved").isEmpty():
+        chains = scratch.table(_extend(_extend(chains, tickets), tickets))
+
+    elsewhere = chains.where(F.col("origin_iata") != F.col("destination_iata"))
+    return elsewhere.join(tickets, list(ROUTE), "left").select(*ROUTE, "chain.*", "through_price")
+
+
+def _micros(time: str) -> Column:
+    return (seconds_between(time_literal(datetime(1970, 1, 1)), F.col(time)) * 1_000_000).cast("bigint")
+
+
+def _detours(routes: DataFrame) -> DataFrame:
+    """Every origin, via and destination airport whose three connecting routes all exist.
+
+    Pairing each route into a hub with each route out of it would be quadratic. Instead every direct route
+    tries the neighbours of whichever of its two ends has fewer, and then looks up the remaining leg.
+    """
+    pairs = routes.select(*ROUTE).where(F.col("origin_iata") != F.col("destination_iata")).distinct()
+    first_legs = pairs.toDF("origin_iata", "via_iata")
+    second_legs = pairs.toDF("via_iata", "destination_iata")
+    ways_out = pairs.groupBy("origin_iata").agg(F.count("*").alias("ways_out"))
+    ways_in = pairs.groupBy("destination_iata").agg(F.count("*").alias("ways_in"))
+    direct = join_summary(join_summary(pairs, ways_out, ["origin_iata"]), ways_in, ["destination_iata"])
+
+    origin_is_quieter = F.col("ways_out") <= F.col("ways_in")
+    from_origin = direct.where(origin_is_quieter).join(first_legs, "origin_iata")
+    from_destination = direct.where(~origin_is_quieter).join(second_legs, "destination_iata")
+    return (
+        from_origin.join(second_legs, second_legs.columns, "left_semi")
+        .unionByName(from_destination.join(first_legs, first_legs.columns, "left_semi"))
+        .select("origin_iata", "via_iata", "destination_iata")
+    )
+
+
+def _with_cheapest_onward(arrivals: DataFrame, departures: DataFrame, span: int) -> DataFrame:
+    """Give arrivals the cheapest ``second`` ticket that leaves within ``span`` after their ``moment``.
+
+    Time is cut into blocks of that span, so a traveller's window is the tail of one block and the head of
+    the next. Each half is a running minimum over arrivals and departures sorted together, and no arrival
+    is ever paired with all its departures. An arrival comes out once for each half that has a ticket.
+    """
+    offset = F.pmod("moment", F.lit(span))
+    block = F.col("moment") - offset
+    head_block = F.when(F.col("first").isNotNull(), block + span).otherwise(block)
+    halves = F.array(
+        F.struct(F.lit("tail").alias("half"), block.alias("block"), (-offset).alias("reach")),
+        F.struct(F.lit("head").alias("half"), head_block.alias("block"), offset.alias("reach")),
+    )
+    half_block = Window.partitionBy("via_iata", "destination_iata", *PARTY, "half", "block")
+    reachable = half_block.orderBy("reach").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        arrivals.unionByName(departures, allowMissingColumns=True)
+        .select("*", F.inline(halves))
+        .withColumn("second", F.min("second").over(reachable))
+        .dropna(subset=["first", "second"])
+    )
+
+
+def _chain(total_price: Column, tickets: Column) -> Column:
+    chain = F.struct(total_price.cast(_CHAIN_PRICE).alias("total_price"), tickets.alias("tickets"))
+    return chain.alias("chain")
+
+
+def _extend(chains: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Add one ticket to each improved chain and keep the best chain between any two airports."""
+    onward = tickets.withColumnRenamed("origin_iata", "via_iata")
+    longer = _chain(F.col("chain.total_price") + F.col("through_price"), F.col("chain.tickets") + 1)
+    attempts = (
+        chains.where("improved")
+        .withColumnRenamed("destination_iata", "via_iata")
+        .join(onward, "via_iata")
+        .select(*ROUTE, longer, "improved")
+    )
+    # False sorts first, so a known chain wins a tie and is not extended again.
+    contenders = chains.withColumn("improved", F.lit(False)).unionByName(attempts)
+    best = contenders.groupBy(*ROUTE).agg(F.min(F.struct("chain", "improved")).alias("best"))
+    return best.select(*ROUTE, "best.*")

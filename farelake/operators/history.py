@@ -1,0 +1,92 @@
+"""The price history: snapshots, the searches that asked for them, and the routes of those searches."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Up to this many search ids are handed to the snapshot scan as a filter; more are joined.
+MAX_FILTER_IDS = 1000
+
+
+@dataclass(frozen=True)
+class FareHistory:
+    """Three tables that together give *fares*: snapshots whose search and route both exist.
+
+    The tables stay apart so that an operator can reduce the snapshots per search before it joins anything.
+    ``recent`` may name a part of the snapshots that is known to include the latest collection.
+    """
+
+    snapshots: DataFrame
+    configs: DataFrame
+    routes: DataFrame
+    recent: DataFrame | None = None
+
+    def with_search(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Add the columns of the search and its route to rows that have a ``search_id``.
+
+        Both tables grow with the data, so neither is hinted: Spark broadcasts each only while it is small.
+        """
+        return rows.join(self.configs, "search_id", how).join(self.routes, "route_id", how)
+
+    def fares(self) -> DataFrame:
+        """One row per fare. ``currency`` is the one asked for and ``offer_currency`` the one quoted."""
+        return self.with_search(self.snapshots.withColumnRenamed("currency", "offer_currency"))
+
+    def where(self, condition: Column) -> FareHistory:
+        """The history of the snapshots that meet ``condition``."""
+        return replace(self, snapshots=self.snapshots.where(condition), recent=None)
+
+    def with_positive_prices(self) -> FareHistory:
+        """The history without missing, zero and negative prices."""
+        return self.where(F.col("price_total") > 0)
+
+    def latest_collection(self) -> DataFrame:
+        """One row with the newest ``collected_at`` of all snapshots, whether or not they are fares."""
+        return self._newest_rows.agg(F.max("collected_at").alias("latest_collected_at"))
+
+    def latest(self) -> FareHistory:
+        """The latest collection alone. A route that it missed has no latest fares."""
+        latest = self._newest_rows.where(F.col("collected_at") == self.latest_collection().scalar())
+        return replace(self, snapshots=latest, recent=None)
+
+    def of_trip(self, origin: str, destination: str, departure_date: date | str) -> FareHistory:
+        """The history of one route and departure date, over all parties, cabins and currencies."""
+        routes = self.routes.where(is_route(origin, destination))
+        configs = self.configs.where(F.col("departure_date") == F.lit(departure_date).cast("date"))
+        searches = configs.join(routes, "route_id", "left_semi").select("search_id")
+        ids = [row.search_id for row in searches.take(MAX_FILTER_IDS + 1)]
+        if len(ids) <= MAX_FILTER_IDS:
+            snapshots = self.snapshots.where(F.col("search_id").isin(ids))
+        else:
+            snapshots = self.snapshots.join(searches, "search_id", "left_semi")
+        return FareHistory(snapshots, configs, routes)
+
+    @property
+    def _newest_rows(self) -> DataFrame:
+        return self.snapshots if self.recent is None else self.recent
+
+
+def is_route(origin: str, destination: str) -> Column:
+    """Whether a row belongs to this route, in this direction."""
+    return (F.col("origin_iata") == origin) & (F.col("destination_iata") == destination)
+
+
+def collection_lows(snapshots: DataFrame) -> DataFrame:
+    """Each search's lowest ``price`` per ``collected_at``.
+
+    However many offers a search has, this leaves it one row per collection, so windows over a search's
+    lows are as long as the schedule and no longer.
+    """
+    priced = snapshots.where(F.col("price_total").isNotNull())
+    return priced.groupBy("search_id", "collected_at").agg(F.min("price_total").alias("price"))
+
+
+def daily_lows(snapshots: DataFrame) -> DataFrame:
+    """Each search's lowest price, ``day_low``, per calendar date of collection, ``price_date``."""
+    priced = snapshots.where(F.col("price_total").isNotNull())
+    per_day = priced.groupBy("search_id", F.to_date("collected_at").alias("price_date"))
+    return per_day.agg(F.min("price_total").alias("day_low"))
