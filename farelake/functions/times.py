@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from farelake.schemas import TIME
 
+EPOCH = datetime(1970, 1, 1)
 DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK_PATTERN = r"[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
 _OFFSET_PATTERN = r"Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9]"
@@ -33,6 +34,12 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(as_utc(moment).isoformat()).cast(TIME)
 
 
+def current_utc_time() -> Column:
+    """The UTC time at which the query, or a stream's micro-batch, started."""
+    elapsed = F.unix_micros(F.current_timestamp()) * F.expr("INTERVAL 1 MICROSECOND")
+    return time_literal(EPOCH) + elapsed
+
+
 def strict_date(text: Column) -> Column:
     """The date written exactly as ``yyyy-MM-dd``; null for any other text and for impossible dates."""
     return F.when(text.rlike(rf"\A{DATE_PATTERN}\z"), text.try_cast("date"))

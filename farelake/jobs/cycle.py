@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -50,7 +50,7 @@ def run_cycle(
     )
     today = as_utc(now).date()
     collected = store.fare_snapshots.read().where(collected_between(today, today))
-    new_lows = cheapest_by_route(replace(store.history(), snapshots=collected))
+    new_lows = cheapest_by_route(store.history_of(collected))
     after = materialize(merge_cheapest(before, new_lows))
 
     alerts = raise_alerts(after, thresholds, store.outbox, now, channels).alerts

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.times import seconds_between, time_literal
+from farelake.functions.times import EPOCH, seconds_between, time_literal
 from farelake.operators.history import FareHistory
 from farelake.operators.shopping import TRIP
 from farelake.operators.skew import join_summary
@@ -91,7 +91,7 @@ def cheapest_ticket_chains(
 
 
 def _micros(time: str) -> Column:
-    return (seconds_between(time_literal(datetime(1970, 1, 1)), F.col(time)) * 1_000_000).cast("bigint")
+    return (seconds_between(time_literal(EPOCH), F.col(time)) * 1_000_000).cast("bigint")
 
 
 def _detours(routes: DataFrame) -> DataFrame:

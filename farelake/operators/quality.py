@@ -92,6 +92,19 @@ def route_totals(history: FareHistory) -> DataFrame:
     return routes.fillna({"search_count": 0, "snapshot_count": 0}).select(*ROUTE, *totals)
 
 
+def run_totals(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The audit row of every run that a store ingested itself, with what it really holds for that run."""
+    stored = snapshots.where(F.col("run_id").isNotNull()).groupBy("run_id")
+    totals = stored.agg(F.count("*").alias("rows_written"), F.sum("price_total").alias("price_sum"))
+    return (
+        runs.where(F.col("rows_written").isNotNull())
+        .drop("rows_written")
+        .join(totals, "run_id", "left")
+        .fillna({"rows_written": 0})
+        .select("run_id", "started_at", "status", "rows_inserted", "rows_written", "price_sum", "error_message")
+    )
+
+
 def run_health(runs: DataFrame) -> DataFrame:
     """Per day, the outcomes, rows and run times of the ingest job. Unfinished runs have no run time."""
     runs = runs.withColumn("run_date", F.to_date("started_at"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from farelake.jobs.ingest import ingest, pending_batch
 from farelake.jobs.loading import upsert_routes, upsert_search_configs
-from farelake.operators.history import FareHistory
 from farelake.operators.quality import route_totals
 from farelake.plans.common import ANSWERS_CTE, FARES_CTE, OFFERS_CTE, scratch_store
 from farelake.schemas import OFFER_DETAILS, ROUTE, SEARCH_SETTINGS
@@ -147,7 +146,7 @@ def snapshot_append(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, tables)
     with pending_batch(tables.read("search_responses"), store) as batch:
         added = batch.store_offers()
-    fares = FareHistory(added, store.search_configs.read(), store.routes.read()).fares()
+    fares = store.history_of(added).fares()
     return fares.select(
         "snapshot_id", "run_id", *ROUTE, *SEARCH_SETTINGS, *OFFER_DETAILS, "offer_currency", "collected_at"
     )

@@ -1 +1,41 @@
-"""Models fitted to the price history."""
+"""Models fitted to the price history. Their tests measure accuracy, as no SQL states their results."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farelake.jobs import training
+from farelake.models import carrier_effects
+from farelake.plans.common import scratch_output
+from farelake.sources.inputs import InputTables
+
+
+def carrier_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much dearer or cheaper each airline is than its rivals on the same searches."""
+    return carrier_effects.carrier_price_effects(InputTables(spark, data_dir).read("fare_snapshots"))
+
+
+def fare_price_model(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 3, 21)) -> DataFrame:
+    """The expected price of every fare from ``cutoff`` on, learnt from the fares before it."""
+    report = training.train_fare_prices(InputTables(spark, data_dir).history(), cutoff, scratch_output(spark))
+    return report.predictions.select("snapshot_id", "price_total", "predicted_price")
+
+
+def price_drop_prediction(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 3, 21)) -> DataFrame:
+    """For every search and day from ``cutoff`` on, the chance of a lower price within a week."""
+    history = InputTables(spark, data_dir).history()
+    return training.train_price_drops(history, cutoff, scratch_output(spark)).predictions
+
+
+def price_forecast(spark: SparkSession, data_dir: str, start: date = date(2025, 3, 28)) -> DataFrame:
+    """Each active search's expected lowest price, with a range, for the week from ``start``."""
+    history = InputTables(spark, data_dir).history()
+    return training.publish_forecast(history, start, scratch_output(spark)).predictions
+
+
+def route_price_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+    """Routes grouped by how often and how far their prices move."""
+    history = InputTables(spark, data_dir).history()
+    return training.publish_route_clusters(history, scratch_output(spark), clusters).predictions

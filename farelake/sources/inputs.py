@@ -33,7 +33,11 @@ class InputTables:
 
     def history(self) -> FareHistory:
         """The snapshots with their searches and routes."""
-        return FareHistory(self.read("fare_snapshots"), self.read("search_configs"), self.read("routes"))
+        return self.history_of(self.read("fare_snapshots"))
+
+    def history_of(self, snapshots: DataFrame) -> FareHistory:
+        """Other ``snapshots`` with the searches and routes of this folder."""
+        return FareHistory(snapshots, self.read("search_configs"), self.read("routes"))
 
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:

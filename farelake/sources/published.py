@@ -62,10 +62,12 @@ class Publication:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A table of the version in force."""
-        current = self.current()
-        if current is None:
-            raise FileNotFoundError(f"Nothing has been published in {self.folder.path} yet.")
-        return current.read(name, schema)
+        return self._published()[-1].read(name, schema)
+
+    def read_all(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A table to which every version adds rows, rather than replacing it."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*(f"{version.path}/{name}" for version in self._published()))
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[Version]:
@@ -76,3 +78,8 @@ class Publication:
         name = f"version-{number:012d}-{uuid4().hex}"
         yield Version(self.spark, f"{self.folder.path}/{name}")
         self.folder.touch(f"{name}/{_MARKER}")
+
+    def _published(self) -> list[Version]:
+        if versions := self.versions():
+            return versions
+        raise FileNotFoundError(f"Nothing has been published in {self.folder.path} yet.")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farelake import schemas
@@ -79,13 +81,12 @@ class FareStore:
 
     def history(self) -> FareHistory:
         """The price history as it stands now. Later appends don't show in the returned frames."""
-        names = schemas.FARE_SNAPSHOTS.names
-        return FareHistory(
-            self.fare_snapshots.read().select(*names),
-            self.search_configs.read(),
-            self.routes.read(),
-            recent=self.fare_snapshots.read_recent().select(*names),
-        )
+        history = self.history_of(self.fare_snapshots.read())
+        return replace(history, recent=self.fare_snapshots.read_recent())
+
+    def history_of(self, snapshots: DataFrame) -> FareHistory:
+        """Some ``snapshots``, such as newly arrived ones, with the searches and routes stored now."""
+        return FareHistory(snapshots, self.search_configs.read(), self.routes.read())
 
     def highest_id(self, column: str) -> int:
         """The greatest value of an id in any table that holds or refers to it, at least 0."""
