@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
+_END_MARK = "end_of_document"
 # A number this long may not survive being read as a double.
 _LONG_NUMBER = r"[0-9.]{17}"
 
@@ -28,7 +28,7 @@ def parse_document(text: Column) -> Column:
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed with a
     mark behind it, which is found in its place only if the text was exactly one value.
     """
-    return evaluated_once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
+    return evaluated_once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":{{}}}}]'))))
 
 
 def document_get(document: Column, path: str, data_type: str) -> Column:
@@ -38,7 +38,7 @@ def document_get(document: Column, path: str, data_type: str) -> Column:
 
 def is_document(document: Column) -> Column:
     """Whether the parsed text was JSON."""
-    return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK)
+    return F.try_variant_get(document, f"$[1].{_END_MARK}", "struct<>").isNotNull()
 
 
 def is_object(document: Column) -> Column:
@@ -67,7 +67,10 @@ def array_text(text: Column, document: Column, path: str) -> Column:
 
 
 def value_text(value: Column) -> Column:
-    """A string variant's content, or the JSON of any other; null for a missing value or a JSON null."""
+    """A string variant's content, or the JSON of any other; null for a missing value or a JSON null.
+
+    This is the dearest step in reading an offer, so take it once per value.
+    """
     return F.try_variant_get(value, "$", "string")
 
 

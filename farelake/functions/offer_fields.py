@@ -1,48 +1,29 @@
-"""Readers for single fields of a raw offer. Each takes a variant and never raises."""
+"""Readers for the text of an offer's price and duration. They give null for bad input and never raise."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelake.functions.documents import is_string, value_text
-from farelake.functions.times import written_time
 from farelake.schemas import PRICE
 
 _PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
-def is_absent(value: Column) -> Column:
-    """Whether a field is missing or an explicit null."""
-    return value_text(value).isNull()
+def read_price(text: Column, is_quoted: Column) -> Column:
+    """A JSON number or quoted plain decimal, rounded to cents; null if it is neither or is too large."""
+    return F.when(text.rlike(_PLAIN_NUMBER) | ~is_quoted, text.try_cast(PRICE))
 
 
-def price(value: Column) -> Column:
-    """A number or plain decimal text, rounded to cents; null if it is neither or is too large."""
-    text = value_text(value)
-    return F.when(text.rlike(_PLAIN_NUMBER) | ~is_string(value), text.try_cast(PRICE))
-
-
-def duration_minutes(value: Column) -> Column:
-    """Minutes in a duration such as ``PT7H5M``; 0 if absent and null if unreadable.
+def read_duration(text: Column, is_quoted: Column) -> Column:
+    """Minutes in a quoted duration such as ``PT7H5M``; 0 if there is none and null if it is unreadable.
 
     Only the first digits directly before ``H`` and before ``M`` count, so days and seconds are ignored.
     """
-    text = value_text(value)
 
     def amount(unit: str) -> Column:
         digits = F.regexp_extract(text, f"(?<![0-9])([0-9]++){unit}", 1)
         return F.when(text.contains(unit), digits.try_cast("int")).otherwise(0).cast("bigint")
 
     minutes = (amount("H") * 60 + amount("M")).try_cast("int")
-    return F.when(text.isNull(), 0).when(is_string(value), minutes)
-
-
-def flight_time(value: Column) -> Column:
-    """The local time of a departure or arrival; null if absent or unreadable."""
-    return written_time(value_text(value))
-
-
-def is_code(value: Column, max_length: int) -> Column:
-    """Whether a field is absent or a string of at most ``max_length`` characters."""
-    return is_absent(value) | (is_string(value) & (F.length(value_text(value)) <= max_length))
+    return F.when(text.isNull(), 0).when(is_quoted, minutes)

@@ -11,9 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.documents import string_value
-from farelake.functions.offer_fields import flight_time
-from farelake.functions.times import seconds_between
+from farelake.functions.documents import string_value, value_text
+from farelake.functions.times import seconds_between, written_time
 from farelake.operators.offers import is_valid, read_offers
 from farelake.operators.responses import OFFER_KEY, delivered_offers, distinct_responses, read_answers
 
@@ -53,7 +52,8 @@ def offer_layovers(responses: DataFrame) -> DataFrame:
     )
     inbound, onward = F.get("segments", F.col("stop") - 1), F.get("segments", "stop")
     airport = string_value(inbound["arrival"]["iataCode"])
-    seconds = seconds_between(flight_time(inbound["arrival"]["at"]), flight_time(onward["departure"]["at"]))
+    landing, take_off = value_text(inbound["arrival"]["at"]), value_text(onward["departure"]["at"])
+    seconds = seconds_between(written_time(landing), written_time(take_off))
     stops = itineraries.withColumn("stop", F.explode(F.sequence(F.lit(1), F.array_size("segments") - 1))).select(
         *OFFER_KEY,
         "itinerary_pos",

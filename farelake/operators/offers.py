@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions import offer_fields as fields
-from farelake.functions.documents import evaluated_once, value_text
+from farelake.functions.documents import evaluated_once, is_string, value_text
+from farelake.functions.offer_fields import read_duration, read_price
+from farelake.functions.times import written_time
 from farelake.schemas import MAX_LENGTHS
 
 FARE_FIELDS = (
@@ -31,16 +35,24 @@ _OFFER = f"""struct<
     validatingAirlineCodes: array<variant>
 >"""
 
-# Keys that must be present, if only as an explicit null.
-_REQUIRED = (
-    "first.carrierCode",
-    "first.departure.iataCode",
-    "first.departure.at",
-    "last.arrival.iataCode",
-    "last.arrival.at",
-    "price.grandTotal",
-    "price.currency",
-)
+# Where each field of a fare stands in the offer.
+_SEGMENTS = "get(_offer.itineraries, 0).segments"
+_FIRST, _LAST = f"try_element_at({_SEGMENTS}, 1)", f"try_element_at({_SEGMENTS}, -1)"
+_SOURCES = {
+    "origin_iata": f"{_FIRST}.departure.iataCode",
+    "destination_iata": f"{_LAST}.arrival.iataCode",
+    "departure_time": f"{_FIRST}.departure.at",
+    "arrival_time": f"{_LAST}.arrival.at",
+    "carrier_code": f"{_FIRST}.carrierCode",
+    "validating_airline_code": "get(_offer.validatingAirlineCodes, 0)",
+    "duration_minutes": "get(_offer.itineraries, 0).duration",
+    "price_total": "_offer.price.grandTotal",
+    "currency": "_offer.price.currency",
+}
+# The key of any other field must be present, if only as an explicit null.
+_OPTIONAL = ("validating_airline_code", "duration_minutes")
+_TIMES = ("departure_time", "arrival_time")
+_CODES = ("carrier_code", "validating_airline_code", "currency")
 
 
 def read_offers(offers: DataFrame) -> DataFrame:
@@ -56,21 +68,15 @@ def read_offers(offers: DataFrame) -> DataFrame:
     - ``time``: the first departure or the last arrival is no real ISO 8601 time;
     - ``code``: an airline or currency code is no string, or is too long to store.
     """
-    segments = F.get("_shape.itineraries", 0)["segments"]
-    raw = F.struct(
-        F.get(segments, 0).alias("first"),
-        F.try_element_at(segments, F.lit(-1)).alias("last"),
-        F.array_size(segments).alias("segment_count"),
-        F.get("_shape.itineraries", 0)["duration"].alias("duration"),
-        F.get("_shape.validatingAirlineCodes", 0).alias("seller"),
-        F.col("_shape.price").alias("price"),
-    )
+    values = F.struct(*(F.expr(f"{source} AS {name}") for name, source in _SOURCES.items()))
+    texts = F.struct(*(value_text(_value(name)).alias(name) for name in _SOURCES))
     return (
-        offers.withColumn("_shape", F.try_variant_get("offer", "$", _OFFER))
-        .withColumns({"_raw": raw, "itineraries": F.col("_shape.itineraries")})
-        .withColumn("fare", _fare())
+        offers.withColumn("_offer", F.try_variant_get("offer", "$", _OFFER))
+        .withColumn("_values", values)
+        .withColumn("_texts", texts)
+        .withColumns({"fare": _fare(), "itineraries": F.col("_offer.itineraries")})
         .withColumn("reject_reason", evaluated_once(_reject_reason()))
-        .drop("_shape", "_raw")
+        .drop("_offer", "_values", "_texts")
     )
 
 
@@ -84,41 +90,35 @@ def rejected_text() -> Column:
     return F.when(~is_valid(), F.to_json("offer"))
 
 
-def _raw(path: str) -> Column:
-    return F.col(f"_raw.{path}")
+def _value(name: str) -> Column:
+    return F.col(f"_values.{name}")
+
+
+def _text(name: str) -> Column:
+    return F.col(f"_texts.{name}")
 
 
 def _fare() -> Column:
-    return F.struct(
-        value_text(_raw("first.departure.iataCode")).alias("origin_iata"),
-        value_text(_raw("last.arrival.iataCode")).alias("destination_iata"),
-        fields.flight_time(_raw("first.departure.at")).alias("departure_time"),
-        fields.flight_time(_raw("last.arrival.at")).alias("arrival_time"),
-        value_text(_raw("first.carrierCode")).alias("carrier_code"),
-        value_text(_raw("seller")).alias("validating_airline_code"),
-        (_raw("segment_count") - 1).alias("stops"),
-        fields.duration_minutes(_raw("duration")).alias("duration_minutes"),
-        fields.price(_raw("price.grandTotal")).alias("price_total"),
-        value_text(_raw("price.currency")).alias("currency"),
-    )
+    typed = {
+        **{name: written_time(_text(name)) for name in _TIMES},
+        "stops": F.expr(f"array_size({_SEGMENTS}) - 1"),
+        "duration_minutes": read_duration(_text("duration_minutes"), is_string(_value("duration_minutes"))),
+        "price_total": read_price(_text("price_total"), is_string(_value("price_total"))),
+    }
+    return F.struct(*((typed[name] if name in typed else _text(name)).alias(name) for name in FARE_FIELDS))
 
 
 def _reject_reason() -> Column:
-    def unreadable(name: str, path: str) -> Column:
-        return F.isnull(f"fare.{name}") & ~fields.is_absent(_raw(path))
-
-    key_is_missing = F.expr(" OR ".join(f"_raw.{path} IS NULL" for path in _REQUIRED))
-    bad_departure = unreadable("departure_time", "first.departure.at")
-    bad_arrival = unreadable("arrival_time", "last.arrival.at")
-    codes_fit = (
-        fields.is_code(_raw("first.carrierCode"), MAX_LENGTHS["carrier_code"])
-        & fields.is_code(_raw("seller"), MAX_LENGTHS["validating_airline_code"])
-        & fields.is_code(_raw("price.currency"), MAX_LENGTHS["currency"])
-    )
+    missing_keys = [_value(name).isNull() for name in _SOURCES if name not in _OPTIONAL]
+    bad_times = [_text(name).isNotNull() & F.isnull(f"fare.{name}") for name in _TIMES]
+    bad_codes = [
+        _text(name).isNotNull() & (~is_string(_value(name)) | (F.length(_text(name)) > MAX_LENGTHS[name]))
+        for name in _CODES
+    ]
     return (
-        F.when(key_is_missing, "structure")
+        F.when(reduce(or_, missing_keys), "structure")
         .when(F.isnull("fare.price_total"), "price")
         .when(F.isnull("fare.duration_minutes"), "duration")
-        .when(bad_departure | bad_arrival, "time")
-        .when(~codes_fit, "code")
+        .when(reduce(or_, bad_times), "time")
+        .when(reduce(or_, bad_codes), "code")
     )
