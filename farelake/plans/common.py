@@ -17,7 +17,8 @@ DEFAULT_CLOCK = datetime(2025, 4, 6, 6, 0, 0)
 
 def scratch_store(spark: SparkSession, base: InputTables | None = None) -> FareStore:
     """A new store that lasts as long as the application, empty or holding the tables of ``base``."""
-    return FareStore(spark, scratch_location(spark), base)
+    location = scratch_location(spark)
+    return FareStore.over(base, location) if base else FareStore(spark, location)
 
 
 def scratch_output(spark: SparkSession) -> Publication:

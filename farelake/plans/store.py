@@ -21,7 +21,7 @@ def fare_store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     history, store = InputTables(spark, data_dir), scratch_store(spark)
     set_up_store(store, history)
     set_up_store(store, history)
-    return quality.table_profile({name: table.read() for name, table in store.core_tables.items()})
+    return quality.table_profile(store.read_core_tables())
 
 
 FARE_STORE_SETUP_SQL = " UNION ALL ".join(
@@ -34,6 +34,14 @@ FARE_STORE_SETUP_SQL = " UNION ALL ".join(
 )
 
 
+def fare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open the history in place as a store, copying nothing, and return a profile of each table."""
+    return quality.table_profile(scratch_store(spark, InputTables(spark, data_dir)).read_core_tables())
+
+
+FARE_TABLES_SQL = FARE_STORE_SETUP_SQL
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored rows break each of the store's rules."""
     tables = InputTables(spark, data_dir)

@@ -1,0 +1,57 @@
+"""Readers for folders in which each file is one document: archived JSON and hand-written watchlists."""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from farelake.schemas import WATCHLISTS
+
+
+def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of ``file_name`` and ``content`` per file of a folder, each file read whole."""
+    files = spark.read.format("binaryFile").load(str(folder))
+    filled = files.select(_file_name(), F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
+    # Spark lists empty files but gives no row for them.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    empty = listed.select(_file_name("uri")).join(filled, "file_name", "left_anti")
+    return filled.unionByName(empty.withColumn("content", F.lit("")))
+
+
+def stream_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of ``file_name`` and ``content`` of the non-empty files that appear in a folder."""
+    files = spark.readStream.text(str(folder), wholetext=True)
+    return files.select(_file_name(), F.make_valid_utf8("value").alias("content"))
+
+
+def read_watchlist_files(spark: SparkSession, path: str) -> DataFrame:
+    """Watchlists from YAML files, one each, whose keys are the columns of the watchlist table.
+
+    ``path`` may be a file, a folder or a glob. A file without a ``watchlist_id`` gets one from its name.
+    """
+    try:
+        import yaml
+    except ImportError as missing:
+        raise ImportError("Reading YAML watchlists needs PyYAML, which the extra farelake[yaml] adds.") from missing
+
+    def as_json(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: json.dumps(yaml.safe_load(text) or {}, default=str))
+
+    parsed = F.from_json(F.pandas_udf(as_json, "string")("value"), WATCHLISTS, {"mode": "FAILFAST"})
+    return (
+        spark.read.text(str(path), wholetext=True)
+        .select(_file_name(), parsed.alias("watchlist"))
+        .select("file_name", "watchlist.*")
+        .withColumn("watchlist_id", F.coalesce("watchlist_id", F.xxhash64("file_name")))
+        .drop("file_name")
+    )
+
+
+def _file_name(uri: str = "_metadata.file_path") -> Column:
+    # url_decode would read a plain plus sign as a space.
+    encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")

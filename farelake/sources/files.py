@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,23 @@ class Folder:
         """Make an empty file in the folder."""
         self._fs.createNewFile(self._to_hadoop(f"{self.path}/{name}"))
 
+    def write_note(self, name: str, text: str) -> None:
+        """Keep a short text in a new file."""
+        with closing(self._fs.create(self._to_hadoop(f"{self.path}/{name}"), False)) as stream:
+            stream.write(text.encode())
+
+    def read_note(self, name: str) -> str | None:
+        """A text kept by :meth:`write_note`, if there is one."""
+        path = self._to_hadoop(f"{self.path}/{name}")
+        if not self._fs.exists(path):
+            return None
+        with closing(self._fs.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def uri(self) -> str:
+        """The folder's absolute name, with its file system."""
+        return self._fs.makeQualified(self._root).toString()
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder below ``parent``, removed at the latest when the application ends.

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.operators.history import FareHistory
@@ -14,7 +13,7 @@ from farelake.schemas import INPUT_TABLES
 
 @dataclass(frozen=True)
 class InputTables:
-    """A folder that holds tables as ``NAME.parquet``, each a file or a folder of files."""
+    """A folder that holds tables as ``NAME.parquet``, each a file or a folder of files. A store is one."""
 
     spark: SparkSession
     folder: str
@@ -41,8 +40,18 @@ class InputTables:
 
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Parquet files under the declared schema of the input table ``name``."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(path)
+    """Files under the declared schema of the input table ``name``.
+
+    A path that ends in ``.csv`` is read as CSV with a header, one in ``.jsonl`` as a JSON object per line,
+    and any other as Parquet. A malformed line is an error.
+    """
+    path, schema = str(path), INPUT_TABLES[name]
+    reader = spark.read.schema(schema)
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, multiLine=True, escape='"', mode="FAILFAST")
+    if path.endswith(".jsonl"):
+        return reader.json(path, mode="FAILFAST")
+    return reader.parquet(path).selectExpr(*schema.names)
 
 
 def stream_table(spark: SparkSession, name: str, folder: str, batch_bytes: int | None = None) -> DataFrame:
@@ -50,15 +59,7 @@ def stream_table(spark: SparkSession, name: str, folder: str, batch_bytes: int |
     reader = spark.readStream.schema(INPUT_TABLES[name])
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(folder, recursiveFileLookup=True)
-
-
-def read_archive_folder(spark: SparkSession, folder: str, *, stream: bool = False) -> DataFrame:
-    """One row of ``file_name`` and ``content`` per file of a folder, each file read whole."""
-    files = (spark.readStream if stream else spark.read).text(folder, wholetext=True)
-    # Spark reports names percent-encoded, and url_decode would read a plain plus sign as a space.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return files.select(name.alias("file_name"), F.col("value").alias("content"))
+    return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake import schemas
 from farelake.operators.history import FareHistory
 from farelake.schemas import BIGINT, DATE, INT, PRICE, TEXT, TIME, columns
+from farelake.sources.files import Folder
 from farelake.sources.inputs import InputTables
-from farelake.sources.tables import AppendOnlyTable, TableLayout, highest_value
+from farelake.sources.tables import AppendOnlyTable, TableLayout
 
 _OFFER_SOURCE = columns(run_id=BIGINT, plan_pos=BIGINT, file_name=TEXT, offer_pos=INT)
 
@@ -49,18 +52,18 @@ LAYOUTS = {
     ),
 }
 
+_BASE_NOTE = "_BASE"
+
 
 class FareStore:
-    """The tables below one location. Tables that don't exist yet open as empty and typed.
+    """The tables below one location. Tables that don't exist yet open as empty and typed."""
 
-    With ``base``, the store continues the routes, searches, snapshots and runs of those input tables.
-    They are read in place, so a large history need not be copied before the first ingest.
-    """
+    def __init__(self, spark: SparkSession, location: str):
+        base = Folder(spark, location).read_note(_BASE_NOTE)
 
-    def __init__(self, spark: SparkSession, location: str, base: InputTables | None = None):
         def table(name: str) -> AppendOnlyTable:
-            first_rows = base.path(name) if base and name in schemas.STORE_TABLES else None
-            return AppendOnlyTable(spark, f"{location}/{name}", LAYOUTS[name], first_rows)
+            first_rows = InputTables(spark, base).path(name) if base and name in schemas.STORE_TABLES else None
+            return AppendOnlyTable(spark, InputTables(spark, location).path(name), LAYOUTS[name], first_rows)
 
         self.spark = spark
         self.location = str(location)
@@ -74,11 +77,29 @@ class FareStore:
         self.watchlist_runs = table("watchlist_runs")
         self.outbox = table("outbox")
 
+    @classmethod
+    def over(cls, history: InputTables, location: str) -> FareStore:
+        """Start a store that continues the routes, searches, snapshots and runs of ``history``.
+
+        The store remembers where they lie and reads them in place, so a large history need not be copied
+        before the first ingest.
+        """
+        folder, base = Folder(history.spark, location), Folder(history.spark, history.folder).uri()
+        if folder.is_empty():
+            folder.write_note(_BASE_NOTE, base)
+        elif folder.read_note(_BASE_NOTE) != base:
+            raise ValueError(f"{location} is in use, so it cannot continue the history in {base}.")
+        return cls(history.spark, location)
+
     @property
     def core_tables(self) -> dict[str, AppendOnlyTable]:
         """Routes, searches, snapshots and runs, by name."""
         return {name: getattr(self, name) for name in schemas.STORE_TABLES}
 
+    def read_core_tables(self) -> dict[str, DataFrame]:
+        """The rows of the core tables as they stand now."""
+        return {name: table.read() for name, table in self.core_tables.items()}
+
     def history(self) -> FareHistory:
         """The price history as it stands now. Later appends don't show in the returned frames."""
         history = self.history_of(self.fare_snapshots.read())
@@ -89,12 +110,17 @@ class FareStore:
         return FareHistory(snapshots, self.search_configs.read(), self.routes.read())
 
     def highest_id(self, column: str) -> int:
-        """The greatest value of an id in any table that holds or refers to it, at least 0."""
-        tables = [*self.core_tables.values(), self.watchlist_runs]
-        paths = [path for table in tables if column in table.layout.schema.names for path in table.paths()]
-        return highest_value(self.spark, paths, column)
+        """The greatest value of an id in any table that holds or refers to it, at least 0.
+
+        The newest rows give a first guess, and Parquet statistics then skip every file that can't beat it.
+        """
+        tables = [t for t in (*self.core_tables.values(), self.watchlist_runs) if column in t.layout.schema.names]
+        greatest = F.greatest(F.max(column), F.lit(0))
+        guess = tables[0].read_recent().agg(greatest).first()[0]
+        ids = reduce(DataFrame.union, (table.read().select(column) for table in tables))
+        return max(guess, ids.where(F.col(column) > guess).agg(greatest).first()[0])
 
     def create_views(self) -> None:
         """Open the core tables to Spark SQL under their names."""
-        for name, table in self.core_tables.items():
-            table.read().createOrReplaceTempView(name)
+        for name, rows in self.read_core_tables().items():
+            rows.createOrReplaceTempView(name)

@@ -7,7 +7,6 @@ from dataclasses import dataclass, field
 from datetime import date
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -70,7 +69,7 @@ class AppendOnlyTable:
         return self._with_base(self._appended())
 
     def read_recent(self) -> DataFrame:
-        """Rows of a daily table that include its newest ones, found without opening older days."""
+        """Rows that include the newest ones. A daily table finds them without opening its older days."""
         days = [path.rpartition("=")[2] for path in self.folder.glob(f"load=*/{DAY}=*")]
         appended = self._appended()
         return self._with_base(appended.where(F.col(DAY) == max(days)) if days else appended)
@@ -102,11 +101,6 @@ class AppendOnlyTable:
         """Add the rows that are not stored yet, so that repeating the call completes a partial write."""
         return self.append(self.missing(rows, key, within), many_days=many_days)
 
-    def paths(self) -> list[str]:
-        """Where the table's files lie."""
-        appended = [] if self.folder.is_empty() else [self.folder.path]
-        return appended if self.base is None else [self.base, *appended]
-
     def empty(self) -> DataFrame:
         """No rows, under the table's schema."""
         return empty_table(self.spark, self.layout.stored_schema)
@@ -134,22 +128,3 @@ def collected_with(rows: DataFrame) -> Column:
     """A filter that opens only the days of a daily table that ``rows`` span."""
     day = F.to_date("collected_at")
     return F.col(DAY).between(rows.agg(F.min(day)).scalar(), rows.agg(F.max(day)).scalar())
-
-
-def highest_value(spark: SparkSession, paths: Sequence[str], column: str) -> int:
-    """The greatest value of a ``bigint`` column, at least 0, read from Parquet footers where possible."""
-    if not paths:
-        return 0
-
-    def greatest(session: SparkSession) -> int:
-        values = session.read.schema(f"{column} bigint").parquet(*paths, recursiveFileLookup=True)
-        return max(values.agg(F.max(column)).first()[0] or 0, 0)
-
-    footers_only = spark.newSession()
-    footers_only.conf.set("spark.sql.sources.useV1SourceList", "")
-    footers_only.conf.set("spark.sql.parquet.aggregatePushdown", "true")
-    try:
-        return greatest(footers_only)
-    except Py4JJavaError:
-        # Files written without statistics have to be scanned.
-        return greatest(spark)

@@ -2,6 +2,7 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from pathlib import Path
 
@@ -33,6 +34,14 @@ def assert_matches_sql(frame, sql, folder):
         assert all(map(_same, frame.columns, row, wanted_row)), f"{tuple(row)} instead of {wanted_row}"
 
 
+def checked_ahead(request, check):
+    """Start ``check`` for every selected test of a module. Queries this small leave most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(check, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 def _sort_key(row):
     return [(value is None, value) for value in row]
 

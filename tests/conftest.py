@@ -4,6 +4,10 @@ from pathlib import Path
 import pytest
 
 from farelake.session import build_session
+from farelake.sources.published import Publication
+from farelake.sources.store import FareStore
+from tests.awkward import awkward_tables
+from tests.building import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +18,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/London",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -25,5 +30,24 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def table_folders(tmp_path_factory, sample_dir):
+    return {
+        "sample": sample_dir,
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return FareStore(spark, tmp_path / "store")
+
+
+@pytest.fixture
+def output(spark, tmp_path):
+    return Publication(spark, tmp_path / "output")

@@ -1,9 +1,9 @@
-"""Every plan that SQL can state returns exactly that, on the sample tables and on awkward ones."""
+"""Every plan that SQL can state returns exactly that, on sample tables, awkward ones and empty ones."""
 
 import pytest
 
 from farelake.plans.catalog import all_plans, sql_of
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, checked_ahead
 
 PLANS = {name: plan for name, plan in all_plans().items() if sql_of(plan)}
 
@@ -16,11 +16,20 @@ OPEN_COLUMNS = {
 }
 
 
-def check(spark, name, folder):
-    result = PLANS[name](spark, str(folder)).drop(*OPEN_COLUMNS.get(name, []))
-    assert_matches_sql(result, sql_of(PLANS[name]), folder)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, table_folders):
+    def check(name, tables):
+        plan, folder = PLANS[name], table_folders[tables]
+        if (name, tables) == ("latest_raw_offers", "empty"):
+            with pytest.raises(FileNotFoundError, match="no .json file"):
+                plan(spark, folder)
+        else:
+            assert_matches_sql(plan(spark, folder).drop(*OPEN_COLUMNS.get(name, [])), sql_of(plan), folder)
 
+    yield from checked_ahead(request, check)
 
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", PLANS)
-def test_on_sample_tables(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
+def test_plan_matches_its_sql(outcomes, name, tables):
+    outcomes[name, tables].result()
