@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _END_MARK = "end_of_document"
-# A number this long may not survive being read as a double.
-_LONG_NUMBER = r"[0-9.]{17}"
+# A fraction with eight digits after the point, or nine before it, may not survive being read as a double.
+_LONG_FRACTION = r"\.(?:[0-9]{8}|(?<=[0-9]{9}\.))"
 
 
 def evaluated_once(value: Column) -> Column:
@@ -60,10 +60,18 @@ def array_text(text: Column, document: Column, path: str) -> Column:
     """The array at ``path`` as JSON text.
 
     Copying it from the text is several times faster than printing the variant, but reads numbers as
-    doubles, so documents with very long numbers take the slow way.
+    doubles, so documents with very long fractions take the slow way.
     """
     exact = document_get(document, path, "string")
-    return F.when(text.rlike(_LONG_NUMBER), exact).otherwise(F.get_json_object(text, path))
+    return F.when(text.rlike(_LONG_FRACTION), exact).otherwise(F.get_json_object(text, path))
+
+
+def copied_elements(text: Column, key: str) -> Column:
+    """A quick copy of each element of an object's array ``key``, which is faithful for objects only.
+
+    It is null where a long fraction could lose digits.
+    """
+    return F.when(~text.rlike(_LONG_FRACTION), F.from_json(text, f"{key} array<string>")[key])
 
 
 def value_text(value: Column) -> Column:

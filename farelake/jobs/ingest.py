@@ -23,7 +23,7 @@ from farelake.operators.ingest import first_failures, run_audit, run_starts, sto
 from farelake.operators.offers import is_valid, read_offers, rejected_text
 from farelake.operators.responses import OFFER_KEY, distinct_responses, read_answers
 from farelake.schemas import REQUEST, RESPONSE_KEY
-from farelake.sources.scratch import Scratch
+from farelake.sources.scratch import Scratch, materialize
 from farelake.sources.store import FareStore
 from farelake.sources.tables import collected_between
 
@@ -92,6 +92,13 @@ class IngestBatch:
         return IngestReport(self.store.ingest_runs.append(audit))
 
 
+def pending_requests(responses: DataFrame, store: FareStore) -> DataFrame:
+    """The requests whose answers an ingest would store, found without copying or shuffling any offer."""
+    outcomes = read_answers(responses).select(*RESPONSE_KEY, *REQUEST, "failure", "offer_count")
+    pending = materialize(store.ingest_runs.missing(outcomes, ["run_id"]))
+    return storable_answers(pending, first_failures(pending))
+
+
 @contextmanager
 def pending_batch(responses: DataFrame, store: FareStore) -> Iterator[IngestBatch]:
     """The responses of the runs that the store has no audit row for."""

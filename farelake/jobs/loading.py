@@ -13,18 +13,23 @@ from farelake.operators.offers import is_valid
 from farelake.operators.skew import with_new_ids
 from farelake.sources.inputs import InputTables
 from farelake.sources.store import FareStore
+from farelake.sources.tables import AppendOnlyTable
 
 
 def set_up_store(store: FareStore, history: InputTables | None = None) -> None:
     """Create the core tables if they are missing, and copy an existing ``history`` into them unchanged."""
-    loads = []
-    for name, table in store.core_tables.items():
+
+    def set_up(name: str, table: AppendOnlyTable) -> None:
         table.folder.create()
-        if history is not None:
-            rows = history.read(name)
-            loads.append(partial(table.append_missing, rows, key=rows.columns[:1], many_days=True))
-    if loads:
-        in_parallel(store.spark, *loads)
+        if history is None:
+            return
+        rows = history.read(name)
+        key = rows.columns[:1]
+        # Comparing ids alone spares a repeated setup from shuffling whole rows.
+        if table.folder.is_empty() or not table.missing(rows.select(*key), key).isEmpty():
+            table.append_missing(rows, key, many_days=True)
+
+    in_parallel(store.spark, *(partial(set_up, name, table) for name, table in store.core_tables.items()))
 
 
 def upsert_routes(store: FareStore, requests: DataFrame) -> DataFrame:

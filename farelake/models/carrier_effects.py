@@ -11,7 +11,7 @@ out once each contest is centred. What remains is one linear equation per airlin
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -26,7 +26,6 @@ MAX_DIRECT_CARRIERS = 2000
 # The penalty keeps every eigenvalue at 1 or more, so no effect is further off than the residual's norm.
 _TOLERANCE = 1e-3
 _MAX_STEPS = 1000
-_RESULT = "carrier_code string, bids bigint, price_factor double"
 
 
 def carrier_price_effects(snapshots: DataFrame, max_direct: int = MAX_DIRECT_CARRIERS) -> DataFrame:
@@ -56,9 +55,12 @@ def carrier_price_effects(snapshots: DataFrame, max_direct: int = MAX_DIRECT_CAR
         listed = carriers.take(max_direct + 1)
         if len(listed) > max_direct:
             return materialize(_solve_iteratively(bids, carriers, scratch))
-        result = pd.DataFrame(listed, columns=carriers.columns)[["carrier_code", "bids"]]
-        result["price_factor"] = np.exp(_solve_directly(bids, listed)) if listed else []
-        return spark.createDataFrame(result, _RESULT)
+        result = {
+            "carrier_code": pa.array([carrier.carrier_code for carrier in listed], pa.string()),
+            "bids": pa.array([carrier.bids for carrier in listed], pa.int64()),
+            "price_factor": np.exp(_solve_directly(bids, listed) if listed else []),
+        }
+        return spark.createDataFrame(pa.table(result))
 
 
 def _centred(value: Column) -> Column:

@@ -2,30 +2,31 @@
 
 The log price per adult is a sum of effects. A ridge regression learns those that all routes share, such as
 cabin, airline and stops. What it leaves unexplained is averaged per route and then per search. Those offsets
-grow with the data, so they are tables and are joined, not coefficients.
+grow with the data, so the model is saved as tables and is applied by joins.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.history import FareHistory
-from farelake.operators.skew import join_summary
 from farelake.sources.published import Version
-from farelake.sources.scratch import Scratch
+from farelake.sources.scratch import Scratch, materialize
 
-# Traits rarer than the most frequent MAX_TRAITS get no effect of their own, like unseen ones.
-MAX_TRAITS = 2000
+# Only this many of the most widespread trait values get an effect, which bounds the table of effects.
+MAX_EFFECTS = 2000
+
+_TRAITS = ("cabin", "currency", "carrier_code", "stops", "weekday", "weeks_ahead")
+_LONGEST_LEAD_WEEKS = 12
 _RIDGE = 1e-3
 # An offset is shrunk as if its group had this many more observations with nothing left to explain.
 _PRIOR_OBSERVATIONS = 1
-_LONGEST_LEAD_WEEKS = 12
 _MEDIAN_ACCURACY = 1000
 
 
@@ -33,25 +34,24 @@ _MEDIAN_ACCURACY = 1000
 class FarePriceModel:
     """A fitted model, as loaded from the place where :func:`fit_fare_prices` saved it."""
 
-    shared: PipelineModel
+    shared_effects: DataFrame
     route_offsets: DataFrame
     search_offsets: DataFrame
 
     @classmethod
     def load(cls, saved: Version) -> FarePriceModel:
         """Open a saved model."""
-        shared = PipelineModel.load(f"{saved.path}/shared_effects")
-        return cls(shared, saved.read("route_offsets"), saved.read("search_offsets"))
+        return cls(saved.read("shared_effects"), saved.read("route_offsets"), saved.read("search_offsets"))
 
     def predict(self, fares: DataFrame) -> DataFrame:
-        """Add ``predicted_price`` to fares. Whatever is null or unseen simply has no effect."""
+        """Add ``predicted_price`` to fares. An unseen trait, route or search simply has no effect."""
         scored = (
-            self.shared.transform(fares.withColumn("traits", _traits()))
+            _with_shared_part(_with_traits(fares), self.shared_effects)
             .join(self.search_offsets, "search_id", "left")
             .join(self.route_offsets, "route_id", "left")
             .fillna({"route_offset": 0.0, "search_offset": 0.0})
         )
-        per_adult = F.exp(F.col("prediction") + F.col("route_offset") + F.col("search_offset"))
+        per_adult = F.exp(F.col("shared") + F.col("route_offset") + F.col("search_offset"))
         return scored.select(*fares.columns, (per_adult * F.col("adults")).alias("predicted_price"))
 
 
@@ -61,37 +61,24 @@ def priced_fares(history: FareHistory) -> DataFrame:
 
 
 def fit_fare_prices(training: FareHistory, saved: Version) -> bool:
-    """Fit the model and save it. Returns false, and saves nothing, if there is no fare to learn from.
-
-    An observation is a search's mean for one airline, number of stops and week, so a search that is
-    collected very often weighs no more than any other.
-    """
-    week = F.floor(F.unix_date(F.to_date("collected_at")) / 7)
-    weekly = training.with_positive_prices().snapshots.groupBy("search_id", "carrier_code", "stops", week).agg(
-        F.avg(F.log(F.col("price_total").cast("double"))).alias("log_price"),
-        F.max("collected_at").alias("collected_at"),
-    )
-    label = F.col("log_price") - F.log("adults")
-    labelled = training.with_search(weekly).where(F.col("adults") > 0)
-    labelled = labelled.select("route_id", "search_id", _traits().alias("traits"), label.alias("label"))
-
+    """Fit the model and save it. Returns false, and saves nothing, if there is no fare to learn from."""
     with Scratch(saved.spark) as scratch:
-        observations = scratch.table(labelled)
+        observations = scratch.table(_observations(training))
         if observations.isEmpty():
             return False
-        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
-        shared = Pipeline(stages=[encoder, LinearRegression(regParam=_RIDGE, solver="normal")]).fit(observations)
-        shared.save(f"{saved.path}/shared_effects")
+        effects = saved.write("shared_effects", _fit_shared_effects(observations, scratch))
 
-        per_search = shared.transform(observations).groupBy("route_id", "search_id")
-        residuals = scratch.table(
-            per_search.agg(F.sum(F.col("label") - F.col("prediction")).alias("left"), F.count("*").alias("seen"))
+        left, seen = F.col("left"), F.col("seen")
+        searches = scratch.table(
+            _with_shared_part(observations, effects)
+            .groupBy("route_id", "search_id")
+            .agg(F.sum(F.col("label") - F.col("shared")).alias("left"), F.count("*").alias("seen"))
         )
-        route_offset = F.sum("left") / (F.sum("seen") + _PRIOR_OBSERVATIONS)
-        routes = saved.write("route_offsets", residuals.groupBy("route_id").agg(route_offset.alias("route_offset")))
-        still_left = F.col("left") - F.col("seen") * F.col("route_offset")
-        search_offset = (still_left / (F.col("seen") + _PRIOR_OBSERVATIONS)).alias("search_offset")
-        saved.write("search_offsets", residuals.join(routes, "route_id").select("search_id", search_offset))
+        route_offset = (F.sum(left) / (F.sum(seen) + _PRIOR_OBSERVATIONS)).alias("route_offset")
+        routes = saved.write("route_offsets", searches.groupBy("route_id").agg(route_offset))
+        search_offset = (left - seen * F.col("route_offset")) / (seen + _PRIOR_OBSERVATIONS)
+        offsets = searches.join(routes, "route_id").select("search_id", search_offset.alias("search_offset"))
+        saved.write("search_offsets", offsets)
     return True
 
 
@@ -102,9 +89,9 @@ def prediction_errors(predicted: DataFrame, training: FareHistory) -> DataFrame:
     """
     known = priced_fares(training)
     typical = _median(F.col("price_total").cast("double") / F.col("adults")).alias("typical")
-    per_market = known.groupBy("cabin", "currency").agg(typical)
+    per_market = materialize(known.groupBy("cabin", "currency").agg(typical))
     baseline = F.col("adults") * F.coalesce("typical", known.agg(typical).scalar())
-    compared = join_summary(predicted, per_market, ["cabin", "currency"], "left").withColumn("baseline", baseline)
+    compared = predicted.join(per_market, ["cabin", "currency"], "left").withColumn("baseline", baseline)
 
     def error(estimate: str) -> Column:
         return _median(F.abs(F.col(estimate) / F.col("price_total") - 1))
@@ -120,14 +107,44 @@ def _median(value: Column) -> Column:
     return F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY)
 
 
-def _traits() -> Column:
+def _observations(training: FareHistory) -> DataFrame:
+    """A search's mean log price per airline, number of stops and week, so a busy search weighs no more."""
+    week = F.floor(F.unix_date(F.to_date("collected_at")) / 7)
+    weekly = (
+        training.with_positive_prices()
+        .snapshots.groupBy("search_id", "carrier_code", "stops", week)
+        .agg(F.avg(F.log("price_total")).alias("log_price"), F.max("collected_at").alias("collected_at"))
+    )
+    fares = _with_traits(training.with_search(weekly).where(F.col("adults") > 0))
+    label = (F.col("log_price") - F.log("adults")).alias("label")
+    return fares.select("route_id", "search_id", *_TRAITS, label)
+
+
+def _with_traits(fares: DataFrame) -> DataFrame:
     weeks_ahead = F.floor(F.datediff("departure_date", F.to_date("collected_at")) / 7)
-    traits = {
-        "cabin": F.col("cabin"),
-        "currency": F.col("currency"),
-        "carrier": F.col("carrier_code"),
-        "stops": F.col("stops"),
-        "weekday": F.weekday("departure_date"),
-        "weeks_ahead": F.least(weeks_ahead, F.lit(_LONGEST_LEAD_WEEKS)),
-    }
-    return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()))
+    capped = F.least(weeks_ahead, F.lit(_LONGEST_LEAD_WEEKS))
+    return fares.withColumns({"weekday": F.weekday("departure_date"), "weeks_ahead": capped})
+
+
+def _term(trait: str) -> Column:
+    """A trait with its value, as in ``cabin=FIRST``, or its bare name if the value is null."""
+    return F.concat_ws("=", F.lit(trait), F.col(trait).cast("string"))
+
+
+def _fit_shared_effects(observations: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``effect`` of each ``term``. Observations with equal traits enter the fit as one weighted row."""
+    cells = observations.groupBy(*_TRAITS).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    cells = scratch.table(cells.withColumn("terms", F.array(*map(_term, _TRAITS))))
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_EFFECTS).fit(cells)
+    fit = LinearRegression(regParam=_RIDGE, solver="normal", weightCol="weight").fit(encoder.transform(cells))
+    effects = {"term": ["intercept", *encoder.vocabulary], "effect": [fit.intercept, *fit.coefficients]}
+    return observations.sparkSession.createDataFrame(pa.table(effects)).coalesce(1)
+
+
+def _with_shared_part(rows: DataFrame, effects: DataFrame) -> DataFrame:
+    intercept = effects.where(F.col("term") == "intercept").select("effect").scalar()
+    rows = rows.withColumn("shared", intercept)
+    for trait in _TRAITS:
+        matched = rows.withColumn("term", _term(trait)).join(F.broadcast(effects), "term", "left")
+        rows = matched.withColumn("shared", F.col("shared") + F.zeroifnull("effect")).drop("term", "effect")
+    return rows

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake.functions.times import EPOCH, seconds_between, time_literal
 from farelake.operators.history import FareHistory
 from farelake.operators.shopping import TRIP
-from farelake.operators.skew import join_summary
+from farelake.operators.skew import join_summary, spread_out
 from farelake.schemas import PARTY, ROUTE
 from farelake.sources.scratch import Scratch, materialize
 
@@ -33,15 +33,20 @@ def self_transfer_fares(
     flights = snapshots.groupBy("search_id", "departure_time", "arrival_time").agg(F.min(ticket).alias("ticket"))
     legs = materialize(history.with_search(flights).select(*TRIP, "departure_time", "arrival_time", "ticket"))
 
+    landings = legs.where(F.col("arrival_time").isNotNull()).groupBy(*TRIP, "arrival_time")
+    take_offs = legs.where(F.col("departure_time").isNotNull()).groupBy(*ROUTE, *PARTY, "departure_time")
+    ready = _micros("arrival_time") + min_wait // _MICROSECOND
+    # Spark may broadcast either side of the next join, so both are spread out.
+    detours = spread_out(_detours(history.routes, legs), [*ROUTE, "via_iata"])
     arrivals = (
-        legs.where(F.col("arrival_time").isNotNull())
-        .withColumnsRenamed({"destination_iata": "via_iata", "ticket": "first"})
-        .join(_detours(history.routes), ["origin_iata", "via_iata"])
-        .select(*TRIP, "via_iata", "first", (_micros("arrival_time") + min_wait // _MICROSECOND).alias("moment"))
+        spread_out(landings.agg(F.min("ticket").alias("first")), [*TRIP, "arrival_time"])
+        .withColumnRenamed("destination_iata", "via_iata")
+        .join(detours, ["origin_iata", "via_iata"])
+        .select(*TRIP, "via_iata", "first", ready.alias("moment"))
     )
     departures = (
-        legs.where(F.col("departure_time").isNotNull())
-        .withColumnsRenamed({"origin_iata": "via_iata", "ticket": "second"})
+        take_offs.agg(F.min("ticket").alias("second"))
+        .withColumnRenamed("origin_iata", "via_iata")
         .select("via_iata", "destination_iata", *PARTY, "second", _micros("departure_time").alias("moment"))
     )
     journey = F.struct(
@@ -94,18 +99,19 @@ def _micros(time: str) -> Column:
     return (seconds_between(time_literal(EPOCH), F.col(time)) * 1_000_000).cast("bigint")
 
 
-def _detours(routes: DataFrame) -> DataFrame:
-    """Every origin, via and destination airport whose three connecting routes all exist.
+def _detours(routes: DataFrame, legs: DataFrame) -> DataFrame:
+    """Every route with each third airport that has legs from its origin and to its destination.
 
-    Pairing each route into a hub with each route out of it would be quadratic. Instead every direct route
-    tries the neighbours of whichever of its two ends has fewer, and then looks up the remaining leg.
+    Pairing each leg into a hub with each leg out of it would be quadratic. Instead every route tries the
+    neighbours of whichever of its two ends has fewer, and then looks up the remaining leg.
     """
-    pairs = routes.select(*ROUTE).where(F.col("origin_iata") != F.col("destination_iata")).distinct()
-    first_legs = pairs.toDF("origin_iata", "via_iata")
-    second_legs = pairs.toDF("via_iata", "destination_iata")
-    ways_out = pairs.groupBy("origin_iata").agg(F.count("*").alias("ways_out"))
-    ways_in = pairs.groupBy("destination_iata").agg(F.count("*").alias("ways_in"))
-    direct = join_summary(join_summary(pairs, ways_out, ["origin_iata"]), ways_in, ["destination_iata"])
+    goes_somewhere = F.col("origin_iata") != F.col("destination_iata")
+    tracked, flown = (rows.select(*ROUTE).where(goes_somewhere).distinct() for rows in (routes, legs))
+    first_legs = flown.toDF("origin_iata", "via_iata")
+    second_legs = flown.toDF("via_iata", "destination_iata")
+    ways_out = flown.groupBy("origin_iata").agg(F.count("*").alias("ways_out"))
+    ways_in = flown.groupBy("destination_iata").agg(F.count("*").alias("ways_in"))
+    direct = join_summary(join_summary(tracked, ways_out, ["origin_iata"]), ways_in, ["destination_iata"])
 
     origin_is_quieter = F.col("ways_out") <= F.col("ways_in")
     from_origin = direct.where(origin_is_quieter).join(first_legs, "origin_iata")

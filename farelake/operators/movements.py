@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from farelake.functions.money import mean_price, price_ratio
 from farelake.operators.history import FareHistory, collection_lows, daily_lows
-from farelake.operators.skew import exact_medians, join_summary
+from farelake.operators.skew import exact_medians
 from farelake.schemas import ROUTE
+from farelake.sources.scratch import materialize
 
 FLIGHT = ("search_id", "carrier_code", "departure_time", "arrival_time")
 
@@ -153,7 +154,7 @@ def price_outliers(snapshots: DataFrame, factor: int = 3, min_prices: int = 20)
     )
     direction = F.when(price * factor < median, "low").when(price > median * factor, "high")
     return (
-        join_summary(snapshots, suspects, ["search_id"])
+        snapshots.join(materialize(suspects.select("search_id", "median")), "search_id")
         .where(direction.isNotNull())
         .select(
             "snapshot_id",
@@ -204,7 +205,8 @@ def flight_churn(snapshots: DataFrame) -> DataFrame:
 
     # Only the flights that were seen most recently can have been in the previous collection.
     collections = (
-        cohorts.groupBy("search_id", "collected_at")
+        cohorts.repartition("search_id")
+        .groupBy("search_id", "collected_at")
         .agg(
             F.sum("flights").alias("flights"),
             F.max("seen_before").alias("seen_before"),

@@ -9,14 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.documents import array_elements, array_length, array_text, is_object, parse_document
+from farelake.functions.documents import (
+    array_elements,
+    array_length,
+    array_text,
+    copied_elements,
+    is_object,
+    parse_document,
+)
 from farelake.operators.offers import is_valid, read_offers, rejected_text
 from farelake.schemas import RESPONSE_KEY
 
 OFFER_KEY = (*RESPONSE_KEY, "offer_pos")
 UNREADABLE = "unreadable response"
 
-_OFFERS_PATH = "$.data"
+_OFFERS_KEY = "data"
+_OFFERS_PATH = f"$.{_OFFERS_KEY}"
 _TRIP = ("origin", "destination", "departure_date")
 
 
@@ -52,12 +60,19 @@ def delivered_offers(responses: DataFrame) -> DataFrame:
 
 def response_offers(responses: DataFrame) -> DataFrame:
     """Every raw offer as JSON text, with its place in the response and the request it answers."""
-    return delivered_offers(distinct_responses(responses)).select(
-        *OFFER_KEY,
-        *_TRIP,
-        "collected_at",
-        F.try_variant_get("offer", "$", "struct<>").isNotNull().alias("is_object"),
-        F.to_json("offer").alias("offer"),
+    body, offer = F.col("body"), F.col("element.offer")
+    elements = F.arrays_zip(
+        array_elements(F.col("document"), _OFFERS_PATH).alias("offer"),
+        F.coalesce(copied_elements(body, _OFFERS_KEY), F.array()).alias("copy"),
+    )
+    # Printing a variant is slow, so it is left to the few elements that have no faithful copy.
+    text = F.coalesce(F.when(F.col("is_object"), F.col("element.copy")), F.to_json(offer))
+    return (
+        distinct_responses(responses.where(F.col("error").isNull()))
+        .withColumn("document", parse_document(body))
+        .select("*", F.posexplode(elements).alias("offer_pos", "element"))
+        .withColumn("is_object", F.try_variant_get(offer, "$", "struct<>").isNotNull())
+        .select(*OFFER_KEY, *_TRIP, "collected_at", "is_object", text.alias("offer"))
     )
 
 

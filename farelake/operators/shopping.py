@@ -14,9 +14,12 @@ TRIP = (*ROUTE, "departure_date", *PARTY)
 
 
 def current_offers(snapshots: DataFrame) -> DataFrame:
-    """The snapshots of each search's own newest collection."""
+    """The snapshots of each search's own newest collection.
+
+    The newest times are written out first. While they are few, the history is then not shuffled at all.
+    """
     newest = snapshots.groupBy("search_id").agg(F.max("collected_at").alias("collected_at"))
-    return join_summary(snapshots, newest, ["search_id", "collected_at"], "left_semi")
+    return snapshots.join(materialize(newest), ["search_id", "collected_at"], "left_semi")
 
 
 def cheapest_offers_per_search(snapshots: DataFrame, top: int = 3) -> DataFrame:

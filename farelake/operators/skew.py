@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Values share a band if they are within about half a percent of each other.
 _BANDS_PER_LOG_UNIT = 200
+_NULL_BAND = 2**62
+_LANES_PER_TASK = 16
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,13 +26,21 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return joined.drop("_spread")
 
 
+def spread_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Deal rows over all tasks ahead of a step that multiplies them. ``key`` should be unique.
+
+    Left alone, Spark would size the tasks by the few rows going in rather than the many coming out.
+    """
+    return rows.repartition(_shuffle_partitions(rows), *key)
+
+
 def with_new_ids(rows: DataFrame, name: str, key: Sequence[str], above: int) -> DataFrame:
     """Give each row a distinct id greater than ``above``. ``key`` must be unique.
 
     Rows are hashed into lanes, and each lane counts through its own residue class. That needs no global
     order, leaves few gaps, and gives a retried task the ids it had before.
     """
-    lanes = 16 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = _LANES_PER_TASK * _shuffle_partitions(rows)
     turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*key)).cast("bigint") - 1
     return (
         rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(lanes)))
@@ -40,9 +50,10 @@ def with_new_ids(rows: DataFrame, name: str, key: Sequence[str], above: int) ->
 
 
 def magnitude_band(value: Column) -> Column:
-    """A coarse number that never falls as ``value`` rises. All prices fit in ten thousand bands."""
+    """A coarse number that never falls as ``value`` rises, with null last. Prices fit in 10,000 bands."""
     value = value.cast("double")
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
+    return F.coalesce(band, F.lit(_NULL_BAND))
 
 
 def sum_before(column: str, order: WindowSpec) -> Column:
@@ -55,7 +66,7 @@ def with_position(rows: DataFrame, name: str, value: str, ties: Sequence[str]) -
 
     Rows are ranked within their band of values. Only the sizes of the bands meet in one task.
     """
-    banded = rows.withColumn("_band", F.coalesce(magnitude_band(F.col(value)), F.lit(2**62)))
+    banded = rows.withColumn("_band", magnitude_band(F.col(value)))
     offsets = banded.groupBy("_band").count()
     offsets = offsets.select("_band", sum_before("count", Window.orderBy("_band")).alias("_before"))
     rank = F.row_number().over(Window.partitionBy("_band").orderBy(value, *ties))
@@ -74,6 +85,8 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFr
         .groupBy(*keys, "value")
         .agg(F.count("*").alias("copies"))
         .withColumn("band", magnitude_band(F.col("value")))
+        # One shuffle serves both the histogram and the ranking.
+        .repartition(*keys, "band")
     )
     histogram = tallies.groupBy(*keys, "band").agg(
         F.sum("copies").alias("copies"), F.min("value").alias("lowest"), F.max("value").alias("highest")
@@ -100,3 +113,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFr
         .groupBy(*keys, "size", "lowest", "highest")
         .agg(((F.min("value") + F.max("value")) / 2).alias("median"))
     )
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.jobs.ingest import ingest, pending_batch
+from farelake.jobs.ingest import ingest, pending_batch, pending_requests
 from farelake.jobs.loading import upsert_routes, upsert_search_configs
 from farelake.operators.quality import route_totals
 from farelake.plans.common import ANSWERS_CTE, FARES_CTE, OFFERS_CTE, scratch_store
@@ -103,8 +103,8 @@ def route_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the routes that new responses bring, and return all routes with the new ones marked."""
     tables = InputTables(spark, data_dir)
     store = scratch_store(spark, tables)
-    with pending_batch(tables.read("search_responses"), store) as batch:
-        added = upsert_routes(store, batch.storable).select("route_id", F.lit(True).alias("is_new"))
+    requests = pending_requests(tables.read("search_responses"), store)
+    added = upsert_routes(store, requests).select("route_id", F.lit(True).alias("is_new"))
     return store.routes.read().join(added, "route_id", "left").fillna({"is_new": False})
 
 
@@ -123,9 +123,9 @@ def search_config_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = InputTables(spark, data_dir)
     store = scratch_store(spark, tables)
-    with pending_batch(tables.read("search_responses"), store) as batch:
-        upsert_routes(store, batch.storable)
-        added = upsert_search_configs(store, batch.storable).select("search_id", F.lit(True).alias("is_new"))
+    requests = pending_requests(tables.read("search_responses"), store)
+    upsert_routes(store, requests)
+    added = upsert_search_configs(store, requests).select("search_id", F.lit(True).alias("is_new"))
     searches = store.search_configs.read().join(added, "search_id", "left")
     existing_id = F.when(F.isnull("is_new"), F.col("search_id")).alias("existing_search_id")
     with_route = searches.join(store.routes.read(), "route_id", "left")
