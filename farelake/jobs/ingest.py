@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.times import utc_now
+from farelake.functions.times import time_literal, utc_now
 from farelake.jobs.loading import append_snapshots, upsert_routes, upsert_search_configs
 from farelake.jobs.parallel import in_parallel
 from farelake.operators.archive import archive_entries, archived_offers
@@ -88,7 +88,8 @@ class IngestBatch:
 
     def log_runs(self, runs: DataFrame, now: datetime | None = None) -> IngestReport:
         """Mark ``runs``, given as ``run_id`` and ``started_at``, as done."""
-        audit = run_audit(runs, self.failures, self.offers, now or utc_now())
+        finished_at = F.greatest("started_at", time_literal(now or utc_now()))
+        audit = run_audit(runs, self.failures, self.offers).withColumn("finished_at", finished_at)
         return IngestReport(self.store.ingest_runs.append(audit))
 
 
@@ -125,3 +126,9 @@ def ingest(responses: DataFrame, store: FareStore, now: datetime | None = None)
             return IngestReport(store.ingest_runs.empty())
         batch.store_offers()
         return batch.log_runs(run_starts(batch.answers), now)
+
+
+def preview_ingest(responses: DataFrame, store: FareStore) -> IngestReport:
+    """How each new run would end if it were ingested now. The store is left as it is."""
+    with pending_batch(responses, store) as batch:
+        return IngestReport(materialize(run_audit(run_starts(batch.answers), batch.failures, batch.offers)))

@@ -33,13 +33,13 @@ def fare_facts(history: FareHistory) -> DataFrame:
 
 def latest_fares(history: FareHistory) -> DataFrame:
     """All fares of the latest collection, cheapest first and unpriced ones last."""
-    return history.latest().fares().select(*LATEST_FARE).orderBy(F.asc_nulls_last("price_total"))
+    return _cheapest_first(history.latest().fares()).select(*LATEST_FARE)
 
 
 def route_fares(history: FareHistory, origin: str, destination: str) -> DataFrame:
     """One route's fares in the latest collection, over all departure dates, cheapest first."""
     fares = history.latest().fares().where(is_route(origin, destination))
-    return fares.select(*OFFER_SUMMARY).orderBy(F.asc_nulls_last("price_total"))
+    return _cheapest_first(fares).select(*OFFER_SUMMARY)
 
 
 def cheapest_by_route(history: FareHistory) -> DataFrame:
@@ -76,6 +76,11 @@ def best_fare(cheapest: DataFrame) -> DataFrame:
     return cheapest.orderBy(F.asc_nulls_last("cheapest_price"), *FARE_GROUP).limit(1)
 
 
+def _cheapest_first(fares: DataFrame) -> DataFrame:
+    # The id makes the order repeatable, and lets the sort split a very common price over several tasks.
+    return fares.orderBy(F.asc_nulls_last("price_total"), "snapshot_id")
+
+
 def _per_group(lows: DataFrame) -> DataFrame:
     return lows.groupBy(*FARE_GROUP).agg(
         F.min("cheapest_price").alias("cheapest_price"), F.max("last_checked").alias("last_checked")

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.times import time_literal
 from farelake.operators.skew import join_summary, with_new_ids
 from farelake.schemas import REQUEST, ROUTE, SEARCH_SETTINGS
 
@@ -70,7 +67,7 @@ def with_search_ids(offers: DataFrame, configs: DataFrame, routes: DataFrame) ->
     return join_summary(offers, ids, REQUEST).drop(*REQUEST)
 
 
-def run_audit(runs: DataFrame, failures: DataFrame, offers: DataFrame, now: datetime) -> DataFrame:
+def run_audit(runs: DataFrame, failures: DataFrame, offers: DataFrame) -> DataFrame:
     """One audit row per run, given the read offers of its storable answers.
 
     A failed run logs ``rows_inserted`` as 0 although it keeps what came before the failure.
@@ -89,7 +86,6 @@ def run_audit(runs: DataFrame, failures: DataFrame, offers: DataFrame, now: date
         .select(
             "run_id",
             "started_at",
-            F.greatest("started_at", time_literal(now)).alias("finished_at"),
             status.alias("status"),
             F.when(failed, 0).otherwise(F.col("rows_written")).alias("rows_inserted"),
             "rows_written",

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.documents import is_document, parse_document
-from farelake.functions.times import strict_date
-from farelake.operators.skew import join_summary, sum_before
+from farelake.functions.documents import document_get, is_document, parse_document
+from farelake.functions.times import strict_date, time_literal
+from farelake.operators.offers import is_valid, read_offers
+from farelake.operators.skew import join_summary, spread_out, sum_before
 from farelake.schemas import PLAN_KEY, REQUEST
 
 # What a watchlist means when it leaves a setting unset.
@@ -34,12 +37,12 @@ def search_plan(watchlists: DataFrame) -> DataFrame:
         .withColumn("dates", F.transform("departure_dates", strict_date))
         .select("watchlist_id", "dates", *DEFAULT_SETTINGS, F.posexplode("routes").alias("route_pos", "route"))
         .where(F.col("route.origin").isNotNull() & F.col("route.destination").isNotNull())
-        # A long list is multiplied out by many tasks, not by the one that read it.
-        .repartition("watchlist_id", "route_pos")
     )
     plan_pos = F.col("route_pos").cast("bigint") * F.col("date_count") + F.col("date_pos")
+    # A long list is multiplied out by many tasks, not by the one that read it.
     return (
-        routes.withColumn("date_count", F.array_size("dates"))
+        spread_out(routes, ["watchlist_id", "route_pos"])
+        .withColumn("date_count", F.array_size("dates"))
         .select("*", "route.*", F.posexplode_outer("dates").alias("date_pos", "departure_date"))
         .where(F.col("departure_date").isNotNull())
         .select("watchlist_id", plan_pos.alias("plan_pos"), *REQUEST, "max_offers")
@@ -136,6 +139,13 @@ def answer_searches(plan: DataFrame, feed: DataFrame) -> DataFrame:
     return join_summary(plan, arrays, search, "left").fillna({"offer_count": 0})
 
 
+def feed_fares(feed: DataFrame, now: datetime) -> DataFrame:
+    """Every valid offer of the feed as a typed row, whether or not anyone watches it, stamped with ``now``."""
+    parsed = feed.select("feed_pos", parse_document(F.col("offer")).alias("document"))
+    offers = parsed.withColumn("offer", document_get(F.col("document"), "$", "variant"))
+    return read_offers(offers).where(is_valid()).select("feed_pos", "fare.*", time_literal(now).alias("collected_at"))
+
+
 def _matches(feed: DataFrame) -> DataFrame:
     """Each feed row once per request it answers: a direct flight suits both non-stop settings."""
     settings = F.when(F.col("stops") == 0, F.lit([False, True])).otherwise(F.lit([False]))

@@ -91,6 +91,21 @@ FROM (SELECT *, unnest(['console', 'chat']) AS channel FROM ({FARE_ALERTS_SQL}))
 ALERT_CHECK_SQL = ALERT_MESSAGES_SQL
 
 
+def alert_outbox(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Run the alert job and return the outbox as a sender reads it, with what identifies each message."""
+    tables = InputTables(spark, data_dir)
+    store = scratch_store(spark, tables)
+    check_alerts(store, tables.read("alert_thresholds"), now)
+    return store.outbox.read().select("check_id", "checked_at", *alerts.ALERT_KEY, "channel", "message")
+
+
+ALERT_OUTBOX_SQL = f"""
+SELECT '{DEFAULT_CLOCK.isoformat()}' AS check_id, TIMESTAMP '{DEFAULT_CLOCK}' AS checked_at,
+       route_key, departure_date, currency, channel, message
+FROM ({ALERT_MESSAGES_SQL})
+"""
+
+
 def current_fare_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that can still be booked, each with its offer."""
     tables = InputTables(spark, data_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.jobs.ingest import ingest, pending_batch, pending_requests
+from farelake.jobs.ingest import ingest, pending_batch, pending_requests, preview_ingest
 from farelake.jobs.loading import upsert_routes, upsert_search_configs
 from farelake.operators.quality import route_totals
 from farelake.plans.common import ANSWERS_CTE, FARES_CTE, OFFERS_CTE, scratch_store
@@ -62,6 +62,15 @@ FROM counted
 """
 
 
+def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: the audit rows that ingesting the landed responses would log."""
+    tables = InputTables(spark, data_dir)
+    return preview_ingest(tables.read("search_responses"), scratch_store(spark, tables)).runs
+
+
+RUN_AUDIT_SQL = INGEST_RUN_SQL
+
+
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the totals per route after an ingest that was cut short and started twice more.
 

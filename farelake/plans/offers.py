@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.jobs.fetch import quarantine_offers
 from farelake.operators import offer_details, responses
-from farelake.plans.common import ANSWERS_CTE, FARE_COLUMNS, OFFERS_CTE, scratch_store
+from farelake.operators.search import feed_fares
+from farelake.plans.common import ANSWERS_CTE, DEFAULT_CLOCK, FARE_COLUMNS, OFFERS_CTE, scratch_store
 from farelake.sources.inputs import InputTables
 
 
@@ -34,6 +37,20 @@ SELECT run_id, plan_pos, offer_pos, {FARE_COLUMNS}, collected_at FROM valid_offe
 """
 
 
+def valid_offers(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Every usable offer that is on sale, straight from the feed and under one collection time."""
+    return feed_fares(InputTables(spark, data_dir).read("offer_feed"), now)
+
+
+VALID_OFFERS_SQL = f"""
+WITH answers AS (
+    SELECT feed_pos, CASE WHEN json_valid(offer) THEN offer::JSON END AS document, [document] AS elements
+    FROM offer_feed
+), {OFFERS_CTE}
+SELECT feed_pos, {FARE_COLUMNS}, TIMESTAMP '{DEFAULT_CLOCK}' AS collected_at FROM valid_offers
+"""
+
+
 def rejected_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the malformed offers and return why each was rejected."""
     quarantined = quarantine_offers(_landed(spark, data_dir), scratch_store(spark).rejected_offers)
