@@ -192,14 +192,14 @@ def _stream_archive(spark: SparkSession, landing: str, output: str, every: str |
 
 def _stream_prices(spark: SparkSession, store: str, thresholds: str, output: str, every: str | None = None) -> None:
     """Keep trends, latest fares, moves and alerts current as snapshots are appended to the store."""
-    opened = FareStore(spark, store)
+    opened = FareStore(spark, store).create()
     tables = [
         LivePriceTrend(opened, f"{output}/trend"),
         LiveLatestFares(opened, f"{output}/latest"),
         LivePriceMoves(spark, f"{output}/moves"),
         LiveFareAlerts(opened, read_table(spark, "alert_thresholds", thresholds), f"{output}/alerts"),
     ]
-    snapshots = stream_table(spark, "fare_snapshots", opened.fare_snapshots.folder.path)
+    snapshots = InputTables(spark, store).stream("fare_snapshots")
     queries = [table.start(snapshots, every) for table in tables]
     if every:
         spark.streams.awaitAnyTermination()

@@ -19,17 +19,16 @@ from farelake.sources.tables import AppendOnlyTable
 def set_up_store(store: FareStore, history: InputTables | None = None) -> None:
     """Create the core tables if they are missing, and copy an existing ``history`` into them unchanged."""
 
-    def set_up(name: str, table: AppendOnlyTable) -> None:
-        table.folder.create()
-        if history is None:
-            return
-        rows = history.read(name)
+    def copy(table: AppendOnlyTable) -> None:
+        rows = history.read(table.name)
         key = rows.columns[:1]
         # Comparing ids alone spares a repeated setup from shuffling whole rows.
         if table.folder.is_empty() or not table.missing(rows.select(*key), key).isEmpty():
             table.append_missing(rows, key, many_days=True)
 
-    in_parallel(store.spark, *(partial(set_up, name, table) for name, table in store.core_tables.items()))
+    store.create()
+    if history is not None:
+        in_parallel(store.spark, *(partial(copy, table) for table in store.core_tables.values()))
 
 
 def upsert_routes(store: FareStore, requests: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """What an offer should cost, so that bargains stand out.
 
 The log price per adult is a sum of effects. A ridge regression learns those that all routes share, such as
-cabin, airline and stops. What it leaves unexplained is averaged per route and then per search. Those offsets
-grow with the data, so the model is saved as tables and is applied by joins.
+cabin, airline and stops. What it leaves unexplained is averaged per route, per airline on a route, and per
+search. Those offsets grow with the data, so the model is saved as tables and is applied by joins.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
@@ -25,6 +26,12 @@ MAX_EFFECTS = 2000
 _TRAITS = ("cabin", "currency", "carrier_code", "stops", "weekday", "weeks_ahead")
 _LONGEST_LEAD_WEEKS = 12
 _RIDGE = 1e-3
+# The tables of offsets, each fitted to what those before it leave unexplained.
+_OFFSET_GROUPS = {
+    "route_offsets": ("route_id",),
+    "flight_offsets": ("route_id", "carrier_code", "stops"),
+    "search_offsets": ("search_id",),
+}
 # An offset is shrunk as if its group had this many more observations with nothing left to explain.
 _PRIOR_OBSERVATIONS = 1
 _MEDIAN_ACCURACY = 1000
@@ -35,24 +42,17 @@ class FarePriceModel:
     """A fitted model, as loaded from the place where :func:`fit_fare_prices` saved it."""
 
     shared_effects: DataFrame
-    route_offsets: DataFrame
-    search_offsets: DataFrame
+    offsets: tuple[DataFrame, ...]
 
     @classmethod
     def load(cls, saved: Version) -> FarePriceModel:
         """Open a saved model."""
-        return cls(saved.read("shared_effects"), saved.read("route_offsets"), saved.read("search_offsets"))
+        return cls(saved.read("shared_effects"), tuple(map(saved.read, _OFFSET_GROUPS)))
 
     def predict(self, fares: DataFrame) -> DataFrame:
         """Add ``predicted_price`` to fares. An unseen trait, route or search simply has no effect."""
-        scored = (
-            _with_shared_part(_with_traits(fares), self.shared_effects)
-            .join(self.search_offsets, "search_id", "left")
-            .join(self.route_offsets, "route_id", "left")
-            .fillna({"route_offset": 0.0, "search_offset": 0.0})
-        )
-        per_adult = F.exp(F.col("shared") + F.col("route_offset") + F.col("search_offset"))
-        return scored.select(*fares.columns, (per_adult * F.col("adults")).alias("predicted_price"))
+        estimated = reduce(_add_effects, self.offsets, _shared_estimate(_with_traits(fares), self.shared_effects))
+        return estimated.select(*fares.columns, (F.exp("estimate") * F.col("adults")).alias("predicted_price"))
 
 
 def priced_fares(history: FareHistory) -> DataFrame:
@@ -68,17 +68,16 @@ def fit_fare_prices(training: FareHistory, saved: Version) -> bool:
             return False
         effects = saved.write("shared_effects", _fit_shared_effects(observations, scratch))
 
-        left, seen = F.col("left"), F.col("seen")
-        searches = scratch.table(
-            _with_shared_part(observations, effects)
-            .groupBy("route_id", "search_id")
-            .agg(F.sum(F.col("label") - F.col("shared")).alias("left"), F.count("*").alias("seen"))
+        flights = (
+            _shared_estimate(observations, effects)
+            .groupBy("route_id", "search_id", "carrier_code", "stops")
+            .agg(F.avg("label").alias("label"), F.avg("estimate").alias("estimate"), F.count("*").alias("seen"))
         )
-        route_offset = (F.sum(left) / (F.sum(seen) + _PRIOR_OBSERVATIONS)).alias("route_offset")
-        routes = saved.write("route_offsets", searches.groupBy("route_id").agg(route_offset))
-        search_offset = (left - seen * F.col("route_offset")) / (seen + _PRIOR_OBSERVATIONS)
-        offsets = searches.join(routes, "route_id").select("search_id", search_offset.alias("search_offset"))
-        saved.write("search_offsets", offsets)
+        flights = scratch.table(flights)
+        unexplained = F.sum((F.col("label") - F.col("estimate")) * F.col("seen"))
+        offset = (unexplained / (F.sum("seen") + _PRIOR_OBSERVATIONS)).alias("effect")
+        for name, group in _OFFSET_GROUPS.items():
+            flights = _add_effects(flights, saved.write(name, flights.groupBy(*group).agg(offset)))
     return True
 
 
@@ -141,10 +140,15 @@ def _fit_shared_effects(observations: DataFrame, scratch: Scratch) -> DataFrame:
     return observations.sparkSession.createDataFrame(pa.table(effects)).coalesce(1)
 
 
-def _with_shared_part(rows: DataFrame, effects: DataFrame) -> DataFrame:
-    intercept = effects.where(F.col("term") == "intercept").select("effect").scalar()
-    rows = rows.withColumn("shared", intercept)
-    for trait in _TRAITS:
-        matched = rows.withColumn("term", _term(trait)).join(F.broadcast(effects), "term", "left")
-        rows = matched.withColumn("shared", F.col("shared") + F.zeroifnull("effect")).drop("term", "effect")
+def _shared_estimate(rows: DataFrame, effects: DataFrame) -> DataFrame:
+    """Start each row's ``estimate`` of its log price per adult from the effects of its traits."""
+    rows = rows.withColumn("estimate", F.lit(0.0))
+    for term in (F.lit("intercept"), *map(_term, _TRAITS)):
+        rows = _add_effects(rows.withColumn("term", term), F.broadcast(effects))
     return rows
+
+
+def _add_effects(rows: DataFrame, effects: DataFrame) -> DataFrame:
+    """Add to each row's ``estimate`` the ``effect`` that matches it in all other columns of ``effects``."""
+    matched = rows.join(effects, [name for name in effects.columns if name != "effect"], "left")
+    return matched.withColumn("estimate", F.col("estimate") + F.zeroifnull("effect")).drop("effect")

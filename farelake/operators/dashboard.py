@@ -75,6 +75,12 @@ def overview(history: FareHistory, cheapest: DataFrame, latest: DataFrame) -> Da
     return figures.select("*", "headline.*").drop("headline")
 
 
+def latest_searches(history: FareHistory) -> DataFrame:
+    """The latest fares cut down to each search's lowest ``price_total``, which is all the choices need."""
+    lows = history.latest().snapshots.groupBy("search_id").agg(F.min("price_total").alias("price_total"))
+    return history.with_search(lows)
+
+
 def route_options(latest: DataFrame) -> DataFrame:
     """The routes among the latest fares as labelled choices, numbered from the cheapest."""
     routes = latest.groupBy(*ROUTE).agg(F.min("price_total").alias("lowest_price"))

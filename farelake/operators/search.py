@@ -17,7 +17,7 @@ from farelake.schemas import PLAN_KEY, REQUEST
 DEFAULT_SETTINGS = {"adults": 1, "cabin": "ECONOMY", "currency": "GBP", "non_stop": False, "max_offers": 10}
 
 # Feed positions are unique, so a block of them holds at most 2 ** FEED_BLOCK_BITS offers.
-FEED_BLOCK_BITS = 16
+FEED_BLOCK_BITS = 14
 
 
 def watchlist_defaults(watchlists: DataFrame) -> DataFrame:

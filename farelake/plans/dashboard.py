@@ -80,7 +80,7 @@ FROM ({OVERVIEW_COUNTS_SQL}) counts LEFT JOIN ({HEADLINE_FARE_SQL}) headline ON
 
 def route_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that can be chosen, numbered from the cheapest."""
-    return dashboard.route_options(InputTables(spark, data_dir).history().latest().fares())
+    return dashboard.route_options(dashboard.latest_searches(InputTables(spark, data_dir).history()))
 
 
 ROUTE_OPTIONS_SQL = f"""
@@ -94,7 +94,7 @@ FROM latest GROUP BY origin_iata, destination_iata
 
 def departure_date_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The departure dates that can be chosen for each route."""
-    return dashboard.departure_date_options(InputTables(spark, data_dir).history().latest().fares())
+    return dashboard.departure_date_options(dashboard.latest_searches(InputTables(spark, data_dir).history()))
 
 
 DEPARTURE_DATE_OPTIONS_SQL = f"""

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farelake.operators.history import FareHistory
-from farelake.schemas import INPUT_TABLES
+from farelake.schemas import INPUT_TABLES, STORE_TABLES
+from farelake.sources.files import Folder
+
+# The file in which a store names the history that it continues in place.
+BASE_NOTE = "_BASE"
 
 
 @dataclass(frozen=True)
@@ -18,17 +24,30 @@ class InputTables:
     spark: SparkSession
     folder: str
 
+    @cached_property
+    def base(self) -> InputTables | None:
+        """The history that this folder's routes, searches, snapshots and runs continue, if any."""
+        folder = Folder(self.spark, self.folder).read_note(BASE_NOTE)
+        return InputTables(self.spark, folder) if folder else None
+
     def path(self, name: str) -> str:
-        """Where the table lies."""
+        """Where this folder's part of the table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """The table under its declared schema."""
-        return read_table(self.spark, name, self.path(name))
+        return _union(read_table(self.spark, name, path) for path in self._parts(name))
+
+    def stream(self, name: str) -> DataFrame:
+        """The table's rows as a stream, followed by those that are appended later."""
+        # A part may be a single file, which a stream accepts only as the match of a pattern.
+        patterns = (path.removesuffix("parquet") + "{parquet}" for path in self._parts(name))
+        return _union(stream_table(self.spark, name, pattern) for pattern in patterns)
 
     def as_written(self, name: str) -> DataFrame:
         """The table under the schema found in its files, to compare with the declared one."""
-        return self.spark.read.parquet(self.path(name))
+        written = [path for path in self._parts(name) if not Folder(self.spark, path).is_empty()]
+        return _union(map(self.spark.read.parquet, written)) if written else self.read(name)
 
     def history(self) -> FareHistory:
         """The snapshots with their searches and routes."""
@@ -38,6 +57,10 @@ class InputTables:
         """Other ``snapshots`` with the searches and routes of this folder."""
         return FareHistory(snapshots, self.read("search_configs"), self.read("routes"))
 
+    def _parts(self, name: str) -> list[str]:
+        earlier = self.base._parts(name) if name in STORE_TABLES and self.base else []
+        return [*earlier, self.path(name)]
+
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Files under the declared schema of the input table ``name``.
@@ -66,3 +89,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed table that the optimizer knows to be empty, so that joins with it cost nothing."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
     return spark.range(0).selectExpr(*nulls).limit(0)
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda earlier, later: earlier.unionByName(later, allowMissingColumns=True), parts)

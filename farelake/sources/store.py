@@ -13,7 +13,7 @@ from farelake import schemas
 from farelake.operators.history import FareHistory
 from farelake.schemas import BIGINT, DATE, INT, PRICE, TEXT, TIME, columns
 from farelake.sources.files import Folder
-from farelake.sources.inputs import InputTables
+from farelake.sources.inputs import BASE_NOTE, InputTables
 from farelake.sources.tables import AppendOnlyTable, TableLayout
 
 _OFFER_SOURCE = columns(run_id=BIGINT, plan_pos=BIGINT, file_name=TEXT, offer_pos=INT)
@@ -52,18 +52,15 @@ LAYOUTS = {
     ),
 }
 
-_BASE_NOTE = "_BASE"
-
 
 class FareStore:
     """The tables below one location. Tables that don't exist yet open as empty and typed."""
 
     def __init__(self, spark: SparkSession, location: str):
-        base = Folder(spark, location).read_note(_BASE_NOTE)
+        tables = InputTables(spark, location)
 
         def table(name: str) -> AppendOnlyTable:
-            first_rows = InputTables(spark, base).path(name) if base and name in schemas.STORE_TABLES else None
-            return AppendOnlyTable(spark, InputTables(spark, location).path(name), LAYOUTS[name], first_rows)
+            return AppendOnlyTable(tables, name, LAYOUTS[name])
 
         self.spark = spark
         self.location = str(location)
@@ -86,10 +83,16 @@ class FareStore:
         """
         folder, base = Folder(history.spark, location), Folder(history.spark, history.folder).uri()
         if folder.is_empty():
-            folder.write_note(_BASE_NOTE, base)
-        elif folder.read_note(_BASE_NOTE) != base:
+            folder.write_note(BASE_NOTE, base)
+        elif folder.read_note(BASE_NOTE) != base:
             raise ValueError(f"{location} is in use, so it cannot continue the history in {base}.")
-        return cls(history.spark, location)
+        return cls(history.spark, location).create()
+
+    def create(self) -> FareStore:
+        """Make the core tables that are missing, so that reports and streams can open the location."""
+        for table in self.core_tables.values():
+            table.folder.create()
+        return self
 
     @property
     def core_tables(self) -> dict[str, AppendOnlyTable]:

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.schemas import DATE, columns
+from farelake.schemas import DATE, STORE_TABLES, columns
 from farelake.sources.files import Folder
-from farelake.sources.inputs import empty_table
+from farelake.sources.inputs import InputTables, empty_table
 
 DAY = "collected_date"
 
@@ -54,15 +55,16 @@ class AppendOnlyTable:
     """A table whose rows are never changed or removed. It expects one writer at a time.
 
     Each append goes to a ``load=`` folder of its own, so the leftovers of a crashed write are never
-    committed by the next one. ``base`` may name existing Parquet data, which is then read in place as the
-    table's first rows and is never written.
+    committed by the next one. If the store continues a history in place, that history gives the table's
+    first rows and is never written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: TableLayout, base: str | None = None):
-        self.spark = spark
-        self.folder = Folder(spark, path)
+    def __init__(self, tables: InputTables, name: str, layout: TableLayout):
+        self.spark = tables.spark
+        self.name = name
+        self.folder = Folder(tables.spark, tables.path(name))
         self.layout = layout
-        self.base = base
+        self._base = tables.base if name in STORE_TABLES else None
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written is empty and typed."""
@@ -113,10 +115,11 @@ class AppendOnlyTable:
         return self.spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
     def _with_base(self, appended: DataFrame) -> DataFrame:
-        if self.base is None:
-            return appended
-        base = self.spark.read.schema(self.layout.schema).parquet(self.base)
-        return self.layout.conform(base).unionByName(appended)
+        return self._base_rows.unionByName(appended) if self._base else appended
+
+    @cached_property
+    def _base_rows(self) -> DataFrame:
+        return self.layout.conform(self._base.read(self.name))
 
 
 def collected_between(first: date, last: date) -> Column:

@@ -175,7 +175,8 @@ def thin_folder(request, table_folders, tmp_path):
     if days is None:
         return table_folders[request.param]
     snapshots = [snapshot(day, 1, 100, cutoff + timedelta(days=day)) for day in days]
-    return write_tables(tmp_path, routes=[route(1, "AAA", "BBB")], search_configs=[config(1, 1)], fare_snapshots=snapshots)
+    routes, configs = [route(1, "AAA", "BBB")], [config(1, 1)]
+    return write_tables(tmp_path, routes=routes, search_configs=configs, fare_snapshots=snapshots)
 
 
 def test_models_stay_sane_on_thin_or_odd_data(spark, thin_folder):

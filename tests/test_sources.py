@@ -195,7 +195,10 @@ def test_watchlists_can_be_yaml_files(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("name", "text"),
-    [("limits.csv", "route_key,threshold\nAAA-BBB,9.50\n"), ("limits.jsonl", '{"route_key":"AAA-BBB","threshold":9.5}')],
+    [
+        ("limits.csv", "route_key,threshold\nAAA-BBB,9.50\n"),
+        ("limits.jsonl", '{"route_key": "AAA-BBB", "threshold": 9.5}'),
+    ],
 )
 def test_tables_can_be_text_files(spark, tmp_path, name, text):
     (tmp_path / name).write_text(text)
