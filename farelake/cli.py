@@ -24,10 +24,10 @@ from farelake.operators.archive import latest_raw_offers
 from farelake.operators.quality import constraint_violations, table_profile
 from farelake.plans.catalog import all_plans
 from farelake.session import build_session
-from farelake.sources.documents import read_archive_folder, read_watchlist_files, stream_archive_folder
 from farelake.sources.inputs import InputTables, read_table, stream_table
 from farelake.sources.published import Publication
 from farelake.sources.store import FareStore
+from farelake.sources.text_files import read_archive_folder, read_watchlist_files, stream_archive_folder
 from farelake.streaming.archive import LiveArchiveOffers
 from farelake.streaming.prices import LiveFareAlerts, LiveLatestFares, LivePriceMoves, LivePriceTrend
 from farelake.streaming.responses import LiveSearchFailures, stream_ingest

@@ -73,20 +73,3 @@ class FareHistory:
 def is_route(origin: str, destination: str) -> Column:
     """Whether a row belongs to this route, in this direction."""
     return (F.col("origin_iata") == origin) & (F.col("destination_iata") == destination)
-
-
-def collection_lows(snapshots: DataFrame) -> DataFrame:
-    """Each search's lowest ``price`` per ``collected_at``.
-
-    However many offers a search has, this leaves it one row per collection, so windows over a search's
-    lows are as long as the schedule and no longer.
-    """
-    priced = snapshots.where(F.col("price_total").isNotNull())
-    return priced.groupBy("search_id", "collected_at").agg(F.min("price_total").alias("price"))
-
-
-def daily_lows(snapshots: DataFrame) -> DataFrame:
-    """Each search's lowest price, ``day_low``, per calendar date of collection, ``price_date``."""
-    priced = snapshots.where(F.col("price_total").isNotNull())
-    per_day = priced.groupBy("search_id", F.to_date("collected_at").alias("price_date"))
-    return per_day.agg(F.min("price_total").alias("day_low"))

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.times import time_literal
-from farelake.jobs.loading import append_snapshots, upsert_routes, upsert_search_configs
-from farelake.jobs.parallel import in_parallel
+from farelake.jobs.loading import Load
 from farelake.operators.archive import archived_offers, describe_files, reprocess_files
 from farelake.operators.offers import is_valid, read_offers, rejected_text
 from farelake.operators.search import DEFAULT_SETTINGS
 from farelake.operators.trends import SERIES
+from farelake.parallel import in_parallel
 from farelake.schemas import REQUEST, ROUTE
 from farelake.sources.published import Publication
 from farelake.sources.scratch import Scratch, materialize
@@ -47,7 +47,8 @@ def backfill_archive(files: DataFrame, store: FareStore) -> DataFrame:
     )
     settings = {name: F.lit(value) for name, value in DEFAULT_SETTINGS.items()}
     with Scratch(store.spark) as scratch:
-        described = scratch.table(describe_files(files).withColumn("problem", problem))
+        judged = describe_files(files).withColumn("problem", problem)
+        described, load = in_parallel(store.spark, lambda: scratch.table(judged), lambda: Load(store))
         unusable = described.where(F.col("problem").isNotNull())
         usable = described.where(F.col("problem").isNull())
         usable = usable.withColumns({**settings, "collected_at": F.col("fetched_at")})
@@ -64,10 +65,10 @@ def backfill_archive(files: DataFrame, store: FareStore) -> DataFrame:
         offers, (routes, configs), _ = in_parallel(
             store.spark,
             read_and_quarantine,
-            lambda: (upsert_routes(store, usable), upsert_search_configs(store, usable)),
+            lambda: (load.upsert_routes(usable), load.upsert_search_configs(usable)),
             lambda: store.unusable_files.append_missing(unusable, ["file_name"]),
         )
-        snapshots = append_snapshots(store, offers, FILE_OFFER_KEY, days, many_days=True)
+        snapshots = load.append_snapshots(offers, FILE_OFFER_KEY, days, many_days=True)
         return materialize(_backfill_report(store, usable, routes, configs, snapshots))
 
 

@@ -13,11 +13,11 @@ from farelake.functions.times import as_utc, time_literal
 from farelake.jobs.alerts import raise_alerts
 from farelake.jobs.fetch import fetch_answers
 from farelake.jobs.ingest import IngestBatch, IngestReport
-from farelake.jobs.parallel import in_parallel
 from farelake.operators.alerts import ALERT_KEY, CHANNELS, fare_alerts
 from farelake.operators.fares import cheapest_by_route, merge_cheapest
 from farelake.operators.search import search_plan
 from farelake.operators.skew import with_new_ids
+from farelake.parallel import in_parallel
 from farelake.sources.scratch import Scratch, materialize
 from farelake.sources.store import FareStore
 from farelake.sources.tables import collected_between
@@ -81,7 +81,8 @@ def _open_runs(watchlists: DataFrame, store: FareStore, now: datetime) -> DataFr
     registry = store.watchlist_runs
     wanted = watchlists.select("watchlist_id", time_literal(now).alias("started_at"))
     unregistered = registry.missing(wanted, ["watchlist_id"], this_cycle)
-    registry.append(with_new_ids(unregistered, "run_number", ["watchlist_id"], store.highest_id("run_number")))
-
-    runs = registry.read().where(this_cycle).withColumn("run_id", -F.col("run_number"))
-    return store.ingest_runs.missing(runs, ["run_id"], this_cycle).drop("run_number")
+    taken = registry.read().select("run_id").union(store.ingest_runs.read().select("run_id"))
+    lowest = taken.where(F.col("run_id") < 0).agg(F.min("run_id")).first()[0] or 0
+    numbered = with_new_ids(unregistered, "run_id", ["watchlist_id"], above=-lowest)
+    registry.append(numbered.withColumn("run_id", -F.col("run_id")))
+    return store.ingest_runs.missing(registry.read().where(this_cycle), ["run_id"], this_cycle)

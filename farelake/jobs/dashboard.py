@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.jobs.parallel import in_parallel
+from farelake.history import FareHistory
 from farelake.operators import dashboard
 from farelake.operators.fares import OFFER_SUMMARY
-from farelake.operators.history import FareHistory
+from farelake.parallel import in_parallel
 from farelake.schemas import ROUTE
 from farelake.sources.published import Publication
 

@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.times import time_literal, utc_now
-from farelake.jobs.loading import append_snapshots, upsert_routes, upsert_search_configs
-from farelake.jobs.parallel import in_parallel
+from farelake.jobs.loading import Load
 from farelake.operators.archive import archive_entries, archived_offers
 from farelake.operators.ingest import first_failures, run_audit, run_starts, storable_answers
 from farelake.operators.offers import is_valid, read_offers, rejected_text
 from farelake.operators.responses import OFFER_KEY, distinct_responses, read_answers
+from farelake.parallel import in_parallel
 from farelake.schemas import REQUEST, RESPONSE_KEY
 from farelake.sources.scratch import Scratch, materialize
 from farelake.sources.store import FareStore
@@ -49,7 +49,7 @@ class IngestBatch:
     def __init__(self, store: FareStore, scratch: Scratch, answers: DataFrame, days: Column):
         self.store = store
         self.days = days
-        self.answers = scratch.table(answers)
+        self.answers, self._load = in_parallel(store.spark, lambda: scratch.table(answers), lambda: Load(store))
         self._scratch = scratch
 
     @cached_property
@@ -70,21 +70,19 @@ class IngestBatch:
             offers.select(*OFFER_KEY, *REQUEST, "collected_at", "fare", "reject_reason", "offer")
         )
 
-    def store_searches(self) -> None:
-        """Insert unseen routes and searches, even where all their offers are malformed."""
-        upsert_routes(self.store, self.storable)
-        upsert_search_configs(self.store, self.storable)
-
     def store_offers(self) -> DataFrame:
-        """Write everything but the audit rows, and return the snapshots added."""
-        store, entries = self.store, archive_entries(self.storable)
+        """Write everything but the audit rows, and return the snapshots added.
+
+        Routes and searches are added even where all their offers are malformed.
+        """
+        store, load, storable = self.store, self._load, self.storable
         in_parallel(
             store.spark,
-            lambda: store.raw_archive.append_missing(entries, RESPONSE_KEY, self.days),
+            lambda: store.raw_archive.append_missing(archive_entries(storable), RESPONSE_KEY, self.days),
             lambda: store.rejected_offers.append_missing(self.offers.where(~is_valid()), OFFER_KEY, self.days),
-            self.store_searches,
+            lambda: (load.upsert_routes(storable), load.upsert_search_configs(storable)),
         )
-        return append_snapshots(store, self.offers, OFFER_KEY, self.days)
+        return load.append_snapshots(self.offers, OFFER_KEY, self.days)
 
     def log_runs(self, runs: DataFrame, now: datetime | None = None) -> IngestReport:
         """Mark ``runs``, given as ``run_id`` and ``started_at``, as done."""

@@ -7,10 +7,10 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
-from farelake.jobs.parallel import in_parallel
 from farelake.operators.ingest import new_routes, new_search_configs, with_search_ids
 from farelake.operators.offers import is_valid
 from farelake.operators.skew import with_new_ids
+from farelake.parallel import in_parallel
 from farelake.sources.inputs import InputTables
 from farelake.sources.store import FareStore
 from farelake.sources.tables import AppendOnlyTable
@@ -20,7 +20,7 @@ def set_up_store(store: FareStore, history: InputTables | None = None) -> None:
     """Create the core tables if they are missing, and copy an existing ``history`` into them unchanged."""
 
     def copy(table: AppendOnlyTable) -> None:
-        rows = history.read(table.name)
+        rows = history.read(table.name, also=table.layout.extra)
         key = rows.columns[:1]
         # Comparing ids alone spares a repeated setup from shuffling whole rows.
         if table.folder.is_empty() or not table.missing(rows.select(*key), key).isEmpty():
@@ -31,33 +31,36 @@ def set_up_store(store: FareStore, history: InputTables | None = None) -> None:
         in_parallel(store.spark, *(partial(copy, table) for table in store.core_tables.values()))
 
 
-def upsert_routes(store: FareStore, requests: DataFrame) -> DataFrame:
-    """Insert the requested routes that the store lacks, and return them.
-
-    New ids lie above every id in use, even by a search whose route is missing, so no orphan is adopted.
-    """
-    above = store.highest_id("route_id")
-    return store.routes.append(new_routes(requests, store.routes.read(), above))
-
-
-def upsert_search_configs(store: FareStore, requests: DataFrame) -> DataFrame:
-    """Insert the requested searches that the store lacks, and return them. Their routes must be stored."""
-    above = store.highest_id("search_id")
-    unseen = new_search_configs(requests, store.search_configs.read(), store.routes.read(), above)
-    return store.search_configs.append(unseen)
-
-
-def append_snapshots(
-    store: FareStore, offers: DataFrame, key: Sequence[str], days: Column, *, many_days: bool = False
-) -> DataFrame:
-    """Store each valid offer as a snapshot of the search that asked for it, and return those added.
-
-    ``key`` names the columns that say where an offer came from. Snapshots keep them, so offers that an
-    interrupted attempt stored are recognised by looking at ``days`` alone.
-    """
-    table = store.fare_snapshots
-    unstored = table.missing(offers.where(is_valid()), key, days)
-    filed = with_search_ids(unstored, store.search_configs.read(), store.routes.read())
-    rows = filed.select(*key, "search_id", "fare.*", "collected_at")
-    numbered = with_new_ids(rows, "snapshot_id", key, store.highest_id("snapshot_id"))
-    return table.append(numbered, many_days=many_days)
+class Load:
+    """One addition of routes, searches and snapshots to a store, under ids above all that it held before."""
+
+    def __init__(self, store: FareStore):
+        self.store = store
+        # Each step uses up its entry, so that a stale one can never hand out the same ids twice.
+        self._above = store.highest_ids()._asdict()
+
+    def upsert_routes(self, requests: DataFrame) -> DataFrame:
+        """Insert the requested routes that the store lacks, and return them."""
+        routes = self.store.routes
+        return routes.append(new_routes(requests, routes.read(), self._above.pop("route_id")))
+
+    def upsert_search_configs(self, requests: DataFrame) -> DataFrame:
+        """Insert the requested searches that the store lacks, and return them. Their routes must be stored."""
+        configs, routes = self.store.search_configs, self.store.routes
+        unseen = new_search_configs(requests, configs.read(), routes.read(), self._above.pop("search_id"))
+        return configs.append(unseen)
+
+    def append_snapshots(
+        self, offers: DataFrame, key: Sequence[str], days: Column, *, many_days: bool = False
+    ) -> DataFrame:
+        """Store each valid offer as a snapshot of the search that asked for it, and return those added.
+
+        ``key`` names the columns that say where an offer came from. Snapshots keep them, so offers that an
+        interrupted attempt stored are recognised by looking at ``days`` alone.
+        """
+        store = self.store
+        unstored = store.fare_snapshots.missing(offers.where(is_valid()), key, days)
+        filed = with_search_ids(unstored, store.search_configs.read(), store.routes.read())
+        rows = filed.select(*key, "search_id", "fare.*", "collected_at")
+        numbered = with_new_ids(rows, "snapshot_id", key, self._above.pop("snapshot_id"))
+        return store.fare_snapshots.append(numbered, many_days=many_days)

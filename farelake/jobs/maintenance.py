@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.jobs.parallel import in_parallel
+from farelake.history import FareHistory
 from farelake.operators.fares import CHEAPEST, cheapest_by_route, merge_cheapest
-from farelake.operators.history import FareHistory
 from farelake.operators.repairs import distinct_snapshots, merge_report, move_to_survivors, repeated_searches
 from farelake.operators.sketches import weekly_flight_sketches
+from farelake.parallel import in_parallel
 from farelake.sources.published import Publication
 from farelake.sources.scratch import materialize
 from farelake.sources.store import FareStore
@@ -51,7 +51,7 @@ def merge_search_configs(store: FareStore, repaired: FareStore) -> DataFrame:
         lambda: repaired.fare_snapshots.append_missing(moved, ["snapshot_id"], many_days=True),
         lambda: repaired.routes.append_missing(store.routes.read(), ["route_id"]),
         lambda: repaired.ingest_runs.append_missing(store.ingest_runs.read(), ["run_id"]),
-        lambda: repaired.watchlist_runs.append_missing(store.watchlist_runs.read(), ["run_number"]),
+        lambda: repaired.watchlist_runs.append_missing(store.watchlist_runs.read(), ["run_id"]),
     )
     return merge_report(repaired.search_configs.read(), repeats, snapshots, repaired.fare_snapshots.read())
 

@@ -9,11 +9,11 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.history import FareHistory
 from farelake.models.fare_price import FarePriceModel, fit_fare_prices, prediction_errors, priced_fares
 from farelake.models.forecast import forecast_accuracy, price_forecast
 from farelake.models.price_drop import drop_accuracy, drop_examples, fit_drop_model, predict_drops
 from farelake.models.route_clusters import cluster_routes, cluster_summary, route_behaviour
-from farelake.operators.history import FareHistory
 from farelake.schemas import TIME
 from farelake.sources.published import Publication
 from farelake.sources.scratch import Scratch

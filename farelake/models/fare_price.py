@@ -16,7 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.history import FareHistory
+from farelake.history import FareHistory
 from farelake.sources.published import Version
 from farelake.sources.scratch import Scratch, materialize
 

@@ -12,8 +12,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.history import FareHistory, daily_lows
-from farelake.operators.movements import search_calendar
+from farelake.history import FareHistory
+from farelake.operators.lows import daily_lows, search_calendar
 from farelake.sources.scratch import materialize
 
 WEEK = 7

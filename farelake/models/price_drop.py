@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.operators.history import FareHistory, daily_lows
-from farelake.operators.movements import search_calendar
+from farelake.history import FareHistory
+from farelake.operators.lows import daily_lows, search_calendar
 from farelake.operators.skew import sum_before
 
 WAIT_DAYS = 7

@@ -9,9 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.jobs.parallel import in_parallel
-from farelake.operators.history import FareHistory, collection_lows
-from farelake.operators.movements import with_previous_low
+from farelake.history import FareHistory
+from farelake.operators.lows import collection_lows, with_previous_low
+from farelake.parallel import in_parallel
 from farelake.schemas import ROUTE
 
 BEHAVIOUR = ("move_share", "drop_share", "mean_move")

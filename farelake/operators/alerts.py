@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from farelake.functions.labels import route_key
 from farelake.functions.money import money_text
 from farelake.functions.times import as_utc
+from farelake.history import FareHistory
 from farelake.operators.fares import FARE_GROUP
-from farelake.operators.history import FareHistory, collection_lows
+from farelake.operators.lows import collection_lows
 from farelake.operators.skew import sum_before
 
 ALERT_KEY = ("route_key", "departure_date", "currency")

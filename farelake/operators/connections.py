@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.times import EPOCH, seconds_between, time_literal
-from farelake.operators.history import FareHistory
+from farelake.history import FareHistory
 from farelake.operators.shopping import TRIP
 from farelake.operators.skew import join_summary, spread_out
 from farelake.schemas import PARTY, ROUTE

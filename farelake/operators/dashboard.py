@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from farelake.functions.labels import route_label
 from farelake.functions.money import money_text
+from farelake.history import FareHistory
 from farelake.operators.fares import FARE_GROUP, cheapest_by_route, latest_fares
-from farelake.operators.history import FareHistory
 from farelake.operators.skew import with_position
 from farelake.operators.trends import chartable_trends
 from farelake.schemas import ROUTE

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.history import FareHistory, is_route
+from farelake.history import FareHistory, is_route
 from farelake.schemas import DATE, OFFER_DETAILS, PRICE, ROUTE, SEARCH_SETTINGS, TEXT, TIME, columns
 
 FARE_GROUP = (*ROUTE, "departure_date", "currency")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.money import price_ratio
-from farelake.operators.history import FareHistory, daily_lows
-from farelake.operators.movements import search_calendar
+from farelake.history import FareHistory
+from farelake.operators.lows import daily_lows, search_calendar
 from farelake.operators.skew import exact_medians
 from farelake.operators.trends import average, merged_totals, price_totals
 from farelake.schemas import ROUTE

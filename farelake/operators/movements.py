@@ -1,17 +1,16 @@
 """How the price of each search and each flight moves from collection to collection.
 
-Every window here runs over lows, one row per collection or per day, and never over raw snapshots. A search
-with a third of all offers is therefore no longer than any other. Amounts are compared as they are, whatever
-their currency.
+Amounts are compared as they are, whatever their currency.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.money import mean_price, price_ratio
-from farelake.operators.history import FareHistory, collection_lows, daily_lows
+from farelake.history import FareHistory
+from farelake.operators.lows import collection_lows, daily_lows, search_calendar, search_timeline, with_previous_low
 from farelake.operators.skew import exact_medians
 from farelake.schemas import ROUTE
 from farelake.sources.scratch import materialize
@@ -19,16 +18,6 @@ from farelake.sources.scratch import materialize
 FLIGHT = ("search_id", "carrier_code", "departure_time", "arrival_time")
 
 
-def with_previous_low(lows: DataFrame) -> DataFrame:
-    """Add ``previous_at`` and ``previous_price`` to each search's collection lows."""
-    return lows.withColumns(
-        {
-            "previous_at": F.lag("collected_at").over(_search_timeline()),
-            "previous_price": F.lag("price").over(_search_timeline()),
-        }
-    )
-
-
 def price_changes(snapshots: DataFrame) -> DataFrame:
     """Every rise and fall of a search's lowest price against its previous collection."""
     price, previous = F.col("price"), F.col("previous_price")
@@ -38,7 +27,7 @@ def price_changes(snapshots: DataFrame) -> DataFrame:
 
 def record_lows(snapshots: DataFrame) -> DataFrame:
     """The collections in which a search became cheaper than ever, with the record that they broke."""
-    earlier = _search_timeline().rowsBetween(Window.unboundedPreceding, -1)
+    earlier = search_timeline().rowsBetween(Window.unboundedPreceding, -1)
     record = F.struct(F.col("price").alias("previous_record"), F.col("collected_at").alias("previous_record_at"))
     return (
         collection_lows(snapshots)
@@ -54,7 +43,7 @@ def last_moves(lows: DataFrame) -> DataFrame:
     move = F.when(previous.isNull(), "new").when(price < previous, "down").when(price > previous, "up")
     return (
         with_previous_low(lows)
-        .withColumn("next_at", F.lead("collected_at").over(_search_timeline()))
+        .withColumn("next_at", F.lead("collected_at").over(search_timeline()))
         .where(F.col("next_at").isNull())
         .select(
             "search_id",
@@ -214,8 +203,8 @@ def flight_churn(snapshots: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                "previous_at": F.lag("collected_at").over(_search_timeline()),
-                "previous_flights": F.lag("flights").over(_search_timeline()),
+                "previous_at": F.lag("collected_at").over(search_timeline()),
+                "previous_flights": F.lag("flights").over(search_timeline()),
             }
         )
     )
@@ -235,15 +224,6 @@ def flight_churn(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def search_calendar() -> WindowSpec:
-    """A search's daily lows in date order, for frames that are measured in days."""
-    return Window.partitionBy("search_id").orderBy(F.unix_date("price_date"))
-
-
-def _search_timeline() -> WindowSpec:
-    return Window.partitionBy("search_id").orderBy("collected_at")
-
-
 def _flight_prices(snapshots: DataFrame) -> DataFrame:
     identified = snapshots.dropna(subset=[*FLIGHT, "price_total"])
     return identified.groupBy(*FLIGHT, "collected_at").agg(F.min("price_total").alias("price"))

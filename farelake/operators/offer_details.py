@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from types import NoneType
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from farelake.functions.documents import string_value, value_text
 from farelake.functions.times import seconds_between, written_time
 from farelake.operators.offers import is_valid, read_offers
 from farelake.operators.responses import OFFER_KEY, delivered_offers, distinct_responses, read_answers
+from farelake.schemas import BIGINT, TEXT, TIME, columns
+
+_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", NoneType: "null"}
+_TALLY = columns(collected_at=TIME, path=TEXT, json_type=TEXT, occurrences=BIGINT, offers=BIGINT)
 
 
 def offer_request_mismatches(responses: DataFrame) -> DataFrame:
@@ -83,9 +88,7 @@ def offer_field_profile(responses: DataFrame) -> DataFrame:
     A path that starts or stops appearing shows that the service changed its format.
     """
     answers = read_answers(distinct_responses(responses)).where(F.col("offer_count") > 0)
-    tallies = answers.select("collected_at", "content").mapInPandas(
-        _path_counter(), "collected_at timestamp_ntz, path string, json_type string, occurrences long, offers long"
-    )
+    tallies = answers.select("collected_at", "content").mapInArrow(_path_counter(), _TALLY)
     return tallies.groupBy("path", "json_type").agg(
         F.sum("occurrences").alias("occurrences"),
         F.sum("offers").alias("offers"),
@@ -94,29 +97,32 @@ def offer_field_profile(responses: DataFrame) -> DataFrame:
     )
 
 
-def _path_counter():
+def _path_counter() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task function that tallies paths per batch. As a closure it runs where this package isn't installed."""
-    json_types = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", NoneType: "null"}
 
-    def values_in(offer: object) -> list[tuple[str, str]]:
+    def values_in(offer: object) -> list[tuple[str, type]]:
         values = [("$", offer)]
+        # Children are appended to the list being walked, which reaches any depth without recursion.
         for path, value in values:
             if isinstance(value, dict):
                 values += [(f"{path}.{key}", member) for key, member in value.items()]
             elif isinstance(value, list):
                 values += [(f"{path}[]", element) for element in value]
-        return [(path, json_types[type(value)]) for path, value in values]
+        return [(path, type(value)) for path, value in values]
 
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for collected_at, contents in batch.groupby("collected_at")["content"]:
-                occurrences, offers = Counter(), Counter()
-                for content in contents:
-                    for found in map(values_in, json.loads(content, parse_int=float)):
-                        occurrences.update(found)
-                        offers.update(set(found))
-                rows += [(collected_at, *value, count, offers[value]) for value, count in occurrences.items()]
-            yield pd.DataFrame(rows, columns=["collected_at", "path", "json_type", "occurrences", "offers"])
+            occurrences, offers = defaultdict(Counter), defaultdict(Counter)
+            for time, content in zip(batch["collected_at"].to_pylist(), batch["content"].to_pylist()):
+                for found in map(values_in, json.loads(content, parse_int=float)):
+                    occurrences[time].update(found)
+                    offers[time].update(set(found))
+            rows = [
+                (time, path.encode(errors="replace"), _JSON_TYPES[kind], count, offers[time][path, kind])
+                for time, counts in occurrences.items()
+                for (path, kind), count in counts.items()
+            ]
+            if rows:
+                yield pa.record_batch(list(zip(*rows)), schema=to_arrow_schema(_TALLY))
 
     return tally

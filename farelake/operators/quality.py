@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.times import seconds_between
-from farelake.operators.history import FareHistory
+from farelake.history import FareHistory
 from farelake.operators.skew import exact_medians
 from farelake.schemas import MAX_LENGTHS, ROUTE, ROUTES, SEARCH_CONFIGS, STORE_TABLES
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.operators.history import FareHistory
+from farelake.history import FareHistory
 from farelake.operators.skew import join_summary
 from farelake.schemas import PARTY, PRICE, ROUTE
 from farelake.sources.scratch import materialize

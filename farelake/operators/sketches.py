@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.history import FareHistory
+from farelake.history import FareHistory
 from farelake.operators.market import MARKET
 
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of its group.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.money import mean_price
 from farelake.functions.times import floor_to_minutes
-from farelake.operators.history import FareHistory
+from farelake.history import FareHistory
 from farelake.schemas import ROUTE
 
 SERIES = (*ROUTE, "departure_date")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.times import strict_date
-from farelake.operators.history import FareHistory
+from farelake.history import FareHistory
 from farelake.operators.skew import join_summary
 from farelake.schemas import MAX_LENGTHS, PLAN_KEY, REQUEST, ROUTE, SEARCH_SETTINGS
 

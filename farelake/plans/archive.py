@@ -9,14 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.jobs.archive import backfill_archive, reprocess_archive
 from farelake.jobs.fetch import archive_responses
 from farelake.operators import archive
-from farelake.plans.common import (
-    ANSWERS_CTE,
-    DEFAULT_CLOCK,
-    FARE_COLUMNS,
-    OFFERS_CTE,
-    scratch_output,
-    scratch_store,
-)
+from farelake.plans.common import ANSWERS_CTE, DEFAULT_CLOCK, FARE_COLUMNS, OFFERS_CTE, scratch_output, scratch_store
 from farelake.schemas import RESPONSE_KEY
 from farelake.sources.inputs import InputTables
 

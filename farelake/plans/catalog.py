@@ -20,18 +20,20 @@ from farelake.plans import (
     search,
     shopping,
     store,
+    streams,
 )
 
 Plan = Callable[..., DataFrame]
 
-_MODULES = (search, offers, archive, ingest, store, fares, dashboard, alerts, movements, shopping, market, models)
+_LOADING = (search, offers, archive, ingest, store, streams)
+_ANALYSIS = (fares, dashboard, alerts, movements, shopping, market, models)
 
 
 def all_plans() -> dict[str, Plan]:
     """Every plan under its function's name."""
     return {
         name: member
-        for module in _MODULES
+        for module in (*_LOADING, *_ANALYSIS)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.jobs.ingest import ingest, pending_batch, pending_requests, preview_ingest
-from farelake.jobs.loading import upsert_routes, upsert_search_configs
+from farelake.jobs.loading import Load
 from farelake.operators.quality import route_totals
 from farelake.plans.common import ANSWERS_CTE, FARES_CTE, OFFERS_CTE, scratch_store
 from farelake.schemas import OFFER_DETAILS, ROUTE, SEARCH_SETTINGS
@@ -113,7 +113,7 @@ def route_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     store = scratch_store(spark, tables)
     requests = pending_requests(tables.read("search_responses"), store)
-    added = upsert_routes(store, requests).select("route_id", F.lit(True).alias("is_new"))
+    added = Load(store).upsert_routes(requests).select("route_id", F.lit(True).alias("is_new"))
     return store.routes.read().join(added, "route_id", "left").fillna({"is_new": False})
 
 
@@ -133,8 +133,9 @@ def search_config_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     store = scratch_store(spark, tables)
     requests = pending_requests(tables.read("search_responses"), store)
-    upsert_routes(store, requests)
-    added = upsert_search_configs(store, requests).select("search_id", F.lit(True).alias("is_new"))
+    load = Load(store)
+    load.upsert_routes(requests)
+    added = load.upsert_search_configs(requests).select("search_id", F.lit(True).alias("is_new"))
     searches = store.search_configs.read().join(added, "search_id", "left")
     existing_id = F.when(F.isnull("is_new"), F.col("search_id")).alias("existing_search_id")
     with_route = searches.join(store.routes.read(), "route_id", "left")

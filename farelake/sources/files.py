@@ -36,6 +36,11 @@ class Folder:
         """Make an empty file in the folder."""
         self._fs.createNewFile(self._to_hadoop(f"{self.path}/{name}"))
 
+    def move_in(self, path: str) -> None:
+        """Move a file or folder into this one, so that it appears there complete."""
+        if not self._fs.rename(self._to_hadoop(path), self._to_hadoop(f"{self.path}/{path.rpartition('/')[2]}")):
+            raise OSError(f"Could not move {path} into {self.path}.")
+
     def write_note(self, name: str, text: str) -> None:
         """Keep a short text in a new file."""
         with closing(self._fs.create(self._to_hadoop(f"{self.path}/{name}"), False)) as stream:

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from farelake.operators.history import FareHistory
+from farelake.history import FareHistory
 from farelake.schemas import INPUT_TABLES, STORE_TABLES
 from farelake.sources.files import Folder
 
@@ -34,9 +34,10 @@ class InputTables:
         """Where this folder's part of the table lies."""
         return f"{self.folder}/{name}.parquet"
 
-    def read(self, name: str) -> DataFrame:
-        """The table under its declared schema."""
-        return _union(read_table(self.spark, name, path) for path in self._parts(name))
+    def read(self, name: str, also: Iterable[StructField] = ()) -> DataFrame:
+        """The table under its declared schema. The columns in ``also`` are null where the files lack them."""
+        schema = StructType([*INPUT_TABLES[name], *also])
+        return _union(read_parquet(self.spark, schema, path) for path in self._parts(name))
 
     def stream(self, name: str) -> DataFrame:
         """The table's rows as a stream, followed by those that are appended later."""
@@ -74,7 +75,12 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
         return reader.csv(path, header=True, enforceSchema=False, multiLine=True, escape='"', mode="FAILFAST")
     if path.endswith(".jsonl"):
         return reader.json(path, mode="FAILFAST")
-    return reader.parquet(path).selectExpr(*schema.names)
+    return read_parquet(spark, schema, path)
+
+
+def read_parquet(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """Exactly the columns of ``schema``, without any that Spark derives from folder names unasked."""
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
 def stream_table(spark: SparkSession, name: str, folder: str, batch_bytes: int | None = None) -> DataFrame:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake import schemas
-from farelake.operators.history import FareHistory
+from farelake.history import FareHistory
 from farelake.schemas import BIGINT, DATE, INT, PRICE, TEXT, TIME, columns
 from farelake.sources.files import Folder
 from farelake.sources.inputs import BASE_NOTE, InputTables
@@ -35,7 +35,7 @@ LAYOUTS = {
         columns(reject_reason=TEXT, offer=TEXT, collected_at=TIME), extra=_OFFER_SOURCE, daily=True
     ),
     "unusable_files": TableLayout(columns(file_name=TEXT, problem=TEXT, content=TEXT)),
-    "watchlist_runs": TableLayout(columns(run_number=BIGINT, watchlist_id=BIGINT, started_at=TIME)),
+    "watchlist_runs": TableLayout(columns(run_id=BIGINT, watchlist_id=BIGINT, started_at=TIME)),
     "outbox": TableLayout(
         columns(
             check_id=TEXT,
@@ -53,6 +53,14 @@ LAYOUTS = {
 }
 
 
+class HighestIds(NamedTuple):
+    """What new ids must exceed. Ids that only orphaned rows refer to count, so no new row adopts an orphan."""
+
+    route_id: int
+    search_id: int
+    snapshot_id: int
+
+
 class FareStore:
     """The tables below one location. Tables that don't exist yet open as empty and typed."""
 
@@ -106,24 +114,33 @@ class FareStore:
     def history(self) -> FareHistory:
         """The price history as it stands now. Later appends don't show in the returned frames."""
         history = self.history_of(self.fare_snapshots.read())
-        return replace(history, recent=self.fare_snapshots.read_recent())
+        return replace(history, recent=history.snapshots.where(self.fare_snapshots.is_recent()))
 
     def history_of(self, snapshots: DataFrame) -> FareHistory:
         """Some ``snapshots``, such as newly arrived ones, with the searches and routes stored now."""
         return FareHistory(snapshots, self.search_configs.read(), self.routes.read())
 
-    def highest_id(self, column: str) -> int:
-        """The greatest value of an id in any table that holds or refers to it, at least 0.
+    def highest_ids(self) -> HighestIds:
+        """The greatest route, search and snapshot ids that any row holds or refers to, at least 0.
 
-        The newest rows give a first guess, and Parquet statistics then skip every file that can't beat it.
+        The newest snapshots give a first guess. Parquet statistics then skip every file that can't beat it.
         """
-        tables = [t for t in (*self.core_tables.values(), self.watchlist_runs) if column in t.layout.schema.names]
-        greatest = F.greatest(F.max(column), F.lit(0))
-        guess = tables[0].read_recent().agg(greatest).first()[0]
-        ids = reduce(DataFrame.union, (table.read().select(column) for table in tables))
-        return max(guess, ids.where(F.col(column) > guess).agg(greatest).first()[0])
+        history = self.history()
+        ids = (
+            history.routes.select("route_id")
+            .unionByName(history.configs.select("route_id", "search_id"), allowMissingColumns=True)
+            .unionByName(history.recent.select("search_id", "snapshot_id"), allowMissingColumns=True)
+        )
+        guess = _greatest(ids, HighestIds(0, 0, 0))
+        beats_guess = (F.col("search_id") > guess.search_id) | (F.col("snapshot_id") > guess.snapshot_id)
+        return _greatest(history.snapshots.where(beats_guess).withColumn("route_id", F.lit(0)), guess)
 
     def create_views(self) -> None:
         """Open the core tables to Spark SQL under their names."""
         for name, rows in self.read_core_tables().items():
             rows.createOrReplaceTempView(name)
+
+
+def _greatest(rows: DataFrame, floor: HighestIds) -> HighestIds:
+    maxima = [F.greatest(F.max(name), F.lit(least)) for name, least in floor._asdict().items()]
+    return HighestIds(*rows.agg(*maxima).first())

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from farelake.schemas import DATE, STORE_TABLES, columns
 from farelake.sources.files import Folder
-from farelake.sources.inputs import InputTables, empty_table
+from farelake.sources.inputs import InputTables, empty_table, read_parquet
 
 DAY = "collected_date"
 
@@ -68,13 +68,13 @@ class AppendOnlyTable:
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written is empty and typed."""
-        return self._with_base(self._appended())
+        appended = self.empty() if self.folder.is_empty() else self._open(self.folder.path)
+        return self._base_rows.unionByName(appended) if self._base else appended
 
-    def read_recent(self) -> DataFrame:
-        """Rows that include the newest ones. A daily table finds them without opening its older days."""
+    def is_recent(self) -> Column:
+        """A filter that keeps at least the newest rows. It is found from folder names and skips older days."""
         days = [path.rpartition("=")[2] for path in self.folder.glob(f"load=*/{DAY}=*")]
-        appended = self._appended()
-        return self._with_base(appended.where(F.col(DAY) == max(days)) if days else appended)
+        return F.col(DAY) >= max(days) if days else F.lit(True)
 
     def append(self, rows: DataFrame, *, many_days: bool = False) -> DataFrame:
         """Add ``rows`` and return them as read back.
@@ -107,15 +107,8 @@ class AppendOnlyTable:
         """No rows, under the table's schema."""
         return empty_table(self.spark, self.layout.stored_schema)
 
-    def _appended(self) -> DataFrame:
-        return self.empty() if self.folder.is_empty() else self._open(self.folder.path)
-
     def _open(self, path: str) -> DataFrame:
-        schema = self.layout.stored_schema
-        return self.spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
-
-    def _with_base(self, appended: DataFrame) -> DataFrame:
-        return self._base_rows.unionByName(appended) if self._base else appended
+        return read_parquet(self.spark, self.layout.stored_schema, path)
 
     @cached_property
     def _base_rows(self) -> DataFrame:

@@ -25,13 +25,17 @@ class LiveTable(ABC):
     number. A delivery that is replayed after a failure finds its number taken and is skipped.
     """
 
+    # The columns that are used. Spark can't prune them once a micro-batch has been handed over.
+    columns: tuple[str, ...] = ("*",)
+
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location)
         self.output = Publication(spark, f"{location}/table")
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``stream`` from where the last query on this location stopped."""
-        return start_stream(stream.writeStream.foreachBatch(self.apply), f"{self.location}/checkpoint", every)
+        writer = stream.select(*self.columns).writeStream.foreachBatch(self.apply)
+        return start_stream(writer, f"{self.location}/checkpoint", every)
 
     def apply(self, delivery: DataFrame, number: int) -> None:
         """Merge one delivery, unless it has been merged before."""

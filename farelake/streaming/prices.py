@@ -12,7 +12,7 @@ from farelake.functions.times import time_literal, utc_now
 from farelake.jobs.alerts import raise_alerts
 from farelake.operators.alerts import ALERT, ALERT_KEY, CHANNELS
 from farelake.operators.fares import CHEAPEST, FARE_GROUP, LATEST_FARE, cheapest_by_route, merge_cheapest
-from farelake.operators.history import collection_lows
+from farelake.operators.lows import collection_lows
 from farelake.operators.movements import last_moves
 from farelake.operators.trends import POINT, merge_totals, minute_totals, trend_points
 from farelake.sources.inputs import InputTables
@@ -20,6 +20,8 @@ from farelake.sources.published import Version
 from farelake.sources.store import FareStore
 from farelake.streaming.live_table import LiveTable
 
+_PRICE = ("search_id", "collected_at", "price_total")
+
 
 class LivePriceTrend(LiveTable):
     """The minute trend of every route and departure date.
@@ -29,6 +31,8 @@ class LivePriceTrend(LiveTable):
     looked up in ``source`` anew for each delivery.
     """
 
+    columns = _PRICE
+
     def __init__(self, source: FareStore | InputTables, location: str):
         super().__init__(source.spark, location)
         self.source = source
@@ -71,8 +75,10 @@ class LivePriceMoves(LiveTable):
     The two newest lows are all that need be kept: one that has fallen behind them can never return.
     """
 
+    columns = _PRICE
+
     def merge(self, delivery: DataFrame, previous: Version | None, version: Version) -> None:
-        prices = delivery.select("search_id", "collected_at", "price_total")
+        prices = delivery.select(*_PRICE)
         if previous:
             kept = F.stack(F.lit(2), "current_at", "current_price", "previous_at", "previous_price")
             prices = prices.union(previous.read("moves").select("search_id", kept))
@@ -88,6 +94,8 @@ class LiveFareAlerts(LiveTable):
     Lows are kept for unwatched routes too, so a threshold that is added later sees their whole history.
     """
 
+    columns = _PRICE
+
     def __init__(
         self,
         store: FareStore,
@@ -101,7 +109,7 @@ class LiveFareAlerts(LiveTable):
         self.thresholds = thresholds
         self.channels = channels
         self.clock = clock
-        self._check_prefix = f"{self.location}#"
+        self._check_prefix = f"{self.output.folder.uri()}#"
 
     def merge(self, delivery: DataFrame, previous: Version | None, version: Version) -> None:
         arrived = cheapest_by_route(self.store.history_of(delivery))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from farelake.operators.history import FareHistory
+from farelake.history import FareHistory
 from farelake.schemas import INPUT_TABLES
 
 MISSING = object()

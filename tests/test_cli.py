@@ -1,4 +1,4 @@
-"""The command line, driven as an operator would drive it."""
+"""The command line, from end to end."""
 
 import json
 from pathlib import Path

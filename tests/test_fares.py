@@ -79,7 +79,7 @@ def test_an_unmatched_snapshot_still_sets_the_latest_collection(spark):
 
 @pytest.mark.parametrize("filter_limit", [1000, 1])
 def test_the_trend_merges_a_minute_however_its_searches_are_found(golden, monkeypatch, filter_limit):
-    monkeypatch.setattr("farelake.operators.history.MAX_FILTER_IDS", filter_limit)
+    monkeypatch.setattr("farelake.history.MAX_FILTER_IDS", filter_limit)
     assert list(map(tuple, trends.price_trend(golden, "HUB", "FAR", "2026-06-01").collect())) == [
         (datetime(2026, 3, 1, 6, 0), money(450), money(485.01)),
         (datetime(2026, 3, 2, 18, 0), money(610), money(1070)),

@@ -1,4 +1,7 @@
-"""The ingest job, the backfill and the monitoring cycle, including what happens when they are cut short."""
+"""The ingest job, the backfill and the monitoring cycle, including what happens when they are cut short.
+
+The error texts and the broken JSON are made up for the tests.
+"""
 
 import json
 from datetime import datetime, timedelta

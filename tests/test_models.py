@@ -9,10 +9,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from farelake.history import FareHistory
 from farelake.jobs import training
 from farelake.jobs.maintenance import publish_flight_sketches
 from farelake.models.carrier_effects import carrier_price_effects
-from farelake.operators.history import FareHistory
 from farelake.operators.sketches import approx_distinct_flights, approx_price_quantiles, flights_between
 from farelake.plans import models
 from farelake.plans.market import DAILY_LOWS_CTE

@@ -94,10 +94,12 @@ def test_layovers_come_from_every_itinerary(spark):
 
 def test_the_field_profile_reaches_any_depth(spark):
     deep = json.loads("[" * 40 + "true" + "]" * 40)
-    profile = offer_field_profile(landed(spark, response(1, 0, [{"a": [1, 2.5, None]}, {"a": "x"}, deep])))
+    offers = [{"a": [1, 2.5, None]}, {"a": "x", "\ud800": False}, deep]
+    profile = offer_field_profile(landed(spark, response(1, 0, offers)))
     found = {(row.path, row.json_type): (row.occurrences, row.offers) for row in profile.collect()}
     assert found == {
         ("$", "object"): (2, 2),
+        ("$.?", "boolean"): (1, 1),
         ("$.a", "array"): (1, 1),
         ("$.a", "string"): (1, 1),
         ("$.a[]", "number"): (2, 1),

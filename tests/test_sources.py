@@ -5,7 +5,9 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.jobs.archive import reprocess_archive
 from farelake.jobs.loading import set_up_store
@@ -14,11 +16,11 @@ from farelake.operators.archive import latest_raw_offers, raw_archive_scan
 from farelake.operators.fares import latest_fares
 from farelake.operators.search import search_plan
 from farelake.schemas import STORE_TABLES
-from farelake.sources.documents import read_archive_folder, read_watchlist_files
 from farelake.sources.files import Folder
 from farelake.sources.inputs import InputTables, read_table
 from farelake.sources.scratch import Scratch, shared_folder
 from farelake.sources.store import FareStore
+from farelake.sources.text_files import read_archive_folder, read_watchlist_files
 from tests.building import (
     JUNE_1,
     MORNING,
@@ -63,6 +65,23 @@ def test_a_second_setup_keeps_the_data_and_plans_can_read_the_store(spark, store
     assert spark.sql("SELECT sum(price_total) FROM fare_snapshots").first()[0] == money(50)
 
 
+def test_copying_a_store_keeps_where_its_rows_came_from(spark, store, tmp_path):
+    rows = frame(spark, "fare_snapshots", [snapshot(1, 1, 10)]).withColumn("run_id", F.lit(7))
+    store.create().fare_snapshots.append(rows)
+    copy = FareStore(spark, tmp_path / "copy")
+    set_up_store(copy, InputTables(spark, store.location))
+    assert rows_of(copy.fare_snapshots.read(), "snapshot_id", "run_id") == [(1, 7)]
+
+
+@pytest.mark.parametrize("many_days", [False, True])
+def test_snapshot_files_are_sorted_by_search(spark, store, many_days):
+    rows = [snapshot(number, number * 37 % 101, 10, MORNING + timedelta(days=number % 2)) for number in range(200)]
+    store.fare_snapshots.append(frame(spark, "fare_snapshots", rows), many_days=many_days)
+    files = [pq.read_table(path)["search_id"].to_pylist() for path in Path(store.location).rglob("part-*")]
+    assert sum(map(len, files)) == 200
+    assert all(ids == sorted(ids) for ids in files)
+
+
 def test_latest_fares_open_only_the_newest_day(store, tables):
     set_up_store(store, tables)
     for old_file in Path(store.location).rglob(f"collected_date={MORNING.date()}/*.parquet"):
@@ -79,10 +98,10 @@ def test_a_store_remembers_its_base_and_refuses_another(spark, tables, tmp_path)
 
 
 def test_the_highest_id_may_lie_in_an_old_day_or_in_a_dangling_link(spark, store):
-    assert store.highest_id("snapshot_id") == 0
+    assert store.highest_ids() == (0, 0, 0)
     store.search_configs.append(frame(spark, "search_configs", [config(3, route_id=8)]))
     store.fare_snapshots.append(frame(spark, "fare_snapshots", [snapshot(41, 7, 1), snapshot(2, 3, 1, NEXT_DAY)]))
-    assert [store.highest_id(name) for name in ("route_id", "search_id", "snapshot_id")] == [8, 7, 41]
+    assert store.highest_ids() == (8, 7, 41)
 
 
 def test_a_failed_refresh_leaves_the_previous_version_in_force(spark, output):

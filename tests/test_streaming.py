@@ -1,4 +1,7 @@
-"""Streams end like their batch counterparts, across restarts, replays and any order of arrival."""
+"""Streams end like their batch counterparts, across restarts, replays and any order of arrival.
+
+The error texts and the broken JSON are made up for the tests.
+"""
 
 import json
 from datetime import timedelta
@@ -13,13 +16,13 @@ from farelake.jobs.ingest import ingest
 from farelake.operators.alerts import fare_alerts
 from farelake.operators.archive import file_yields, reprocess_files, valid_offers
 from farelake.operators.fares import cheapest_by_route, latest_fares
-from farelake.operators.history import collection_lows
+from farelake.operators.lows import collection_lows
 from farelake.operators.movements import last_moves
 from farelake.operators.quality import route_totals, run_totals
 from farelake.operators.trends import chartable_trends
-from farelake.sources.documents import stream_archive_folder
 from farelake.sources.inputs import InputTables, stream_table
 from farelake.sources.store import FareStore
+from farelake.sources.text_files import stream_archive_folder
 from farelake.streaming.archive import LiveArchiveOffers
 from farelake.streaming.prices import LiveFareAlerts, LiveLatestFares, LivePriceMoves, LivePriceTrend
 from farelake.streaming.responses import LiveSearchFailures, stream_ingest
