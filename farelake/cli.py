@@ -42,7 +42,8 @@ MODELS = {
 OPTIONS = {
     "store": {"help": "location of the fare store"},
     "output": {"help": "location to write to"},
-    "history": {"help": "folder with routes, search_configs, fare_snapshots and ingest_runs as NAME.parquet"},
+    "history": {"help": "folder with routes, search_configs, fare_snapshots and ingest_runs as NAME.SUFFIX"},
+    "suffix": {"help": "format of the history (default: parquet)", "choices": ["parquet", "csv", "jsonl"]},
     "in_place": {"help": "read the history where it lies instead of copying it", "action": "store_true"},
     "watchlists": {"help": "table of watchlists, or a .yaml file or glob"},
     "feed": {"help": "table of offers on sale"},
@@ -61,9 +62,11 @@ OPTIONS = {
 }
 
 
-def _setup(spark: SparkSession, store: str, history: str | None = None, in_place: bool = False) -> None:
+def _setup(
+    spark: SparkSession, store: str, history: str | None = None, suffix: str = "parquet", in_place: bool = False
+) -> None:
     """Create a store, optionally holding an existing history."""
-    tables = InputTables(spark, history) if history else None
+    tables = InputTables(spark, history, suffix) if history else None
     opened = FareStore.over(tables, store) if tables and in_place else FareStore(spark, store)
     set_up_store(opened, None if in_place else tables)
     _show(table_profile(opened.read_core_tables()))

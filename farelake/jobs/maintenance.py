@@ -10,10 +10,10 @@ from farelake.operators.fares import CHEAPEST, cheapest_by_route, merge_cheapest
 from farelake.operators.repairs import distinct_snapshots, merge_report, move_to_survivors, repeated_searches
 from farelake.operators.sketches import weekly_flight_sketches
 from farelake.parallel import in_parallel
+from farelake.schemas import DAY
 from farelake.sources.published import Publication
 from farelake.sources.scratch import materialize
 from farelake.sources.store import FareStore
-from farelake.sources.tables import DAY
 
 
 def update_cheapest(arrived: FareHistory, output: Publication) -> DataFrame:

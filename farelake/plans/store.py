@@ -8,9 +8,8 @@ from farelake.jobs.loading import set_up_store
 from farelake.jobs.maintenance import compact_snapshots, merge_search_configs
 from farelake.operators import quality
 from farelake.plans.common import scratch_output, scratch_store
-from farelake.schemas import MAX_LENGTHS, STORE_TABLES
+from farelake.schemas import DAY, MAX_LENGTHS, STORE_TABLES
 from farelake.sources.inputs import InputTables
-from farelake.sources.tables import DAY
 
 
 def fare_store_setup(spark: SparkSession, data_dir: str) -> DataFrame:

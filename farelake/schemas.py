@@ -41,6 +41,9 @@ OFFER_DETAILS = (
     "price_total",
 )
 
+# The date of collected_at, by which the store's large tables are partitioned.
+DAY = "collected_date"
+
 # The longest text that each stored column may hold, in characters.
 MAX_LENGTHS = {
     "origin_iata": 3,

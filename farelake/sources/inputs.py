@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from farelake.history import FareHistory
-from farelake.schemas import INPUT_TABLES, STORE_TABLES
+from farelake.schemas import DATE, DAY, INPUT_TABLES, STORE_TABLES
 from farelake.sources.files import Folder
 
 # The file in which a store names the history that it continues in place.
@@ -19,10 +20,14 @@ BASE_NOTE = "_BASE"
 
 @dataclass(frozen=True)
 class InputTables:
-    """A folder that holds tables as ``NAME.parquet``, each a file or a folder of files. A store is one."""
+    """A folder that holds tables as ``NAME.parquet``, each a file or a folder of files. A store is one.
+
+    A database export can be opened with the ``suffix`` ``csv`` or ``jsonl``, to query it or copy it into a store.
+    """
 
     spark: SparkSession
     folder: str
+    suffix: str = "parquet"
 
     @cached_property
     def base(self) -> InputTables | None:
@@ -32,27 +37,30 @@ class InputTables:
 
     def path(self, name: str) -> str:
         """Where this folder's part of the table lies."""
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.folder}/{name}.{self.suffix}"
 
     def read(self, name: str, also: Iterable[StructField] = ()) -> DataFrame:
-        """The table under its declared schema. The columns in ``also`` are null where the files lack them."""
-        schema = StructType([*INPUT_TABLES[name], *also])
-        return _union(read_parquet(self.spark, schema, path) for path in self._parts(name))
+        """The table under its declared schema, as by :func:`read_table`."""
+        return _union(read_table(self.spark, name, path, also) for path in self._parts(name))
 
     def stream(self, name: str) -> DataFrame:
-        """The table's rows as a stream, followed by those that are appended later."""
+        """A Parquet table's rows as a stream, followed by those that are appended later."""
         # A part may be a single file, which a stream accepts only as the match of a pattern.
         patterns = (path.removesuffix("parquet") + "{parquet}" for path in self._parts(name))
         return _union(stream_table(self.spark, name, pattern) for pattern in patterns)
 
     def as_written(self, name: str) -> DataFrame:
-        """The table under the schema found in its files, to compare with the declared one."""
+        """A Parquet table under the schema found in its files, to compare with the declared one."""
         written = [path for path in self._parts(name) if not Folder(self.spark, path).is_empty()]
         return _union(map(self.spark.read.parquet, written)) if written else self.read(name)
 
     def history(self) -> FareHistory:
         """The snapshots with their searches and routes."""
-        return self.history_of(self.read("fare_snapshots"))
+        day = newest_day(Folder(self.spark, self.path("fare_snapshots")))
+        if day is None:
+            return self.history_of(self.read("fare_snapshots"))
+        snapshots = self.read("fare_snapshots", also=[StructField(DAY, DATE)])
+        return replace(self.history_of(snapshots), recent=snapshots.where(F.isnull(DAY) | (F.col(DAY) >= day)))
 
     def history_of(self, snapshots: DataFrame) -> FareHistory:
         """Other ``snapshots`` with the searches and routes of this folder."""
@@ -63,19 +71,20 @@ class InputTables:
         return [*earlier, self.path(name)]
 
 
-def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Files under the declared schema of the input table ``name``.
+def read_table(spark: SparkSession, name: str, path: str, also: Iterable[StructField] = ()) -> DataFrame:
+    """Files under the declared schema of the input table ``name``. A value that doesn't fit is an error.
 
-    A path that ends in ``.csv`` is read as CSV with a header, one in ``.jsonl`` as a JSON object per line,
-    and any other as Parquet. A malformed line is an error.
+    A path that ends in ``.csv`` is read as CSV with a header, one in ``.jsonl`` as a JSON object per line, and
+    any other as Parquet. Parquet adds the columns in ``also``, as nulls where its files lack them.
     """
     path, schema = str(path), INPUT_TABLES[name]
-    reader = spark.read.schema(schema)
     if path.endswith(".csv"):
-        return reader.csv(path, header=True, enforceSchema=False, multiLine=True, escape='"', mode="FAILFAST")
+        # Casting accepts what databases export, such as t and f for booleans, which the CSV reader doesn't.
+        text = spark.read.csv(path, header=True, multiLine=True, escape='"', mode="FAILFAST")
+        return text.select(*(F.col(field.name).cast(field.dataType) for field in schema))
     if path.endswith(".jsonl"):
-        return reader.json(path, mode="FAILFAST")
-    return read_parquet(spark, schema, path)
+        return spark.read.schema(schema).json(path, mode="FAILFAST")
+    return read_parquet(spark, StructType([*schema, *also]), path)
 
 
 def read_parquet(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
@@ -91,6 +100,11 @@ def stream_table(spark: SparkSession, name: str, folder: str, batch_bytes: int |
     return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
+def newest_day(table: Folder) -> str | None:
+    """The last day for which a stored table has a folder, if it has any."""
+    return max((path.rpartition("=")[2] for path in table.glob(f"load=*/{DAY}=*")), default=None)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed table that the optimizer knows to be empty, so that joins with it cost nothing."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]

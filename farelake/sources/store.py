@@ -89,6 +89,8 @@ class FareStore:
         The store remembers where they lie and reads them in place, so a large history need not be copied
         before the first ingest.
         """
+        if history.suffix != "parquet":
+            raise ValueError("Only Parquet tables can be continued in place.")
         folder, base = Folder(history.spark, location), Folder(history.spark, history.folder).uri()
         if folder.is_empty():
             folder.write_note(BASE_NOTE, base)

@@ -12,11 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.schemas import DATE, STORE_TABLES, columns
+from farelake.schemas import DATE, DAY, STORE_TABLES, columns
 from farelake.sources.files import Folder
-from farelake.sources.inputs import InputTables, empty_table, read_parquet
-
-DAY = "collected_date"
+from farelake.sources.inputs import InputTables, empty_table, newest_day, read_parquet
 
 
 @dataclass(frozen=True)
@@ -73,8 +71,8 @@ class AppendOnlyTable:
 
     def is_recent(self) -> Column:
         """A filter that keeps at least the newest rows. It is found from folder names and skips older days."""
-        days = [path.rpartition("=")[2] for path in self.folder.glob(f"load=*/{DAY}=*")]
-        return F.col(DAY) >= max(days) if days else F.lit(True)
+        day = newest_day(self.folder)
+        return F.col(DAY) >= day if day else F.lit(True)
 
     def append(self, rows: DataFrame, *, many_days: bool = False) -> DataFrame:
         """Add ``rows`` and return them as read back.

@@ -16,7 +16,7 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row of ``file_name`` and ``content`` per file of a folder, each file read whole."""
     files = spark.read.format("binaryFile").load(str(folder))
     filled = files.select(_file_name(), F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
-    # Spark lists empty files but gives no row for them.
+    # Spark gives no row for an empty file, so their names are taken from the listing that it has already made.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     empty = listed.select(_file_name("uri")).join(filled, "file_name", "left_anti")
     return filled.unionByName(empty.withColumn("content", F.lit("")))

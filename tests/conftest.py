@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/London",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -65,6 +65,21 @@ def test_a_second_setup_keeps_the_data_and_plans_can_read_the_store(spark, store
     assert spark.sql("SELECT sum(price_total) FROM fare_snapshots").first()[0] == money(50)
 
 
+def test_a_database_export_can_be_loaded(spark, store, tmp_path):
+    exported = {
+        "routes": "1,AAA,CCC,t",
+        "search_configs": "1,1,2026-06-01,1,ECONOMY,GBP,f",
+        "fare_snapshots": "1,1,Q1,,2026-06-01 08:00:00,,0,95,412.30,GBP,2026-03-29 01:30:00.25",
+        "ingest_runs": '1,2026-03-29 01:30:00.25,,error,0,"a made-up ""error"",\non two lines"',
+    }
+    for name, line in exported.items():
+        (tmp_path / f"{name}.csv").write_text(",".join(STORE_TABLES[name].names) + f"\n{line}\n")
+    set_up_store(store, InputTables(spark, tmp_path, "csv"))
+    fares = rows_of(store.history().fares(), "is_active", "non_stop", "price_total", "arrival_time", "collected_at")
+    assert fares == [(True, False, money(412.30), None, datetime(2026, 3, 29, 1, 30, 0, 250_000))]
+    assert column_of(store.ingest_runs.read(), "error_message") == ['a made-up "error",\non two lines']
+
+
 def test_copying_a_store_keeps_where_its_rows_came_from(spark, store, tmp_path):
     rows = frame(spark, "fare_snapshots", [snapshot(1, 1, 10)]).withColumn("run_id", F.lit(7))
     store.create().fare_snapshots.append(rows)
@@ -82,11 +97,12 @@ def test_snapshot_files_are_sorted_by_search(spark, store, many_days):
     assert all(ids == sorted(ids) for ids in files)
 
 
-def test_latest_fares_open_only_the_newest_day(store, tables):
+def test_latest_fares_open_only_the_newest_day(spark, store, tables):
     set_up_store(store, tables)
     for old_file in Path(store.location).rglob(f"collected_date={MORNING.date()}/*.parquet"):
         old_file.write_text("corrupted on purpose, so that opening this file would fail the test")
-    assert column_of(latest_fares(store.history()), "price_total") == [money(30)]
+    for source in (store, InputTables(spark, store.location)):
+        assert column_of(latest_fares(source.history()), "price_total") == [money(30)]
 
 
 def test_a_store_remembers_its_base_and_refuses_another(spark, tables, tmp_path):
