@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.history import FareHistory
-from farelake.operators.lows import collection_lows, with_previous_low
+from farelake.operators.lows import consecutive_lows
 from farelake.parallel import in_parallel
 from farelake.schemas import ROUTE
 
@@ -26,7 +26,7 @@ def route_behaviour(history: FareHistory, min_steps: int = 20) -> DataFrame:
     """Per route with ``min_steps`` steps between consecutive lows: how often, and how far, they move."""
     price, previous = F.col("price").cast("double"), F.col("previous_price").cast("double")
     step = (price - previous) / F.greatest(price, previous)
-    lows = with_previous_low(collection_lows(history.with_positive_prices().snapshots))
+    lows = consecutive_lows(history.with_positive_prices().snapshots)
     per_search = lows.groupBy("search_id").agg(
         F.count(step).alias("steps"),
         F.count_if(step != 0).alias("moves"),

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from datetime import datetime
 from string import Formatter, ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.labels import route_key
@@ -19,7 +19,7 @@ from farelake.functions.times import as_utc
 from farelake.history import FareHistory
 from farelake.operators.fares import FARE_GROUP
 from farelake.operators.lows import collection_lows
-from farelake.operators.skew import sum_before
+from farelake.operators.timeline import Timeline
 
 ALERT_KEY = ("route_key", "departure_date", "currency")
 ALERT = (*ALERT_KEY, "cheapest_price", "threshold")
@@ -105,20 +105,21 @@ def below_threshold_spells(history: FareHistory, thresholds: DataFrame) -> DataF
     series = [*FARE_GROUP, "route_key", "threshold"]
     observations = watched.groupBy(*series, "collected_at").agg(F.min("price").alias("price"))
 
-    # Counting earlier misses gives a spell and the miss that ends it the same number.
     below = F.col("price") < F.col("threshold")
-    numbered = observations.withColumn("miss", (~below).cast("int")).withColumn(
-        "spell", sum_before("miss", Window.partitionBy(*series).orderBy("collected_at"))
+    spell = ("started_at", "last_below_at", "ended_at", "observations", "lowest_price")
+    return (
+        Timeline.of(history.snapshots)
+        .with_later(observations, series, "ended_at", F.min, F.when(~below, F.col("collected_at")))
+        .where(below)
+        .groupBy(*series, "ended_at")
+        .agg(
+            F.min("collected_at").alias("started_at"),
+            F.max("collected_at").alias("last_below_at"),
+            F.count("*").alias("observations"),
+            F.min("price").alias("lowest_price"),
+        )
+        .select(*ALERT_KEY, *spell, "threshold")
     )
-    figures = {
-        "started_at": F.min("collected_at"),
-        "last_below_at": F.max(F.when(below, F.col("collected_at"))),
-        "ended_at": F.max(F.when(~below, F.col("collected_at"))),
-        "observations": F.count_if(below),
-        "lowest_price": F.min("price"),
-    }
-    spells = numbered.groupBy(*series, "spell").agg(*(value.alias(name) for name, value in figures.items()))
-    return spells.where(F.col("observations") > 0).select(*ALERT_KEY, *figures, "threshold")
 
 
 def threshold_coverage(routes: DataFrame, thresholds: DataFrame) -> DataFrame:

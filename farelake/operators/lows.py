@@ -1,14 +1,12 @@
-"""Each search's lowest price over time, the series on which analyses of price movement are built.
-
-However many offers a search has, its lows are one row per collection or per day. The windows here are
-therefore as long as the schedule and no longer, even for a search that holds a third of all snapshots.
-"""
+"""Each search's lowest price over time, the series on which analyses of price movement are built."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from farelake.operators.timeline import Timeline
+
 
 def collection_lows(snapshots: DataFrame) -> DataFrame:
     """Each search's lowest ``price`` per ``collected_at``."""
@@ -16,16 +14,22 @@ def collection_lows(snapshots: DataFrame) -> DataFrame:
     return priced.groupBy("search_id", "collected_at").agg(F.min("price_total").alias("price"))
 
 
-def search_timeline() -> WindowSpec:
-    """A search's collections in time order."""
-    return Window.partitionBy("search_id").orderBy("collected_at")
+def consecutive_lows(snapshots: DataFrame) -> DataFrame:
+    """Each collection low with the ``previous_at`` and ``previous_price`` of the one before it."""
+    return Timeline.of(snapshots).with_previous(collection_lows(snapshots), ["search_id"], previous_price="price")
 
 
-def with_previous_low(lows: DataFrame) -> DataFrame:
-    """Add ``previous_at`` and ``previous_price`` to each search's collection lows."""
-    timeline = search_timeline()
-    return lows.withColumns(
-        {"previous_at": F.lag("collected_at").over(timeline), "previous_price": F.lag("price").over(timeline)}
+def newest_lows(snapshots: DataFrame) -> DataFrame:
+    """The last row of :func:`consecutive_lows` for each search. Each task passes on only its two newest lows."""
+    newest_first = Window.partitionBy("search_id").orderBy(F.desc("collected_at"))
+    previous = {"previous_at": F.lead("collected_at"), "previous_price": F.lead("price")}
+    return (
+        collection_lows(snapshots)
+        .withColumn("age", F.row_number().over(newest_first))
+        .where(F.col("age") <= 2)
+        .withColumns({name: value.over(newest_first) for name, value in previous.items()})
+        .where(F.col("age") == 1)
+        .drop("age")
     )
 
 
@@ -37,5 +41,5 @@ def daily_lows(snapshots: DataFrame) -> DataFrame:
 
 
 def search_calendar() -> WindowSpec:
-    """A search's daily lows in date order, for frames that are measured in days."""
+    """A search's daily lows in date order, for frames measured in days. The calendar bounds its length."""
     return Window.partitionBy("search_id").orderBy(F.unix_date("price_date"))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from farelake.functions.money import mean_price, price_ratio
 from farelake.history import FareHistory
-from farelake.operators.lows import collection_lows, daily_lows, search_calendar, search_timeline, with_previous_low
+from farelake.operators.lows import collection_lows, consecutive_lows, daily_lows, newest_lows, search_calendar
 from farelake.operators.skew import exact_medians
+from farelake.operators.timeline import Timeline
 from farelake.schemas import ROUTE
 from farelake.sources.scratch import materialize
 
@@ -21,39 +22,27 @@ FLIGHT = ("search_id", "carrier_code", "departure_time", "arrival_time")
 def price_changes(snapshots: DataFrame) -> DataFrame:
     """Every rise and fall of a search's lowest price against its previous collection."""
     price, previous = F.col("price"), F.col("previous_price")
-    changes = with_previous_low(collection_lows(snapshots)).where(price != previous)
+    changes = consecutive_lows(snapshots).where(price != previous)
     return changes.withColumns({"price_change": price - previous, "price_ratio": price_ratio(price, previous)})
 
 
 def record_lows(snapshots: DataFrame) -> DataFrame:
     """The collections in which a search became cheaper than ever, with the record that they broke."""
-    earlier = search_timeline().rowsBetween(Window.unboundedPreceding, -1)
     record = F.struct(F.col("price").alias("previous_record"), F.col("collected_at").alias("previous_record_at"))
     return (
-        collection_lows(snapshots)
-        .withColumn("record", F.min(record).over(earlier))
+        Timeline.of(snapshots)
+        .with_earlier(collection_lows(snapshots), ["search_id"], "record", F.min, record)
         .where(F.col("price") < F.col("record.previous_record"))
         .select("search_id", "collected_at", "price", "record.*")
     )
 
 
-def last_moves(lows: DataFrame) -> DataFrame:
+def last_moves(snapshots: DataFrame) -> DataFrame:
     """Each search's newest low, the one before it, and the ``move`` between them: new, down, up or same."""
     price, previous = F.col("price"), F.col("previous_price")
     move = F.when(previous.isNull(), "new").when(price < previous, "down").when(price > previous, "up")
-    return (
-        with_previous_low(lows)
-        .withColumn("next_at", F.lead("collected_at").over(search_timeline()))
-        .where(F.col("next_at").isNull())
-        .select(
-            "search_id",
-            F.col("collected_at").alias("current_at"),
-            price.alias("current_price"),
-            "previous_at",
-            "previous_price",
-            move.otherwise("same").alias("move"),
-        )
-    )
+    moves = newest_lows(snapshots).withColumn("move", move.otherwise("same"))
+    return moves.withColumnsRenamed({"collected_at": "current_at", "price": "current_price"})
 
 
 def current_versus_lowest(snapshots: DataFrame) -> DataFrame:
@@ -81,9 +70,7 @@ def biggest_price_drops(history: FareHistory, top: int = 100) -> DataFrame:
     """The ``top`` searches whose price fell by the largest share in the latest collection."""
     price, previous = F.col("price"), F.col("previous_price")
     is_latest = F.col("collected_at") == history.latest_collection().scalar()
-    drops = with_previous_low(collection_lows(history.snapshots)).where(
-        is_latest & (price > 0) & (price < previous)
-    )
+    drops = newest_lows(history.snapshots).where(is_latest & (price > 0) & (price < previous))
     order = ("price_ratio", "search_id")
     biggest = history.with_search(drops).withColumn("price_ratio", price_ratio(price, previous))
     return (
@@ -161,57 +148,43 @@ def price_spells(snapshots: DataFrame) -> DataFrame:
 
     A collection that misses the flight doesn't end a period. The current period has no ``valid_to``.
     """
-    timeline = Window.partitionBy(*FLIGHT).orderBy("collected_at")
-    spells = (
-        _flight_prices(snapshots)
-        .withColumn("changed", F.col("price") != F.lag("price").over(timeline))
-        .withColumn("spell", F.count_if("changed").over(timeline))
-        .groupBy(*FLIGHT, "spell", "price")
+    timeline = Timeline.of(snapshots)
+    sightings = timeline.with_previous(_flight_prices(snapshots), FLIGHT, previous_price="price")
+    change_time = F.when(F.col("price") != F.col("previous_price"), F.col("collected_at"))
+    return (
+        timeline.with_later(sightings, FLIGHT, "valid_to", F.min, change_time)
+        .groupBy(*FLIGHT, "valid_to", "price")
         .agg(
             F.min("collected_at").alias("valid_from"),
             F.max("collected_at").alias("last_seen"),
             F.count("*").alias("observations"),
         )
+        .select(*FLIGHT, "valid_from", "valid_to", "last_seen", "price", "observations")
     )
-    valid_to = F.lead("valid_from").over(Window.partitionBy(*FLIGHT).orderBy("spell")).alias("valid_to")
-    return spells.select(*FLIGHT, "valid_from", valid_to, "last_seen", "price", "observations")
 
 
 def flight_churn(snapshots: DataFrame) -> DataFrame:
     """Per search and collection, the flights that appeared, vanished or changed price since the last one."""
-    timeline = Window.partitionBy(*FLIGHT).orderBy("collected_at")
-    sightings = _flight_prices(snapshots).withColumns(
-        {
-            "seen_before": F.lag("collected_at").over(timeline),
-            "change": F.col("price") - F.lag("price").over(timeline),
-        }
-    )
-    change = F.col("change")
-    moves = {"cheaper": change < 0, "dearer": change > 0, "same_price": change == 0}
-    cohorts = sightings.groupBy("search_id", "collected_at", "seen_before").agg(
-        F.count("*").alias("flights"), *(F.count_if(test).alias(name) for name, test in moves.items())
+    timeline = Timeline.of(snapshots)
+    price, previous = F.col("price"), F.col("previous_price")
+    moves = {"cheaper": price < previous, "dearer": price > previous, "same_price": price == previous}
+    cohorts = (
+        timeline.with_previous(_flight_prices(snapshots), FLIGHT, previous_price="price")
+        .groupBy("search_id", "collected_at", F.col("previous_at").alias("seen_before"))
+        .agg(F.count("*").alias("flights"), *(F.count_if(test).alias(name) for name, test in moves.items()))
     )
 
     # Only the flights that were seen most recently can have been in the previous collection.
-    collections = (
-        cohorts.repartition("search_id")
-        .groupBy("search_id", "collected_at")
-        .agg(
-            F.sum("flights").alias("flights"),
-            F.max("seen_before").alias("seen_before"),
-            *(F.max_by(name, "seen_before").alias(name) for name in moves),
-        )
-        .withColumns(
-            {
-                "previous_at": F.lag("collected_at").over(search_timeline()),
-                "previous_flights": F.lag("flights").over(search_timeline()),
-            }
-        )
+    collections = cohorts.groupBy("search_id", "collected_at").agg(
+        F.sum("flights").alias("flights"),
+        F.max("seen_before").alias("seen_before"),
+        *(F.max_by(name, "seen_before").alias(name) for name in moves),
     )
     carried_over = F.col("seen_before") == F.col("previous_at")
     stayed = F.col("cheaper") + F.col("dearer") + F.col("same_price")
     return (
-        collections.where(F.col("previous_at").isNotNull())
+        timeline.with_previous(collections, ["search_id"], previous_flights="flights")
+        .where(F.col("previous_at").isNotNull())
         .withColumns({name: F.when(carried_over, F.col(name)).otherwise(0) for name in moves})
         .select(
             "search_id",

@@ -12,7 +12,6 @@ from farelake.functions.times import time_literal, utc_now
 from farelake.jobs.alerts import raise_alerts
 from farelake.operators.alerts import ALERT, ALERT_KEY, CHANNELS
 from farelake.operators.fares import CHEAPEST, FARE_GROUP, LATEST_FARE, cheapest_by_route, merge_cheapest
-from farelake.operators.lows import collection_lows
 from farelake.operators.movements import last_moves
 from farelake.operators.trends import POINT, merge_totals, minute_totals, trend_points
 from farelake.sources.inputs import InputTables
@@ -82,7 +81,7 @@ class LivePriceMoves(LiveTable):
         if previous:
             kept = F.stack(F.lit(2), "current_at", "current_price", "previous_at", "previous_price")
             prices = prices.union(previous.read("moves").select("search_id", kept))
-        version.write("moves", last_moves(collection_lows(prices)))
+        version.write("moves", last_moves(prices))
 
     def read(self) -> DataFrame:
         return self.output.read("moves")

@@ -9,10 +9,13 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from farelake.functions.times import time_literal
+from farelake.operators.movements import price_changes
 from farelake.operators.search import offer_search, search_plan
 from farelake.operators.skew import exact_medians, join_summary, with_new_ids, with_position
-from farelake.plans.catalog import all_plans
-from tests.building import REQUEST, column_of, frame, rows_of, snapshot, watchlist
+from farelake.plans.catalog import all_plans, sql_of
+from tests.building import MORNING, REQUEST, column_of, frame, rows_of, snapshot, watchlist
+from tests.comparing import assert_matches_sql
 
 PLANS = all_plans()
 few_examples = settings(max_examples=10, deadline=None, database=None, suppress_health_check=list(HealthCheck))
@@ -101,6 +104,27 @@ def test_a_join_to_a_summary_splits_its_hot_key(spark, large_tables):
         assert largest_share(joined.where(F.col("count") + F.col("id") > 0)) < 0.1
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["price_changes", "record_lows", "price_spells", "flight_churn", "below_threshold_spells", "chartable_trends"],
+)
+def test_splitting_the_timeline_changes_no_result(spark, table_folders, monkeypatch, name):
+    monkeypatch.setattr("farelake.operators.timeline.MAX_UNSPLIT_COLLECTIONS", 0)
+    assert_matches_sql(PLANS[name](spark, table_folders["awkward"]), sql_of(PLANS[name]), table_folders["awkward"])
+
+
+def test_a_search_with_a_collection_every_second_is_split(spark):
+    snapshots = spark.range(300_000).select(
+        F.lit(1).alias("search_id"),
+        (time_literal(MORNING) + F.make_dt_interval(secs="id")).alias("collected_at"),
+        F.col("id").cast("decimal(12,2)").alias("price_total"),
+    )
+    changes = price_changes(snapshots)
+    assert rows_of(changes.groupBy("price_change").count()) == [(1, 299_999)]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert largest_share(changes) < 0.3
+
+
 def test_one_long_watchlist_is_expanded_by_many_tasks(spark):
     long_list = watchlist(1, [("AAA", f"B{number}") for number in range(400)], ["2026-06-01"] * 100)
     assert largest_share(search_plan(frame(spark, "watchlists", [long_list]))) < 0.2

@@ -16,7 +16,6 @@ from farelake.jobs.ingest import ingest
 from farelake.operators.alerts import fare_alerts
 from farelake.operators.archive import file_yields, reprocess_files, valid_offers
 from farelake.operators.fares import cheapest_by_route, latest_fares
-from farelake.operators.lows import collection_lows
 from farelake.operators.movements import last_moves
 from farelake.operators.quality import route_totals, run_totals
 from farelake.operators.trends import chartable_trends
@@ -104,7 +103,7 @@ def test_price_streams_match_their_batch_results(spark, awkward, deliver, tmp_pa
 
     assert rows_of(trend.read()) == rows_of(chartable_trends(history, min_points=1))
     assert rows_of(latest.read().drop("snapshot_id")) == rows_of(latest_fares(history))
-    assert rows_of(moves.read()) == rows_of(last_moves(collection_lows(history.snapshots)))
+    assert rows_of(moves.read()) == rows_of(last_moves(history.snapshots))
     assert rows_of(alerts.read()) == rows_of(fare_alerts(cheapest_by_route(history), thresholds))
 
 
