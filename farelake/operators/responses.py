@@ -17,6 +17,7 @@ from farelake.functions.documents import (
     is_object,
     parse_document,
 )
+from farelake.functions.times import floor_to_minutes
 from farelake.operators.offers import is_valid, read_offers, rejected_text
 from farelake.schemas import RESPONSE_KEY
 
@@ -51,6 +52,23 @@ def read_answers(responses: DataFrame) -> DataFrame:
     )
 
 
+def search_outcomes(responses: DataFrame) -> DataFrame:
+    """Each response once with its ``outcome``: ``failed``, ``answered`` with offers, or ``unanswered``."""
+    outcome = (
+        F.when(F.col("failure").isNotNull(), "failed")
+        .when(F.col("offer_count") > 0, "answered")
+        .otherwise("unanswered")
+    )
+    return read_answers(responses).select(*RESPONSE_KEY, "fetched_at", outcome.alias("outcome")).distinct()
+
+
+def failure_windows(outcomes: DataFrame, minutes: int = 10) -> DataFrame:
+    """The number of searches, and of each outcome, per window of fetch time."""
+    counts = [F.count_if(F.col("outcome") == name).alias(name) for name in ("failed", "answered", "unanswered")]
+    windows = outcomes.groupBy(floor_to_minutes(F.col("fetched_at"), minutes).alias("window_start"))
+    return windows.agg(F.count("*").alias("searches"), *counts)
+
+
 def delivered_offers(responses: DataFrame) -> DataFrame:
     """One row per raw ``offer`` of every response without an error, copies of responses included."""
     parsed = responses.where(F.col("error").isNull()).withColumn("document", parse_document(F.col("body")))

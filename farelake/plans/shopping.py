@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators import connections, shopping
+from farelake.operators import chains, shopping, transfers
 from farelake.plans.common import FARES_CTE
 from farelake.sources.inputs import InputTables
 
@@ -89,7 +89,7 @@ QUALIFY row_number() OVER (PARTITION BY away ORDER BY return_price, return_date)
 
 def self_transfer_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest two separate tickets for each tracked route, beside its through fare."""
-    return connections.self_transfer_fares(InputTables(spark, data_dir).history())
+    return transfers.self_transfer_fares(InputTables(spark, data_dir).history())
 
 
 SELF_TRANSFER_FARES_SQL = f"""
@@ -113,7 +113,7 @@ QUALIFY row_number() OVER (PARTITION BY origin_iata, destination_iata, departure
 
 def cheapest_ticket_chains(spark: SparkSession, data_dir: str, starts: int = 10) -> DataFrame:
     """The cheapest chains of tickets from the best-connected airports to everywhere."""
-    return connections.cheapest_ticket_chains(InputTables(spark, data_dir).history(), starts)
+    return chains.cheapest_ticket_chains(InputTables(spark, data_dir).history(), starts)
 
 
 CHEAPEST_TICKET_CHAINS_SQL = f"""

@@ -79,8 +79,9 @@ def read_table(spark: SparkSession, name: str, path: str, also: Iterable[StructF
     """
     path, schema = str(path), INPUT_TABLES[name]
     if path.endswith(".csv"):
+        # A file whose values may span lines can't be split between tasks. Snapshots hold no free text.
+        text = spark.read.csv(path, header=True, multiLine=name != "fare_snapshots", escape='"', mode="FAILFAST")
         # Casting accepts what databases export, such as t and f for booleans, which the CSV reader doesn't.
-        text = spark.read.csv(path, header=True, multiLine=True, escape='"', mode="FAILFAST")
         return text.select(*(F.col(field.name).cast(field.dataType) for field in schema))
     if path.endswith(".jsonl"):
         return spark.read.schema(schema).json(path, mode="FAILFAST")

@@ -26,7 +26,7 @@ class LivePriceTrend(LiveTable):
     """The minute trend of every route and departure date.
 
     The trend grows with the history, so it is never rewritten: each delivery adds its own totals per point,
-    and reading combines those of the few points that several deliveries touched. Searches and routes are
+    and reading combines those of the points that several deliveries touched. Searches and routes are
     looked up in ``source`` anew for each delivery.
     """
 

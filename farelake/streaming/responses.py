@@ -8,16 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.functions.times import floor_to_minutes
 from farelake.jobs.ingest import ingest
-from farelake.operators.responses import read_answers
+from farelake.operators.responses import failure_windows, search_outcomes
 from farelake.schemas import RESPONSE_KEY
 from farelake.sources.published import Version
 from farelake.sources.store import FareStore
 from farelake.streaming.live_table import LiveTable, start_stream
 
-WINDOW_MINUTES = 10
-
 logger = logging.getLogger(__name__)
 
 
@@ -41,27 +38,20 @@ class LiveSearchFailures(LiveTable):
     """Searches per ten minutes of fetch time, split into ``failed``, ``answered`` and ``unanswered``.
 
     The keys of counted responses are kept beside the table. A copy has the fetch time of its original, so a
-    delivery is checked only against the keys within its own span of time.
+    delivery is checked only against the keys of the days that it spans.
     """
 
     def merge(self, delivery: DataFrame, previous: Version | None, version: Version) -> None:
-        failed, answered = F.col("failure").isNotNull(), F.col("offer_count") > 0
-        outcomes = {"failed": failed, "answered": answered, "unanswered": ~failed & ~answered}
-        flags = [outcome.alias(name) for name, outcome in outcomes.items()]
-        new = version.write("seen", read_answers(delivery).select(*RESPONSE_KEY, "fetched_at", *flags).distinct())
-        if previous:
-            first, last = (new.agg(extreme("fetched_at")).scalar() for extreme in (F.min, F.max))
-            counted = self.output.read_all("seen", new.schema).where(F.col("fetched_at").between(first, last))
-            new = new.join(counted, list(RESPONSE_KEY), "left_anti")
-
-        window_start = floor_to_minutes(F.col("fetched_at"), WINDOW_MINUTES).alias("window_start")
-        windows = new.groupBy(window_start).agg(
-            F.count("*").alias("searches"), *(F.count_if(name).alias(name) for name in outcomes)
-        )
-        if previous:
-            both = windows.unionByName(previous.read("windows", windows.schema))
-            windows = both.groupBy("window_start").agg(*(F.sum(n).alias(n) for n in ("searches", *outcomes)))
-        version.write("windows", windows)
+        new = version.write("seen", search_outcomes(delivery).withColumn("day", F.to_date("fetched_at")))
+        if previous is None:
+            version.write("windows", failure_windows(new))
+            return
+        days = F.col("day").between(new.agg(F.min("day")).scalar(), new.agg(F.max("day")).scalar())
+        counted = self.output.read_all("seen", new.schema).where(days)
+        windows = failure_windows(new.join(counted, list(RESPONSE_KEY), "left_anti"))
+        both = windows.unionByName(previous.read("windows", windows.schema))
+        totals = [F.sum(name).alias(name) for name in windows.drop("window_start").columns]
+        version.write("windows", both.groupBy("window_start").agg(*totals))
 
     def read(self) -> DataFrame:
         return self.output.read("windows")

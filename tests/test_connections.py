@@ -2,7 +2,8 @@
 
 from datetime import datetime, timedelta
 
-from farelake.operators.connections import cheapest_ticket_chains, self_transfer_fares
+from farelake.operators.chains import cheapest_ticket_chains
+from farelake.operators.transfers import self_transfer_fares
 from tests.building import config, history, money, route, rows_of, snapshot
 
 TICK = timedelta(microseconds=1)

@@ -118,6 +118,17 @@ def test_a_replayed_delivery_counts_once(two_routes, deliver, tmp_path, monkeypa
     assert column_of(trend.read(), "avg_price") == [money(25)]
 
 
+def test_a_backlog_can_be_taken_in_bounded_deliveries(spark, two_routes, tmp_path):
+    landing, trend = tmp_path / "backlog", LivePriceTrend(two_routes, tmp_path / "trend")
+    landing.mkdir()
+    for price in (10, 20, 60):
+        pq.write_table(arrow_table("fare_snapshots", [snapshot(price, 1, price)]), landing / f"{price}.parquet")
+    query = trend.start(stream_table(spark, "fare_snapshots", landing, batch_bytes=1), every="100 milliseconds")
+    query.processAllAvailable()
+    query.stop()
+    assert (len(trend.output.versions()), column_of(trend.read(), "avg_price")) == (3, [money(30)])
+
+
 def test_late_rows_leave_the_latest_fares_alone_and_unmatched_ones_replace_them(two_routes, deliver, tmp_path):
     latest = LiveLatestFares(two_routes, tmp_path / "latest")
     deliver("fare_snapshots", [snapshot(1, 1, 10, NOON)], latest.start)
