@@ -14,6 +14,7 @@ from farelake.schemas import DAY
 from farelake.sources.published import Publication
 from farelake.sources.scratch import materialize
 from farelake.sources.store import FareStore
+from farelake.sources.tables import regroup_by_day
 
 
 def update_cheapest(arrived: FareHistory, output: Publication) -> DataFrame:
@@ -31,7 +32,7 @@ def update_cheapest(arrived: FareHistory, output: Publication) -> DataFrame:
 def compact_snapshots(snapshots: DataFrame, output: Publication) -> DataFrame:
     """Publish ``fare_snapshots`` with each offer once per collection, one folder per day, and return it."""
     compact = distinct_snapshots(snapshots).withColumn(DAY, F.to_date("collected_at"))
-    arranged = compact.hint("rebalance", DAY).sortWithinPartitions(DAY, "search_id")
+    arranged = regroup_by_day(compact, ["search_id"]).sortWithinPartitions(DAY, "search_id")
     with output.new_version() as version:
         return version.write("fare_snapshots", arranged, partition_by=[DAY])
 

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.history import FareHistory
-from farelake.models.fare_price import FarePriceModel, fit_fare_prices, prediction_errors, priced_fares
+from farelake.models.fare_price import PREDICTIONS, FarePriceModel, fit_fare_prices, prediction_errors
 from farelake.models.forecast import forecast_accuracy, price_forecast
 from farelake.models.price_drop import drop_accuracy, drop_examples, fit_drop_model, predict_drops
 from farelake.models.route_clusters import cluster_routes, cluster_summary, route_behaviour
 from farelake.schemas import TIME
+from farelake.sources.inputs import empty_table
 from farelake.sources.published import Publication
 from farelake.sources.scratch import Scratch
 
@@ -30,14 +31,13 @@ class ModelReport:
 def train_fare_prices(history: FareHistory, cutoff: date, output: Publication) -> ModelReport:
     """Learn prices from the fares before ``cutoff``, save the model, and score all later fares with it."""
     is_training = F.col("collected_at") < F.lit(cutoff).cast(TIME)
-    training, later = history.where(is_training), priced_fares(history.where(~is_training))
+    training = history.where(is_training)
     with output.new_version() as version:
         if fit_fare_prices(training, version):
-            scored = FarePriceModel.load(version).predict(later)
+            scored = FarePriceModel.load(version).predict(history.where(~is_training))
         else:
-            scored = later.limit(0).withColumn("predicted_price", F.lit(None).cast("double"))
-        kept = ("snapshot_id", "adults", "cabin", "currency", "price_total", "predicted_price")
-        predictions = version.write("predictions", scored.select(*kept))
+            scored = empty_table(output.spark, PREDICTIONS)
+        predictions = version.write("predictions", scored)
         return ModelReport(predictions, version.write("summary", prediction_errors(predictions, training)))
 
 

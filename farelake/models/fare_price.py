@@ -7,23 +7,31 @@ search. Those offsets grow with the data, so the model is saved as tables and is
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import dataclass, fields
 
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from farelake.history import FareHistory
+from farelake.schemas import BIGINT, INT, PRICE, TEXT, columns
 from farelake.sources.published import Version
 from farelake.sources.scratch import Scratch, materialize
 
 # Only this many of the most widespread trait values get an effect, which bounds the table of effects.
 MAX_EFFECTS = 2000
-
-_TRAITS = ("cabin", "currency", "carrier_code", "stops", "weekday", "weeks_ahead")
+PREDICTIONS = columns(
+    snapshot_id=BIGINT, adults=INT, cabin=TEXT, currency=TEXT, price_total=PRICE, predicted_price=DoubleType()
+)
+
+_SEARCH_TRAITS = ("cabin", "currency", "weekday")
+_OFFER_TRAITS = ("carrier_code", "stops", "weeks_ahead")
+_TRAITS = (*_SEARCH_TRAITS, *_OFFER_TRAITS)
+_INTERCEPT = "intercept"
 _LONGEST_LEAD_WEEKS = 12
 _RIDGE = 1e-3
 # The tables of offsets, each fitted to what those before it leave unexplained.
@@ -42,22 +50,30 @@ class FarePriceModel:
     """A fitted model, as loaded from the place where :func:`fit_fare_prices` saved it."""
 
     shared_effects: DataFrame
-    offsets: tuple[DataFrame, ...]
+    route_offsets: DataFrame
+    flight_offsets: DataFrame
+    search_offsets: DataFrame
 
     @classmethod
     def load(cls, saved: Version) -> FarePriceModel:
         """Open a saved model."""
-        return cls(saved.read("shared_effects"), tuple(map(saved.read, _OFFSET_GROUPS)))
+        return cls(*(saved.read(table.name) for table in fields(cls)))
 
-    def predict(self, fares: DataFrame) -> DataFrame:
-        """Add ``predicted_price`` to fares. An unseen trait, route or search simply has no effect."""
-        estimated = reduce(_add_effects, self.offsets, _shared_estimate(_with_traits(fares), self.shared_effects))
-        return estimated.select(*fares.columns, (F.exp("estimate") * F.col("adults")).alias("predicted_price"))
+    def predict(self, history: FareHistory) -> DataFrame:
+        """The fares that have a price per adult, with their ``predicted_price``.
 
+        An unseen trait, route or search simply has no effect. Whatever depends on the search alone is added up
+        before the snapshots are joined.
+        """
+        searches = history.configs.where(F.col("adults") > 0).join(history.routes, "route_id", "left_semi")
+        searches = _at_intercept(_with_weekday(searches), self.shared_effects)
+        searches = _add_traits(searches, self.shared_effects, _SEARCH_TRAITS)
+        searches = materialize(_add_effects(_add_effects(searches, self.route_offsets), self.search_offsets))
 
-def priced_fares(history: FareHistory) -> DataFrame:
-    """The fares that have a price per adult."""
-    return history.with_positive_prices().fares().where(F.col("adults") > 0)
+        fares = history.with_positive_prices().snapshots.drop("currency").join(searches, "search_id")
+        fares = _add_traits(_with_lead_time(fares), self.shared_effects, _OFFER_TRAITS)
+        fares = _add_effects(fares, self.flight_offsets)
+        return fares.withColumn("predicted_price", F.exp("estimate") * F.col("adults")).select(*PREDICTIONS.names)
 
 
 def fit_fare_prices(training: FareHistory, saved: Version) -> bool:
@@ -69,7 +85,7 @@ def fit_fare_prices(training: FareHistory, saved: Version) -> bool:
         effects = saved.write("shared_effects", _fit_shared_effects(observations, scratch))
 
         flights = (
-            _shared_estimate(observations, effects)
+            _add_traits(_at_intercept(observations, effects), effects, _TRAITS)
             .groupBy("route_id", "search_id", "carrier_code", "stops")
             .agg(F.avg("label").alias("label"), F.avg("estimate").alias("estimate"), F.count("*").alias("seen"))
         )
@@ -86,7 +102,7 @@ def prediction_errors(predicted: DataFrame, training: FareHistory) -> DataFrame:
 
     The baseline charges every adult the median training price of the same cabin and currency.
     """
-    known = priced_fares(training)
+    known = training.with_positive_prices().fares().where(F.col("adults") > 0)
     typical = _median(F.col("price_total").cast("double") / F.col("adults")).alias("typical")
     per_market = materialize(known.groupBy("cabin", "currency").agg(typical))
     baseline = F.col("adults") * F.coalesce("typical", known.agg(typical).scalar())
@@ -114,15 +130,18 @@ def _observations(training: FareHistory) -> DataFrame:
         .snapshots.groupBy("search_id", "carrier_code", "stops", week)
         .agg(F.avg(F.log("price_total")).alias("log_price"), F.max("collected_at").alias("collected_at"))
     )
-    fares = _with_traits(training.with_search(weekly).where(F.col("adults") > 0))
+    fares = _with_lead_time(_with_weekday(training.with_search(weekly).where(F.col("adults") > 0)))
     label = (F.col("log_price") - F.log("adults")).alias("label")
     return fares.select("route_id", "search_id", *_TRAITS, label)
 
 
-def _with_traits(fares: DataFrame) -> DataFrame:
+def _with_weekday(searches: DataFrame) -> DataFrame:
+    return searches.withColumn("weekday", F.weekday("departure_date"))
+
+
+def _with_lead_time(fares: DataFrame) -> DataFrame:
     weeks_ahead = F.floor(F.datediff("departure_date", F.to_date("collected_at")) / 7)
-    capped = F.least(weeks_ahead, F.lit(_LONGEST_LEAD_WEEKS))
-    return fares.withColumns({"weekday": F.weekday("departure_date"), "weeks_ahead": capped})
+    return fares.withColumn("weeks_ahead", F.least(weeks_ahead, F.lit(_LONGEST_LEAD_WEEKS)))
 
 
 def _term(trait: str) -> Column:
@@ -136,15 +155,18 @@ def _fit_shared_effects(observations: DataFrame, scratch: Scratch) -> DataFrame:
     cells = scratch.table(cells.withColumn("terms", F.array(*map(_term, _TRAITS))))
     encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_EFFECTS).fit(cells)
     fit = LinearRegression(regParam=_RIDGE, solver="normal", weightCol="weight").fit(encoder.transform(cells))
-    effects = {"term": ["intercept", *encoder.vocabulary], "effect": [fit.intercept, *fit.coefficients]}
+    effects = {"term": [_INTERCEPT, *encoder.vocabulary], "effect": [fit.intercept, *fit.coefficients]}
     return observations.sparkSession.createDataFrame(pa.table(effects)).coalesce(1)
 
 
-def _shared_estimate(rows: DataFrame, effects: DataFrame) -> DataFrame:
-    """Start each row's ``estimate`` of its log price per adult from the effects of its traits."""
-    rows = rows.withColumn("estimate", F.lit(0.0))
-    for term in (F.lit("intercept"), *map(_term, _TRAITS)):
-        rows = _add_effects(rows.withColumn("term", term), F.broadcast(effects))
+def _at_intercept(rows: DataFrame, effects: DataFrame) -> DataFrame:
+    """Start each row's ``estimate`` of its log price per adult."""
+    return rows.withColumn("estimate", effects.where(F.col("term") == _INTERCEPT).select("effect").scalar())
+
+
+def _add_traits(rows: DataFrame, effects: DataFrame, traits: Sequence[str]) -> DataFrame:
+    for trait in traits:
+        rows = _add_effects(rows.withColumn("term", _term(trait)), F.broadcast(effects)).drop("term")
     return rows
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from farelake.functions.documents import string_value, value_text
+from farelake.functions.documents import evaluated_once, string_value, value_text
 from farelake.functions.times import seconds_between, written_time
 from farelake.operators.offers import is_valid, read_offers
-from farelake.operators.responses import OFFER_KEY, delivered_offers, distinct_responses, read_answers
+from farelake.operators.responses import distinct_responses, raw_offers, read_answers
 from farelake.schemas import BIGINT, TEXT, TIME, columns
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", NoneType: "null"}
@@ -34,14 +34,9 @@ def offer_request_mismatches(responses: DataFrame) -> DataFrame:
         "other_currency": F.col("fare.currency") != F.col("currency"),
         "unwanted_stops": F.col("non_stop") & (F.col("fare.stops") > 0),
     }
-    flags = [test.alias(name) for name, test in differences.items()]
-    offers = read_offers(delivered_offers(responses)).where(is_valid())
-    return (
-        offers.select(*OFFER_KEY, "origin", "destination", *flags)
-        .distinct()
-        .groupBy("origin", "destination")
-        .agg(F.count("*").alias("offers"), *(F.count_if(name).alias(name) for name in differences))
-    )
+    counts = [F.count_if(test).alias(name) for name, test in differences.items()]
+    offers = read_offers(raw_offers(responses)).where(is_valid())
+    return offers.groupBy("origin", "destination").agg(F.count("*").alias("offers"), *counts)
 
 
 def offer_layovers(responses: DataFrame) -> DataFrame:
@@ -49,34 +44,29 @@ def offer_layovers(responses: DataFrame) -> DataFrame:
 
     All itineraries count, not just the first.
     """
-    itineraries = (
-        read_offers(delivered_offers(responses))
-        .where(is_valid())
-        .select(*OFFER_KEY, F.posexplode("itineraries.segments").alias("itinerary_pos", "segments"))
-        .where(F.array_size("segments") > 1)
-    )
     inbound, onward = F.get("segments", F.col("stop") - 1), F.get("segments", "stop")
-    airport = string_value(inbound["arrival"]["iataCode"])
     landing, take_off = value_text(inbound["arrival"]["at"]), value_text(onward["departure"]["at"])
-    seconds = seconds_between(written_time(landing), written_time(take_off))
-    stops = itineraries.withColumn("stop", F.explode(F.sequence(F.lit(1), F.array_size("segments") - 1))).select(
-        *OFFER_KEY,
-        "itinerary_pos",
-        "stop",
-        airport.alias("airport"),
-        F.when(airport == string_value(onward["departure"]["iataCode"]), seconds).alias("seconds"),
+    layover = F.struct(
+        string_value(inbound["arrival"]["iataCode"]).alias("airport"),
+        string_value(onward["departure"]["iataCode"]).alias("onward_airport"),
+        (seconds_between(written_time(landing), written_time(take_off)).cast("double") / 60).alias("minutes"),
         (string_value(inbound["carrierCode"]) != string_value(onward["carrierCode"])).alias("changes_carrier"),
     )
-    minutes = F.col("seconds").cast("double") / 60
     return (
-        stops.where(F.col("seconds") >= 0)
-        .distinct()
+        read_offers(raw_offers(responses))
+        .where(is_valid())
+        .select(F.explode("itineraries.segments").alias("segments"))
+        .where(F.array_size("segments") > 1)
+        .withColumn("stop", F.explode(F.sequence(F.lit(1), F.array_size("segments") - 1)))
+        .withColumn("layover", evaluated_once(layover))
+        .select("layover.*")
+        .where((F.col("airport") == F.col("onward_airport")) & (F.col("minutes") >= 0))
         .groupBy("airport")
         .agg(
             F.count("*").alias("layovers"),
-            F.min(minutes).alias("min_minutes"),
-            F.avg(minutes).alias("avg_minutes"),
-            F.max(minutes).alias("max_minutes"),
+            F.min("minutes").alias("min_minutes"),
+            F.avg("minutes").alias("avg_minutes"),
+            F.max("minutes").alias("max_minutes"),
             F.count_if("changes_carrier").alias("carrier_changes"),
         )
     )

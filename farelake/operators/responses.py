@@ -1,7 +1,6 @@
 """Reading the landed answers of the offer service.
 
-A response can be delivered more than once, and copies share ``run_id`` and ``plan_pos``. Where a result
-carries no JSON, copies are removed after parsing, so that the bodies are never shuffled.
+A response can be delivered more than once. Copies share ``run_id`` and ``plan_pos``, and count once.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ _TRIP = ("origin", "destination", "departure_date")
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each response once. Copies collapse within each task before they are shuffled."""
+    """Each response once. Copies collapse within each task before they are shuffled, let alone parsed."""
     return responses.dropDuplicates(list(RESPONSE_KEY))
 
 
@@ -69,25 +68,23 @@ def failure_windows(outcomes: DataFrame, minutes: int = 10) -> DataFrame:
     return windows.agg(F.count("*").alias("searches"), *counts)
 
 
-def delivered_offers(responses: DataFrame) -> DataFrame:
-    """One row per raw ``offer`` of every response without an error, copies of responses included."""
-    parsed = responses.where(F.col("error").isNull()).withColumn("document", parse_document(F.col("body")))
+def raw_offers(responses: DataFrame) -> DataFrame:
+    """One row per raw ``offer``, as a variant, of every response without an error."""
     offers = F.posexplode(array_elements(F.col("document"), _OFFERS_PATH)).alias("offer_pos", "offer")
-    return parsed.select("*", offers).drop("body", "error", "document")
+    return _parsed(responses).select("*", offers).drop("body", "error", "document")
 
 
 def response_offers(responses: DataFrame) -> DataFrame:
     """Every raw offer as JSON text, with its place in the response and the request it answers."""
-    body, offer = F.col("body"), F.col("element.offer")
+    offer = F.col("element.offer")
     elements = F.arrays_zip(
         array_elements(F.col("document"), _OFFERS_PATH).alias("offer"),
-        F.coalesce(copied_elements(body, _OFFERS_KEY), F.array()).alias("copy"),
+        F.coalesce(copied_elements(F.col("body"), _OFFERS_KEY), F.array()).alias("copy"),
     )
     # Printing a variant is slow, so it is left to the few elements that have no faithful copy.
     text = F.coalesce(F.when(F.col("is_object"), F.col("element.copy")), F.to_json(offer))
     return (
-        distinct_responses(responses.where(F.col("error").isNull()))
-        .withColumn("document", parse_document(body))
+        _parsed(responses)
         .select("*", F.posexplode(elements).alias("offer_pos", "element"))
         .withColumn("is_object", F.try_variant_get(offer, "$", "struct<>").isNotNull())
         .select(*OFFER_KEY, *_TRIP, "collected_at", "is_object", text.alias("offer"))
@@ -96,26 +93,29 @@ def response_offers(responses: DataFrame) -> DataFrame:
 
 def normalize_offers(responses: DataFrame) -> DataFrame:
     """Every valid offer as a flat, typed row."""
-    valid = read_offers(delivered_offers(responses)).where(is_valid())
-    return valid.select(*OFFER_KEY, "fare.*", "collected_at").distinct()
+    valid = read_offers(raw_offers(responses)).where(is_valid())
+    return valid.select(*OFFER_KEY, "fare.*", "collected_at")
 
 
 def rejected_offers(responses: DataFrame) -> DataFrame:
     """Every malformed offer with its JSON and the reason for rejecting it."""
-    rejected = read_offers(delivered_offers(responses)).where(~is_valid())
-    kept = rejected.select(*OFFER_KEY, "reject_reason", rejected_text().alias("offer"), "collected_at")
-    return kept.distinct()
+    rejected = read_offers(raw_offers(responses)).where(~is_valid())
+    return rejected.select(*OFFER_KEY, "reject_reason", rejected_text().alias("offer"), "collected_at")
 
 
 def search_row_counts(responses: DataFrame) -> DataFrame:
     """The numbers of offers, valid rows and rejects of every search that has offers."""
-    counts = (
-        read_offers(delivered_offers(responses))
+    return (
+        read_offers(raw_offers(responses))
         .groupBy(*RESPONSE_KEY, *_TRIP)
         .agg(
-            (F.max("offer_pos").cast("bigint") + 1).alias("offer_count"),
-            F.count_distinct(F.when(~is_valid(), F.col("offer_pos"))).alias("rejected_rows"),
+            F.count("*").alias("offer_count"),
+            F.count_if(is_valid()).alias("valid_rows"),
+            F.count_if(~is_valid()).alias("rejected_rows"),
         )
     )
-    valid_rows = (F.col("offer_count") - F.col("rejected_rows")).alias("valid_rows")
-    return counts.select(*RESPONSE_KEY, *_TRIP, "offer_count", valid_rows, "rejected_rows")
+
+
+def _parsed(responses: DataFrame) -> DataFrame:
+    answered = distinct_responses(responses.where(F.col("error").isNull()))
+    return answered.withColumn("document", parse_document(F.col("body")))

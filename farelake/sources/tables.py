@@ -77,13 +77,12 @@ class AppendOnlyTable:
     def append(self, rows: DataFrame, *, many_days: bool = False) -> DataFrame:
         """Add ``rows`` and return them as read back.
 
-        With ``many_days`` the rows are first regrouped by day, in even pieces, so that not every task
-        writes a small file into every day.
+        Set ``many_days`` where the rows span more than a few, so that they are regrouped first.
         """
         rows = self.layout.conform(rows)
         partitions = [DAY] if self.layout.daily else []
         if many_days and partitions:
-            rows = rows.hint("rebalance", DAY)
+            rows = regroup_by_day(rows, self.layout.sort_by)
         if self.layout.sort_by:
             rows = rows.sortWithinPartitions(*partitions, *self.layout.sort_by)
         path = f"{self.folder.path}/load={uuid4()}"
@@ -113,6 +112,14 @@ class AppendOnlyTable:
         return self.layout.conform(self._base.read(self.name))
 
 
+def regroup_by_day(rows: DataFrame, then_by: Sequence[str]) -> DataFrame:
+    """Cut rows into equal ranges of days, so that not every task writes a small file into every day.
+
+    A large day is cut further along ``then_by``, and a very common value of that along a hash of the row.
+    """
+    return rows.repartitionByRange(DAY, *then_by, F.hash(*rows.columns))
+
+
 def collected_between(first: date, last: date) -> Column:
     """A filter that opens only these days of a daily table."""
     return F.col(DAY).between(F.lit(first), F.lit(last))

@@ -14,6 +14,8 @@ from farelake.operators.movements import price_changes
 from farelake.operators.search import offer_search, search_plan
 from farelake.operators.skew import exact_medians, join_summary, with_new_ids, with_position
 from farelake.plans.catalog import all_plans, sql_of
+from farelake.schemas import DAY
+from farelake.sources.tables import regroup_by_day
 from tests.building import MORNING, REQUEST, column_of, frame, rows_of, snapshot, watchlist
 from tests.comparing import assert_matches_sql
 
@@ -125,6 +127,15 @@ def test_a_search_with_a_collection_every_second_is_split(spark):
         assert largest_share(changes) < 0.3
 
 
+def test_one_busy_day_and_search_are_written_by_many_tasks(spark):
+    day = F.date_add(F.lit(MORNING.date()), F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 50).cast("int"))
+    rows = spark.range(50_000).withColumns({DAY: day, "search_id": F.lit(1)})
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        regrouped = regroup_by_day(rows, ["search_id"])
+        assert largest_share(regrouped) < 0.2
+        assert regrouped.select(F.spark_partition_id(), DAY).distinct().count() < 26 + 8
+
+
 def test_one_long_watchlist_is_expanded_by_many_tasks(spark):
     long_list = watchlist(1, [("AAA", f"B{number}") for number in range(400)], ["2026-06-01"] * 100)
     assert largest_share(search_plan(frame(spark, "watchlists", [long_list]))) < 0.2
