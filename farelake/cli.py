@@ -19,10 +19,12 @@ from farelake.jobs.dashboard import refresh_dashboard, refresh_route_pages
 from farelake.jobs.fetch import fetch_and_archive
 from farelake.jobs.ingest import ingest
 from farelake.jobs.loading import set_up_store
-from farelake.operators.alerts import CHANNELS
+from farelake.operators.alerts import ALERT_KEY, CHANNELS
 from farelake.operators.archive import latest_raw_offers
 from farelake.operators.quality import constraint_violations, table_profile
+from farelake.operators.sketches import approx_distinct_flights
 from farelake.plans.catalog import all_plans
+from farelake.schemas import DAY
 from farelake.session import build_session
 from farelake.sources.inputs import InputTables, read_table, stream_table
 from farelake.sources.published import Publication
@@ -32,6 +34,8 @@ from farelake.streaming.archive import LiveArchiveOffers
 from farelake.streaming.prices import LiveFareAlerts, LiveLatestFares, LivePriceMoves, LivePriceTrend
 from farelake.streaming.responses import LiveSearchFailures, stream_ingest
 
+SHOWN_ROWS = 40
+
 MODELS = {
     "fare-prices": training.train_fare_prices,
     "price-drops": training.train_price_drops,
@@ -54,6 +58,7 @@ OPTIONS = {
     "channels": {"help": "channels to write messages for", "nargs": "+", "choices": list(CHANNELS)},
     "model": {"help": "what to learn", "choices": list(MODELS)},
     "cutoff": {"help": "learn from before this date and predict from it on", "type": date.fromisoformat},
+    "since": {"help": "first day of collection to read", "type": date.fromisoformat},
     "landing": {"help": "folder in which new files appear"},
     "every": {"help": "poll at this interval, such as '10 minutes' (default: catch up and stop)"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(all_plans()), "metavar": "NAME"},
@@ -104,11 +109,12 @@ def _alerts(
     channels: Sequence[str] = tuple(CHANNELS),
     now: datetime | None = None,
 ) -> None:
-    """Post alerts to the store's outbox."""
+    """Post alerts to the store's outbox, and print the first of the console messages."""
     formats = {name: CHANNELS[name] for name in channels}
     limits = read_table(spark, "alert_thresholds", thresholds)
     report = check_alerts(FareStore(spark, store), limits, now or utc_now(), formats)
-    _show(report.alerts)
+    for row in report.messages.where(F.col("channel") == "console").orderBy(*ALERT_KEY).take(SHOWN_ROWS):
+        print(row.message, end="\n\n")
     _show(report.summary)
 
 
@@ -152,6 +158,24 @@ def _compact(spark: SparkSession, store: str, output: str) -> None:
     _show(compact.agg(F.sum("copies").alias("before"), F.count("*").alias("after")))
 
 
+def _lows(spark: SparkSession, store: str, output: str, since: date | None = None) -> None:
+    """Merge the snapshots collected since a date, by default all, into a published table of all-time lows."""
+    history = FareStore(spark, store).history()
+    arrived = history.where(F.col(DAY) >= since) if since else history
+    _show(maintenance.update_cheapest(arrived, Publication(spark, output)))
+
+
+def _sketch(spark: SparkSession, store: str, output: str) -> None:
+    """Publish weekly sketches from which distinct flights can be counted."""
+    weekly = maintenance.publish_flight_sketches(FareStore(spark, store).history(), Publication(spark, output))
+    _show(approx_distinct_flights(weekly))
+
+
+def _cluster(spark: SparkSession, store: str, output: str) -> None:
+    """Publish the routes grouped by how their prices move."""
+    _show(training.publish_route_clusters(FareStore(spark, store).history(), Publication(spark, output)).summary)
+
+
 def _train(spark: SparkSession, model: str, store: str, cutoff: date, output: str) -> None:
     """Fit a model and publish its predictions."""
     _show(MODELS[model](FareStore(spark, store).history(), cutoff, Publication(spark, output)).summary)
@@ -222,6 +246,9 @@ COMMANDS = {
     "check": _check,
     "repair": _repair,
     "compact": _compact,
+    "lows": _lows,
+    "sketch": _sketch,
+    "cluster": _cluster,
     "train": _train,
     "report": _report,
     "stream-ingest": _stream_ingest,
@@ -254,7 +281,7 @@ def _archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(40, truncate=60)
+    rows.show(SHOWN_ROWS, truncate=60)
 
 
 def _show_runs(runs: DataFrame) -> None:

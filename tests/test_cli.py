@@ -63,6 +63,7 @@ def test_from_watchlist_to_dashboard(spark, farelake, tmp_path):
     farelake(f"fetch --store ~/fetched {searching}")
     assert FareStore(spark, tmp_path / "fetched").raw_archive.read().count() == 1
     assert "AAA-CCC" in farelake(f"cycle --store ~/store {searching} --thresholds ~/limits.csv")
+    assert "  Price:     GBP 90.00\n" in farelake("alerts --store ~/store --thresholds ~/limits.csv")
     assert "GBP 90.00" in farelake("dashboard --store ~/store --output ~/page")
     assert Publication(spark, tmp_path / "page/routes").read("trends").count() == 2
 
@@ -90,6 +91,15 @@ def test_archive_and_upkeep_commands(spark, farelake, tmp_path):
     assert "share_in_range" in farelake("train --model forecast --store ~/store --cutoff 2026-03-02 --output ~/model")
 
 
+def test_summary_commands(spark, farelake, tmp_path):
+    farelake("setup --store ~/store --history ~/in")
+    assert "120.00" not in farelake("lows --store ~/store --output ~/lows --since 2026-03-02")
+    assert "120.00" in farelake("lows --store ~/store --output ~/lows --since 2026-03-01")
+    farelake("sketch --store ~/store --output ~/sketches")
+    assert "sketch" in Publication(spark, tmp_path / "sketches").read("weekly_flights").columns
+    assert "mean_move" in farelake("cluster --store ~/store --output ~/clusters")
+
+
 @pytest.mark.parametrize("setup", ["--history ~/in", "--history ~/in --in-place"])
 def test_stream_commands(spark, farelake, tmp_path, setup):
     farelake(f"setup --store ~/store {setup}")
