@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.times import as_utc, time_literal
+from farelake.functions.times import time_literal
 from farelake.jobs.alerts import raise_alerts
 from farelake.jobs.fetch import fetch_answers
 from farelake.jobs.ingest import IngestBatch, IngestReport
@@ -20,7 +20,7 @@ from farelake.operators.skew import with_new_ids
 from farelake.parallel import in_parallel
 from farelake.sources.scratch import Scratch, materialize
 from farelake.sources.store import FareStore
-from farelake.sources.tables import collected_between
+from farelake.sources.tables import collected_at
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,7 @@ def run_cycle(
     before, ingested = in_parallel(
         store.spark, lambda: materialize(old_lows), lambda: collect_fares(watchlists, feed, store, now)
     )
-    today = as_utc(now).date()
-    collected = store.fare_snapshots.read().where(collected_between(today, today))
+    collected = store.fare_snapshots.read().where(collected_at(now))
     new_lows = cheapest_by_route(store.history_of(collected))
     after = materialize(merge_cheapest(before, new_lows))
 
@@ -60,13 +59,12 @@ def run_cycle(
 
 def collect_fares(watchlists: DataFrame, feed: DataFrame, store: FareStore, now: datetime) -> IngestReport:
     """Search and ingest every watchlist that hasn't finished its run of the time ``now``."""
-    today = as_utc(now).date()
     with Scratch(store.spark) as scratch:
         runs, plan = in_parallel(
             store.spark, lambda: _open_runs(watchlists, store, now), lambda: scratch.table(search_plan(watchlists))
         )
         answers = fetch_answers(plan.join(runs, "watchlist_id"), feed, now)
-        batch = IngestBatch(store, scratch, answers, collected_between(today, today))
+        batch = IngestBatch(store, scratch, answers, collected_at(now))
         batch.store_offers()
         return batch.log_runs(runs, now)
 

@@ -7,13 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.times import as_utc, time_literal
+from farelake.functions.times import time_literal
 from farelake.operators.archive import archive_entries
 from farelake.operators.responses import OFFER_KEY, distinct_responses, read_answers, rejected_offers
 from farelake.operators.search import answer_searches, search_plan
 from farelake.schemas import PLAN_KEY, RESPONSE_KEY
 from farelake.sources.scratch import Scratch
-from farelake.sources.tables import AppendOnlyTable, collected_between, collected_with
+from farelake.sources.tables import AppendOnlyTable, collected_at, collected_with
 
 
 def fetch_answers(plan: DataFrame, feed: DataFrame, now: datetime) -> DataFrame:
@@ -31,10 +31,9 @@ def fetch_and_archive(
 
     Running it again with the same ``now`` adds nothing.
     """
-    today = as_utc(now).date()
     with Scratch(archive.spark) as scratch:
         entries = archive_entries(fetch_answers(scratch.table(search_plan(watchlists)), feed, now))
-        return archive.append_missing(entries, [*PLAN_KEY, "collected_at"], collected_between(today, today))
+        return archive.append_missing(entries, PLAN_KEY, collected_at(now))
 
 
 def archive_responses(responses: DataFrame, archive: AppendOnlyTable) -> DataFrame:

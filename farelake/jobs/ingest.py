@@ -43,12 +43,12 @@ class IngestReport:
 class IngestBatch:
     """The answers of whole runs that the store hasn't logged, parsed once into scratch tables.
 
-    ``days`` selects the days of the store on which these runs were collected.
+    ``within`` selects the part of the store in which an earlier attempt at these runs would have left rows.
     """
 
-    def __init__(self, store: FareStore, scratch: Scratch, answers: DataFrame, days: Column):
+    def __init__(self, store: FareStore, scratch: Scratch, answers: DataFrame, within: Column):
         self.store = store
-        self.days = days
+        self.within = within
         self.answers, self._load = in_parallel(store.spark, lambda: scratch.table(answers), lambda: Load(store))
         self._scratch = scratch
 
@@ -78,11 +78,11 @@ class IngestBatch:
         store, load, storable = self.store, self._load, self.storable
         in_parallel(
             store.spark,
-            lambda: store.raw_archive.append_missing(archive_entries(storable), RESPONSE_KEY, self.days),
-            lambda: store.rejected_offers.append_missing(self.offers.where(~is_valid()), OFFER_KEY, self.days),
+            lambda: store.raw_archive.append_missing(archive_entries(storable), RESPONSE_KEY, self.within),
+            lambda: store.rejected_offers.append_missing(self.offers.where(~is_valid()), OFFER_KEY, self.within),
             lambda: (load.upsert_routes(storable), load.upsert_search_configs(storable)),
         )
-        return load.append_snapshots(self.offers, OFFER_KEY, self.days)
+        return load.append_snapshots(self.offers, OFFER_KEY, self.within)
 
     def log_runs(self, runs: DataFrame, now: datetime | None = None) -> IngestReport:
         """Mark ``runs``, given as ``run_id`` and ``started_at``, as done."""
@@ -107,10 +107,10 @@ def pending_batch(responses: DataFrame, store: FareStore) -> Iterator[IngestBatc
     ).first()
     with Scratch(store.spark) as scratch:
         # Few logged runs lie in this range. Knowing that, Spark can drop them without shuffling the bodies.
-        in_range = store.ingest_runs.read().where(F.col("run_id").between(first_run, last_run))
-        pending = responses.join(scratch.table(in_range.select("run_id")), "run_id", "left_anti")
-        answers = read_answers(distinct_responses(pending))
-        yield IngestBatch(store, scratch, answers, collected_between(first_day, last_day))
+        in_range = F.col("run_id").between(first_run, last_run)
+        logged = scratch.table(store.ingest_runs.read().where(in_range).select("run_id"))
+        answers = read_answers(distinct_responses(responses.join(logged, "run_id", "left_anti")))
+        yield IngestBatch(store, scratch, answers, in_range & collected_between(first_day, last_day))
 
 
 def ingest(responses: DataFrame, store: FareStore, now: datetime | None = None) -> IngestReport:

@@ -23,7 +23,7 @@ def set_up_store(store: FareStore, history: InputTables | None = None) -> None:
         rows = history.read(table.name, also=table.layout.extra)
         key = rows.columns[:1]
         # Comparing ids alone spares a repeated setup from shuffling whole rows.
-        if table.folder.is_empty() or not table.missing(rows.select(*key), key).isEmpty():
+        if table.folder.is_empty() or not table.missing(rows.select(*key).hint("merge"), key).isEmpty():
             table.append_missing(rows, key, many_days=True)
 
     store.create()
@@ -51,15 +51,15 @@ class Load:
         return configs.append(unseen)
 
     def append_snapshots(
-        self, offers: DataFrame, key: Sequence[str], days: Column, *, many_days: bool = False
+        self, offers: DataFrame, key: Sequence[str], within: Column, *, many_days: bool = False
     ) -> DataFrame:
         """Store each valid offer as a snapshot of the search that asked for it, and return those added.
 
         ``key`` names the columns that say where an offer came from. Snapshots keep them, so offers that an
-        interrupted attempt stored are recognised by looking at ``days`` alone.
+        interrupted attempt stored are recognised by looking only at the rows that ``within`` selects.
         """
         store = self.store
-        unstored = store.fare_snapshots.missing(offers.where(is_valid()), key, days)
+        unstored = store.fare_snapshots.missing(offers.where(is_valid()), key, within)
         filed = with_search_ids(unstored, store.search_configs.read(), store.routes.read())
         rows = filed.select(*key, "search_id", "fare.*", "collected_at")
         numbered = with_new_ids(rows, "snapshot_id", key, self._above.pop("snapshot_id"))

@@ -35,7 +35,7 @@ def price_forecast(history: FareHistory, start: date, coverage: float = 0.8) ->
     the real lows lie between ``lower_price`` and ``upper_price``. ``actual_low`` is there for comparison.
     """
     days = materialize(_daily_states(history, start))
-    outcomes = days.select("search_id", "week", F.col("price_date").alias("forecast_date"), "day_low")
+    outcomes = days.select("search_id", "week", F.col("price_date").alias("forecast_date"), "day_low").hint("merge")
     origins = days.where("ends_week").withColumn("week", F.col("week") + 1).drop("day_low")
 
     trials = _with_horizon(origins.join(outcomes.where(F.col("week") < 0), ["search_id", "week"]))

@@ -61,10 +61,11 @@ def new_search_configs(requests: DataFrame, configs: DataFrame, routes: DataFram
 
 
 def with_search_ids(offers: DataFrame, configs: DataFrame, routes: DataFrame) -> DataFrame:
-    """Replace the request columns by the ``search_id``, the lowest one if the search is stored twice."""
+    """Replace each request, which must be stored, by its ``search_id``, the lowest if it has several."""
     searches = configs.join(routes.withColumnsRenamed(_AS_REQUEST), "route_id")
     ids = searches.groupBy(*REQUEST).agg(F.min("search_id").alias("search_id"))
-    return join_summary(offers, ids, REQUEST).drop(*REQUEST)
+    # In a left join the offers can't be the side that is broadcast.
+    return join_summary(offers, ids, REQUEST, "left").drop(*REQUEST)
 
 
 def run_audit(runs: DataFrame, failures: DataFrame, offers: DataFrame) -> DataFrame:

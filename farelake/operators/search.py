@@ -88,7 +88,8 @@ def offer_cap(plan: DataFrame, feed: DataFrame) -> DataFrame:
         matches.groupBy(*REQUEST, "block")
         .count()
         .withColumn("before", sum_before("count", Window.partitionBy(*REQUEST).orderBy("block")))
-        .join(caps, list(REQUEST))
+        # Spark would judge the caps by the small watchlists they were expanded from, and broadcast them.
+        .join(caps.hint("merge"), list(REQUEST))
         .where(F.col("before") < F.col("cap"))
     )
     rank = F.row_number().over(Window.partitionBy(*REQUEST, "block").orderBy("feed_pos"))
@@ -104,7 +105,8 @@ def offer_search(plan: DataFrame, feed: DataFrame) -> DataFrame:
     """Each search's first ``max_offers`` matching offers in feed order, with their text unchanged.
 
     A search is expanded into the positions it will fill, which makes the match an equi-join no larger than
-    its result. The offer text is joined last and so is moved at most once.
+    its result. The offer text is joined last, so it is moved once. Neither is ever broadcast, since both are far
+    larger in memory than their files suggest.
     """
     slots = (
         offer_availability(plan, feed)
@@ -112,8 +114,9 @@ def offer_search(plan: DataFrame, feed: DataFrame) -> DataFrame:
         .withColumn("offer_pos", F.explode(F.sequence(F.lit(0), F.col("returned_offers").cast("int") - 1)))
     )
     return (
-        slots.join(offer_cap(plan, feed), [*REQUEST, "offer_pos"])
-        .join(feed.select("feed_pos", "offer"), "feed_pos")
+        slots.hint("merge")
+        .join(offer_cap(plan, feed), [*REQUEST, "offer_pos"])
+        .join(feed.select("feed_pos", "offer").hint("merge"), "feed_pos")
         .select(*plan.columns, "offer_pos", "feed_pos", "offer")
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.times import strict_date
@@ -65,10 +65,9 @@ def watchlist_coverage(plan: DataFrame, history: FareHistory) -> DataFrame:
 
 
 def _with_repeats(elements: DataFrame, *value: str) -> DataFrame:
-    key = ["watchlist_id", *value]
-    firsts = elements.groupBy(*key).agg(F.min("list_pos").alias("first_pos"))
-    marked = join_summary(elements, firsts, key, "left")
-    return marked.withColumn("is_repeat", F.col("list_pos") > F.col("first_pos"))
+    """Mark the complete values that stood earlier in their list. No group is larger than one row's list."""
+    occurrence = F.row_number().over(Window.partitionBy("watchlist_id", *value).orderBy("list_pos"))
+    return elements.withColumn("is_repeat", F.concat(*value).isNotNull() & (occurrence > 1))
 
 
 def _problems(rows: DataFrame, **tests: Column) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime
 from functools import cached_property
 from uuid import uuid4
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelake.functions.times import as_utc, time_literal
 from farelake.schemas import DATE, DAY, STORE_TABLES, columns
 from farelake.sources.files import Folder
 from farelake.sources.inputs import InputTables, empty_table, newest_day, read_parquet
@@ -90,9 +91,13 @@ class AppendOnlyTable:
         return self._open(path)
 
     def missing(self, rows: DataFrame, key: Sequence[str], within: Column | None = None) -> DataFrame:
-        """The ``rows`` whose ``key`` is not stored yet. ``within`` tells where stored copies would lie."""
+        """The ``rows`` whose ``key`` is not stored yet.
+
+        ``within`` tells where stored copies would lie. Mostly nothing does, and ``rows`` then isn't shuffled.
+        """
         stored = self.read() if within is None else self.read().where(within)
-        return rows.join(stored.select(*key), list(key), "left_anti")
+        keys = stored.select(*key).where(F.col(key[0]).isNotNull())
+        return rows if keys.isEmpty() else rows.join(keys, list(key), "left_anti")
 
     def append_missing(
         self, rows: DataFrame, key: Sequence[str], within: Column | None = None, *, many_days: bool = False
@@ -125,6 +130,12 @@ def collected_between(first: date, last: date) -> Column:
     return F.col(DAY).between(F.lit(first), F.lit(last))
 
 
+def collected_at(moment: datetime) -> Column:
+    """A filter for one collection that opens only its day of a daily table."""
+    day = as_utc(moment).date()
+    return collected_between(day, day) & (F.col("collected_at") == time_literal(moment))
+
+
 def collected_with(rows: DataFrame) -> Column:
     """A filter that opens only the days of a daily table that ``rows`` span."""
     day = F.to_date("collected_at")

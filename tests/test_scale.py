@@ -15,7 +15,7 @@ from farelake.operators.search import offer_search, search_plan
 from farelake.operators.skew import exact_medians, join_summary, with_new_ids, with_position
 from farelake.plans.catalog import all_plans, sql_of
 from farelake.schemas import DAY
-from farelake.sources.tables import regroup_by_day
+from farelake.sources.tables import collected_at, regroup_by_day
 from tests.building import MORNING, REQUEST, column_of, frame, rows_of, snapshot, watchlist
 from tests.comparing import assert_matches_sql
 
@@ -76,6 +76,18 @@ def test_plan_forces_no_broadcast_cross_join_or_python(spark, sample_dir, large_
     assert not re.search("Broadcast|Cartesian|Python|Pandas", physical_plan(PLANS[name](spark, sample_dir)))
 
 
+def test_expanded_searches_and_offer_text_are_not_broadcast_on_a_guess(spark, sample_dir):
+    plan = physical_plan(PLANS["offer_search"](spark, sample_dir))
+    assert not re.search(r"BroadcastHashJoin .*(offer_pos|feed_pos)", plan)
+
+
+def test_rows_that_cannot_be_stored_yet_are_appended_without_a_join(spark, store):
+    rows = frame(spark, "fare_snapshots", [snapshot(1, 1, 10)])
+    store.fare_snapshots.append(rows)
+    assert store.fare_snapshots.missing(rows, ["snapshot_id"], collected_at(MORNING)).isEmpty()
+    assert store.fare_snapshots.missing(rows, ["snapshot_id"], collected_at(MORNING.replace(hour=18))) is rows
+
+
 def test_alerts_read_two_columns_and_reduce_them_before_any_shuffle(spark, sample_dir, large_tables):
     plan = physical_plan(PLANS["fare_alerts"](spark, sample_dir))
     first_stage = plan.partition("fare_snapshots.parquet")[0].rpartition("Exchange")[2]
