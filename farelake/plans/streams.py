@@ -43,7 +43,7 @@ def stream_price_trend(spark: SparkSession, data_dir: str, deliveries: int = 3)
     """The live minute trend of every route and departure date."""
     tables = InputTables(spark, data_dir)
     trend = LivePriceTrend(tables, scratch_location(spark))
-    replay(tables, "fare_snapshots", trend.start, deliveries)
+    replay(tables, "fare_snapshots", trend.start, deliveries, columns=trend.columns)
     return trend.read()
 
 
@@ -54,7 +54,7 @@ def stream_fare_alerts(spark: SparkSession, data_dir: str, deliveries: int = 3)
     """The last alert that the alert stream posts for each route, date and currency."""
     tables = InputTables(spark, data_dir)
     alerts = LiveFareAlerts(scratch_store(spark, tables), tables.read("alert_thresholds"), scratch_location(spark))
-    replay(tables, "fare_snapshots", alerts.start, deliveries)
+    replay(tables, "fare_snapshots", alerts.start, deliveries, columns=alerts.columns)
     return alerts.read()
 
 
@@ -84,7 +84,7 @@ FROM latest
 def stream_price_moves(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """The live table of each search's current price and last move."""
     moves = LivePriceMoves(spark, scratch_location(spark))
-    replay(InputTables(spark, data_dir), "fare_snapshots", moves.start, deliveries)
+    replay(InputTables(spark, data_dir), "fare_snapshots", moves.start, deliveries, columns=moves.columns)
     return moves.read()
 
 

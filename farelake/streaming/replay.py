@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +21,15 @@ def replay(
     start: Callable[[DataFrame], StreamingQuery],
     deliveries: int = 3,
     keep_together: str | None = None,
+    columns: Sequence[str] = ("*",),
 ) -> None:
     """Feed every row of a table, unchanged and once, to the query that ``start`` starts.
 
     Rows are dealt out over the deliveries, so each holds old rows as well as new ones. Rows that are equal in
     the column ``keep_together`` share a delivery. The query catches up and stops after each delivery, and
-    resumes from its checkpoint for the next.
+    resumes from its checkpoint for the next. If it uses only some ``columns``, the others need not be copied.
     """
-    rows = tables.read(name)
+    rows = tables.read(name).select(*columns)
     block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
     delivery = F.pmod(F.xxhash64(keep_together) if keep_together else block, F.lit(deliveries))
     with Scratch(tables.spark) as waiting, Scratch(tables.spark) as landing:
