@@ -142,7 +142,7 @@ def _within(distance: str, limit: float, free_bins: int, sample_size: str) -> Co
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
 
 
 def _shares(counts: Column) -> Column:
@@ -173,13 +173,14 @@ def _common_word_counts(words: Column, common: Column, bins: int) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once. Only texts that have one are sorted."""
+    """How many words lie in a window that occurs more than once.
+
+    Windows are compared by 64-bit hashes, built up from pairs and fours. Only texts that have a repeat are sorted.
+    """
 
     def doubled(phrases: Column, width: int) -> Column:
         count = F.greatest(F.size(phrases) - width, F.lit(0))
-        return F.zip_with(
-            F.slice(phrases, 1, count), F.slice(phrases, width + 1, count), lambda a, b: F.concat(a, F.lit(" "), b)
-        )
+        return F.zip_with(F.slice(phrases, 1, count), F.slice(phrases, width + 1, count), lambda a, b: F.xxhash64(a, b))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(one: Column, at: Column) -> Column:
