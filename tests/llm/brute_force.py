@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations, pairwise
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -54,20 +55,25 @@ def without_repeats(rows, window=100):
     return results
 
 
-def contained_items(text, items, percent=75):
+def contained_items(texts, items, percent=75):
     def bare(value):
         words = re.findall(r"[^\W_]+", (value or "").lower())
         return shingles(words) if len(words) >= 5 else set()
 
-    own = bare(text)
-    shares = [(item_id, len(own & bare(item)), len(bare(item))) for item_id, item in set(items) if bare(item)]
-    return sorted((item_id, shared / size) for item_id, shared, size in shares if 100 * shared >= percent * size)
+    def found_in(own):
+        shares = [(item_id, len(own & item), len(item)) for item_id, item in wanted if item]
+        return sorted((item_id, shared / size) for item_id, shared, size in shares if 100 * shared >= percent * size)
 
+    wanted = [(item_id, bare(item)) for item_id, item in set(items)]
+    return [found_in(bare(text)) for text in texts]
 
-def licenses(text, templates, min_dice=0.8):
-    def bigrams(passage):
-        return set(pairwise(re.findall(r"[^\W_]+", passage.lower().replace("licenc", "licens"))))
 
+@cache
+def bigrams(passage):
+    return set(pairwise(re.findall(r"[^\W_]+", passage.lower().replace("licenc", "licens"))))
+
+
+def licenses(text, templates, min_dice=0.8):
     text, best = text or "", {}
     known = [(name, bigrams(wording)) for name, wording in templates]
     passages = [text, *re.split(r"\n[^\w\n]*\n", text), *text.split("\n"), *re.split(r"[.!?]\s|\n", text)]
