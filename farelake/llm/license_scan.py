@@ -17,7 +17,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import let
+from farelake.functions.arrays import let
 from farelake.llm.license_templates import standard_templates
 from farelake.llm.workspace import whole_text
 

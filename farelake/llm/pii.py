@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import let, total
+from farelake.functions.arrays import let, total
 from farelake.llm.spans import Detector, find_spans, replace_spans, span
 from farelake.llm.workspace import Workspace, digest, stored, whole_text
 from farelake.operators.skew import join_summary, spread_out

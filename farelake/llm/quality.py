@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import let, total
+from farelake.functions.arrays import let, total
 from farelake.llm.workspace import broadcast_if_within, stored, whole_text
 
 # Lower-case and caseless letters, white space, capitals, sentence punctuation and digits. One more bin takes the rest.

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.arrays import total
 from farelake.llm import pii, secret_scan
-from farelake.llm.arrays import total
 from farelake.llm.decontamination import BenchmarkSearch
 from farelake.llm.jaccard_join import JaccardJoin
 from farelake.llm.language_id import fit_language_model

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import let, running
+from farelake.functions.arrays import let, running
 
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
