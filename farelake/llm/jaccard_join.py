@@ -25,7 +25,7 @@ from farelake.llm.components import connected_components
 from farelake.llm.parity_sketch import BAND_MASK, band_signatures, spanning_links
 from farelake.llm.ragged import binary_rows, by_text_bytes, flat_bytes, ranges, run_bounds, scramble
 from farelake.llm.shingles import SHINGLE_WORDS, shingle_sets, spaced_words
-from farelake.llm.workspace import Workspace, digest, shuffle_partitions, stored, whole_text
+from farelake.llm.workspace import Workspace, broadcast_if_within, digest, shuffle_partitions, stored, whole_text
 from farelake.operators.skew import join_summary, spread_out
 
 _BATCH_BYTES = 4 << 20
@@ -33,6 +33,7 @@ _LANE_SHINGLES = 1 << 20
 # In a tile, a node counts as at least this many shingles. That bounds the tile's pairs as well as its bytes.
 _MIN_WEIGHT = 1 << 10
 _LINKS_PER_BATCH = 10_000
+_BROADCAST_NODES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,8 @@ class JaccardJoin:
             nodes = workspace.table(self._nodes(docs))
             shared = workspace.table(self._shared_signatures(nodes))
             stars = workspace.table(_stars(workspace.table(_rarest_signatures(shared, nodes))))
-            texts = workspace.table(nodes.join(stars.select("node").distinct(), "node").select("node", "text"))
+            suspects = broadcast_if_within(workspace.table(stars.select("node").distinct()), _BROADCAST_NODES)
+            texts = workspace.table(nodes.select("node", "text").join(suspects, "node", "left_semi"))
 
             roots = connected_components(self._links(_tiles_within(stars, self.tile_shingles), texts), workspace)
             remaining = workspace.table(_tiles_across(stars, roots, self.tile_shingles))
