@@ -31,7 +31,7 @@ from farelake.operators.skew import join_summary, spread_out
 _BATCH_BYTES = 4 << 20
 _LANE_SHINGLES = 1 << 20
 # In a tile, a node counts as at least this many shingles. That bounds the tile's pairs as well as its bytes.
-_MIN_WEIGHT = 1 << 10
+_MIN_WEIGHT = 1 << 12
 _LINKS_PER_BATCH = 10_000
 _BROADCAST_NODES = 4_000_000
 
@@ -113,10 +113,10 @@ class JaccardJoin:
         """``signature`` and ``node`` for the signatures that several nodes have.
 
         There is nearly one signature per word of the corpus, so they cross the shuffle packed into arrays, in
-        lanes whose number grows with the corpus.
+        lanes whose number grows with the corpus. Each lane is one task.
         """
         total = nodes.agg(F.sum("n_shingles")).first()[0] or 0
-        lanes = max(4 * shuffle_partitions(nodes), total // _LANE_SHINGLES)
+        lanes = max(shuffle_partitions(nodes), total // _LANE_SHINGLES)
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, sets in self._sets(batches):
@@ -130,8 +130,9 @@ class JaccardJoin:
                 yield _into_lanes(np.concatenate(signatures), np.repeat(owners, list(map(len, signatures))), lanes)
 
         dealt = nodes.where(F.col("n_shingles") > 0).select("node", "text")
-        dealt = dealt.mapInArrow(deal, "lane bigint, signatures binary, nodes binary")
-        return dealt.groupBy("lane").applyInArrow(_repeated_in_lane, "signature bigint, node bigint")
+        dealt = dealt.mapInArrow(deal, "lane int, signatures binary, nodes binary")
+        by_lane = dealt.repartitionById(lanes, "lane").groupBy("lane")
+        return by_lane.applyInArrow(_repeated_in_lane, "signature bigint, node bigint")
 
     def _links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         """Verified links between the roots of each tile's nodes."""
@@ -172,7 +173,7 @@ def _into_lanes(signatures: np.ndarray, nodes: np.ndarray, lanes: int) -> pa.Rec
     bounds = run_bounds(lane[order])
     return pa.record_batch(
         {
-            "lane": lane[order[bounds[:-1]]].astype(np.int64),
+            "lane": lane[order[bounds[:-1]]].astype(np.int32),
             "signatures": binary_rows(signatures[order], bounds),
             "nodes": binary_rows(nodes[order], bounds),
         }
