@@ -160,8 +160,9 @@ def _into_lanes(signatures: np.ndarray, nodes: np.ndarray, lanes: int) -> pa.Rec
     """Pack a batch's signatures by lane. A hot signature sends at most three entries to its own lane.
 
     Of four or more entries, all but two go to some other lane together. Each part still looks repeated there.
+    The sort is stable so that a task which is run again, on any machine, sends every entry the same way.
     """
-    order = np.argsort(signatures)
+    order = np.argsort(signatures, kind="stable")
     runs = run_bounds(signatures[order])
     crowded = np.flatnonzero(np.diff(runs) >= 4)
     starts, surplus = runs[crowded], np.diff(runs)[crowded] - 2
