@@ -15,7 +15,8 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
     Roots themselves have no row. The number of passes grows with the logarithm of a component's size, the links
     never grow in number, and a node's neighbours meet only in a partial minimum and a join that Spark can split.
     """
-    links = workspace.table(links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")))
+    ends = links.columns
+    links = workspace.table(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")))
     while not _are_stars(links):
         links = workspace.table(_small_star(_large_star(links)))
     return links

@@ -67,8 +67,8 @@ class JaccardJoin:
         """``docs`` with one row of each group, the one with the smallest id. Rows without words all stay."""
         firsts = self._grouped_texts(docs).where(F.col("text_key") == F.col("first.text_key"))
         firsts = firsts.select(_row_key(F.col("first.doc_id"), F.col("text_key")))
-        has_words = whole_text().rlike(r"\S")
-        rows = docs.where(has_words).select(F.struct("*").alias("row"), _row_key(F.col("doc_id"), digest(F.col("text"))))
+        has_words, key = whole_text().rlike(r"\S"), _row_key(F.col("doc_id"), digest(F.col("text")))
+        rows = docs.where(has_words).select(F.struct("*").alias("row"), key)
         turn = F.row_number().over(Window.partitionBy("row_key").orderBy(F.xxhash64(F.col("row").cast("string"))))
         once = rows.withColumn("turn", turn).where(F.col("turn") == 1)
         return once.join(firsts, "row_key").select("row.*").union(docs.where(~has_words))

@@ -28,7 +28,9 @@ _TEMPLATES = "array<struct<license: string, bigrams: array<string>>>"
 _TOLERANCE = 1e-9
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, min_dice: float = 0.8) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, min_dice: float = 0.8
+) -> DataFrame:
     """Per row, ``doc_id`` and ``licenses``: each ``license`` found with its best ``dice``, best first.
 
     ``templates`` are pairs of licence and wording, by default the standard ones. A passage counts only for its

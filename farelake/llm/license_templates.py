@@ -108,6 +108,8 @@ def standard_templates() -> list[tuple[str, str]]:
     """Pairs of licence and wording: each text, its granting paragraph by itself, and the one-line notices."""
     grants = [(license_id, text.partition("\n\n")[0]) for license_id, text in TEXTS.items() if "\n\n" in text]
     notices = [
-        (license_id, form.format(name)) for license_id, names in NAMES.items() for name in names for form in NOTICE_FORMS
+        (
+            license_id, form.format(name)
+        ) for license_id, names in NAMES.items() for name in names for form in NOTICE_FORMS
     ]
     return [*TEXTS.items(), *grants, *notices]

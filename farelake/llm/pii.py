@@ -91,8 +91,11 @@ class Sanitiser:
             term_spans = stored(self._term_spans(texts, disclosing))
 
         spans = F.sort_array(F.concat("entities", F.coalesce("terms", F.array())))
-        treated = exposed.join(term_spans, "text_key", "left").select("doc_id", "entities", spans.alias("spans"), "text")
-        treated = treated.withColumn("text", replace_spans(F.col("text"), F.col("spans"), _stand_in))
+        treated = (
+            exposed.join(term_spans, "text_key", "left")
+            .select("doc_id", "entities", spans.alias("spans"), "text")
+            .withColumn("text", replace_spans(F.col("text"), F.col("spans"), _stand_in))
+        )
         no_spans = F.array().cast(treated.schema["spans"].dataType)
         clean = scanned.where(F.size("entities") == 0).select("doc_id", no_spans, no_spans, "text")
         return treated.union(clean)
@@ -148,10 +151,10 @@ class Sanitiser:
 
     def _term_spans(self, texts: DataFrame, disclosing: DataFrame) -> DataFrame:
         """Per text, the spans of its disclosing terms. Their value is the kind of entity that they reveal."""
-        found = texts.select("text_key", F.inline("terms")).withColumn("term", F.lower("value")).join(disclosing, "term")
+        found = texts.select("text_key", F.inline("terms")).withColumn("term", F.lower("value"))
         action = F.when(F.col("disclosure") >= self.remove_from, REMOVED).otherwise(GENERALISED)
         treated = span(F.col("start"), F.col("end"), len(DETECTORS), action, F.col("reveals"))
-        return found.groupBy("text_key").agg(F.collect_list(treated).alias("terms"))
+        return found.join(disclosing, "term").groupBy("text_key").agg(F.collect_list(treated).alias("terms"))
 
 
 def _distinct_texts_with_terms(exposed: DataFrame) -> DataFrame:
@@ -165,7 +168,8 @@ def _distinct_texts_with_terms(exposed: DataFrame) -> DataFrame:
 def _identity(entity: Column) -> Column:
     """The same for all spellings of an entity."""
     is_number = entity["kind"].isin("card", "phone")
-    return digest(F.concat(entity["kind"], F.when(is_number, _digits(entity["value"])).otherwise(F.lower(entity["value"]))))
+    spelling = F.when(is_number, _digits(entity["value"])).otherwise(F.lower(entity["value"]))
+    return digest(F.concat(entity["kind"], spelling))
 
 
 def _stand_in(found: Column, _: Column) -> Column:

@@ -73,7 +73,9 @@ class QualityRules:
             & _within("word_distance", self.max_word_distance, self.common_words, "n_words")
         )
         counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-        return compared.select("doc_id", *counts, "base_failed", kept.alias("kept"), "character_distance", "word_distance")
+        return compared.select(
+            "doc_id", *counts, "base_failed", kept.alias("kept"), "character_distance", "word_distance"
+        )
 
     def _common_words(self, texts: DataFrame) -> DataFrame:
         """Each language's most frequent words, counted over all its documents."""
@@ -81,7 +83,8 @@ class QualityRules:
         counts = words.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES).groupBy("lang", "word").count()
         place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
         leading = counts.withColumn("place", place).where(F.col("place") <= self.common_words)
-        return leading.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("common"))
+        in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
+        return leading.groupBy("lang").agg(in_order["word"].alias("common"))
 
     def _profiles(self, texts: DataFrame) -> DataFrame:
         """The counts and both histograms of each document, from its own row."""
@@ -96,12 +99,13 @@ class QualityRules:
             )
 
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+        repeated_lines = let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
         profiles = texts.select(
             "doc_id",
             "lang",
             F.inline(F.transform(F.array(_words(text)), word_profile)),
             F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
-            let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("bigint").alias("n_dup_lines"),
+            repeated_lines.cast("bigint").alias("n_dup_lines"),
             _shares(_class_counts(text, CHARACTER_CLASSES)).alias("characters"),
         )
         repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
@@ -184,12 +188,14 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(one: Column, at: Column) -> Column:
-            return (one["window"] == F.get(ordered, at - 1)["window"]) | (one["window"] == F.get(ordered, at + 1)["window"])
+            return one["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_REPEAT_WINDOW))))
+        return total(
+            F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_REPEAT_WINDOW)))
+        )
 
     def count(windows: Column) -> Column:
         numbered = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))

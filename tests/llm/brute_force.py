@@ -25,7 +25,9 @@ def jaccard_groups(rows, percent=75, width=5):
             merged = groups[a] | groups[b]
             for place in merged:
                 groups[place] = merged
-    smallest = [min((rows[place][0] for place in group if rows[place][0] is not None), default=None) for group in groups]
+    smallest = [
+        min((rows[place][0] for place in group if rows[place][0] is not None), default=None) for group in groups
+    ]
     return [(doc_id, len(found), first) for (doc_id, _), found, first in zip(rows, sets, smallest)]
 
 

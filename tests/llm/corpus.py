@@ -25,7 +25,9 @@ CLASHING = (
 def words(seed, count, language="aa"):
     random, (function_words, syllables) = Random(seed), LANGUAGES[language]
     return [
-        random.choice(function_words) if random.random() < 0.35 else "".join(random.choices(syllables, k=random.randint(2, 4)))
+        random.choice(function_words) if random.random() < 0.35 else "".join(
+            random.choices(syllables, k=random.randint(2, 4))
+        )
         for _ in range(count)
     ]
 

@@ -18,7 +18,9 @@ def test_the_sample_corpus(spark, sample_dir):
     rows = sorted(sample_rows(sample_dir))
     expected = contained_items([text for _, text in rows], sample_rows(sample_dir, "benchmark"))
     found = rows_of(benchmark_leaks(spark, sample_dir), "doc_id", "contaminated", "item_ids")
-    assert found == [(row[0], bool(leaks), ",".join(str(item) for item, _ in leaks)) for row, leaks in zip(rows, expected)]
+    assert found == [
+        (row[0], bool(leaks), ",".join(str(item) for item, _ in leaks)) for row, leaks in zip(rows, expected)
+    ]
     assert any(expected)
 
 
@@ -26,7 +28,9 @@ def test_the_sample_corpus(spark, sample_dir):
 def test_damaged_items_in_long_documents(spark, search):
     random = Random(1)
     planted = [edited(text, random.random(), random.randint(0, size // 12 + 1)) for size, text in ITEMS * 15]
-    rows = [(n, f"{prose(n, random.randrange(900))} {text} {prose(-n, 50)}") for n, text in enumerate(planted)] + ODD_ROWS
+    rows = [
+        (n, f"{prose(n, random.randrange(900))} {text} {prose(-n, 50)}") for n, text in enumerate(planted)
+    ] + ODD_ROWS
     items = [item for item in ITEMS + ODD_ITEMS if item[0] is not None]
     found = search.leaks(documents(spark, rows), spark.createDataFrame(benchmark(items)))
     expected = contained_items([text for _, text in rows], items, search.percent)
@@ -38,4 +42,6 @@ def test_case_and_punctuation_hide_nothing(spark):
     docs = documents(spark, [(1, disguised), *ODD_ROWS])
     kept = BenchmarkSearch().decontaminate(docs, spark.createDataFrame(benchmark(ITEMS + ODD_ITEMS)))
     assert kept.dtypes == docs.dtypes
-    assert rows_of(kept, "doc_id", "text") == in_order(row for row in ODD_ROWS if row[1] not in (prose(906, 60), prose(907, 40)))
+    assert rows_of(kept, "doc_id", "text") == in_order(
+        row for row in ODD_ROWS if row[1] not in (prose(906, 60), prose(907, 40))
+    )

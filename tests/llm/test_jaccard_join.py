@@ -76,6 +76,8 @@ def test_sets_at_the_threshold_share_more_signatures_than_either_can_spare(share
     some, others = np.sort(hashes[: shared + own]), np.sort(hashes[own:])
     assert np.bitwise_count(bit_sketch(some, 512) ^ bit_sketch(others, 512)).sum() <= different
 
-    first, second = ({band: (set(found), spare) for band, found, spare in band_signatures(s, percent)} for s in (some, others))
+    first, second = (
+        {band: (set(found), spare) for band, found, spare in band_signatures(s, percent)} for s in (some, others)
+    )
     band = max(min(first), min(second))
     assert len(first[band][0] & second[band][0]) > max(first[band][1], second[band][1])

@@ -17,10 +17,14 @@ REFERENCE = [(1000 + seed, prose(seed, 200, language), language) for language in
 
 def test_the_sample_corpus(spark, sample_dir):
     rows = rows_of(document_quality(spark, sample_dir))
-    assert [row[:7] for row in rows] == sorted((doc_id, *quality_counts(text)) for doc_id, text in sample_rows(sample_dir))
+    assert [row[:7] for row in rows] == sorted(
+        (doc_id, *quality_counts(text)) for doc_id, text in sample_rows(sample_dir)
+    )
 
     quality = dict(read_corpus_table(spark, sample_dir, "labels").select("doc_id", "quality").collect())
-    good, bad = ([kept for doc_id, *_, failed, kept, _, _ in rows if not failed and quality.get(doc_id) == n] for n in (1, 0))
+    good, bad = (
+        [kept for doc_id, *_, failed, kept, _, _ in rows if not failed and quality.get(doc_id) == n] for n in (1, 0)
+    )
     assert np.mean(good) > 0.98 and np.mean(bad) < 0.1
 
 

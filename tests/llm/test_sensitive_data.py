@@ -33,8 +33,16 @@ def test_patterns_match_as_plain_regular_expressions_do(spark, sample_dir, tmp_p
 
 def test_very_long_runs_and_very_many_matches(spark):
     texts = ["1" * 300_000, "a" * 300_000 + " @", "1 " * 150_000, "a@" + "b." * 100_000, "\ufeffsee 1.2.3.4" * 20_000]
-    found = rows_of(Sanitiser().sanitise(documents(spark, enumerate(texts))).selectExpr("doc_id", "size(entities)", "text"))
-    assert found == [(0, 0, texts[0]), (1, 0, texts[1]), (2, 0, texts[2]), (3, 1, "[EMAIL]."), (4, 20_000, "\ufeffsee [IP]" * 20_000)]
+    found = rows_of(
+        Sanitiser().sanitise(documents(spark, enumerate(texts))).selectExpr("doc_id", "size(entities)", "text")
+    )
+    assert found == [
+        (0, 0, texts[0]),
+        (1, 0, texts[1]),
+        (2, 0, texts[2]),
+        (3, 1, "[EMAIL]."),
+        (4, 20_000, "\ufeffsee [IP]" * 20_000),
+    ]
 
 
 def test_terms_are_treated_by_how_much_they_disclose(spark):
@@ -70,7 +78,9 @@ def test_only_live_credentials_of_few_owners_are_redacted(spark):
     redacted = SecretScan().redact(docs, length_column="n_chars")
     texts = [row[1].replace(KEY, "[SECRET]") for row in rows[:15]] + ["[SECRET]"]
     assert redacted.dtypes == docs.dtypes
-    assert rows_of(redacted, "doc_id", "text", "n_chars") == [*((n, t, len(t)) for n, t in enumerate(texts)), (16, None, None)]
+    assert rows_of(redacted, "doc_id", "text", "n_chars") == [
+        *((n, t, len(t)) for n, t in enumerate(texts)), (16, None, None)
+    ]
     verdicts = set(rows_of(SecretScan().ownership(docs), "n_owners", "n_repositories", "verdict"))
     assert verdicts == {(1, 12, "live"), (3, 14, "example"), (1, 1, "placeholder"), (1, 1, "live")}
 
@@ -78,4 +88,7 @@ def test_only_live_credentials_of_few_owners_are_redacted(spark):
 def test_two_owners_make_an_example_only_with_many_repositories(spark):
     rows = [(n, f"{TUTORIAL_KEY} {KEY * (n < 9)}", f"repository {n}", f"owner {n % 2}") for n in range(10)]
     scan = SecretScan(owner="source", repository="lang")
-    assert rows_of(scan.ownership(documents(spark, rows)), "n_repositories", "verdict") == [(9, "live"), (10, "example")]
+    assert rows_of(scan.ownership(documents(spark, rows)), "n_repositories", "verdict") == [
+        (9, "live"),
+        (10, "example"),
+    ]

@@ -18,11 +18,15 @@ from tests.llm.corpus import documents, edited, prose, sample_rows
 
 def summary(result):
     rows = rows_of(result)
-    return [(doc_id, size, sum(end - start for start, end in runs), len(runs), kept) for doc_id, size, runs, kept in rows]
+    return [
+        (doc_id, size, sum(end - start for start, end in runs), len(runs), kept) for doc_id, size, runs, kept in rows
+    ]
 
 
 def test_the_sample_corpus(spark, sample_dir):
-    expected = [(*counts, hashlib.sha256(kept).hexdigest()) for *counts, kept in without_repeats(sample_rows(sample_dir))]
+    expected = [
+        (*counts, hashlib.sha256(kept).hexdigest()) for *counts, kept in without_repeats(sample_rows(sample_dir))
+    ]
     assert rows_of(repeated_passages(spark, sample_dir)) == expected
 
 
@@ -51,7 +55,13 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     text, other = "x" + prose(5, 30), "y" + prose(6, 30)
     rows = [(None, text), (7, text), (7, text), (8, other + "1"), (8, other + "2")]
     found = summary(SuffixDedup().remove_repeats(documents(spark, rows)))
-    assert [(doc_id, removed) for doc_id, _, removed, *_ in found] == [(7, 0), (7, 0), (8, 0), (8, len(other)), (None, len(text))]
+    assert [(doc_id, removed) for doc_id, _, removed, *_ in found] == [
+        (7, 0),
+        (7, 0),
+        (8, 0),
+        (8, len(other)),
+        (None, len(text)),
+    ]
 
 
 @settings(deadline=None, database=None)

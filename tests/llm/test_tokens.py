@@ -20,7 +20,14 @@ from farelake.llm.tokenizing import JsonEncoder, PieceEncoder, vocabulary_path
 from tests.building import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, in_order, sample_rows
 
-FRAGMENTS = [*" " * 6, *"\n\r\t\x1c\x85\u00a0\u2003\u3000▁\uffffaZ9.é中я\U0001f600'", "'s", "the", "<|endoftext|>", "<s>"]
+FRAGMENTS = [
+    *" " * 6,
+    *"\n\r\t\x1c\x85\u00a0\u2003\u3000▁\uffffaZ9.é中я\U0001f600'",
+    "'s",
+    "the",
+    "<|endoftext|>",
+    "<s>",
+]
 
 
 @cache
@@ -47,7 +54,9 @@ def assert_gapless(placed, capacity):
 
 @pytest.mark.parametrize("name", [COUNTING_VOCABULARY, PACKING_VOCABULARY])
 @settings(max_examples=400, deadline=None, database=None)
-@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(), min_size=1, max_size=5))
+@given(
+    texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(), min_size=1, max_size=5)
+)
 def test_splitting_at_safe_boundaries_changes_no_id(name, texts):
     assert encoder(name).splits_at_spaces
     ids, bounds = encoder(name).encode(pa.array(texts), batch_bytes=16)
@@ -64,7 +73,9 @@ def test_every_entry_of_the_vocabulary_is_merged_as_the_library_does():
 @pytest.mark.parametrize("name", [COUNTING_VOCABULARY, PACKING_VOCABULARY, "word_bpe_49k.json"])
 def test_counts_of_odd_rows(spark, name):
     counts = count_tokens(documents(spark, ODD_ROWS).coalesce(1), vocabulary_path(name), batch_bytes=10_000)
-    expected = [(doc_id, len((text or "").encode()), len(library_encode(name)(text or ""))) for doc_id, text in ODD_ROWS]
+    expected = [
+        (doc_id, len((text or "").encode()), len(library_encode(name)(text or ""))) for doc_id, text in ODD_ROWS
+    ]
     assert rows_of(counts) == in_order(expected)
 
 
