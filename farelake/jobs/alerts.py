@@ -50,10 +50,10 @@ def raise_alerts(
     A check is known by its ``check_id``, by default its time, and repeating it posts no message twice.
     """
     check_id = check_id or as_utc(now).isoformat()
-    this_check = F.col("check_id") == check_id
+    this_check = outbox.labelled(check_id)
     alerts = fare_alerts(cheapest, thresholds)
     messages = alert_messages(alerts, now, channels).withColumns(
         {"check_id": F.lit(check_id), "checked_at": time_literal(now)}
     )
-    outbox.append_missing(messages, [*ALERT_KEY, "channel"], this_check)
-    return AlertReport(alerts, outbox.read().where(this_check), alert_summary(cheapest, thresholds))
+    this_check.append_missing(messages, [*ALERT_KEY, "channel"])
+    return AlertReport(alerts, this_check.read(), alert_summary(cheapest, thresholds))

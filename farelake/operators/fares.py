@@ -5,6 +5,8 @@ Amounts are shown under the currency that the search asked for and are never con
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,9 +56,9 @@ def cheapest_by_route(history: FareHistory) -> DataFrame:
     return _per_group(history.with_search(per_search))
 
 
-def merge_cheapest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Combine two results of :func:`cheapest_by_route`. Merging the same rows again changes nothing."""
-    return _per_group(stored.unionByName(arrived))
+def merge_cheapest(*lows: DataFrame) -> DataFrame:
+    """Combine results of :func:`cheapest_by_route`. Merging the same rows again changes nothing."""
+    return _per_group(reduce(DataFrame.unionByName, lows))
 
 
 def cheapest_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._to_hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         self._root = self._to_hadoop(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -41,9 +42,15 @@ class Folder:
         if not self._fs.rename(self._to_hadoop(path), self._to_hadoop(f"{self.path}/{path.rpartition('/')[2]}")):
             raise OSError(f"Could not move {path} into {self.path}.")
 
-    def write_note(self, name: str, text: str) -> None:
-        """Keep a short text in a new file."""
-        with closing(self._fs.create(self._to_hadoop(f"{self.path}/{name}"), False)) as stream:
+    def copy_in(self, path: str, name: str) -> None:
+        """Copy a file from any file system into this folder."""
+        source, target = self._to_hadoop(path), self._to_hadoop(f"{self.path}/{name}")
+        copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(source.getFileSystem(self._fs.getConf()), source, self._fs, target, False, self._fs.getConf())
+
+    def write_note(self, name: str, text: str, *, replace: bool = False) -> None:
+        """Keep a short text in a file. While one is being replaced, readers may find it empty."""
+        with closing(self._fs.create(self._to_hadoop(f"{self.path}/{name}"), replace)) as stream:
             stream.write(text.encode())
 
     def read_note(self, name: str) -> str | None:

@@ -8,6 +8,7 @@ from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from farelake.history import FareHistory
@@ -16,6 +17,8 @@ from farelake.sources.files import Folder
 
 # The file in which a store names the history that it continues in place.
 BASE_NOTE = "_BASE"
+# The file in which a daily table names a day that it has rows for, normally its last.
+NEWEST_DAY_NOTE = "_NEWEST_DAY"
 
 
 @dataclass(frozen=True)
@@ -93,17 +96,24 @@ def read_parquet(spark: SparkSession, schema: StructType, path: str) -> DataFram
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for files of any age. By default Spark ignores those that are a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_table(spark: SparkSession, name: str, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """A stream of the Parquet files that land anywhere below ``folder``, ``batch_bytes`` at a time."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    reader = file_stream(spark).schema(INPUT_TABLES[name])
     if batch_bytes:
+        if name == "search_responses":
+            raise ValueError("Responses can't be streamed in bounded batches, which could cut a run in two.")
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
 def newest_day(table: Folder) -> str | None:
-    """The last day for which a stored table has a folder, if it has any."""
-    return max((path.rpartition("=")[2] for path in table.glob(f"load=*/{DAY}=*")), default=None)
+    """A day on or after which a stored table's newest rows lie, if one is known. Nothing is listed to find it."""
+    return table.read_note(NEWEST_DAY_NOTE) or None
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farelake.sources.files import Folder
+from farelake.sources.inputs import empty_table
 
 _MARKER = "_PUBLISHED"
+_POINTER = "_CURRENT"
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,31 @@ class Version:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(f"{self.path}/{name}")
 
+    def replace_parts(self, name: str, rows: DataFrame, part: Column, previous: Version | None) -> None:
+        """Write the numbered parts of a table that ``rows`` fall into, and take over the others from ``previous``.
+
+        A part that is taken over stays where it is. A manifest says which version's folder holds each part.
+        """
+        table = Folder(self.spark, f"{self.path}/{name}")
+        rows.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(table.path)
+        holders = previous._manifest(name)["holders"] if previous else {}
+        holders |= {path.rpartition("=")[2]: self.path.rpartition("/")[2] for path in table.glob("part=*")}
+        table.write_note("_MANIFEST", json.dumps({"schema": rows.schema.jsonValue(), "holders": holders}))
+
+    def part_folders(self, name: str) -> dict[int, str]:
+        """Where each part of a table written by :meth:`replace_parts` lies."""
+        location, holders = self.path.rpartition("/")[0], self._manifest(name)["holders"]
+        return {int(part): f"{location}/{holder}/{name}/part={part}" for part, holder in holders.items()}
+
+    def read_parts(self, name: str, only: Collection[int] | None = None) -> DataFrame:
+        """All or some parts of a table written by :meth:`replace_parts`."""
+        schema = StructType.fromJson(self._manifest(name)["schema"])
+        folders = [folder for part, folder in self.part_folders(name).items() if only is None or part in only]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
+
+    def _manifest(self, name: str) -> dict:
+        return json.loads(Folder(self.spark, f"{self.path}/{name}").read_note("_MANIFEST"))
+
 
 class Publication:
     """A location whose content is its newest complete version. It expects one writer at a time.
@@ -56,18 +84,21 @@ class Publication:
         return [Version(self.spark, marker.rpartition("/")[0]) for marker in markers]
 
     def current(self) -> Version | None:
-        """The version in force, if any."""
+        """The version in force, if any. Versions are listed only if the pointer to it is missing."""
+        if name := self.folder.read_note(_POINTER):
+            return Version(self.spark, f"{self.folder.path}/{name}")
         versions = self.versions()
         return versions[-1] if versions else None
 
+    def in_force(self) -> Version:
+        """The version in force. Raises ``FileNotFoundError`` if there is none."""
+        if version := self.current():
+            return version
+        raise FileNotFoundError(f"Nothing has been published in {self.folder.path} yet.")
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A table of the version in force."""
-        return self._published()[-1].read(name, schema)
-
-    def read_all(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """A table to which every version adds rows, rather than replacing it."""
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(f"{version.path}/{name}" for version in self._published()))
+        return self.in_force().read(name, schema)
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[Version]:
@@ -78,8 +109,4 @@ class Publication:
         name = f"version-{number:012d}-{uuid4().hex}"
         yield Version(self.spark, f"{self.folder.path}/{name}")
         self.folder.touch(f"{name}/{_MARKER}")
-
-    def _published(self) -> list[Version]:
-        if versions := self.versions():
-            return versions
-        raise FileNotFoundError(f"Nothing has been published in {self.folder.path} yet.")
+        self.folder.write_note(_POINTER, name, replace=True)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass, field
 from datetime import date, datetime
-from functools import cached_property
+from functools import cached_property, reduce
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +17,7 @@ from pyspark.sql.types import StructType
 from farelake.functions.times import as_utc, time_literal
 from farelake.schemas import DATE, DAY, STORE_TABLES, columns
 from farelake.sources.files import Folder
-from farelake.sources.inputs import InputTables, empty_table, newest_day, read_parquet
+from farelake.sources.inputs import NEWEST_DAY_NOTE, InputTables, empty_table, newest_day, read_parquet
 
 
 @dataclass(frozen=True)
@@ -64,14 +66,23 @@ class AppendOnlyTable:
         self.folder = Folder(tables.spark, tables.path(name))
         self.layout = layout
         self._base = tables.base if name in STORE_TABLES else None
+        self._label = ""
+
+    def labelled(self, label: str) -> AppendOnlyTable:
+        """The part of the table that is appended under ``label``. Reading it opens none of the other files."""
+        part = copy(self)
+        part._label = f"{sha256(label.encode()).hexdigest()[:32]}-"
+        return part
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written is empty and typed."""
+        if self._label:
+            return reduce(DataFrame.union, map(self._open, self.folder.glob(f"load={self._label}*")), self.empty())
         appended = self.empty() if self.folder.is_empty() else self._open(self.folder.path)
         return self._base_rows.unionByName(appended) if self._base else appended
 
     def is_recent(self) -> Column:
-        """A filter that keeps at least the newest rows. It is found from folder names and skips older days."""
+        """A filter that keeps at least the newest rows. It skips the folders of older days."""
         day = newest_day(self.folder)
         return F.col(DAY) >= day if day else F.lit(True)
 
@@ -86,8 +97,10 @@ class AppendOnlyTable:
             rows = regroup_by_day(rows, self.layout.sort_by)
         if self.layout.sort_by:
             rows = rows.sortWithinPartitions(*partitions, *self.layout.sort_by)
-        path = f"{self.folder.path}/load={uuid4()}"
+        path = f"{self.folder.path}/load={self._label}{uuid4()}"
         rows.write.partitionBy(*partitions).parquet(path)
+        if partitions:
+            self._note_newest_day(Folder(self.spark, path))
         return self._open(path)
 
     def missing(self, rows: DataFrame, key: Sequence[str], within: Column | None = None) -> DataFrame:
@@ -109,6 +122,11 @@ class AppendOnlyTable:
         """No rows, under the table's schema."""
         return empty_table(self.spark, self.layout.stored_schema)
 
+    def _note_newest_day(self, load: Folder) -> None:
+        last = max((path.rpartition("=")[2] for path in load.glob(f"{DAY}=[0-9]*")), default="")
+        if last > (newest_day(self.folder) or ""):
+            self.folder.write_note(NEWEST_DAY_NOTE, last, replace=True)
+
     def _open(self, path: str) -> DataFrame:
         return read_parquet(self.spark, self.layout.stored_schema, path)
 

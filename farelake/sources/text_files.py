@@ -5,33 +5,44 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.schemas import WATCHLISTS
+from farelake.sources.files import Folder
+from farelake.sources.inputs import file_stream
+from farelake.sources.scratch import Scratch
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row of ``file_name`` and ``content`` per file of a folder, each file read whole."""
-    files = spark.read.format("binaryFile").load(str(folder))
-    filled = files.select(_file_name(), F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
-    # Spark gives no row for an empty file, so their names are taken from the listing that it has already made.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    empty = listed.select(_file_name("uri")).join(filled, "file_name", "left_anti")
-    return filled.unionByName(empty.withColumn("content", F.lit("")))
+    return _whole_files(spark, folder).unionByName(overlooked_files(spark, folder))
 
 
 def stream_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of ``file_name`` and ``content`` of the non-empty files that appear in a folder."""
-    files = spark.readStream.text(str(folder), wholetext=True)
+    """A stream of ``file_name`` and ``content`` of the files that appear in a folder, but for the overlooked ones."""
+    files = file_stream(spark).text(str(folder), wholetext=True)
     return files.select(_file_name(), F.make_valid_utf8("value").alias("content"))
 
 
+def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files for which Spark's readers give no row: empty ones, and JSON files named with a leading _ or dot."""
+    empty = _empty_files(_whole_files(spark, folder))
+    hidden = Folder(spark, folder).glob("[_.]*.json")
+    if not hidden:
+        return empty
+    # The archive never gives such names itself, so the odd one is read from a copy with a letter in front.
+    copies = Scratch(spark)
+    for path in hidden:
+        copies.copy_in(path, f"x{path.rpartition('/')[2]}")
+    renamed = read_archive_folder(spark, copies.path)
+    return empty.unionByName(renamed.withColumn("file_name", F.substr("file_name", F.lit(2))))
+
+
 def read_watchlist_files(spark: SparkSession, path: str) -> DataFrame:
     """Watchlists from YAML files, one each, whose keys are the columns of the watchlist table.
 
-    ``path`` may be a file, a folder or a glob. A file without a ``watchlist_id`` gets one from its name.
+    ``path`` may be a file, a folder or a glob. A file without a ``watchlist_id`` gets one from its full path.
     """
     try:
         import yaml
@@ -44,13 +55,27 @@ def read_watchlist_files(spark: SparkSession, path: str) -> DataFrame:
     parsed = F.from_json(F.pandas_udf(as_json, "string")("value"), WATCHLISTS, {"mode": "FAILFAST"})
     return (
         spark.read.text(str(path), wholetext=True)
-        .select(_file_name(), parsed.alias("watchlist"))
-        .select("file_name", "watchlist.*")
-        .withColumn("watchlist_id", F.coalesce("watchlist_id", F.xxhash64("file_name")))
-        .drop("file_name")
+        .select("_metadata.file_path", parsed.alias("watchlist"))
+        .select("file_path", "watchlist.*")
+        .withColumn("watchlist_id", F.coalesce("watchlist_id", F.xxhash64("file_path")))
+        .drop("file_path")
     )
 
 
+def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    files = spark.read.format("binaryFile").load(str(folder))
+    return files.select(_file_name(), F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
+
+
+def _empty_files(filled: DataFrame) -> DataFrame:
+    """What Spark has listed but gives no row for. The listing becomes a table without leaving the JVM."""
+    spark, jvm = filled.sparkSession, filled.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(filled._jdf.inputFiles())
+    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    return listed.select(_file_name("value"), F.lit("").alias("content")).join(filled, "file_name", "left_anti")
+
+
 def _file_name(uri: str = "_metadata.file_path") -> Column:
     # url_decode would read a plain plus sign as a space.
     encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))

@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from farelake.functions.times import current_utc_time
 from farelake.operators.archive import reprocess_files
 from farelake.schemas import RAW_ARCHIVE
-from farelake.sources.inputs import empty_table
+from farelake.sources.inputs import InputTables, empty_table
+from farelake.sources.tables import AppendOnlyTable, TableLayout
+from farelake.sources.text_files import overlooked_files, stream_archive_folder
 from farelake.streaming.live_table import start_stream
 
 
@@ -28,6 +30,13 @@ class LiveArchiveOffers:
         writer = _reprocess(files).writeStream.format("parquet").option("path", f"{self.location}/table")
         return start_stream(writer, f"{self.location}/checkpoint", every)
 
+    def start_on_folder(self, folder: str, every: str | None = None) -> StreamingQuery:
+        """Follow a folder of JSON files. Empty and hidden ones, which no stream sees, are taken in at each start."""
+        tables = InputTables(self.spark, f"{self.location}/overlooked")
+        overlooked = AppendOnlyTable(tables, "raw_archive", TableLayout(RAW_ARCHIVE))
+        overlooked.append_missing(overlooked_files(self.spark, folder), ["file_name"])
+        return self.start(stream_archive_folder(self.spark, folder).unionByName(tables.stream("raw_archive")), every)
+
     def read(self) -> DataFrame:
         """The rows committed so far."""
         schema = _reprocess(empty_table(self.spark, RAW_ARCHIVE)).schema

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelake.sources.published import Publication, Version
+from farelake.sources.scratch import Scratch
 
 
 def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -55,3 +57,39 @@ class LiveTable(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The table as of the last delivery. Raises ``FileNotFoundError`` before the first."""
+
+
+class PartitionedLiveTable(LiveTable):
+    """A live table that grows with the history, and is therefore kept in parts, such as days.
+
+    A delivery rewrites only the parts that it has rows for, and reading opens one folder per part however many
+    deliveries there have been.
+    """
+
+    def merge(self, delivery: DataFrame, previous: Version | None, version: Version) -> None:
+        part = F.zeroifnull(self.part())
+        with Scratch(delivery.sparkSession) as scratch:
+            arrived = scratch.table(self.reduce(delivery))
+            touched = {number for (number,) in arrived.select(part).distinct().collect()}
+            rows = self.combine(arrived.unionByName(previous.read_parts("state", touched))) if previous else arrived
+            version.replace_parts("state", rows, part, previous)
+            self.follow_up(arrived, version.read_parts("state", touched), previous, version)
+
+    def state(self) -> DataFrame:
+        """All stored rows as of the last delivery."""
+        return self.output.in_force().read_parts("state")
+
+    def follow_up(self, arrived: DataFrame, rewritten: DataFrame, previous: Version | None, version: Version) -> None:
+        """Act on the reduced delivery and the parts that it was merged into, before the version counts."""
+
+    @abstractmethod
+    def part(self) -> Column:
+        """The number of a stored row's part. The calendar or a constant must bound how many there are."""
+
+    @abstractmethod
+    def reduce(self, delivery: DataFrame) -> DataFrame:
+        """The rows that would be stored if this delivery were the only one."""
+
+    @abstractmethod
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Merge the reduced rows of several deliveries."""

@@ -5,29 +5,28 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.times import time_literal, utc_now
 from farelake.jobs.alerts import raise_alerts
 from farelake.operators.alerts import ALERT, ALERT_KEY, CHANNELS
-from farelake.operators.fares import CHEAPEST, FARE_GROUP, LATEST_FARE, cheapest_by_route, merge_cheapest
+from farelake.operators.fares import FARE_GROUP, LATEST_FARE, cheapest_by_route, merge_cheapest
 from farelake.operators.movements import last_moves
 from farelake.operators.trends import POINT, merge_totals, minute_totals, trend_points
 from farelake.sources.inputs import InputTables
 from farelake.sources.published import Version
 from farelake.sources.store import FareStore
-from farelake.streaming.live_table import LiveTable
+from farelake.streaming.live_table import LiveTable, PartitionedLiveTable
 
 _PRICE = ("search_id", "collected_at", "price_total")
+_MOVE_PARTS = 32
 
 
-class LivePriceTrend(LiveTable):
-    """The minute trend of every route and departure date.
+class LivePriceTrend(PartitionedLiveTable):
+    """The minute trend of every route and departure date, stored as one row of totals per point, by day.
 
-    The trend grows with the history, so it is never rewritten: each delivery adds its own totals per point,
-    and reading combines those of the points that several deliveries touched. Searches and routes are
-    looked up in ``source`` anew for each delivery.
+    Searches and routes are looked up in ``source`` anew for each delivery.
     """
 
     columns = _PRICE
@@ -36,11 +35,17 @@ class LivePriceTrend(LiveTable):
         super().__init__(source.spark, location)
         self.source = source
 
-    def merge(self, delivery: DataFrame, previous: Version | None, version: Version) -> None:
-        version.write("totals", minute_totals(self.source.history_of(delivery)))
+    def part(self) -> Column:
+        return F.unix_date(F.to_date("snapshot_time"))
+
+    def reduce(self, delivery: DataFrame) -> DataFrame:
+        return minute_totals(self.source.history_of(delivery))
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return merge_totals(rows, POINT)
 
     def read(self) -> DataFrame:
-        return trend_points(merge_totals(self.output.read_all("totals"), POINT))
+        return trend_points(self.state())
 
 
 class LiveLatestFares(LiveTable):
@@ -68,29 +73,33 @@ class LiveLatestFares(LiveTable):
         return self.output.read("latest").where(F.col("origin_iata").isNotNull())
 
 
-class LivePriceMoves(LiveTable):
-    """Each search's current low and its last move.
+class LivePriceMoves(PartitionedLiveTable):
+    """Each search's current low and its last move, stored in buckets of searches.
 
     The two newest lows are all that need be kept: one that has fallen behind them can never return.
     """
 
     columns = _PRICE
 
-    def merge(self, delivery: DataFrame, previous: Version | None, version: Version) -> None:
-        prices = delivery.select(*_PRICE)
-        if previous:
-            kept = F.stack(F.lit(2), "current_at", "current_price", "previous_at", "previous_price")
-            prices = prices.union(previous.read("moves").select("search_id", kept))
-        version.write("moves", last_moves(prices))
+    def part(self) -> Column:
+        return F.pmod(F.xxhash64("search_id"), F.lit(_MOVE_PARTS))
+
+    def reduce(self, delivery: DataFrame) -> DataFrame:
+        return last_moves(delivery)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        kept = F.stack(F.lit(2), "current_at", "current_price", "previous_at", "previous_price")
+        return last_moves(rows.select("search_id", kept).toDF(*_PRICE))
 
     def read(self) -> DataFrame:
-        return self.output.read("moves")
+        return self.state()
 
 
-class LiveFareAlerts(LiveTable):
+class LiveFareAlerts(PartitionedLiveTable):
     """All-time lows, with alerts posted to the store's outbox for the groups that a delivery touched.
 
-    Lows are kept for unwatched routes too, so a threshold that is added later sees their whole history.
+    Lows are kept for unwatched routes too, so a threshold that is added later sees their whole history. They are
+    stored by week of departure, so those of past trips are never written again.
     """
 
     columns = _PRICE
@@ -110,14 +119,17 @@ class LiveFareAlerts(LiveTable):
         self.clock = clock
         self._check_prefix = f"{self.output.folder.uri()}#"
 
-    def merge(self, delivery: DataFrame, previous: Version | None, version: Version) -> None:
-        arrived = cheapest_by_route(self.store.history_of(delivery))
-        if previous:
-            arrived = version.write("arrived", arrived)
-            lows = version.write("lows", merge_cheapest(previous.read("lows", CHEAPEST), arrived))
-            touched = lows.join(arrived, list(FARE_GROUP), "left_semi")
-        else:
-            touched = version.write("lows", arrived)
+    def part(self) -> Column:
+        return F.unix_date(F.trunc("departure_date", "week"))
+
+    def reduce(self, delivery: DataFrame) -> DataFrame:
+        return cheapest_by_route(self.store.history_of(delivery))
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return merge_cheapest(rows)
+
+    def follow_up(self, arrived: DataFrame, rewritten: DataFrame, previous: Version | None, version: Version) -> None:
+        touched = rewritten.join(arrived, list(FARE_GROUP), "left_semi")
         # Messages go out before the version counts. A replay repeats the check under the same id.
         check_id = f"{self._check_prefix}{version.number:012d}"
         raise_alerts(touched, self.thresholds, self.store.outbox, self.clock(), self.channels, check_id)

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.jobs.ingest import ingest
 from farelake.operators.responses import failure_windows, search_outcomes
-from farelake.schemas import RESPONSE_KEY
 from farelake.sources.published import Version
 from farelake.sources.store import FareStore
-from farelake.streaming.live_table import LiveTable, start_stream
+from farelake.streaming.live_table import PartitionedLiveTable, start_stream
 
 logger = logging.getLogger(__name__)
 
@@ -34,24 +33,25 @@ def stream_ingest(
     return start_stream(responses.writeStream.foreachBatch(ingest_delivery), checkpoint, every)
 
 
-class LiveSearchFailures(LiveTable):
+class LiveSearchFailures(PartitionedLiveTable):
     """Searches per ten minutes of fetch time, split into ``failed``, ``answered`` and ``unanswered``.
 
     The keys of counted responses are kept beside the table. A copy has the fetch time of its original, so a
     delivery is checked only against the keys of the days that it spans.
     """
 
-    def merge(self, delivery: DataFrame, previous: Version | None, version: Version) -> None:
-        new = version.write("seen", search_outcomes(delivery).withColumn("day", F.to_date("fetched_at")))
-        if previous is None:
-            version.write("windows", failure_windows(new))
-            return
-        days = F.col("day").between(new.agg(F.min("day")).scalar(), new.agg(F.max("day")).scalar())
-        counted = self.output.read_all("seen", new.schema).where(days)
-        windows = failure_windows(new.join(counted, list(RESPONSE_KEY), "left_anti"))
-        both = windows.unionByName(previous.read("windows", windows.schema))
-        totals = [F.sum(name).alias(name) for name in windows.drop("window_start").columns]
-        version.write("windows", both.groupBy("window_start").agg(*totals))
+    def part(self) -> Column:
+        return F.unix_date(F.to_date("fetched_at"))
+
+    def reduce(self, delivery: DataFrame) -> DataFrame:
+        return search_outcomes(delivery)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
+
+    def follow_up(self, arrived: DataFrame, rewritten: DataFrame, previous: Version | None, version: Version) -> None:
+        day = F.zeroifnull(F.unix_date(F.to_date("window_start")))
+        version.replace_parts("windows", failure_windows(rewritten), day, previous)
 
     def read(self) -> DataFrame:
-        return self.output.read("windows")
+        return self.output.in_force().read_parts("windows")

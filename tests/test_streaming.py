@@ -4,6 +4,8 @@ The error texts and the broken JSON are made up for the tests.
 """
 
 import json
+import os
+import time
 from datetime import timedelta
 from random import Random
 
@@ -21,7 +23,7 @@ from farelake.operators.quality import route_totals, run_totals
 from farelake.operators.trends import chartable_trends
 from farelake.sources.inputs import InputTables, stream_table
 from farelake.sources.store import FareStore
-from farelake.sources.text_files import stream_archive_folder
+from farelake.sources.text_files import read_archive_folder, stream_archive_folder
 from farelake.streaming.archive import LiveArchiveOffers
 from farelake.streaming.prices import LiveFareAlerts, LiveLatestFares, LivePriceMoves, LivePriceTrend
 from farelake.streaming.responses import LiveSearchFailures, stream_ingest
@@ -30,6 +32,7 @@ from tests.building import (
     arrow_table,
     column_of,
     config,
+    frame,
     money,
     priced,
     response,
@@ -203,3 +206,56 @@ def test_json_files_are_followed_and_stamped_in_utc(spark, tmp_path):
         offers.start(stream_archive_folder(far_east, folder)).awaitTermination()
     assert rows_of(file_yields(offers.read())) == [("a.json", False, 0, 0, None), ("b.json", True, 1, 1, money(5))]
     assert started <= valid_offers(offers.read()).first().collected_at <= utc_now()
+
+
+def backdate(path):
+    os.utime(path, (time.time() - 30 * 24 * 3600,) * 2)
+
+
+def test_a_restored_old_snapshot_file_still_counts(two_routes, deliver, tmp_path):
+    trend = LivePriceTrend(two_routes, tmp_path / "trend")
+    deliver("fare_snapshots", [snapshot(1, 1, 10)], trend.start)
+    pq.write_table(arrow_table("fare_snapshots", [snapshot(2, 1, 40)]), tmp_path / "landing/restored.parquet")
+    backdate(tmp_path / "landing/restored.parquet")
+    deliver("fare_snapshots", None, trend.start)
+    assert column_of(trend.read(), "avg_price") == [money(25)]
+
+
+def test_old_empty_and_hidden_archive_files_are_accounted_for(spark, tmp_path):
+    folder, offers = tmp_path / "raw", LiveArchiveOffers(spark, tmp_path / "offers")
+    folder.mkdir()
+    one_offer = json.dumps([priced(5)])
+    for name, text in [("a.json", one_offer), ("_b.json", one_offer), ("empty.json", "")]:
+        (folder / name).write_text(text)
+    offers.start_on_folder(folder).awaitTermination()
+    for name, text in [("old.json", one_offer), (".c.json", "")]:
+        (folder / name).write_text(text)
+        backdate(folder / name)
+    offers.start_on_folder(folder).awaitTermination()
+
+    in_one_go = reprocess_files(read_archive_folder(spark, folder), time_literal(MORNING))
+    assert rows_of(offers.read().drop("collected_at")) == rows_of(in_one_go.drop("collected_at"))
+    outcomes = dict(rows_of(in_one_go, "file_name", "outcome"))
+    assert outcomes == {
+        ".c.json": "unreadable",
+        "_b.json": "valid",
+        "a.json": "valid",
+        "empty.json": "unreadable",
+        "old.json": "valid",
+    }
+
+
+def test_a_byte_bound_that_could_cut_a_run_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="cut a run"):
+        stream_table(spark, "search_responses", tmp_path, batch_bytes=1)
+
+
+def test_a_delivery_rewrites_only_its_days_and_reading_opens_one_folder_per_day(spark, two_routes, tmp_path):
+    trend, next_day = LivePriceTrend(two_routes, tmp_path / "trend"), MORNING + timedelta(days=1)
+    for number in range(20):
+        trend.apply(
+            frame(spark, "fare_snapshots", [snapshot(number, 1, number, next_day if number else MORNING)]), number
+        )
+    holders = sorted(path.partition("version-")[2][:12] for path in trend.read().inputFiles())
+    assert list(map(int, holders)) == [0, 19]
+    assert rows_of(trend.read(), "min_price", "avg_price") == [(money(0), money(0)), (money(1), money(10))]
