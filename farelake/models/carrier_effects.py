@@ -10,98 +10,57 @@ out once each contest is centred. What remains is one linear equation per airlin
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.market import CONTEST, carrier_bids
 from farelake.sources.scratch import Scratch, materialize
 
-# There are 36 ** 2 two-character airline codes. The equations for this many take 32 MB.
-MAX_DIRECT_CARRIERS = 2000
-
 # The penalty keeps every eigenvalue at 1 or more, so no effect is further off than the residual's norm.
 _TOLERANCE = 1e-3
 _MAX_STEPS = 1000
 
 
-def carrier_price_effects(snapshots: DataFrame, max_direct: int = MAX_DIRECT_CARRIERS) -> DataFrame:
+def carrier_price_effects(snapshots: DataFrame) -> DataFrame:
     """Each airline's number of contested ``bids`` and its ``price_factor``, where 1 is average.
 
-    Up to ``max_direct`` airlines, the cluster sums up their equations in one pass and these are solved
-    directly. Beyond that, they are solved on the cluster by conjugate gradients.
+    The snapshots are read once. The equations are then solved on the cluster, for any number of airlines.
     """
-    spark = snapshots.sparkSession
-    contested = (
-        carrier_bids(snapshots)
-        .select(
-            *CONTEST,
-            "carrier_code",
-            F.count("*").over(Window.partitionBy(*CONTEST)).alias("bidders"),
-            _centred(F.log(F.col("bid").cast("double"))).alias("excess"),
-        )
-        .where(F.col("bidders") > 1)
-    )
-    with Scratch(spark) as scratch:
-        bids = scratch.table(contested)
-        carriers = bids.groupBy("carrier_code").agg(
-            F.count("*").alias("bids"),
-            F.sum("excess").alias("excess"),
-            (1 + F.sum(1 - 1 / F.col("bidders"))).alias("diagonal"),
-        )
-        listed = carriers.take(max_direct + 1)
-        if len(listed) > max_direct:
-            return materialize(_solve_iteratively(bids, carriers, scratch))
-        result = {
-            "carrier_code": pa.array([carrier.carrier_code for carrier in listed], pa.string()),
-            "bids": pa.array([carrier.bids for carrier in listed], pa.int64()),
-            "price_factor": np.exp(_solve_directly(bids, listed) if listed else []),
-        }
-        return spark.createDataFrame(pa.table(result))
+    with Scratch(snapshots.sparkSession) as scratch:
+        return materialize(_solve(scratch.table(_line_ups(snapshots)), scratch))
 
 
-def _centred(value: Column) -> Column:
-    return value - F.avg(value).over(Window.partitionBy(*CONTEST))
-
-
-def _solve_directly(bids: DataFrame, carriers: list[Row]) -> np.ndarray:
-    """The effects in the order of ``carriers``. Contests between the same airlines are summed as one."""
-    codes = [carrier.carrier_code for carrier in carriers]
-    line_ups = (
-        bids.groupBy(*CONTEST)
-        .agg(F.sort_array(F.collect_list("carrier_code")).alias("line_up"))
-        .groupBy("line_up")
-        .agg((F.count("*") / F.array_size("line_up")).alias("weight"))
-    )
-    encoder = CountVectorizerModel.from_vocabulary(codes, inputCol="line_up", outputCol="members")
-    overlaps = dict(
-        encoder.transform(line_ups)
-        .withColumn("carrier_code", F.explode("line_up"))
-        .groupBy("carrier_code")
-        .agg(Summarizer.sum(F.col("members"), F.col("weight")))
-        .collect()
+def _line_ups(snapshots: DataFrame) -> DataFrame:
+    """One row per airline in each set of airlines that have met, with the sums over that set's ``contests``."""
+    log_bid = F.log(F.col("bid").cast("double"))
+    entries = F.sort_array(F.collect_list(F.struct("carrier_code", log_bid.alias("log_bid"))))
+    return (
+        carrier_bids(snapshots)
+        .groupBy(*CONTEST)
+        .agg(entries.alias("entries"), F.avg(log_bid).alias("level"))
+        .where(F.size("entries") > 1)
+        .select(F.sha2(F.to_json("entries.carrier_code"), 256).alias("line_up"), "level", F.inline("entries"))
+        .groupBy("line_up", "carrier_code")
+        .agg(F.count("*").alias("contests"), F.sum(F.col("log_bid") - F.col("level")).alias("excess"))
     )
-    system = np.diag([carrier.bids + 1.0 for carrier in carriers]) - [overlaps[code].toArray() for code in codes]
-    return np.linalg.solve(system, [carrier.excess for carrier in carriers])
 
 
-def _solve_iteratively(bids: DataFrame, carriers: DataFrame, scratch: Scratch) -> DataFrame:
+def _solve(line_ups: DataFrame, scratch: Scratch) -> DataFrame:
     """Preconditioned conjugate gradients, with every vector held as a column of the airline table."""
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-    scaled = residual / F.col("diagonal")
-    state = carriers.withColumns({"effect": F.lit(0.0), "residual": F.col("excess"), "direction": F.lit(0.0)})
+    scaled = residual / (1 + F.col("bids"))
+    pull = F.col("contests") * (direction - F.avg(direction).over(Window.partitionBy("line_up")))
+    carriers = line_ups.groupBy("carrier_code").agg(F.sum("contests").alias("bids"), F.sum("excess").alias("residual"))
+    state = carriers.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
     previous_energy = float("inf")
     for _ in range(_MAX_STEPS):
         energy, error = state.agg(F.sum(residual * scaled), F.sqrt(F.sum(residual * residual))).first()
-        if error <= _TOLERANCE:
+        if error is None or error <= _TOLERANCE:
             return state.select("carrier_code", "bids", F.exp("effect").alias("price_factor"))
         state = state.withColumn("direction", scaled + energy / previous_energy * direction)
         pulls = (
-            bids.join(state.select("carrier_code", "direction"), "carrier_code")
-            .select("carrier_code", _centred(direction).alias("pull"))
+            line_ups.join(state.select("carrier_code", "direction"), "carrier_code")
+            .select("carrier_code", pull.alias("pull"))
             .groupBy("carrier_code")
             .agg(F.sum("pull").alias("pull"))
         )

@@ -1,18 +1,15 @@
 """What an offer should cost, so that bargains stand out.
 
-The log price per adult is a sum of effects. A ridge regression learns those that all routes share, such as
-cabin, airline and stops. What it leaves unexplained is averaged per route, per airline on a route, and per
-search. Those offsets grow with the data, so the model is saved as tables and is applied by joins.
+The log price per adult is a sum of effects: of the currency, cabin, route, stops, airline and dates, of an airline
+on a route, and of the search itself. Each is the shrunken mean, over its group, of what the earlier ones leave
+unexplained. Any of them can grow with the data, so the model is saved as tables and is applied by joins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -22,25 +19,26 @@ from farelake.schemas import BIGINT, INT, PRICE, TEXT, columns
 from farelake.sources.published import Version
 from farelake.sources.scratch import Scratch, materialize
 
-# Only this many of the most widespread trait values get an effect, which bounds the table of effects.
-MAX_EFFECTS = 2000
 PREDICTIONS = columns(
     snapshot_id=BIGINT, adults=INT, cabin=TEXT, currency=TEXT, price_total=PRICE, predicted_price=DoubleType()
 )
 
-_SEARCH_TRAITS = ("cabin", "currency", "weekday")
-_OFFER_TRAITS = ("carrier_code", "stops", "weeks_ahead")
-_TRAITS = (*_SEARCH_TRAITS, *_OFFER_TRAITS)
-_INTERCEPT = "intercept"
 _LONGEST_LEAD_WEEKS = 12
-_RIDGE = 1e-3
-# The tables of offsets, each fitted to what those before it leave unexplained.
-_OFFSET_GROUPS = {
-    "route_offsets": ("route_id",),
-    "flight_offsets": ("route_id", "carrier_code", "stops"),
-    "search_offsets": ("search_id",),
+_OFFER_TRAITS = ("carrier_code", "stops", "weeks_ahead")
+# The tables of effects and their groups, in the order of fitting: the strongest and broadest first.
+_GROUPS = {
+    "overall_effect": (),
+    "currency_effects": ("currency",),
+    "cabin_effects": ("cabin",),
+    "route_effects": ("route_id",),
+    "stop_effects": ("stops",),
+    "airline_effects": ("carrier_code",),
+    "lead_time_effects": ("weeks_ahead",),
+    "weekday_effects": ("weekday",),
+    "flight_effects": ("route_id", "carrier_code", "stops"),
+    "search_effects": ("search_id",),
 }
-# An offset is shrunk as if its group had this many more observations with nothing left to explain.
+# An effect is shrunk as if its group had this many more observations with nothing left to explain.
 _PRIOR_OBSERVATIONS = 1
 _MEDIAN_ACCURACY = 1000
 
@@ -49,30 +47,30 @@ _MEDIAN_ACCURACY = 1000
 class FarePriceModel:
     """A fitted model, as loaded from the place where :func:`fit_fare_prices` saved it."""
 
-    shared_effects: DataFrame
-    route_offsets: DataFrame
-    flight_offsets: DataFrame
-    search_offsets: DataFrame
+    effects: Mapping[str, DataFrame]
 
     @classmethod
     def load(cls, saved: Version) -> FarePriceModel:
         """Open a saved model."""
-        return cls(*(saved.read(table.name) for table in fields(cls)))
+        return cls({name: saved.read(name) for name in _GROUPS})
 
     def predict(self, history: FareHistory) -> DataFrame:
         """The fares that have a price per adult, with their ``predicted_price``.
 
-        An unseen trait, route or search simply has no effect. Whatever depends on the search alone is added up
-        before the snapshots are joined.
+        A null or unseen trait, route or search simply has no effect. Whatever depends on the search alone is
+        added up before the snapshots are joined.
         """
         searches = history.configs.where(F.col("adults") > 0).join(history.routes, "route_id", "left_semi")
-        searches = _at_intercept(_with_weekday(searches), self.shared_effects)
-        searches = _add_traits(searches, self.shared_effects, _SEARCH_TRAITS)
-        searches = materialize(_add_effects(_add_effects(searches, self.route_offsets), self.search_offsets))
-
-        fares = history.with_positive_prices().snapshots.drop("currency").join(searches, "search_id")
-        fares = _add_traits(_with_lead_time(fares), self.shared_effects, _OFFER_TRAITS)
-        fares = _add_effects(fares, self.flight_offsets)
+        searches = _with_weekday(searches).withColumn("estimate", F.lit(0.0))
+        per_offer = [name for name, group in _GROUPS.items() if set(group) & set(_OFFER_TRAITS)]
+        for name in _GROUPS:
+            if name not in per_offer:
+                searches = _add_effects(searches, self.effects[name])
+
+        snapshots = history.with_positive_prices().snapshots.drop("currency")
+        fares = _with_lead_time(snapshots.join(materialize(searches), "search_id"))
+        for name in per_offer:
+            fares = _add_effects(fares, self.effects[name])
         return fares.withColumn("predicted_price", F.exp("estimate") * F.col("adults")).select(*PREDICTIONS.names)
 
 
@@ -82,18 +80,14 @@ def fit_fare_prices(training: FareHistory, saved: Version) -> bool:
         observations = scratch.table(_observations(training))
         if observations.isEmpty():
             return False
-        effects = saved.write("shared_effects", _fit_shared_effects(observations, scratch))
-
-        flights = (
-            _add_traits(_at_intercept(observations, effects), effects, _TRAITS)
-            .groupBy("route_id", "search_id", "carrier_code", "stops")
-            .agg(F.avg("label").alias("label"), F.avg("estimate").alias("estimate"), F.count("*").alias("seen"))
-        )
-        flights = scratch.table(flights)
-        unexplained = F.sum((F.col("label") - F.col("estimate")) * F.col("seen"))
-        offset = (unexplained / (F.sum("seen") + _PRIOR_OBSERVATIONS)).alias("effect")
-        for name, group in _OFFSET_GROUPS.items():
-            flights = _add_effects(flights, saved.write(name, flights.groupBy(*group).agg(offset)))
+        observations = observations.withColumn("estimate", F.lit(0.0))
+        for name, group in _GROUPS.items():
+            weight = F.count("*") + (_PRIOR_OBSERVATIONS if group else 0)
+            effect = (F.sum(F.col("label") - F.col("estimate")) / weight).alias("effect")
+            observations = _add_effects(observations, saved.write(name, observations.groupBy(*group).agg(effect)))
+            # Later steps shouldn't repeat a join that may need a shuffle.
+            if "route_id" in group:
+                observations = scratch.table(observations)
     return True
 
 
@@ -132,7 +126,7 @@ def _observations(training: FareHistory) -> DataFrame:
     )
     fares = _with_lead_time(_with_weekday(training.with_search(weekly).where(F.col("adults") > 0)))
     label = (F.col("log_price") - F.log("adults")).alias("label")
-    return fares.select("route_id", "search_id", *_TRAITS, label)
+    return fares.select("route_id", "search_id", "currency", "cabin", "weekday", *_OFFER_TRAITS, label)
 
 
 def _with_weekday(searches: DataFrame) -> DataFrame:
@@ -144,33 +138,8 @@ def _with_lead_time(fares: DataFrame) -> DataFrame:
     return fares.withColumn("weeks_ahead", F.least(weeks_ahead, F.lit(_LONGEST_LEAD_WEEKS)))
 
 
-def _term(trait: str) -> Column:
-    """A trait with its value, as in ``cabin=FIRST``, or its bare name if the value is null."""
-    return F.concat_ws("=", F.lit(trait), F.col(trait).cast("string"))
-
-
-def _fit_shared_effects(observations: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``effect`` of each ``term``. Observations with equal traits enter the fit as one weighted row."""
-    cells = observations.groupBy(*_TRAITS).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
-    cells = scratch.table(cells.withColumn("terms", F.array(*map(_term, _TRAITS))))
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_EFFECTS).fit(cells)
-    fit = LinearRegression(regParam=_RIDGE, solver="normal", weightCol="weight").fit(encoder.transform(cells))
-    effects = {"term": [_INTERCEPT, *encoder.vocabulary], "effect": [fit.intercept, *fit.coefficients]}
-    return observations.sparkSession.createDataFrame(pa.table(effects)).coalesce(1)
-
-
-def _at_intercept(rows: DataFrame, effects: DataFrame) -> DataFrame:
-    """Start each row's ``estimate`` of its log price per adult."""
-    return rows.withColumn("estimate", effects.where(F.col("term") == _INTERCEPT).select("effect").scalar())
-
-
-def _add_traits(rows: DataFrame, effects: DataFrame, traits: Sequence[str]) -> DataFrame:
-    for trait in traits:
-        rows = _add_effects(rows.withColumn("term", _term(trait)), F.broadcast(effects)).drop("term")
-    return rows
-
-
 def _add_effects(rows: DataFrame, effects: DataFrame) -> DataFrame:
     """Add to each row's ``estimate`` the ``effect`` that matches it in all other columns of ``effects``."""
-    matched = rows.join(effects, [name for name in effects.columns if name != "effect"], "left")
+    group = [name for name in effects.columns if name != "effect"]
+    matched = rows.join(effects, group, "left") if group else rows.withColumn("effect", effects.scalar())
     return matched.withColumn("estimate", F.col("estimate") + F.zeroifnull("effect")).drop("effect")

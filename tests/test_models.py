@@ -17,7 +17,7 @@ from farelake.operators.sketches import approx_distinct_flights, approx_price_qu
 from farelake.plans import models
 from farelake.plans.market import DAILY_LOWS_CTE
 from farelake.sources.inputs import InputTables
-from tests.building import MORNING, config, frame, route, snapshot, write_tables
+from tests.building import MORNING, config, frame, history, route, snapshot, write_tables
 from tests.comparing import run_sql
 
 CUTOFF, START = date(2025, 3, 21), date(2025, 3, 28)
@@ -37,11 +37,11 @@ def exact(sql, folder):
     return run_sql(f"WITH {DAILY_LOWS_CTE} {sql}", folder)
 
 
-def with_prices_changed(history, since):
+def with_prices_changed(original, since):
     price = F.col("price_total")
     changed = F.when(F.to_date("collected_at") >= since, price + F.col("snapshot_id")).otherwise(price)
-    snapshots = history.snapshots.withColumn("price_total", changed.cast("decimal(12,2)"))
-    return FareHistory(snapshots, history.configs, history.routes)
+    snapshots = original.snapshots.withColumn("price_total", changed.cast("decimal(12,2)"))
+    return FareHistory(snapshots, original.configs, original.routes)
 
 
 def least_squares_factors(snapshots):
@@ -57,8 +57,7 @@ def least_squares_factors(snapshots):
     return dict(airlines.sum()), dict(zip(airlines.columns, np.exp(effects)))
 
 
-@pytest.mark.parametrize("max_direct", [2000, 3])
-def test_airline_effects_are_the_least_squares_solution(spark, max_direct):
+def test_airline_effects_are_the_least_squares_solution(spark):
     random, markets = Random(3), [["A", "B", "C", "a"], ["C", "D", ""], ["X", "Y", None], ["alone"]]
     rows = [
         snapshot(
@@ -70,7 +69,7 @@ def test_airline_effects_are_the_least_squares_solution(spark, max_direct):
         )
         for number in range(400)
     ]
-    found = carrier_price_effects(frame(spark, "fare_snapshots", rows), max_direct).collect()
+    found = carrier_price_effects(frame(spark, "fare_snapshots", rows)).collect()
     bids, factors = least_squares_factors(rows)
     assert {row.carrier_code: row.bids for row in found} == bids
     assert {row.carrier_code: row.price_factor for row in found} == pytest.approx(factors, rel=1e-3)
@@ -97,6 +96,13 @@ def test_the_price_model_beats_the_baseline_and_ignores_later_prices(sample, sam
     assert np.allclose(again.set_index("snapshot_id").predicted_price[predicted.index], predicted)
 
 
+def test_every_one_of_very_many_airlines_gets_an_effect(spark, output):
+    rows = [snapshot(number, 1, 100 + number, carrier_code=f"C{number}") for number in range(2300)]
+    training.train_fare_prices(history(spark, rows), MORNING.date() + timedelta(days=1), output)
+    effects = dict(output.read("airline_effects").collect())
+    assert sorted(effects, key=effects.get) == [row["carrier_code"] for row in rows]
+
+
 def test_drop_probabilities_rank_real_drops_first_and_ignore_later_prices(sample, sample_dir, output):
     report = training.train_price_drops(sample, CUTOFF, output)
     outcomes = exact(
