@@ -19,7 +19,7 @@ from farelake.functions.times import as_utc
 from farelake.history import FareHistory
 from farelake.operators.fares import FARE_GROUP
 from farelake.operators.lows import collection_lows
-from farelake.operators.timeline import Timeline
+from farelake.operators.timeline import with_later
 
 ALERT_KEY = ("route_key", "departure_date", "currency")
 ALERT = (*ALERT_KEY, "cheapest_price", "threshold")
@@ -108,8 +108,7 @@ def below_threshold_spells(history: FareHistory, thresholds: DataFrame) -> DataF
     below = F.col("price") < F.col("threshold")
     spell = ("started_at", "last_below_at", "ended_at", "observations", "lowest_price")
     return (
-        Timeline.of(history.snapshots)
-        .with_later(observations, series, "ended_at", F.min, F.when(~below, F.col("collected_at")))
+        with_later(observations, series, "ended_at", F.min, F.when(~below, F.col("collected_at")))
         .where(below)
         .groupBy(*series, "ended_at")
         .agg(

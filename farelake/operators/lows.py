@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from farelake.operators.timeline import Timeline
+from farelake.operators.timeline import with_previous
 
 
 def collection_lows(snapshots: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def collection_lows(snapshots: DataFrame) -> DataFrame:
 
 def consecutive_lows(snapshots: DataFrame) -> DataFrame:
     """Each collection low with the ``previous_at`` and ``previous_price`` of the one before it."""
-    return Timeline.of(snapshots).with_previous(collection_lows(snapshots), ["search_id"], previous_price="price")
+    return with_previous(collection_lows(snapshots), ["search_id"], previous_price="price")
 
 
 def newest_lows(snapshots: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from farelake.functions.money import mean_price, price_ratio
 from farelake.history import FareHistory
 from farelake.operators.lows import collection_lows, consecutive_lows, daily_lows, newest_lows, search_calendar
 from farelake.operators.skew import exact_medians
-from farelake.operators.timeline import Timeline
+from farelake.operators.timeline import with_earlier, with_later, with_previous
 from farelake.schemas import ROUTE
 from farelake.sources.scratch import materialize
 
@@ -30,8 +30,7 @@ def record_lows(snapshots: DataFrame) -> DataFrame:
     """The collections in which a search became cheaper than ever, with the record that they broke."""
     record = F.struct(F.col("price").alias("previous_record"), F.col("collected_at").alias("previous_record_at"))
     return (
-        Timeline.of(snapshots)
-        .with_earlier(collection_lows(snapshots), ["search_id"], "record", F.min, record)
+        with_earlier(collection_lows(snapshots), ["search_id"], "record", F.min, record)
         .where(F.col("price") < F.col("record.previous_record"))
         .select("search_id", "collected_at", "price", "record.*")
     )
@@ -148,11 +147,10 @@ def price_spells(snapshots: DataFrame) -> DataFrame:
 
     A collection that misses the flight doesn't end a period. The current period has no ``valid_to``.
     """
-    timeline = Timeline.of(snapshots)
-    sightings = timeline.with_previous(_flight_prices(snapshots), FLIGHT, previous_price="price")
+    sightings = with_previous(_flight_prices(snapshots), FLIGHT, previous_price="price")
     change_time = F.when(F.col("price") != F.col("previous_price"), F.col("collected_at"))
     return (
-        timeline.with_later(sightings, FLIGHT, "valid_to", F.min, change_time)
+        with_later(sightings, FLIGHT, "valid_to", F.min, change_time)
         .groupBy(*FLIGHT, "valid_to", "price")
         .agg(
             F.min("collected_at").alias("valid_from"),
@@ -165,11 +163,10 @@ def price_spells(snapshots: DataFrame) -> DataFrame:
 
 def flight_churn(snapshots: DataFrame) -> DataFrame:
     """Per search and collection, the flights that appeared, vanished or changed price since the last one."""
-    timeline = Timeline.of(snapshots)
     price, previous = F.col("price"), F.col("previous_price")
     moves = {"cheaper": price < previous, "dearer": price > previous, "same_price": price == previous}
     cohorts = (
-        timeline.with_previous(_flight_prices(snapshots), FLIGHT, previous_price="price")
+        with_previous(_flight_prices(snapshots), FLIGHT, previous_price="price")
         .groupBy("search_id", "collected_at", F.col("previous_at").alias("seen_before"))
         .agg(F.count("*").alias("flights"), *(F.count_if(test).alias(name) for name, test in moves.items()))
     )
@@ -183,7 +180,7 @@ def flight_churn(snapshots: DataFrame) -> DataFrame:
     carried_over = F.col("seen_before") == F.col("previous_at")
     stayed = F.col("cheaper") + F.col("dearer") + F.col("same_price")
     return (
-        timeline.with_previous(collections, ["search_id"], previous_flights="flights")
+        with_previous(collections, ["search_id"], previous_flights="flights")
         .where(F.col("previous_at").isNotNull())
         .withColumns({name: F.when(carried_over, F.col(name)).otherwise(0) for name in moves})
         .select(

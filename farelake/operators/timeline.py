@@ -1,78 +1,51 @@
-"""Looking back and ahead along the collections of a search, a flight or a route."""
+"""Looking back and ahead along the collections of a search, a flight or a route.
+
+A series has one row per ``collected_at``. Where runs have times of their own, as backfilled ones do, it can grow
+with the data. So its hours are worked on apart, and only one summary row per hour meets in a single task.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.times import floor_to_minutes
-from farelake.operators.skew import join_summary
-
-# With up to this many collections in all, any one series is short enough for a single task.
-MAX_UNSPLIT_COLLECTIONS = 100_000
 
 Aggregate = Callable[[str], Column]
 
 
-@dataclass(frozen=True)
-class Timeline:
-    """Windows over series that have one row per ``collected_at``.
-
-    While runs are scheduled together there are few collections, and a plain window serves even the busiest
-    series. Where runs have times of their own, as backfilled ones do, a series can grow with the data, and is
-    ``split`` into hours that are worked on apart.
-    """
-
-    split: bool
-
-    @classmethod
-    def of(cls, snapshots: DataFrame) -> Timeline:
-        """The timeline that suits these snapshots, found by counting their collections."""
-        return cls(snapshots.agg(F.approx_count_distinct("collected_at")).first()[0] > MAX_UNSPLIT_COLLECTIONS)
+def with_previous(rows: DataFrame, series: Sequence[str], **sources: str) -> DataFrame:
+    """Add ``previous_at``, and under each name in ``sources`` that column's value at that time."""
+    values = {"previous_at": "collected_at", **sources}
+    packed = F.struct(*(F.col(source).alias(name) for name, source in values.items()))
+    return with_earlier(rows, series, "_previous", F.max, packed).select(*rows.columns, "_previous.*")
 
-    def with_previous(self, rows: DataFrame, series: Sequence[str], **sources: str) -> DataFrame:
-        """Add ``previous_at``, and under each name in ``sources`` that column's value at that time."""
-        values = {"previous_at": "collected_at", **sources}
-        packed = F.struct(*(F.col(source).alias(name) for name, source in values.items()))
-        return self.with_earlier(rows, series, "_previous", F.max, packed).select(*rows.columns, "_previous.*")
 
-    def with_earlier(
-        self, rows: DataFrame, series: Sequence[str], name: str, extreme: Aggregate, value: Column
-    ) -> DataFrame:
-        """Add the ``extreme``, such as ``F.min``, of ``value`` over the series' earlier rows."""
-        return self._sweep(rows.withColumn(name, value), series, name, extreme, F.asc_nulls_first)
+def with_earlier(rows: DataFrame, series: Sequence[str], name: str, extreme: Aggregate, value: Column) -> DataFrame:
+    """Add the ``extreme``, such as ``F.min``, of ``value`` over the series' earlier rows."""
+    return _sweep(rows.withColumn(name, value), series, name, extreme, F.asc_nulls_first)
 
-    def with_later(
-        self, rows: DataFrame, series: Sequence[str], name: str, extreme: Aggregate, value: Column
-    ) -> DataFrame:
-        """Add the ``extreme``, such as ``F.min``, of ``value`` over the series' later rows."""
-        return self._sweep(rows.withColumn(name, value), series, name, extreme, F.desc_nulls_first)
 
-    def with_length(self, rows: DataFrame, series: Sequence[str], name: str) -> DataFrame:
-        """Add the number of rows in each row's series."""
-        if self.split:
-            return join_summary(rows, rows.groupBy(*series).agg(F.count("*").alias(name)), series)
-        return rows.withColumn(name, F.count("*").over(Window.partitionBy(*series)))
+def with_later(rows: DataFrame, series: Sequence[str], name: str, extreme: Aggregate, value: Column) -> DataFrame:
+    """Add the ``extreme``, such as ``F.min``, of ``value`` over the series' later rows."""
+    return _sweep(rows.withColumn(name, value), series, name, extreme, F.desc_nulls_first)
 
-    def _sweep(
-        self, rows: DataFrame, series: Sequence[str], name: str, extreme: Aggregate, order: Callable[[str], Column]
-    ) -> DataFrame:
-        def so_far(part: Sequence[str], time: str) -> Column:
-            window = Window.partitionBy(*part).orderBy(order(time))
-            return extreme(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-        if not self.split:
-            return rows.withColumn(name, so_far(series, "collected_at"))
+def _sweep(
+    rows: DataFrame, series: Sequence[str], name: str, extreme: Aggregate, order: Callable[[str], Column]
+) -> DataFrame:
+    def so_far(part: Sequence[str], time: str) -> Column:
+        window = Window.partitionBy(*part).orderBy(order(time))
+        return extreme(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-        # Each hour opens with a row that stands in for all hours before it. Having no time, it sorts first.
-        hourly = rows.withColumn("_hour", floor_to_minutes(F.col("collected_at"), 60))
-        hours = hourly.groupBy(*series, "_hour").agg(extreme(name).alias(name))
-        return (
-            hourly.unionByName(hours.withColumn(name, so_far(series, "_hour")), allowMissingColumns=True)
-            .withColumn(name, so_far([*series, "_hour"], "collected_at"))
-            .where(F.col("collected_at").isNotNull())
-            .drop("_hour")
-        )
+    # Each hour opens with a row that stands in for all hours before it. Having no time, it sorts first.
+    hourly = rows.withColumn("_hour", floor_to_minutes(F.col("collected_at"), 60))
+    hours = hourly.groupBy(*series, "_hour").agg(extreme(name).alias(name))
+    return (
+        hourly.unionByName(hours.withColumn(name, so_far(series, "_hour")), allowMissingColumns=True)
+        .withColumn(name, so_far([*series, "_hour"], "collected_at"))
+        .where(F.col("collected_at").isNotNull())
+        .drop("_hour")
+    )

@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.money import mean_price
 from farelake.functions.times import floor_to_minutes
 from farelake.history import FareHistory
-from farelake.operators.timeline import Timeline
 from farelake.schemas import ROUTE
 
 SERIES = (*ROUTE, "departure_date")
@@ -37,9 +36,12 @@ def trend_points(totals: DataFrame) -> DataFrame:
 
 
 def chartable_trends(history: FareHistory, min_points: int = 2) -> DataFrame:
-    """The minute trend of every route and departure date that has enough points to draw a line."""
+    """The minute trend of every route and departure date that has enough points to draw a line.
+
+    A series has at most one point per minute, so the calendar bounds the window that counts them.
+    """
     points = trend_points(minute_totals(history))
-    counted = Timeline.of(history.snapshots).with_length(points, SERIES, "points")
+    counted = points.withColumn("points", F.count("*").over(Window.partitionBy(*SERIES)))
     return counted.where(F.col("points") >= min_points).drop("points")
 
 
