@@ -23,7 +23,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = operat
     """Running sums, or running maxima of non-negative numbers. Each pass doubles the distance that it looks back."""
 
     def widen(partial: Column, distance: Column) -> Column:
-        return F.transform(partial, lambda value, at: combine(value, F.coalesce(F.get(partial, at - distance), F.lit(0))))
+        return F.transform(
+            partial, lambda value, at: combine(value, F.coalesce(F.get(partial, at - distance), F.lit(0)))
+        )
 
     def scan(numbers: Column) -> Column:
         passes = F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int"))

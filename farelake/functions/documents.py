@@ -6,12 +6,18 @@ number, and one odd array element doesn't cost its neighbours.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.arrays import let, running
+
 _END_MARK = "end_of_document"
-# A fraction with eight digits after the point, or nine before it, may not survive being read as a double.
-_LONG_FRACTION = r"\.(?:[0-9]{8}|(?<=[0-9]{9}\.))"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Well below the thousand levels and thousand digits at which Spark's parser gives up.
+_MAX_DEPTH = 200
+_MAX_DIGITS = 200
 
 
 def evaluated_once(value: Column) -> Column:
@@ -27,8 +33,15 @@ def parse_document(text: Column) -> Column:
 
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed with a
     mark behind it, which is found in its place only if the text was exactly one value.
+
+    One freak value must not cost the rest of a document. If the parser refuses a long text, it is tried again with
+    its extreme numbers and nestings cut short. Of a repeated key the last value counts, which Spark offers only
+    as a setting of the session.
     """
-    return evaluated_once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":{{}}}}]'))))
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":{{}}}}]'))
+    second_try = F.when(F.octet_length(text) > _MAX_DIGITS, F.try_parse_json(_within_parser_limits(marked)))
+    return evaluated_once(F.coalesce(F.try_parse_json(marked), second_try))
 
 
 def document_get(document: Column, path: str, data_type: str) -> Column:
@@ -56,22 +69,39 @@ def array_elements(document: Column, path: str) -> Column:
     return document_get(document, path, "array<variant>")
 
 
-def array_text(text: Column, document: Column, path: str) -> Column:
-    """The array at ``path`` as JSON text.
+def array_text(text: Column, key: str) -> Column:
+    """The array that a valid JSON object has under ``key``, cut out of its text so that no digit changes."""
+    spelling = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
 
-    Copying it from the text is several times faster than printing the variant, but reads numbers as
-    doubles, so documents with very long fractions take the slow way.
-    """
-    exact = document_get(document, path, "string")
-    return F.when(text.rlike(_LONG_FRACTION), exact).otherwise(F.get_json_object(text, path))
+    def place(depth: Column, count: Column, opened: Column, closed: Column) -> Column:
+        return F.struct(depth.alias("depth"), count.alias("seen"), opened.alias("opened"), closed.alias("closed"))
 
+    def advance(at: Column, stretch: Column) -> Column:
+        depth, seen = at["depth"] + _step(stretch), at["seen"] + 1
+        opens = (at["depth"] == 1) & stretch.rlike(rf'(?:^|,)\s*+"{spelling}"\s*+:\s*+\[$')
+        closes = (depth == 1) & (at["closed"] < at["opened"])
+        opened, closed = F.when(opens, seen).otherwise(at["opened"]), F.when(closes, seen).otherwise(at["closed"])
+        return place(depth, seen, opened, closed)
 
-def copied_elements(text: Column, key: str) -> Column:
-    """A quick copy of each element of an object's array ``key``, which is faithful for objects only.
+    def cut(stretches: Column) -> Column:
+        def inside(end: Column) -> Column:
+            return F.array_join(F.slice(stretches, end["opened"] + 1, end["closed"] - end["opened"]), "")
 
-    It is null where a long fraction could lose digits.
-    """
-    return F.when(~text.rlike(_LONG_FRACTION), F.from_json(text, f"{key} array<string>")[key])
+        return F.concat(F.lit("["), F.aggregate(stretches, place(*[F.lit(0)] * 4), advance, inside))
+
+    return let(_stretches(text), cut)
+
+
+def element_texts(array: Column) -> Column:
+    """The elements of a valid, non-empty JSON array, each cut out of its text."""
+
+    def mark_commas(stretch: Column, depth_after: Column) -> Column:
+        # JSON never holds a raw control character, so one can mark the cuts.
+        marked = F.regexp_replace(stretch, rf'\G((?:[^",]++|{_STRING})*+),', "$1\x01")
+        return F.when(depth_after - _step(stretch) == 1, marked).otherwise(stretch)
+
+    inner = F.substr(_rewrite(array, mark_commas), F.lit(2), F.length(array) - 2)
+    return F.transform(F.split(inner, "\x01"), lambda element: F.btrim(element, F.lit(" \t\r\n")))
 
 
 def value_text(value: Column) -> Column:
@@ -90,3 +120,26 @@ def is_string(value: Column) -> Column:
 def string_value(value: Column) -> Column:
     """A string variant's content; null for any other."""
     return F.when(is_string(value), value_text(value))
+
+
+def _stretches(text: Column) -> Column:
+    """The text cut after every bracket or brace outside a string."""
+    return F.regexp_extract_all(text, F.lit(rf'\G(?:[^"\[\]{{}}]++|{_STRING})*+[\[\]{{}}]'), 0)
+
+
+def _step(stretch: Column) -> Column:
+    return F.when(stretch.endswith("{") | stretch.endswith("["), 1).otherwise(-1)
+
+
+def _rewrite(text: Column, change: Callable[[Column, Column], Column]) -> Column:
+    """The text with each stretch replaced by ``change(stretch, depth after it)``."""
+    changed = let(_stretches(text), lambda parts: F.zip_with(parts, running(F.transform(parts, _step)), change))
+    return F.array_join(changed, "")
+
+
+def _within_parser_limits(text: Column) -> Column:
+    def empty_if_too_deep(stretch: Column, depth_after: Column) -> Column:
+        shallow = depth_after - _step(stretch) <= _MAX_DEPTH
+        return F.when(shallow, stretch).when(depth_after == _MAX_DEPTH, F.right(stretch, F.lit(1)))
+
+    return F.regexp_replace(_rewrite(text, empty_if_too_deep), rf"({_STRING})|([0-9]{{{_MAX_DIGITS}}})[0-9]++", "$1$2")

@@ -8,14 +8,14 @@ from collections.abc import Callable, Iterator
 from types import NoneType
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from farelake.functions.documents import evaluated_once, string_value, value_text
+from farelake.functions.documents import string_value, value_text
 from farelake.functions.times import seconds_between, written_time
-from farelake.operators.offers import is_valid, read_offers
-from farelake.operators.responses import distinct_responses, raw_offers, read_answers
+from farelake.operators.offers import is_valid
+from farelake.operators.responses import distinct_responses, offer_values, read_answers
 from farelake.schemas import BIGINT, TEXT, TIME, columns
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", NoneType: "null"}
@@ -34,8 +34,9 @@ def offer_request_mismatches(responses: DataFrame) -> DataFrame:
         "other_currency": F.col("fare.currency") != F.col("currency"),
         "unwanted_stops": F.col("non_stop") & (F.col("fare.stops") > 0),
     }
-    counts = [F.count_if(test).alias(name) for name, test in differences.items()]
-    offers = read_offers(raw_offers(responses)).where(is_valid())
+    tests = [test.alias(name) for name, test in differences.items()]
+    offers = offer_values(responses, "origin", "destination", *tests, where=is_valid())
+    counts = [F.count_if(name).alias(name) for name in differences]
     return offers.groupBy("origin", "destination").agg(F.count("*").alias("offers"), *counts)
 
 
@@ -44,22 +45,24 @@ def offer_layovers(responses: DataFrame) -> DataFrame:
 
     All itineraries count, not just the first.
     """
-    inbound, onward = F.get("segments", F.col("stop") - 1), F.get("segments", "stop")
-    landing, take_off = value_text(inbound["arrival"]["at"]), value_text(onward["departure"]["at"])
-    layover = F.struct(
-        string_value(inbound["arrival"]["iataCode"]).alias("airport"),
-        string_value(onward["departure"]["iataCode"]).alias("onward_airport"),
-        (seconds_between(written_time(landing), written_time(take_off)).cast("double") / 60).alias("minutes"),
-        (string_value(inbound["carrierCode"]) != string_value(onward["carrierCode"])).alias("changes_carrier"),
-    )
+
+    def layover(inbound: Column, onward: Column) -> Column:
+        landing, take_off = value_text(inbound["arrival"]["at"]), value_text(onward["departure"]["at"])
+        return F.struct(
+            string_value(inbound["arrival"]["iataCode"]).alias("airport"),
+            string_value(onward["departure"]["iataCode"]).alias("onward_airport"),
+            (seconds_between(written_time(landing), written_time(take_off)).cast("double") / 60).alias("minutes"),
+            (string_value(inbound["carrierCode"]) != string_value(onward["carrierCode"])).alias("changes_carrier"),
+        )
+
+    def between(segments: Column) -> Column:
+        stops = F.greatest(F.array_size(segments) - 1, F.lit(0))
+        return F.zip_with(F.slice(segments, 1, stops), F.slice(segments, 2, stops), layover)
+
+    layovers = F.flatten(F.array_compact(F.transform("itineraries.segments", between)))
     return (
-        read_offers(raw_offers(responses))
-        .where(is_valid())
-        .select(F.explode("itineraries.segments").alias("segments"))
-        .where(F.array_size("segments") > 1)
-        .withColumn("stop", F.explode(F.sequence(F.lit(1), F.array_size("segments") - 1)))
-        .withColumn("layover", evaluated_once(layover))
-        .select("layover.*")
+        offer_values(responses, layovers.alias("layovers"), where=is_valid())
+        .select(F.inline("layovers"))
         .where((F.col("airport") == F.col("onward_airport")) & (F.col("minutes") >= 0))
         .groupBy("airport")
         .agg(
@@ -75,7 +78,8 @@ def offer_layovers(responses: DataFrame) -> DataFrame:
 def offer_field_profile(responses: DataFrame) -> DataFrame:
     """Every path and JSON type found in raw offers, at any depth, with how often and when it was seen.
 
-    A path that starts or stops appearing shows that the service changed its format.
+    A path that starts or stops appearing shows that the service changed its format. An answer nested too deeply
+    even for Python counts as one ``unreadable`` offer.
     """
     answers = read_answers(distinct_responses(responses)).where(F.col("offer_count") > 0)
     tallies = answers.select("collected_at", "content").mapInArrow(_path_counter(), _TALLY)
@@ -100,17 +104,23 @@ def _path_counter() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
                 values += [(f"{path}[]", element) for element in value]
         return [(path, type(value)) for path, value in values]
 
+    def offers_in(content: str) -> list[object]:
+        try:
+            return json.loads(content, parse_int=float)
+        except (RecursionError, ValueError):
+            return [...]
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             occurrences, offers = defaultdict(Counter), defaultdict(Counter)
             for time, content in zip(batch["collected_at"].to_pylist(), batch["content"].to_pylist()):
-                for found in map(values_in, json.loads(content, parse_int=float)):
+                for found in map(values_in, offers_in(content)):
                     occurrences[time].update(found)
                     offers[time].update(set(found))
             rows = [
-                (time, path.encode(errors="replace"), _JSON_TYPES[kind], count, offers[time][path, kind])
+                (time, path.encode(errors="replace"), _JSON_TYPES.get(kind, "unreadable"), n, offers[time][path, kind])
                 for time, counts in occurrences.items()
-                for (path, kind), count in counts.items()
+                for (path, kind), n in counts.items()
             ]
             if rows:
                 yield pa.record_batch(list(zip(*rows)), schema=to_arrow_schema(_TALLY))

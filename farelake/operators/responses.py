@@ -5,20 +5,21 @@ A response can be delivered more than once. Copies share ``run_id`` and ``plan_p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.documents import (
     array_elements,
     array_length,
     array_text,
-    copied_elements,
+    element_texts,
     is_object,
     parse_document,
 )
 from farelake.functions.times import floor_to_minutes
 from farelake.operators.offers import is_valid, read_offers, rejected_text
 from farelake.schemas import RESPONSE_KEY
+from farelake.sources.scratch import materialize
 
 OFFER_KEY = (*RESPONSE_KEY, "offer_pos")
 UNREADABLE = "unreadable response"
@@ -29,8 +30,15 @@ _TRIP = ("origin", "destination", "departure_date")
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each response once. Copies collapse within each task before they are shuffled, let alone parsed."""
-    return responses.dropDuplicates(list(RESPONSE_KEY))
+    """Each response once, for jobs that keep the raw text. Others parse first and drop copies among narrow rows.
+
+    Repeated keys are found from the two key columns and written out. As long as Spark finds them few enough to
+    broadcast, only the responses that have a copy are shuffled.
+    """
+    key = list(RESPONSE_KEY)
+    repeated = materialize(responses.groupBy(*key).count().where(F.col("count") > 1).select(*key))
+    with_copies = responses.join(repeated, key, "left_semi")
+    return responses.join(repeated, key, "left_anti").union(with_copies.dropDuplicates(key))
 
 
 def read_answers(responses: DataFrame) -> DataFrame:
@@ -39,16 +47,20 @@ def read_answers(responses: DataFrame) -> DataFrame:
     ``failure`` says why the search failed: its error, or a body that is no JSON object. ``offer_count`` is
     the number of its offers, 0 after a failure, and ``content`` is their JSON array if there are any.
     """
-    document = F.col("document")
-    count = F.when(F.col("error").isNull(), array_length(document, _OFFERS_PATH))
-    content = F.when(F.col("offer_count") > 0, array_text(F.col("body"), document, _OFFERS_PATH))
-    return (
-        responses.withColumn("document", parse_document(F.col("body")))
-        .withColumn("failure", F.coalesce("error", F.when(~is_object(document), UNREADABLE)))
-        .withColumn("offer_count", F.coalesce(count, F.lit(0)))
-        .withColumn("content", content)
-        .drop("body", "error", "document")
-    )
+    return _judged(responses).drop("document")
+
+
+def read_answers_and_offers(responses: DataFrame) -> DataFrame:
+    """The rows of :func:`with_offers` for the responses' answers, from a single parse of each body."""
+    return _spread_over_offers(_judged(responses), _OFFERS_PATH)
+
+
+def with_offers(answers: DataFrame) -> DataFrame:
+    """Each answer once per offer, with its ``offer_pos``, ``fare``, ``reject_reason`` and the rejected ``offer``.
+
+    The row at position 0 stands for the answer itself. It alone has the ``content``, and exists even without offers.
+    """
+    return _spread_over_offers(answers.withColumn("document", parse_document(F.col("content"))), "$")
 
 
 def search_outcomes(responses: DataFrame) -> DataFrame:
@@ -68,45 +80,38 @@ def failure_windows(outcomes: DataFrame, minutes: int = 10) -> DataFrame:
     return windows.agg(F.count("*").alias("searches"), *counts)
 
 
-def raw_offers(responses: DataFrame) -> DataFrame:
-    """One row per raw ``offer``, as a variant, of every response without an error."""
-    offers = F.posexplode(array_elements(F.col("document"), _OFFERS_PATH)).alias("offer_pos", "offer")
-    return _parsed(responses).select("*", offers).drop("body", "error", "document")
+def offer_values(responses: DataFrame, *values: str | Column, where: Column | None = None) -> DataFrame:
+    """The key and some ``values`` of :func:`read_offers` for every offer of the responses without an error.
+
+    Bodies are parsed where they are read. Copies are dropped afterwards, so only these values are shuffled.
+    """
+    parsed = responses.where(F.col("error").isNull()).withColumn("document", parse_document(F.col("body")))
+    elements = F.posexplode(array_elements(F.col("document"), _OFFERS_PATH)).alias("offer_pos", "offer")
+    offers = read_offers(parsed.select("*", elements))
+    return (offers if where is None else offers.where(where)).select(*OFFER_KEY, *values).distinct()
 
 
 def response_offers(responses: DataFrame) -> DataFrame:
-    """Every raw offer as JSON text, with its place in the response and the request it answers."""
-    offer = F.col("element.offer")
-    elements = F.arrays_zip(
-        array_elements(F.col("document"), _OFFERS_PATH).alias("offer"),
-        F.coalesce(copied_elements(F.col("body"), _OFFERS_KEY), F.array()).alias("copy"),
-    )
-    # Printing a variant is slow, so it is left to the few elements that have no faithful copy.
-    text = F.coalesce(F.when(F.col("is_object"), F.col("element.copy")), F.to_json(offer))
-    return (
-        _parsed(responses)
-        .select("*", F.posexplode(elements).alias("offer_pos", "element"))
-        .withColumn("is_object", F.try_variant_get(offer, "$", "struct<>").isNotNull())
-        .select(*OFFER_KEY, *_TRIP, "collected_at", "is_object", text.alias("offer"))
-    )
+    """Every raw offer as the JSON text that was received, with its place in the response and the request it answers."""
+    answers = read_answers(distinct_responses(responses)).where(F.col("offer_count") > 0)
+    offers = answers.select("*", F.posexplode_outer(element_texts(F.col("content"))).alias("offer_pos", "offer"))
+    return offers.select(*OFFER_KEY, *_TRIP, "collected_at", F.col("offer").startswith("{").alias("is_object"), "offer")
 
 
 def normalize_offers(responses: DataFrame) -> DataFrame:
     """Every valid offer as a flat, typed row."""
-    valid = read_offers(raw_offers(responses)).where(is_valid())
-    return valid.select(*OFFER_KEY, "fare.*", "collected_at")
+    return offer_values(responses, "fare.*", "collected_at", where=is_valid())
 
 
 def rejected_offers(responses: DataFrame) -> DataFrame:
     """Every malformed offer with its JSON and the reason for rejecting it."""
-    rejected = read_offers(raw_offers(responses)).where(~is_valid())
-    return rejected.select(*OFFER_KEY, "reject_reason", rejected_text().alias("offer"), "collected_at")
+    return offer_values(responses, "reject_reason", rejected_text().alias("offer"), "collected_at", where=~is_valid())
 
 
 def search_row_counts(responses: DataFrame) -> DataFrame:
     """The numbers of offers, valid rows and rejects of every search that has offers."""
     return (
-        read_offers(raw_offers(responses))
+        offer_values(responses, *_TRIP, "reject_reason")
         .groupBy(*RESPONSE_KEY, *_TRIP)
         .agg(
             F.count("*").alias("offer_count"),
@@ -116,6 +121,21 @@ def search_row_counts(responses: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(responses: DataFrame) -> DataFrame:
-    answered = distinct_responses(responses.where(F.col("error").isNull()))
-    return answered.withColumn("document", parse_document(F.col("body")))
+def _judged(responses: DataFrame) -> DataFrame:
+    document = F.col("document")
+    count = F.when(F.col("error").isNull(), array_length(document, _OFFERS_PATH))
+    return (
+        responses.withColumn("document", parse_document(F.col("body")))
+        .withColumn("failure", F.coalesce("error", F.when(~is_object(document), UNREADABLE)))
+        .withColumn("offer_count", F.coalesce(count, F.lit(0)))
+        .withColumn("content", F.when(F.col("offer_count") > 0, array_text(F.col("body"), _OFFERS_KEY)))
+        .drop("body", "error")
+    )
+
+
+def _spread_over_offers(answers: DataFrame, path: str) -> DataFrame:
+    elements = F.when(F.col("offer_count") > 0, array_elements(F.col("document"), path)).otherwise(F.array())
+    paired = F.arrays_zip(elements.alias("offer"), F.array("content").alias("content"))
+    rest = answers.drop("document", "content").columns
+    rows = answers.select(*rest, F.posexplode(paired).alias("offer_pos", "pair")).select(*rest, "offer_pos", "pair.*")
+    return read_offers(rows).withColumn("offer", rejected_text()).drop("itineraries")

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from farelake.jobs.fetch import quarantine_offers
+from farelake.jobs.ingest import ingest
 from farelake.operators import responses
 from farelake.operators.offer_details import offer_field_profile, offer_layovers
 from tests.awkward import NOT_JSON
@@ -76,6 +77,44 @@ def test_an_error_outranks_a_good_body(spark):
     assert responses.response_offers(failed).isEmpty()
 
 
+def test_raw_text_is_kept_exactly(spark):
+    elements = [
+        *("1e400", "1e-400", "12345678901234567891e-2", "7" * 50, "0.12345678901234567890123", "null", "[[1], 2]"),
+        *(r'"é\n,]\\"', r'{"data": [1, 2],  "\"}": {}}'),
+    ]
+    array = "[ " + " ,\n".join(elements) + "]"
+    bodies = [
+        f'{{"data":{array}}}',
+        f' {{"meta": {{"data": [0]}}, "note": "\\"data\\": [", "d\\u0061ta" : {array}, "more": [[3]]}}\n',
+        f'{{"data": [0], "data": {array}}}',
+    ]
+    rows = landed(spark, *(response(1, place, body=body) for place, body in enumerate(bodies)))
+    assert column_of(responses.read_answers(rows), "content") == [array] * len(bodies)
+    assert [
+        text for *_, text in rows_of(responses.response_offers(rows), "plan_pos", "offer_pos", "offer")
+    ] == elements * 3
+
+
+def test_a_freak_offer_costs_neither_its_neighbour_nor_its_run(spark, store):
+    good, long_number, deep = json.dumps(offer()), "9" * 1100, "[" * 1100 + "]" * 1100
+    freaks = [
+        long_number,
+        deep,
+        good.replace('"412.30"', long_number),
+        f'{{"id": 1, "id": 2, "fee": 0.{long_number}, "tree": {deep}, {good[1:]}',
+    ]
+    rows = [response(1, place, body=f'{{"data": [{freak}, {good}]}}') for place, freak in enumerate(freaks)]
+    assert rows_of(ingest(landed(spark, *rows), store).runs, "status", "rows_written") == [("success", 5)]
+    assert rows_of(store.rejected_offers.read(), "plan_pos", "reject_reason") == [
+        (0, "structure"),
+        (1, "structure"),
+        (2, "price"),
+    ]
+    assert [text for _, text in rows_of(store.raw_archive.read(), "plan_pos", "content")] == [
+        f"[{f}, {good}]" for f in freaks
+    ]
+
+
 @pytest.mark.parametrize("array", ['[0.12345678901234567890123, "\\u00e9\\n"]', "[[1]]", "[null]", '["a", 1.5e3]'])
 def test_content_keeps_every_value(spark, array):
     answers = responses.read_answers(landed(spark, response(1, 0, body=f'{{"data": {array}}}')))
