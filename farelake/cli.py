@@ -14,8 +14,8 @@ from farelake.functions.times import utc_now
 from farelake.jobs import maintenance, training
 from farelake.jobs.alerts import check_alerts
 from farelake.jobs.archive import backfill_archive, reprocess_archive
-from farelake.jobs.cycle import run_cycle
-from farelake.jobs.dashboard import refresh_dashboard, refresh_route_pages
+from farelake.jobs.cycle import run_cycle, store_fetched
+from farelake.jobs.dashboard import publish_watchlist_reports, refresh_dashboard, refresh_route_pages
 from farelake.jobs.fetch import fetch_and_archive
 from farelake.jobs.ingest import ingest
 from farelake.jobs.loading import set_up_store
@@ -26,10 +26,10 @@ from farelake.operators.sketches import approx_distinct_flights
 from farelake.plans.catalog import all_plans
 from farelake.schemas import DAY
 from farelake.session import build_session
-from farelake.sources.inputs import InputTables, read_table, stream_table
+from farelake.sources.inputs import InputTables, read_parquet, read_table, stream_table
 from farelake.sources.published import Publication
-from farelake.sources.store import FareStore
-from farelake.sources.text_files import read_archive_folder, read_watchlist_files, stream_archive_folder
+from farelake.sources.store import LAYOUTS, FareStore
+from farelake.sources.text_files import read_archive_folder, read_watchlist_files
 from farelake.streaming.archive import LiveArchiveOffers
 from farelake.streaming.prices import LiveFareAlerts, LiveLatestFares, LivePriceMoves, LivePriceTrend
 from farelake.streaming.responses import LiveSearchFailures, stream_ingest
@@ -84,6 +84,12 @@ def _fetch(spark: SparkSession, store: str, watchlists: str, feed: str, now: dat
     _show(entries.agg(F.count("*").alias("entries"), F.sum("offer_count").alias("offers")))
 
 
+def _load(spark: SparkSession, store: str) -> None:
+    """Store what fetch has archived, under its own settings and run times."""
+    opened = FareStore(spark, store)
+    _show_runs(store_fetched(opened.raw_archive.read(), opened).runs)
+
+
 def _ingest(spark: SparkSession, store: str, responses: str) -> int:
     """Ingest landed responses. Exits with 1 if a run failed."""
     report = ingest(read_table(spark, "search_responses", responses), FareStore(spark, store))
@@ -125,6 +131,12 @@ def _dashboard(spark: SparkSession, store: str, output: str) -> None:
     refresh_route_pages(history, Publication(spark, f"{output}/routes"))
 
 
+def _watchlist_reports(spark: SparkSession, store: str, watchlists: str, thresholds: str, output: str) -> None:
+    """Publish each watchlist's best offers, price moves and fare tables."""
+    inputs = _watchlists(spark, watchlists), read_table(spark, "alert_thresholds", thresholds)
+    _show(publish_watchlist_reports(*inputs, FareStore(spark, store).history(), Publication(spark, output)))
+
+
 def _normalize(spark: SparkSession, archive: str, output: str | None = None, now: datetime | None = None) -> None:
     """Normalize the whole archive into OUTPUT, or without one show the offers of its last file."""
     files, now = _archive(spark, archive), now or utc_now()
@@ -135,8 +147,15 @@ def _normalize(spark: SparkSession, archive: str, output: str | None = None, now
 
 
 def _backfill(spark: SparkSession, store: str, archive: str) -> None:
-    """Load archived files into the price history."""
-    _show(backfill_archive(_archive(spark, archive), FareStore(spark, store)))
+    """Load archived files into the price history, under their own settings if the archive kept those."""
+    opened = FareStore(spark, store)
+    if archive.endswith(".parquet"):
+        entries = read_parquet(spark, LAYOUTS["raw_archive"].schema, archive)
+        _show_runs(store_fetched(entries.where(F.col("collected_at").isNotNull()), opened).runs)
+        files = entries.where(F.col("collected_at").isNull()).select("file_name", "content")
+    else:
+        files = read_archive_folder(spark, archive)
+    _show(backfill_archive(files, opened))
 
 
 def _check(spark: SparkSession, store: str) -> int:
@@ -187,7 +206,7 @@ def _report(
     """Run a ready-made query, and show its first rows or write them all to a new folder."""
     plan = all_plans()[name]
     defaults = {key: parameter.default for key, parameter in list(inspect.signature(plan).parameters.items())[2:]}
-    arguments = {}
+    arguments = {"now": utc_now()} if "now" in defaults else {}
     for key, _, text in (argument.partition("=") for argument in using):
         if key not in defaults:
             raise SystemExit(f"{name} takes {', '.join(defaults) or 'no arguments'}, not {key}.")
@@ -214,7 +233,7 @@ def _stream_failures(spark: SparkSession, landing: str, output: str, every: str
 
 def _stream_archive(spark: SparkSession, landing: str, output: str, every: str | None = None) -> None:
     """Normalize JSON files as they appear."""
-    LiveArchiveOffers(spark, output).start(stream_archive_folder(spark, landing), every).awaitTermination()
+    LiveArchiveOffers(spark, output).start_on_folder(landing, every).awaitTermination()
 
 
 def _stream_prices(spark: SparkSession, store: str, thresholds: str, output: str, every: str | None = None) -> None:
@@ -237,10 +256,12 @@ def _stream_prices(spark: SparkSession, store: str, thresholds: str, output: str
 COMMANDS = {
     "setup": _setup,
     "fetch": _fetch,
+    "load": _load,
     "ingest": _ingest,
     "cycle": _cycle,
     "alerts": _alerts,
     "dashboard": _dashboard,
+    "watchlist-reports": _watchlist_reports,
     "normalize": _normalize,
     "backfill": _backfill,
     "check": _check,

@@ -39,6 +39,8 @@ def backfill_archive(files: DataFrame, store: FareStore) -> DataFrame:
     A name says nothing about settings, so each file is filed under a search with the default ones. Files
     that can't be used are set aside with their problem, and loading a file again adds nothing. Returns what
     was added per route and departure date.
+
+    Entries of the store's own archive are skipped. They have real settings, under which ``store_fetched`` loads them.
     """
     problem = (
         F.when(F.col("fetched_at").isNull(), "name")
@@ -47,7 +49,7 @@ def backfill_archive(files: DataFrame, store: FareStore) -> DataFrame:
     )
     settings = {name: F.lit(value) for name, value in DEFAULT_SETTINGS.items()}
     with Scratch(store.spark) as scratch:
-        judged = describe_files(files).withColumn("problem", problem)
+        judged = describe_files(store.raw_archive.missing(files, ["file_name"])).withColumn("problem", problem)
         described, load = in_parallel(store.spark, lambda: scratch.table(judged), lambda: Load(store))
         unusable = described.where(F.col("problem").isNotNull())
         usable = described.where(F.col("problem").isNull())
@@ -68,7 +70,7 @@ def backfill_archive(files: DataFrame, store: FareStore) -> DataFrame:
             lambda: (load.upsert_routes(usable), load.upsert_search_configs(usable)),
             lambda: store.unusable_files.append_missing(unusable, ["file_name"]),
         )
-        snapshots = load.append_snapshots(offers, FILE_OFFER_KEY, days, many_days=True)
+        snapshots = load.append_snapshots(offers, FILE_OFFER_KEY, days)
         return materialize(_backfill_report(store, usable, routes, configs, snapshots))
 
 

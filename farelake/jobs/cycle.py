@@ -1,4 +1,4 @@
-"""One full monitoring cycle: search, ingest and alert."""
+"""Runs that start from watchlists: a full cycle of search, ingest and alerts, or the storing of an earlier fetch."""
 
 from __future__ import annotations
 
@@ -15,12 +15,15 @@ from farelake.jobs.fetch import fetch_answers
 from farelake.jobs.ingest import IngestBatch, IngestReport
 from farelake.operators.alerts import ALERT_KEY, CHANNELS, fare_alerts
 from farelake.operators.fares import cheapest_by_route, merge_cheapest
+from farelake.operators.responses import with_offers
 from farelake.operators.search import search_plan
 from farelake.operators.skew import with_new_ids
 from farelake.parallel import in_parallel
 from farelake.sources.scratch import Scratch, materialize
 from farelake.sources.store import FareStore
-from farelake.sources.tables import collected_at
+from farelake.sources.tables import collected_at, collected_with
+
+_RUN = ["watchlist_id", "started_at"]
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,8 @@ def run_cycle(
     Repeating a cycle with the same ``now`` completes it and adds nothing twice. The old history is read
     once, while the new offers are being stored.
     """
-    old_lows = cheapest_by_route(store.history())
+    this_cycle = collected_at(now) & (F.col("run_id") < 0)
+    old_lows = cheapest_by_route(store.history().where(~this_cycle.eqNullSafe(True)))
     before, ingested = in_parallel(
         store.spark, lambda: materialize(old_lows), lambda: collect_fares(watchlists, feed, store, now)
     )
@@ -59,28 +63,48 @@ def run_cycle(
 
 def collect_fares(watchlists: DataFrame, feed: DataFrame, store: FareStore, now: datetime) -> IngestReport:
     """Search and ingest every watchlist that hasn't finished its run of the time ``now``."""
+    if repeated := watchlists.groupBy("watchlist_id").count().where(F.col("count") > 1).first():
+        raise ValueError(f"Several watchlists have the id {repeated.watchlist_id}.")
+    wanted = watchlists.select("watchlist_id", time_literal(now).alias("started_at"))
     with Scratch(store.spark) as scratch:
         runs, plan = in_parallel(
-            store.spark, lambda: _open_runs(watchlists, store, now), lambda: scratch.table(search_plan(watchlists))
+            store.spark, lambda: _open_runs(wanted, store), lambda: scratch.table(search_plan(watchlists))
         )
         answers = fetch_answers(plan.join(runs, "watchlist_id"), feed, now)
-        batch = IngestBatch(store, scratch, answers, collected_at(now))
-        batch.store_offers()
-        return batch.log_runs(runs, now)
+        return IngestBatch(store, scratch, with_offers(answers), collected_at(now)).commit(runs, now)
+
+
+def store_fetched(entries: DataFrame, store: FareStore, now: datetime | None = None) -> IngestReport:
+    """Load what the fetch stage archived into the history, under each entry's own settings and run time.
 
+    A run is a watchlist at one time. Those that a load, a cycle or an ingest has stored are skipped, and entries that
+    already carry a ``run_id`` are left to the job that wrote them.
+    """
+    entries = entries.withColumn("started_at", F.col("collected_at"))
+    fetched = entries.where(F.col("run_id").isNull()).drop("run_id")
+    ingested = store.raw_archive.read().join(store.ingest_runs.read().select("run_id"), "run_id", "left_semi")
+    ingested = ingested.select("watchlist_id", F.col("collected_at").alias("started_at"))
+    with Scratch(store.spark) as scratch:
+        wanted = scratch.table(fetched.select(*_RUN).distinct().join(ingested, _RUN, "left_anti"))
+        runs = scratch.table(_open_runs(wanted, store))
+        if runs.isEmpty():
+            return IngestReport(store.ingest_runs.empty())
+        answers = fetched.join(runs, _RUN).withColumn("failure", F.lit(None).cast("string"))
+        days = collected_with(runs.withColumnRenamed("started_at", "collected_at"))
+        return IngestBatch(store, scratch, with_offers(answers), days, archived=True).commit(runs, now)
 
-def _open_runs(watchlists: DataFrame, store: FareStore, now: datetime) -> DataFrame:
-    """Register one run per watchlist, once, and return those that have no audit row yet.
+
+def _open_runs(wanted: DataFrame, store: FareStore) -> DataFrame:
+    """Register a run for each ``watchlist_id`` and ``started_at``, once, and return those without an audit row.
 
     Landed responses bring their own run ids, which count upwards. These count downwards from -1, so a cycle
     never takes the id of a run that is still on its way.
     """
-    this_cycle = F.col("started_at") == time_literal(now)
     registry = store.watchlist_runs
-    wanted = watchlists.select("watchlist_id", time_literal(now).alias("started_at"))
-    unregistered = registry.missing(wanted, ["watchlist_id"], this_cycle)
-    taken = registry.read().select("run_id").union(store.ingest_runs.read().select("run_id"))
-    lowest = taken.where(F.col("run_id") < 0).agg(F.min("run_id")).first()[0] or 0
-    numbered = with_new_ids(unregistered, "run_id", ["watchlist_id"], above=-lowest)
-    registry.append(numbered.withColumn("run_id", -F.col("run_id")))
-    return store.ingest_runs.missing(registry.read().where(this_cycle), ["run_id"], this_cycle)
+    unregistered = registry.missing(wanted, _RUN)
+    if not unregistered.isEmpty():
+        taken = registry.read().select("run_id").union(store.ingest_runs.read().select("run_id"))
+        lowest = taken.where(F.col("run_id") < 0).agg(F.min("run_id")).first()[0] or 0
+        numbered = with_new_ids(unregistered, "run_id", _RUN, above=-lowest)
+        registry.append(numbered.withColumn("run_id", -F.col("run_id")))
+    return store.ingest_runs.missing(registry.read().join(wanted, _RUN, "left_semi"), ["run_id"], F.col("run_id") < 0)

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from farelake.history import FareHistory
 from farelake.operators import dashboard
 from farelake.operators.fares import OFFER_SUMMARY
+from farelake.operators.search import search_plan
+from farelake.operators.watchlists import watchlist_report
 from farelake.parallel import in_parallel
 from farelake.schemas import ROUTE
 from farelake.sources.published import Publication
+from farelake.sources.scratch import Scratch
 
 
 def refresh_dashboard(history: FareHistory, output: Publication) -> DataFrame:
@@ -28,12 +31,12 @@ def refresh_dashboard(history: FareHistory, output: Publication) -> DataFrame:
 def refresh_route_pages(history: FareHistory, output: Publication) -> DataFrame:
     """Replace the tables behind the route page, and return the trend points.
 
-    They are ``route_options``, ``departure_dates``, ``route_fares`` over all dates, and ``trends`` for each
-    route's first date.
+    They are ``route_options``, ``departure_dates``, ``route_fares`` over all dates under their headings, and
+    ``trends`` for each route's first date.
     """
     fares = history.latest().fares().select(*ROUTE, "departure_date", *OFFER_SUMMARY)
     with output.new_version() as version:
-        latest = version.write("route_fares", fares.sortWithinPartitions(*ROUTE, F.asc_nulls_last("price_total")))
+        latest = dashboard.without_headings(version.write("route_fares", _fare_tables(fares)))
 
         def write_trends() -> DataFrame:
             dates = version.write("departure_dates", dashboard.departure_date_options(latest))
@@ -43,3 +46,23 @@ def refresh_route_pages(history: FareHistory, output: Publication) -> DataFrame:
             output.spark, write_trends, lambda: version.write("route_options", dashboard.route_options(latest))
         )
         return trends
+
+
+def publish_watchlist_reports(
+    watchlists: DataFrame, thresholds: DataFrame, history: FareHistory, output: Publication
+) -> DataFrame:
+    """Replace the owners' ``report`` and the ``route_fares`` of the watched routes, and return the report."""
+    with Scratch(output.spark) as scratch, output.new_version() as version:
+        plan = scratch.table(search_plan(watchlists))
+        watched = plan.select("origin", "destination").distinct().toDF(*ROUTE)
+        fares = history.latest().fares().join(watched, list(ROUTE), "left_semi").select(*ROUTE, *OFFER_SUMMARY)
+        report, _ = in_parallel(
+            output.spark,
+            lambda: version.write("report", watchlist_report(plan, history, thresholds)),
+            lambda: version.write("route_fares", _fare_tables(fares)),
+        )
+        return report
+
+
+def _fare_tables(fares: DataFrame) -> DataFrame:
+    return fares.sortWithinPartitions(*ROUTE, F.asc_nulls_last("price_total")).withColumnsRenamed(dashboard.HEADINGS)

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from farelake.functions.times import time_literal, utc_now
 from farelake.jobs.loading import Load
-from farelake.operators.archive import archive_entries, archived_offers
-from farelake.operators.ingest import first_failures, run_audit, run_starts, storable_answers
-from farelake.operators.offers import is_valid, read_offers, rejected_text
-from farelake.operators.responses import OFFER_KEY, distinct_responses, read_answers
+from farelake.operators.archive import archive_entries
+from farelake.operators.ingest import first_failures, outstanding_requests, run_audit, run_starts, storable_answers
+from farelake.operators.offers import is_valid
+from farelake.operators.responses import OFFER_KEY, distinct_responses, read_answers, read_answers_and_offers
 from farelake.parallel import in_parallel
 from farelake.schemas import REQUEST, RESPONSE_KEY
 from farelake.sources.scratch import Scratch, materialize
@@ -41,16 +41,20 @@ class IngestReport:
 
 
 class IngestBatch:
-    """The answers of whole runs that the store hasn't logged, parsed once into scratch tables.
+    """The answers of whole runs that the store hasn't logged, given as rows of ``with_offers``.
 
+    They are staged once, the raw text beside the typed offers, so every step but archiving reads narrow columns.
     ``within`` selects the part of the store in which an earlier attempt at these runs would have left rows.
+    Answers that come out of the archive are ``archived`` already.
     """
 
-    def __init__(self, store: FareStore, scratch: Scratch, answers: DataFrame, within: Column):
+    def __init__(self, store: FareStore, scratch: Scratch, rows: DataFrame, within: Column, archived: bool = False):
         self.store = store
         self.within = within
-        self.answers, self._load = in_parallel(store.spark, lambda: scratch.table(answers), lambda: Load(store))
+        self._rows, self._load = in_parallel(store.spark, lambda: scratch.table(rows), lambda: Load(store))
+        self.answers = self._rows.where(F.col("offer_pos") == 0)
         self._scratch = scratch
+        self._archived = archived
 
     @cached_property
     def failures(self) -> DataFrame:
@@ -65,10 +69,25 @@ class IngestBatch:
     @cached_property
     def offers(self) -> DataFrame:
         """The valid and the rejected offers of the answers that are kept."""
-        offers = read_offers(archived_offers(self.storable)).withColumn("offer", rejected_text())
-        return self._scratch.table(
-            offers.select(*OFFER_KEY, *REQUEST, "collected_at", "fare", "reject_reason", "offer")
-        )
+        kept = (*OFFER_KEY, *REQUEST, "collected_at", "fare", "reject_reason", "offer")
+        return self._scratch.table(storable_answers(self._rows, self.failures).select(*kept))
+
+    def commit(self, runs: DataFrame, now: datetime | None = None) -> IngestReport:
+        """Store the batch, mark ``runs`` as done, and record the attempt.
+
+        If a write fails, its error is recorded for each run and then raised. The runs stay pending.
+        """
+        attempts, attempted_at = self.store.ingest_attempts, time_literal(now or utc_now())
+        try:
+            self.store_offers()
+            report = self.log_runs(runs, now)
+        except Exception as failure:
+            outcome = {"status": "error", "rows_written": 0, "still_pending": True, "write_error": _text_of(failure)}
+            outcome = {name: F.lit(value) for name, value in outcome.items()}
+            attempts.append(runs.withColumns({**outcome, "attempted_at": attempted_at}))
+            raise
+        attempts.append(report.runs.withColumns({"still_pending": F.lit(False), "attempted_at": attempted_at}))
+        return report
 
     def store_offers(self) -> DataFrame:
         """Write everything but the audit rows, and return the snapshots added.
@@ -76,12 +95,13 @@ class IngestBatch:
         Routes and searches are added even where all their offers are malformed.
         """
         store, load, storable = self.store, self._load, self.storable
-        in_parallel(
-            store.spark,
-            lambda: store.raw_archive.append_missing(archive_entries(storable), RESPONSE_KEY, self.within),
+        steps = [
             lambda: store.rejected_offers.append_missing(self.offers.where(~is_valid()), OFFER_KEY, self.within),
             lambda: (load.upsert_routes(storable), load.upsert_search_configs(storable)),
-        )
+        ]
+        if not self._archived:
+            steps.append(lambda: store.raw_archive.append_missing(archive_entries(storable), RESPONSE_KEY, self.within))
+        in_parallel(store.spark, *steps)
         return load.append_snapshots(self.offers, OFFER_KEY, self.within)
 
     def log_runs(self, runs: DataFrame, now: datetime | None = None) -> IngestReport:
@@ -93,40 +113,54 @@ class IngestBatch:
 
 def pending_requests(responses: DataFrame, store: FareStore) -> DataFrame:
     """The requests whose answers an ingest would store, found without copying or shuffling any offer."""
-    outcomes = read_answers(responses).select(*RESPONSE_KEY, *REQUEST, "failure", "offer_count")
-    pending = materialize(store.ingest_runs.missing(outcomes, ["run_id"]))
+    pending = _pending_outcomes(responses, store)
     return storable_answers(pending, first_failures(pending))
 
 
+def retry_plan(responses: DataFrame, store: FareStore) -> DataFrame:
+    """The requests to send again because of the failures in the runs that the store hasn't logged."""
+    return outstanding_requests(_pending_outcomes(responses, store))
+
+
 @contextmanager
 def pending_batch(responses: DataFrame, store: FareStore) -> Iterator[IngestBatch]:
     """The responses of the runs that the store has no audit row for."""
     day = F.to_date("collected_at")
-    first_run, last_run, first_day, last_day = responses.agg(
-        F.min("run_id"), F.max("run_id"), F.min(day), F.max(day)
-    ).first()
+    extent = responses.agg(F.min("run_id"), F.max("run_id"), F.min(day), F.max(day))
+    (first_run, last_run, first_day, last_day), once = in_parallel(
+        store.spark, extent.first, lambda: distinct_responses(responses)
+    )
     with Scratch(store.spark) as scratch:
         # Few logged runs lie in this range. Knowing that, Spark can drop them without shuffling the bodies.
         in_range = F.col("run_id").between(first_run, last_run)
         logged = scratch.table(store.ingest_runs.read().where(in_range).select("run_id"))
-        answers = read_answers(distinct_responses(responses.join(logged, "run_id", "left_anti")))
-        yield IngestBatch(store, scratch, answers, in_range & collected_between(first_day, last_day))
+        rows = read_answers_and_offers(once.join(logged, "run_id", "left_anti"))
+        yield IngestBatch(store, scratch, rows, in_range & collected_between(first_day, last_day))
 
 
 def ingest(responses: DataFrame, store: FareStore, now: datetime | None = None) -> IngestReport:
     """Ingest every run in ``responses`` that the store lacks. Each run must be there whole.
 
     A run stops at its first failed search and keeps what came before it. Malformed offers go to the
-    quarantine. ``now`` is logged as the finish time and defaults to the present.
+    quarantine. ``now`` is logged as the time of the attempt and of its finish, and defaults to the present.
     """
     with pending_batch(responses, store) as batch:
         if batch.answers.isEmpty():
             return IngestReport(store.ingest_runs.empty())
-        batch.store_offers()
-        return batch.log_runs(run_starts(batch.answers), now)
+        return batch.commit(run_starts(batch.answers), now)
 
 
 def preview_ingest(responses: DataFrame, store: FareStore) -> IngestReport:
     """How each new run would end if it were ingested now. The store is left as it is."""
     with pending_batch(responses, store) as batch:
         return IngestReport(materialize(run_audit(run_starts(batch.answers), batch.failures, batch.offers)))
+
+
+def _pending_outcomes(responses: DataFrame, store: FareStore) -> DataFrame:
+    return materialize(store.ingest_runs.missing(read_answers(responses).drop("content").distinct(), ["run_id"]))
+
+
+def _text_of(failure: Exception) -> str:
+    """The error's own words, without the stack frames that errors from the JVM carry in their text."""
+    lines = [line for line in str(failure).splitlines() if not line.startswith("\t")]
+    return "\n".join(lines) or type(failure).__name__

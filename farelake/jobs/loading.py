@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from farelake.operators.ingest import new_routes, new_search_configs, with_search_ids
 from farelake.operators.offers import is_valid
-from farelake.operators.skew import with_new_ids
+from farelake.operators.skew import with_ids_in_ranges
 from farelake.parallel import in_parallel
 from farelake.sources.inputs import InputTables
 from farelake.sources.store import FareStore
@@ -50,9 +51,7 @@ class Load:
         unseen = new_search_configs(requests, configs.read(), routes.read(), self._above.pop("search_id"))
         return configs.append(unseen)
 
-    def append_snapshots(
-        self, offers: DataFrame, key: Sequence[str], within: Column, *, many_days: bool = False
-    ) -> DataFrame:
+    def append_snapshots(self, offers: DataFrame, key: Sequence[str], within: Column) -> DataFrame:
         """Store each valid offer as a snapshot of the search that asked for it, and return those added.
 
         ``key`` names the columns that say where an offer came from. Snapshots keep them, so offers that an
@@ -62,5 +61,6 @@ class Load:
         unstored = store.fare_snapshots.missing(offers.where(is_valid()), key, within)
         filed = with_search_ids(unstored, store.search_configs.read(), store.routes.read())
         rows = filed.select(*key, "search_id", "fare.*", "collected_at")
-        numbered = with_new_ids(rows, "snapshot_id", key, self._above.pop("snapshot_id"))
-        return store.fare_snapshots.append(numbered, many_days=many_days)
+        layout = [F.to_date("collected_at"), F.col("search_id")]
+        numbered = with_ids_in_ranges(rows, "snapshot_id", layout, key, self._above.pop("snapshot_id"))
+        return store.fare_snapshots.append(numbered)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from farelake.operators.fares import FARE_GROUP, cheapest_by_route, latest_fares
 from farelake.operators.skew import with_position
 from farelake.operators.trends import chartable_trends
 from farelake.schemas import ROUTE
+from farelake.sources.scratch import materialize
 
 # Column headings of the dashboard's tables.
 HEADINGS = {
@@ -100,10 +99,15 @@ def departure_date_options(latest: DataFrame) -> DataFrame:
 
 
 def preselected_trends(history: FareHistory, date_options: DataFrame) -> DataFrame:
-    """For every route that can be chosen, the chartable trend of its first departure date."""
+    """For every route that can be chosen, the chartable trend of its first departure date.
+
+    The chosen searches are written out first. Knowing their size, Spark can drop all other snapshots as it reads.
+    """
     chosen = date_options.where(F.col("date_pos") == 1).join(history.routes, list(ROUTE))
-    configs = history.configs.join(chosen, ["route_id", "departure_date"], "left_semi")
-    return chartable_trends(replace(history, configs=configs)).select(
+    trip = ["route_id", "departure_date"]
+    configs = materialize(history.configs.select("search_id", *trip).join(chosen, trip, "left_semi"))
+    snapshots = history.snapshots.join(configs, "search_id", "left_semi")
+    return chartable_trends(FareHistory(snapshots, configs, history.routes)).select(
         *ROUTE,
         route_label().alias("route_label"),
         "departure_date",

@@ -37,6 +37,29 @@ def storable_answers(answers: DataFrame, failures: DataFrame) -> DataFrame:
     )
 
 
+def outstanding_requests(answers: DataFrame) -> DataFrame:
+    """Per request, the searches that were lost from a run's first failure on, and that no other run made good.
+
+    A kept search makes up for the lost ones of the same or an earlier collection.
+    """
+    request = [*REQUEST, "max_offers"]
+    judged = join_summary(answers, first_failures(answers), ["run_id"], "left")
+    lost = F.coalesce(F.col("plan_pos") >= F.col("failed_pos"), F.lit(False))
+    made_good = judged.where(~lost).groupBy(*request).agg(F.max("collected_at").alias("good_until"))
+    failure = F.when(F.col("failure").isNotNull(), F.struct("fetched_at", "run_id", "plan_pos", "failure"))
+    return (
+        join_summary(judged.where(lost), made_good, request, "left")
+        .where(F.col("good_until").isNull() | (F.col("collected_at") > F.col("good_until")))
+        .groupBy(*request)
+        .agg(
+            F.count("*").alias("lost_searches"),
+            F.count("failure").alias("failed_searches"),
+            F.min("collected_at").alias("lost_since"),
+            F.max(failure)["failure"].alias("last_error"),
+        )
+    )
+
+
 def new_routes(requests: DataFrame, routes: DataFrame, above: int) -> DataFrame:
     """The requested airport pairs that ``routes`` lacks, active and with ids greater than ``above``."""
     pairs = requests.withColumnsRenamed(_AS_ROUTE).select(*ROUTE).distinct()

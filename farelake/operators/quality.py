@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farelake.functions.times import seconds_between
 from farelake.history import FareHistory
 from farelake.operators.skew import exact_medians
-from farelake.schemas import MAX_LENGTHS, ROUTE, ROUTES, SEARCH_CONFIGS, STORE_TABLES
+from farelake.schemas import MAX_LENGTHS, REQUEST, ROUTE, ROUTES, SEARCH_CONFIGS, SEARCH_SETTINGS, STORE_TABLES
 
 # The store's rules. Besides these, each table's first column is its primary key.
 NOT_NULL = {
@@ -92,6 +92,28 @@ def route_totals(history: FareHistory) -> DataFrame:
     return routes.fillna({"search_count": 0, "snapshot_count": 0}).select(*ROUTE, *totals)
 
 
+def loaded_searches(entries: DataFrame, before: FareHistory, added: FareHistory) -> DataFrame:
+    """Per search of some archive ``entries``: the snapshots that loading them ``added``, and whether it is new."""
+    search = [*ROUTE, *SEARCH_SETTINGS]
+    totals = added.snapshots.groupBy("search_id").agg(
+        F.count("*").alias("snapshots_added"),
+        F.min("price_total").alias("lowest_price"),
+        F.sum("price_total").alias("price_sum"),
+        F.max("collected_at").alias("collected_at"),
+    )
+    old_routes = before.routes.select(*ROUTE, F.lit(False).alias("new_route")).distinct()
+    old_searches = before.configs.join(before.routes, "route_id").select(*search, F.lit(False).alias("new_search"))
+    return (
+        entries.groupBy(*REQUEST)
+        .count()
+        .toDF(*search, "entries")
+        .join(added.with_search(totals).select(*search, *totals.columns[1:]), search, "left")
+        .join(old_routes, list(ROUTE), "left")
+        .join(old_searches.distinct(), search, "left")
+        .fillna({"snapshots_added": 0, "new_route": True, "new_search": True})
+    )
+
+
 def run_totals(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The audit row of every run that a store ingested itself, with what it really holds for that run."""
     stored = snapshots.where(F.col("run_id").isNotNull()).groupBy("run_id")

@@ -67,7 +67,7 @@ def search_requests(plan: DataFrame) -> DataFrame:
 
 def offer_availability(plan: DataFrame, feed: DataFrame) -> DataFrame:
     """Each search with the numbers of offers that match it, that it gets, and that its cap hides."""
-    on_sale = _matches(feed).groupBy(*REQUEST).agg(F.count("*").alias("matching_offers"))
+    on_sale = _block_sizes(feed).groupBy(*REQUEST).agg(F.sum("count").alias("matching_offers"))
     return (
         join_summary(plan, on_sale, REQUEST, "left")
         .fillna({"matching_offers": 0})
@@ -83,10 +83,8 @@ def offer_cap(plan: DataFrame, feed: DataFrame) -> DataFrame:
     shifted by the sizes of the earlier blocks, so a request with very many offers is never sorted whole.
     """
     caps = plan.groupBy(*REQUEST).agg(F.max("max_offers").alias("cap"))
-    matches = _matches(feed).withColumn("block", F.shiftright("feed_pos", FEED_BLOCK_BITS))
     needed_blocks = (
-        matches.groupBy(*REQUEST, "block")
-        .count()
+        _block_sizes(feed)
         .withColumn("before", sum_before("count", Window.partitionBy(*REQUEST).orderBy("block")))
         # Spark would judge the caps by the small watchlists they were expanded from, and broadcast them.
         .join(caps.hint("merge"), list(REQUEST))
@@ -94,7 +92,8 @@ def offer_cap(plan: DataFrame, feed: DataFrame) -> DataFrame:
     )
     rank = F.row_number().over(Window.partitionBy(*REQUEST, "block").orderBy("feed_pos"))
     return (
-        matches.join(needed_blocks, [*REQUEST, "block"])
+        _matches(feed)
+        .join(needed_blocks, [*REQUEST, "block"])
         .withColumn("offer_pos", F.col("before") + rank - 1)
         .where(F.col("offer_pos") < F.col("cap"))
         .select(*REQUEST, F.col("offer_pos").cast("int"), "feed_pos")
@@ -152,4 +151,10 @@ def feed_fares(feed: DataFrame, now: datetime) -> DataFrame:
 def _matches(feed: DataFrame) -> DataFrame:
     """Each feed row once per request it answers: a direct flight suits both non-stop settings."""
     settings = F.when(F.col("stops") == 0, F.lit([False, True])).otherwise(F.lit([False]))
-    return feed.withColumn("non_stop", F.explode(settings)).select(*REQUEST, "feed_pos")
+    block = F.shiftright("feed_pos", FEED_BLOCK_BITS).alias("block")
+    return feed.withColumn("non_stop", F.explode(settings)).select(*REQUEST, "feed_pos", block)
+
+
+def _block_sizes(feed: DataFrame) -> DataFrame:
+    """Matches per request and block. Counting and ranking both start here, so they share one scan and shuffle."""
+    return _matches(feed).groupBy(*REQUEST, "block").count()

@@ -49,6 +49,21 @@ def with_new_ids(rows: DataFrame, name: str, key: Sequence[str], above: int) ->
     )
 
 
+def with_ids_in_ranges(
+    rows: DataFrame, name: str, order: Sequence[Column], key: Sequence[str], above: int
+) -> DataFrame:
+    """Cut rows into equal ranges of ``order``, sort each, and give every row a distinct id greater than ``above``.
+
+    One shuffle thus serves both the ids and the layout of the files. ``key`` must be unique. It spreads a very
+    common value of ``order`` over several ranges, and gives a retried task the ids it had before.
+    """
+    tasks = _shuffle_partitions(rows)
+    ranged = rows.repartitionByRange(tasks, *order, F.xxhash64(*key)).sortWithinPartitions(*order, *key)
+    # The lower 33 bits count the rows of a partition.
+    turn = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    return ranged.withColumn(name, turn * tasks + F.spark_partition_id() + (above + 1))
+
+
 def magnitude_band(value: Column) -> Column:
     """A coarse number that never falls as ``value`` rises, with null last. Prices fit in 10,000 bands."""
     value = value.cast("double")

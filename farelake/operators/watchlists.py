@@ -1,4 +1,4 @@
-"""Checks on hand-edited watchlists."""
+"""Checks on hand-edited watchlists, and what the history says about their searches."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.times import strict_date
 from farelake.history import FareHistory
+from farelake.operators.alerts import with_threshold
 from farelake.operators.skew import join_summary
 from farelake.schemas import MAX_LENGTHS, PLAN_KEY, REQUEST, ROUTE, SEARCH_SETTINGS
 
@@ -64,6 +65,49 @@ def watchlist_coverage(plan: DataFrame, history: FareHistory) -> DataFrame:
     return covered.select(*PLAN_KEY, "snapshot_count", "last_collected", state.alias("state"))
 
 
+def watchlist_report(plan: DataFrame, history: FareHistory, thresholds: DataFrame) -> DataFrame:
+    """Each planned search with the offer to book, its change in price, its all-time low and its threshold.
+
+    The offer is the cheapest of the search's own last priced collection, however old that is.
+    """
+    search = [*ROUTE, *SEARCH_SETTINGS]
+    offer = F.struct("price_total", "snapshot_id", "carrier_code", "stops", "duration_minutes")
+    priced = history.snapshots.where(F.col("price_total").isNotNull())
+    stored = history.with_search(priced.groupBy("search_id", "collected_at").agg(F.min(offer).alias("best")))
+    collections = stored.groupBy(*search, "collected_at").agg(F.min("best").alias("best"))
+
+    # Each task passes on only a search's two newest collections.
+    age = F.row_number().over(Window.partitionBy(*search).orderBy(F.desc("collected_at")))
+    newest = collections.withColumn("age", age).where(F.col("age") <= 2)
+    price = F.col("best.price_total")
+    summaries = (
+        newest.unionByName(collections, allowMissingColumns=True)
+        .groupBy(*search)
+        .agg(
+            F.max("collected_at").alias("checked_at"),
+            F.min(F.when(F.col("age") == 1, F.col("best"))).alias("best"),
+            F.min(F.when(F.col("age") == 2, price)).alias("previous_price"),
+            F.min(price).alias("lowest_price"),
+        )
+    )
+    watched = join_summary(plan.select(*PLAN_KEY, *REQUEST).toDF(*PLAN_KEY, *search), summaries, search, "left")
+    return with_threshold(watched, thresholds, "left").select(
+        *PLAN_KEY,
+        "route_key",
+        "departure_date",
+        "currency",
+        "checked_at",
+        price,
+        "best.carrier_code",
+        "best.stops",
+        "best.duration_minutes",
+        (price - F.col("previous_price")).alias("price_change"),
+        "lowest_price",
+        "threshold",
+        (price < F.col("threshold")).eqNullSafe(True).alias("below_threshold"),
+    )
+
+
 def _with_repeats(elements: DataFrame, *value: str) -> DataFrame:
     """Mark the complete values that stood earlier in their list. No group is larger than one row's list."""
     occurrence = F.row_number().over(Window.partitionBy("watchlist_id", *value).orderBy("list_pos"))

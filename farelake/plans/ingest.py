@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.jobs.ingest import ingest, pending_batch, pending_requests, preview_ingest
+from farelake.jobs.cycle import store_fetched
+from farelake.jobs.fetch import fetch_and_archive
+from farelake.jobs.ingest import ingest, pending_batch, pending_requests, preview_ingest, retry_plan
 from farelake.jobs.loading import Load
-from farelake.operators.quality import route_totals
-from farelake.plans.common import ANSWERS_CTE, FARES_CTE, OFFERS_CTE, scratch_store
+from farelake.operators.quality import loaded_searches, route_totals
+from farelake.plans.common import ANSWERS_CTE, DEFAULT_CLOCK, FARES_CTE, FOUND_CTE, OFFERS_CTE, scratch_store
 from farelake.schemas import OFFER_DETAILS, ROUTE, SEARCH_SETTINGS
 from farelake.sources.inputs import InputTables
+from farelake.sources.store import LAYOUTS, FareStore
+from farelake.sources.tables import AppendOnlyTable, collected_at
 
 NEW_RUNS_CTE = f"""{ANSWERS_CTE}, {OFFERS_CTE},
 new_runs AS (
@@ -170,3 +177,99 @@ SELECT run_id, origin AS origin_iata, destination AS destination_iata, departure
        duration_minutes, price_total, offer_currency, collected_at
 FROM added
 """
+
+
+class _UnwritableTable(AppendOnlyTable):
+    def append(self, rows: DataFrame, *, many_days: bool = False) -> DataFrame:
+        raise PermissionError(f"{self.name} was made read-only for a recovery drill.")
+
+
+def ingest_attempts(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """A recovery drill: the log of three hourly ingest attempts, of which the first can't write its snapshots."""
+    tables = InputTables(spark, data_dir)
+    responses, store = tables.read("search_responses"), scratch_store(spark, tables)
+    impaired = FareStore(spark, store.location)
+    impaired.fare_snapshots = _UnwritableTable(
+        InputTables(spark, store.location), "fare_snapshots", LAYOUTS["fare_snapshots"]
+    )
+    with suppress(PermissionError):
+        ingest(responses, impaired, now)
+    for hours in (1, 2):
+        ingest(responses, store, now + timedelta(hours=hours))
+    return store.ingest_attempts.read()
+
+
+# All columns but the error's text.
+INGEST_ATTEMPTS_SQL = f"""
+WITH audit AS ({INGEST_RUN_SQL})
+SELECT run_id, TIMESTAMP '{DEFAULT_CLOCK}' AS attempted_at, 'error' AS status, 0::BIGINT AS rows_written,
+       true AS still_pending
+FROM audit
+UNION ALL SELECT run_id, TIMESTAMP '{DEFAULT_CLOCK}' + INTERVAL 1 HOUR, status, rows_written, false FROM audit
+"""
+
+
+def search_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests to send again: those that failed runs lost, and that no other run has made good since."""
+    tables = InputTables(spark, data_dir)
+    return retry_plan(tables.read("search_responses"), scratch_store(spark, tables))
+
+
+SEARCH_RETRY_PLAN_SQL = f"""
+WITH {ANSWERS_CTE},
+judged AS (
+    SELECT *, count(failure) OVER (PARTITION BY run_id ORDER BY plan_pos) > 0 AS lost
+    FROM answers ANTI JOIN ingest_runs USING (run_id)
+),
+outstanding AS (
+    FROM judged QUALIFY bool_and(lost) OVER (
+        PARTITION BY origin, destination, departure_date, adults, cabin, currency, non_stop, max_offers
+        ORDER BY collected_at DESC)
+)
+SELECT origin, destination, departure_date, adults, cabin, currency, non_stop, max_offers,
+       count(*) AS lost_searches, count(failure) AS failed_searches, min(collected_at) AS lost_since,
+       last(failure ORDER BY fetched_at, run_id, plan_pos) FILTER (failure IS NOT NULL) AS last_error
+FROM outstanding GROUP BY ALL
+"""
+
+
+def archive_to_store(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Fetch into the archive, load that into the history, and return what each archived search added.
+
+    The load is run twice, and the second run finds nothing to do.
+    """
+    tables = InputTables(spark, data_dir)
+    store = scratch_store(spark, tables)
+    entries = fetch_and_archive(tables.read("watchlists"), tables.read("offer_feed"), store.raw_archive, now)
+    store_fetched(entries, store)
+    store_fetched(entries, store)
+    added = store.fare_snapshots.read().where(collected_at(now) & (F.col("run_id") < 0))
+    return loaded_searches(entries, tables.history(), store.history_of(added))
+
+
+ARCHIVE_TO_STORE_SQL = f"""
+WITH {FOUND_CTE},
+answers AS (
+    SELECT * EXCLUDE (feed_pos, offer, offer_pos), NULL AS document,
+           list(if(json_valid(offer), offer, 'null')::JSON ORDER BY feed_pos) AS elements
+    FROM found GROUP BY ALL
+),
+{OFFERS_CTE},
+loaded AS (
+    SELECT origin, destination, departure_date, adults, cabin, currency, non_stop,
+           count(*) FILTER (offer_pos = 0) AS entries, count(*) - count(reject_reason) AS snapshots_added,
+           min(price_total) FILTER (reject_reason IS NULL) AS lowest_price,
+           (sum(price_total) FILTER (reject_reason IS NULL))::DECIMAL(22,2) AS price_sum
+    FROM offers GROUP BY ALL
+),
+old_routes AS (SELECT DISTINCT origin_iata AS origin, destination_iata AS destination, 1 AS old_route FROM routes),
+old_searches AS (
+    SELECT DISTINCT origin_iata AS origin, destination_iata AS destination, departure_date, adults, cabin, currency,
+           non_stop, 1 AS old_search
+    FROM search_configs JOIN routes USING (route_id)
+)
+SELECT origin AS origin_iata, destination AS destination_iata, * EXCLUDE (origin, destination, old_route, old_search),
+       if(snapshots_added > 0, TIMESTAMP '{DEFAULT_CLOCK}', NULL) AS collected_at,
+       old_route IS NULL AS new_route, old_search IS NULL AS new_search
+FROM loaded NATURAL LEFT JOIN old_routes NATURAL LEFT JOIN old_searches
+"""

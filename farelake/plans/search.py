@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.jobs import fetch
+from farelake.jobs.dashboard import publish_watchlist_reports
 from farelake.operators import search, watchlists
-from farelake.plans.common import DEFAULT_CLOCK, FARES_CTE, FOUND_CTE, PLAN_CTE, scratch_store
+from farelake.plans.common import DEFAULT_CLOCK, FARES_CTE, FOUND_CTE, PLAN_CTE, scratch_output, scratch_store
 from farelake.schemas import PLAN_KEY
 from farelake.sources.inputs import InputTables
 
@@ -151,3 +152,35 @@ FROM plan LEFT JOIN (SELECT *, origin_iata AS origin, destination_iata AS destin
      USING (origin, destination, departure_date, adults, cabin, currency, non_stop)
 GROUP BY watchlist_id, plan_pos
 """
+
+
+def watchlist_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the owners' reports: per watched search the offer to book, its last move and whether it is on target."""
+    tables = InputTables(spark, data_dir)
+    lists, thresholds = tables.read("watchlists"), tables.read("alert_thresholds")
+    return publish_watchlist_reports(lists, thresholds, tables.history(), scratch_output(spark))
+
+
+WATCHLIST_REPORT_SQL = f"""
+WITH {FARES_CTE}, {PLAN_CTE},
+best AS (
+    SELECT *, origin_iata AS origin, destination_iata AS destination FROM fares WHERE price_total IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY origin, destination, departure_date, adults, cabin, currency, non_stop, collected_at
+        ORDER BY price_total, snapshot_id)
+),
+newest AS (
+    SELECT * EXCLUDE (route_key), price_total - lag(price_total) OVER so_far AS price_change,
+           min(price_total) OVER so_far AS lowest_price
+    FROM best
+    WINDOW so_far AS (
+        PARTITION BY origin, destination, departure_date, adults, cabin, currency, non_stop ORDER BY collected_at)
+    QUALIFY lead(collected_at) OVER so_far IS NULL
+)
+SELECT watchlist_id, plan_pos, route_key, departure_date, currency, collected_at AS checked_at, price_total,
+       carrier_code, stops, duration_minutes, price_change, lowest_price, threshold,
+       (price_total < threshold) IS TRUE AS below_threshold
+FROM (SELECT *, origin || '-' || destination AS route_key FROM plan)
+LEFT JOIN newest USING (origin, destination, departure_date, adults, cabin, currency, non_stop)
+LEFT JOIN alert_thresholds USING (route_key)
+"""

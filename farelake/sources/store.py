@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from farelake import schemas
 from farelake.history import FareHistory
-from farelake.schemas import BIGINT, DATE, INT, PRICE, TEXT, TIME, columns
+from farelake.schemas import BIGINT, BOOLEAN, DATE, INT, PRICE, TEXT, TIME, columns
 from farelake.sources.files import Folder
 from farelake.sources.inputs import BASE_NOTE, InputTables
 from farelake.sources.tables import AppendOnlyTable, TableLayout
@@ -27,6 +27,11 @@ LAYOUTS = {
     "ingest_runs": TableLayout(
         schemas.INGEST_RUNS, extra=columns(rows_written=BIGINT, searches_archived=BIGINT)
     ),
+    "ingest_attempts": TableLayout(
+        columns(
+            run_id=BIGINT, attempted_at=TIME, status=TEXT, rows_written=BIGINT, still_pending=BOOLEAN, write_error=TEXT
+        )
+    ),
     "raw_archive": TableLayout(
         StructType([*schemas.SENT_SEARCH, *columns(file_name=TEXT, offer_count=INT, content=TEXT)]),
         daily=True,
@@ -76,6 +81,7 @@ class FareStore:
         self.search_configs = table("search_configs")
         self.fare_snapshots = table("fare_snapshots")
         self.ingest_runs = table("ingest_runs")
+        self.ingest_attempts = table("ingest_attempts")
         self.raw_archive = table("raw_archive")
         self.rejected_offers = table("rejected_offers")
         self.unusable_files = table("unusable_files")

@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from farelake.cli import COMMANDS, main
+from farelake.functions.times import utc_now
 from farelake.sources.published import Publication
 from farelake.sources.store import FareStore
+from farelake.streaming.responses import LiveSearchFailures
 from tests.building import (
     REQUEST,
     arrow_table,
@@ -62,10 +64,20 @@ def test_from_watchlist_to_dashboard(spark, farelake, tmp_path):
     searching = "--watchlists ~/in/watchlists.parquet --feed ~/in/offer_feed.parquet --now 2026-03-02T06:00"
     farelake(f"fetch --store ~/fetched {searching}")
     assert FareStore(spark, tmp_path / "fetched").raw_archive.read().count() == 1
+    assert "success" in farelake("backfill --store ~/fetched --archive ~/fetched/raw_archive.parquet")
+    assert "success" not in farelake("load --store ~/fetched")
+    assert FareStore(spark, tmp_path / "fetched").fare_snapshots.read().count() == 1
     assert "AAA-CCC" in farelake(f"cycle --store ~/store {searching} --thresholds ~/limits.csv")
     assert "  Price:     GBP 90.00\n" in farelake("alerts --store ~/store --thresholds ~/limits.csv")
     assert "GBP 90.00" in farelake("dashboard --store ~/store --output ~/page")
     assert Publication(spark, tmp_path / "page/routes").read("trends").count() == 2
+    lists = "--watchlists ~/in/watchlists.parquet --thresholds ~/limits.csv"
+    assert "-30.00" in farelake(f"watchlist-reports --store ~/store {lists} --output ~/reports")
+
+    started = utc_now()
+    farelake("report --name alert_messages --tables ~/store --output ~/messages")
+    [message] = column_of(spark.read.parquet(str(tmp_path / "messages")).where("channel = 'console'"), "message")
+    assert f"{started:%Y-%m-%d %H:%M:%S}" <= message[1:20] <= f"{utc_now():%Y-%m-%d %H:%M:%S}"
 
     trip = "origin=AAA destination=CCC departure_date=2026-06-01"
     farelake(f"report --name price_trend --tables ~/store --using {trip} --output ~/trend")
@@ -108,6 +120,6 @@ def test_stream_commands(spark, farelake, tmp_path, setup):
     assert Publication(spark, tmp_path / "live/latest/table").read("latest").count() == 3
 
     farelake("stream-failures --landing ~/landing --output ~/failures")
-    assert column_of(Publication(spark, tmp_path / "failures/table").read("windows"), "failed") == [1]
+    assert column_of(LiveSearchFailures(spark, tmp_path / "failures").read(), "failed") == [1]
     farelake("stream-archive --landing ~/raw --output ~/offers")
     assert column_of(spark.read.parquet(str(Path(tmp_path, "offers/table"))), "price_total") == [money(70)]

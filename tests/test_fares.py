@@ -137,6 +137,7 @@ def test_route_pages(golden, output):
     dates = output.read("departure_dates").where(F.col("destination_iata") == "FAR")
     assert rows_of(dates, "date_pos", "date_label") == [(1, "2026-06-01"), (2, "2026-06-15")]
     assert output.read("route_fares").count() == 6
+    assert output.read("route_fares").columns[3:] == ["Carrier", "Stops", "Duration min", "Price", "Currency"]
     assert set(column_of(output.read("trends"), "route_label")) == {"HUB to FAR", "HUB to DRY"}
 
 

@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.jobs.archive import backfill_archive
-from farelake.jobs.cycle import run_cycle
+from farelake.jobs.cycle import collect_fares, run_cycle, store_fetched
 from farelake.jobs.fetch import archive_responses, fetch_and_archive
 from farelake.jobs.ingest import ingest
 from farelake.operators.quality import route_totals
 from farelake.sources.inputs import InputTables
 from farelake.sources.store import FareStore
+from farelake.sources.text_files import read_watchlist_files
 from tests.building import (
     JUNE_1,
     MORNING,
@@ -121,6 +122,12 @@ def test_a_restart_completes_an_ingest_that_failed_at_any_write(spark, store, mo
     reopened = FareStore(spark, store.location)
     ingest(responses, reopened)
     assert_holds_two_runs(reopened)
+    assert rows_of(reopened.ingest_attempts.read().drop("attempted_at")) == [
+        (1, "error", 0, True, "a made-up write failure"),
+        (1, "success", 2, False, None),
+        (2, "error", 0, True, "a made-up write failure"),
+        (2, "success", 1, False, None),
+    ]
 
 
 def test_a_restart_completes_a_half_written_append_and_then_changes_no_file(spark, store, monkeypatch, tmp_path):
@@ -197,9 +204,41 @@ def test_a_cycle_logs_every_watchlist_and_can_be_repeated(spark, store, watchlis
 
     both_runs = [("no_data",), ("success",)]
     assert cycle(90, MORNING) == (both_runs, [(money(90), True)])
-    assert cycle(90, MORNING) == ([], [(money(90), False)])
+    assert cycle(90, MORNING) == ([], [(money(90), True)])
     assert (sizes(store), store.outbox.read().count()) == ([1, 1, 1, 2, 1, 1], 2)
 
     assert cycle(80, MORNING + timedelta(hours=12)) == (both_runs, [(money(80), False)])
     assert (sizes(store), store.outbox.read().count()) == ([1, 1, 2, 4, 2, 2], 4)
     assert store.ingest_runs.read().select("run_id").distinct().count() == 4
+
+
+def test_a_fetch_and_a_load_store_what_a_cycle_does(spark, tmp_path):
+    settings = {"cabin": "BUSINESS", "currency": "EUR"}
+    lists = frame(spark, "watchlists", [watchlist(n, [("AAA", "CCC")], ["2026-06-01"], **settings) for n in (1, 2)])
+    offers = feed(spark, json.dumps(priced(90)), "{").withColumns(
+        {name: F.lit(text) for name, text in settings.items()}
+    )
+    staged, cycled = FareStore(spark, tmp_path / "staged"), FareStore(spark, tmp_path / "cycled")
+    fetch_and_archive(lists, offers, staged.raw_archive, MORNING)
+    assert rows_of(store_fetched(staged.raw_archive.read(), staged).runs, "status") == [("success",)] * 2
+    collect_fares(lists, offers, cycled, MORNING)
+
+    for store in (staged, cycled):
+        assert store_fetched(store.raw_archive.read(), store).runs.isEmpty()
+        assert backfill_archive(store.raw_archive.read().select("file_name", "content"), store).isEmpty()
+        fares = rows_of(store.history().fares(), "cabin", "currency", "price_total", "collected_at")
+        assert (fares, sizes(store)) == ([("BUSINESS", "EUR", money(90), MORNING)] * 2, [1, 1, 2, 2, 2, 2])
+
+
+def test_watchlist_files_of_one_name_are_separate_lists_and_repeated_ids_are_refused(spark, store, tmp_path):
+    pytest.importorskip("yaml")
+    for owner in ("first", "second"):
+        (tmp_path / owner).mkdir()
+        (tmp_path / owner / "routes.yaml").write_text(
+            "routes: [{origin: AAA, destination: CCC}]\ndeparture_dates: [2026-06-01]"
+        )
+    lists, offers = read_watchlist_files(spark, tmp_path / "*/routes.yaml"), feed(spark, json.dumps(priced(90)))
+    collect_fares(lists, offers, store, MORNING)
+    assert store.fare_snapshots.read().count() == 2
+    with pytest.raises(ValueError, match="Several watchlists"):
+        collect_fares(lists.union(lists), offers, store, MORNING)

@@ -10,6 +10,7 @@ PLANS = {name: plan for name, plan in all_plans().items() if sql_of(plan)}
 # Values that are free by design. The ingest tests check their properties.
 OPEN_COLUMNS = {
     "ingest_run": ["finished_at"],
+    "ingest_attempts": ["write_error"],
     "route_upsert": ["route_id"],
     "search_config_upsert": ["search_id"],
     "snapshot_append": ["snapshot_id"],

@@ -3,21 +3,27 @@
 import re
 import statistics
 from contextlib import contextmanager
+from itertools import pairwise
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from farelake.functions.times import time_literal
+from farelake.jobs.ingest import ingest
+from farelake.operators.dashboard import departure_date_options, latest_searches, preselected_trends
 from farelake.operators.movements import price_changes
+from farelake.operators.responses import read_answers_and_offers
 from farelake.operators.search import offer_search, search_plan
 from farelake.operators.skew import exact_medians, join_summary, with_new_ids, with_position
-from farelake.plans.catalog import all_plans, sql_of
+from farelake.plans.catalog import all_plans
 from farelake.schemas import DAY
+from farelake.sources.inputs import InputTables
 from farelake.sources.tables import collected_at, regroup_by_day
-from tests.building import MORNING, REQUEST, column_of, frame, rows_of, snapshot, watchlist
-from tests.comparing import assert_matches_sql
+from tests.building import MORNING, REQUEST, column_of, frame, priced, response, rows_of, snapshot, watchlist
 
 PLANS = all_plans()
 few_examples = settings(max_examples=10, deadline=None, database=None, suppress_health_check=list(HealthCheck))
@@ -28,6 +34,22 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_or_sorted(result):
+    """The names of the columns that pass through an exchange or a sort."""
+    names, nodes = set(), [result._jdf.queryExecution().executedPlan().initialPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() in ("Exchange", "Sort"):
+            names |= set(node.schema().fieldNames())
+    return names
+
+
+def assert_parsed_once(result):
+    """The only other call of the parser is the second try for a text that the first has refused."""
+    plan = physical_plan(result)
+    assert plan.count("parseJson") == 2 * len(re.findall(r"coalesce\(static_invoke\(\w+\.parseJson", plan)) == 2
+
+
 def largest_share(rows):
     sizes = column_of(rows.groupBy(F.spark_partition_id()).count(), "count")
     return max(sizes) / sum(sizes)
@@ -102,7 +124,36 @@ def test_one_trend_pushes_its_search_ids_into_the_scan(spark, sample_dir, large_
 
 @pytest.mark.parametrize("name", ["normalize_offers", "search_row_counts", "response_offers", "raw_archive_scan"])
 def test_each_document_is_parsed_once(spark, sample_dir, name):
-    assert physical_plan(PLANS[name](spark, sample_dir)).count("parseJson") == 1
+    assert_parsed_once(PLANS[name](spark, sample_dir))
+
+
+def test_an_ingest_takes_text_and_offers_from_one_parse(spark, sample_dir):
+    assert_parsed_once(read_answers_and_offers(InputTables(spark, sample_dir).read("search_responses")))
+
+
+@pytest.mark.parametrize(
+    "name", ["normalize_offers", "search_row_counts", "offer_request_mismatches", "offer_layovers"]
+)
+def test_raw_json_is_neither_sorted_nor_shuffled(spark, sample_dir, large_tables, name):
+    moved = shuffled_or_sorted(PLANS[name](spark, sample_dir))
+    assert "offer_pos" in moved and not moved & {"body", "document", "content", "offer"}
+
+
+def test_the_route_page_drops_other_snapshots_before_it_aggregates(spark, sample_dir):
+    history = InputTables(spark, sample_dir).history()
+    plan = physical_plan(preselected_trends(history, departure_date_options(latest_searches(history))))
+    assert "LeftSemi" in plan.partition("fare_snapshots.parquet")[0].rpartition("partial_min")[2]
+
+
+def test_the_files_of_an_ingest_hold_separate_ranges_of_searches(spark, store):
+    # A third of the offers answer one search.
+    rows = [response(1, place, [priced(10)] * 3, adults=place if place % 3 else 0) for place in range(300)]
+    ingest(frame(spark, "search_responses", rows), store)
+    files = [pq.read_table(path) for path in Path(store.fare_snapshots.folder.path).rglob("part-*")]
+    searches = sorted(file["search_id"].to_pylist() for file in files)
+    assert all(earlier[-1] <= later[0] for earlier, later in pairwise(searches))
+    assert max(map(len, searches)) < 200
+    assert len({number for file in files for number in file["snapshot_id"].to_pylist()}) == 900
 
 
 def test_a_join_to_a_summary_splits_its_hot_key(spark, large_tables):
@@ -122,9 +173,13 @@ def test_a_join_to_a_summary_splits_its_hot_key(spark, large_tables):
     "name",
     ["price_changes", "record_lows", "price_spells", "flight_churn", "below_threshold_spells", "chartable_trends"],
 )
-def test_splitting_the_timeline_changes_no_result(spark, table_folders, monkeypatch, name):
-    monkeypatch.setattr("farelake.operators.timeline.MAX_UNSPLIT_COLLECTIONS", 0)
-    assert_matches_sql(PLANS[name](spark, table_folders["awkward"]), sql_of(PLANS[name]), table_folders["awkward"])
+def test_planning_along_the_timeline_starts_no_job(spark, sample_dir, name):
+    spark.sparkContext.setJobGroup(name, "planning")
+    try:
+        PLANS[name](spark, sample_dir)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(name) == []
 
 
 def test_a_search_with_a_collection_every_second_is_split(spark):
