@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from farelake.functions.arrays import let, total
 from farelake.llm.spans import Detector, find_spans, replace_spans, span
-from farelake.llm.workspace import Workspace, digest, stored, whole_text
+from farelake.llm.workspace import Workspace, broadcast_if_within, digest, stored, whole_text
 from farelake.operators.skew import join_summary, spread_out
 
 REMOVED, GENERALISED = "removed", "generalised"
 
+_BROADCAST_TERMS = 2_000_000
+
 
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
@@ -87,7 +89,8 @@ class Sanitiser:
         exposed = stored(scanned.where(F.size("entities") > 0).withColumn("text_key", digest(F.col("text"))))
         with Workspace(docs.sparkSession) as workspace:
             texts = workspace.table(_distinct_texts_with_terms(exposed))
-            disclosing = workspace.table(self._disclosing_terms(docs, texts))
+            together = workspace.table(self._co_occurrences(texts))
+            disclosing = workspace.table(self._disclosing_terms(together, texts, docs))
             term_spans = stored(self._term_spans(texts, disclosing))
 
         spans = F.sort_array(F.concat("entities", F.coalesce("terms", F.array())))
@@ -100,20 +103,29 @@ class Sanitiser:
         clean = scanned.where(F.size("entities") == 0).select("doc_id", no_spans, no_spans, "text")
         return treated.union(clean)
 
-    def _disclosing_terms(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
-        """``term``, its highest ``disclosure`` if that calls for treatment, and the kind of entity it ``reveals``."""
-        together = (
-            texts.select("copies", F.inline(self._neighbours(F.col("entities"), F.col("terms"))))
+    def _co_occurrences(self, texts: DataFrame) -> DataFrame:
+        """The number of documents ``with_both`` an entity and a term near it, where enough texts show the two."""
+        return (
+            texts.select("copies", F.inline_outer(self._neighbours(F.col("entities"), F.col("terms"))))
             .groupBy("kind", "entity", "term")
-            .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+            .agg(F.sum("copies").alias("with_both"), F.count("term").alias("texts"))
             .where(F.col("texts") >= self.min_texts)
         )
+
+    def _disclosing_terms(self, together: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+        """``term``, its highest ``disclosure`` if that calls for treatment, and the kind of entity it ``reveals``."""
         mentioned = F.array_distinct(F.transform("entities", _identity))
         by_entity = texts.select("copies", F.explode(mentioned).alias("entity"))
         by_entity = by_entity.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
         vocabulary = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM.pattern), 0))
-        by_term = docs.select(F.explode_outer(vocabulary).alias("term"))
-        by_term = by_term.groupBy("term").agg(F.count("*").alias("with_term"))
+        # If these are broadcast, Spark applies them before it counts. Otherwise each task counts first.
+        wanted = broadcast_if_within(together.select(F.xxhash64("term").alias("wanted")), _BROADCAST_TERMS)
+        by_term = (
+            docs.select(F.explode_outer(vocabulary).alias("term"))
+            .groupBy("term")
+            .agg(F.count("*").alias("with_term"))
+            .join(wanted, F.xxhash64("term") == F.col("wanted"), "left_semi")
+        )
 
         information = F.log(F.lit(docs.count()) / F.col("with_entity"))
         certainty = F.least(F.col("with_both") / F.col("with_term"), F.lit(1.0))
