@@ -92,15 +92,10 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 1000, clus
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select("lang", F.make_valid_utf8("text").alias("text"), F.xxhash64("text").alias("lot"))
     with Workspace(labelled.sparkSession) as workspace:
-        place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-        drawn = usable.select("lang", "lot").distinct().withColumn("place", place)
-        drawn = drawn.where(F.col("place") <= texts_per_language)
-        cutoffs = workspace.table(drawn.groupBy("lang").agg(F.max("lot").alias("last_lot")))
-        if cutoffs.count() * clusters > _MAX_CENTROIDS:
+        languages = workspace.table(usable.groupBy("lang").agg(F.approx_count_distinct("lot").alias("texts")))
+        if languages.count() * clusters > _MAX_CENTROIDS:
             raise ValueError(f"A model holds at most {_MAX_CENTROIDS} centroids. Use fewer clusters or languages.")
-
-        sample = usable.join(F.broadcast(cutoffs), "lang").where(F.col("lot") <= F.col("last_lot"))
-        sample = sample.select("lang", "lot", "text").distinct()
+        sample = _lowest_lots(usable.join(F.broadcast(languages), "lang"), texts_per_language)
         vectors = workspace.table(
             sample.mapInArrow(_with_counts, "lang string, lot bigint, features array<int>, counts array<int>")
         )
@@ -120,6 +115,14 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 1000, clus
     return LanguageModel([row.lang for row in learned], np.ascontiguousarray(centroids.T), usual, idf)
 
 
+def _lowest_lots(usable: DataFrame, count: int) -> DataFrame:
+    """Each language's ``count`` distinct texts with the lowest lots. Only a few more than that are shuffled."""
+    in_reach = (F.col("lot") / 2.0**64 + 0.5) * F.col("texts") <= 1.5 * count + 50
+    pool = usable.where(in_reach).select("lang", "lot", "text").distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
+    return pool.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
 def _ngram_counts(texts: pa.Array) -> list[SparseVector]:
     """Each text's hashed n-grams and their counts. Letters are lower-cased, and anything else is a word break."""
     padded = [f" {text}  " for text in texts.to_pylist()]
