@@ -21,6 +21,7 @@ from tests.building import (
     response,
     route,
     snapshot,
+    threshold,
     watchlist,
     write_tables,
 )
@@ -74,7 +75,8 @@ def test_from_watchlist_to_dashboard(spark, farelake, tmp_path):
     lists = "--watchlists ~/in/watchlists.parquet --thresholds ~/limits.csv"
     assert "-30.00" in farelake(f"watchlist-reports --store ~/store {lists} --output ~/reports")
 
-    started = utc_now()
+    started, limits = utc_now(), arrow_table("alert_thresholds", [threshold("AAA-CCC", 100)])
+    pq.write_table(limits, tmp_path / "store/alert_thresholds.parquet")
     farelake("report --name alert_messages --tables ~/store --output ~/messages")
     [message] = column_of(spark.read.parquet(str(tmp_path / "messages")).where("channel = 'console'"), "message")
     assert f"{started:%Y-%m-%d %H:%M:%S}" <= message[1:20] <= f"{utc_now():%Y-%m-%d %H:%M:%S}"
