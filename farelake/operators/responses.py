@@ -18,6 +18,7 @@ from farelake.functions.documents import (
 )
 from farelake.functions.times import floor_to_minutes
 from farelake.operators.offers import is_valid, read_offers, rejected_text
+from farelake.operators.skew import shared_by_idle_cores
 from farelake.schemas import RESPONSE_KEY
 from farelake.sources.scratch import materialize
 
@@ -38,7 +39,7 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     key = list(RESPONSE_KEY)
     repeated = materialize(responses.groupBy(*key).count().where(F.col("count") > 1).select(*key))
     with_copies = responses.join(repeated, key, "left_semi")
-    return responses.join(repeated, key, "left_anti").union(with_copies.dropDuplicates(key))
+    return shared_by_idle_cores(responses, key).join(repeated, key, "left_anti").union(with_copies.dropDuplicates(key))
 
 
 def read_answers(responses: DataFrame) -> DataFrame:
@@ -85,7 +86,8 @@ def offer_values(responses: DataFrame, *values: str | Column, where: Column | No
 
     Bodies are parsed where they are read. Copies are dropped afterwards, so only these values are shuffled.
     """
-    parsed = responses.where(F.col("error").isNull()).withColumn("document", parse_document(F.col("body")))
+    answered = shared_by_idle_cores(responses.where(F.col("error").isNull()), RESPONSE_KEY)
+    parsed = answered.withColumn("document", parse_document(F.col("body")))
     elements = F.posexplode(array_elements(F.col("document"), _OFFERS_PATH)).alias("offer_pos", "offer")
     offers = read_offers(parsed.select("*", elements))
     return (offers if where is None else offers.where(where)).select(*OFFER_KEY, *values).distinct()

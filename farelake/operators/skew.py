@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 _BANDS_PER_LOG_UNIT = 200
 _NULL_BAND = 2**62
 _LANES_PER_TASK = 16
+_MAX_READERS = 8
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,6 +36,18 @@ def spread_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *key)
 
 
+def shared_by_idle_cores(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows in more tasks if their files have fewer splits than there are cores, without a shuffle.
+
+    Several tasks then read one split, and each keeps its share. That pays where the work on a row far outweighs
+    reading it, as with well compressed JSON.
+    """
+    cores_per_split = rows.sparkSession.sparkContext.defaultParallelism // max(rows.rdd.getNumPartitions(), 1)
+    readers = min(max(cores_per_split, 1), _MAX_READERS)
+    reader_of_row = F.pmod(F.xxhash64(*key), F.lit(readers))
+    return reduce(DataFrame.union, (rows.where(reader_of_row == reader) for reader in range(readers)))
+
+
 def with_new_ids(rows: DataFrame, name: str, key: Sequence[str], above: int) -> DataFrame:
     """Give each row a distinct id greater than ``above``. ``key`` must be unique.
 
