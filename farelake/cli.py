@@ -58,6 +58,7 @@ OPTIONS = {
     "channels": {"help": "channels to write messages for", "nargs": "+", "choices": list(CHANNELS)},
     "model": {"help": "what to learn", "choices": list(MODELS)},
     "cutoff": {"help": "learn from before this date and predict from it on", "type": date.fromisoformat},
+    "departed_before": {"help": "trips that leave before this date are over", "type": date.fromisoformat},
     "since": {"help": "first day of collection to read", "type": date.fromisoformat},
     "landing": {"help": "folder in which new files appear"},
     "every": {"help": "poll at this interval, such as '10 minutes' (default: catch up and stop)"},
@@ -177,6 +178,11 @@ def _compact(spark: SparkSession, store: str, output: str) -> None:
     _show(compact.agg(F.sum("copies").alias("before"), F.count("*").alias("after")))
 
 
+def _retire(spark: SparkSession, store: str, departed_before: date) -> None:
+    """Move the prices of departed trips from the live history to the cold table."""
+    maintenance.retire_departed_trips(FareStore(spark, store), departed_before)
+
+
 def _lows(spark: SparkSession, store: str, output: str, since: date | None = None) -> None:
     """Merge the snapshots collected since a date, by default all, into a published table of all-time lows."""
     history = FareStore(spark, store).history()
@@ -267,6 +273,7 @@ COMMANDS = {
     "check": _check,
     "repair": _repair,
     "compact": _compact,
+    "retire": _retire,
     "lows": _lows,
     "sketch": _sketch,
     "cluster": _cluster,

@@ -59,6 +59,7 @@ class Load:
         """
         store = self.store
         unstored = store.fare_snapshots.missing(offers.where(is_valid()), key, within)
+        unstored = store.cold_snapshots.missing(unstored, key, within)
         filed = with_search_ids(unstored, store.search_configs.read(), store.routes.read())
         rows = filed.select(*key, "search_id", "fare.*", "collected_at")
         layout = [F.to_date("collected_at"), F.col("search_id")]

@@ -1,7 +1,9 @@
-"""Jobs that derive tidier or smaller tables from the store. None changes the tables that it reads."""
+"""Jobs that keep the store small and tidy, or derive such tables from it. None changes or removes a stored file."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,8 +48,10 @@ def merge_search_configs(store: FareStore, repaired: FareStore) -> DataFrame:
     repeats = materialize(repeated_searches(configs))
     survivors = configs.join(repeats, "search_id", "left_anti")
     moved = move_to_survivors(snapshots, repeats)
+    cold = move_to_survivors(store.cold_snapshots.read(), repeats)
     in_parallel(
         store.spark,
+        lambda: repaired.cold_snapshots.append_missing(cold, ["snapshot_id"], many_days=True),
         lambda: repaired.search_configs.append_missing(survivors, ["search_id"]),
         lambda: repaired.fare_snapshots.append_missing(moved, ["snapshot_id"], many_days=True),
         lambda: repaired.routes.append_missing(store.routes.read(), ["route_id"]),
@@ -57,6 +61,19 @@ def merge_search_configs(store: FareStore, repaired: FareStore) -> DataFrame:
     return merge_report(repaired.search_configs.read(), repeats, snapshots, repaired.fare_snapshots.read())
 
 
+def retire_departed_trips(store: FareStore, cutoff: date) -> None:
+    """Move the snapshots of searches that depart before ``cutoff`` from the live history to ``cold_snapshots``.
+
+    They are copied first and leave the history last, so after a stop the job is simply run again.
+    """
+    departed = materialize(store.search_configs.read().where(F.col("departure_date") < cutoff).select("search_id"))
+    live = store.fare_snapshots.read()
+    leaving = live.join(departed, "search_id", "left_semi")
+    if not leaving.isEmpty():
+        store.cold_snapshots.append_missing(leaving, ["snapshot_id"], many_days=True)
+        store.fare_snapshots.keep_only(live.join(departed, "search_id", "left_anti"))
+
+
 def publish_flight_sketches(history: FareHistory, output: Publication) -> DataFrame:
     """Publish ``weekly_flights``, from which flights in any range of weeks can be counted, and return it."""
     with output.new_version() as version:

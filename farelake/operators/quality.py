@@ -92,6 +92,18 @@ def route_totals(history: FareHistory) -> DataFrame:
     return routes.fillna({"search_count": 0, "snapshot_count": 0}).select(*ROUTE, *totals)
 
 
+def tier_totals(**tiers: DataFrame) -> DataFrame:
+    """What each named table of snapshots holds per search."""
+    labelled = (rows.withColumn("tier", F.lit(name)) for name, rows in tiers.items())
+    return reduce(DataFrame.unionByName, labelled).groupBy("search_id", "tier").agg(
+        F.count("*").alias("snapshot_count"),
+        F.min("collected_at").alias("first_collected"),
+        F.max("collected_at").alias("last_collected"),
+        F.min("price_total").alias("lowest_price"),
+        F.sum("price_total").alias("price_sum"),
+    )
+
+
 def loaded_searches(entries: DataFrame, before: FareHistory, added: FareHistory) -> DataFrame:
     """Per search of some archive ``entries``: the snapshots that loading them ``added``, and whether it is new."""
     search = [*ROUTE, *SEARCH_SETTINGS]

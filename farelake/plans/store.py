@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.jobs.loading import set_up_store
-from farelake.jobs.maintenance import compact_snapshots, merge_search_configs
+from farelake.jobs.maintenance import compact_snapshots, merge_search_configs, retire_departed_trips
 from farelake.operators import quality
-from farelake.plans.common import scratch_output, scratch_store
+from farelake.plans.common import DEFAULT_CLOCK, scratch_output, scratch_store
 from farelake.schemas import DAY, MAX_LENGTHS, STORE_TABLES
 from farelake.sources.inputs import InputTables
 
@@ -147,3 +149,19 @@ SNAPSHOT_COMPACTION_SQL = """
 SELECT min(snapshot_id) AS snapshot_id, * EXCLUDE (snapshot_id), count(*) AS copies
 FROM fare_snapshots GROUP BY ALL
 """
+
+
+def history_retention(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CLOCK.date()) -> DataFrame:
+    """Move departed trips' prices to the cold table, twice, and return what each tier then holds per search."""
+    store = scratch_store(spark, InputTables(spark, data_dir))
+    retire_departed_trips(store, cutoff)
+    retire_departed_trips(store, cutoff)
+    return quality.tier_totals(live=store.fare_snapshots.read(), cold=store.cold_snapshots.read())
+
+
+HISTORY_RETENTION_SQL = f"""
+SELECT search_id, if(departure_date < DATE '{DEFAULT_CLOCK.date()}', 'cold', 'live') AS tier,
+       count(*) AS snapshot_count, min(collected_at) AS first_collected, max(collected_at) AS last_collected,
+       min(price_total) AS lowest_price, sum(price_total)::DECIMAL(22,2) AS price_sum
+FROM fare_snapshots LEFT JOIN search_configs USING (search_id) GROUP BY ALL
+"""

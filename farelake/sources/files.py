@@ -56,7 +56,7 @@ class Folder:
     def read_note(self, name: str) -> str | None:
         """A text kept by :meth:`write_note`, if there is one."""
         path = self._to_hadoop(f"{self.path}/{name}")
-        if not self._fs.exists(path):
+        if not (self._fs.isDirectory(self._root) and self._fs.exists(path)):
             return None
         with closing(self._fs.open(path)) as stream:
             return stream.readAllBytes().decode()

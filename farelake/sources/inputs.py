@@ -12,13 +12,15 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from farelake.history import FareHistory
-from farelake.schemas import DATE, DAY, INPUT_TABLES, STORE_TABLES
+from farelake.schemas import DATE, DAY, INPUT_TABLES, STORE_TABLES, TEXT
 from farelake.sources.files import Folder
 
 # The file in which a store names the history that it continues in place.
 BASE_NOTE = "_BASE"
 # The file in which a daily table names a day that it has rows for, normally its last.
 NEWEST_DAY_NOTE = "_NEWEST_DAY"
+# The file that names a table's present generation, once rows have been retired from it.
+GENERATION_NOTE = "_GENERATION"
 
 
 @dataclass(frozen=True)
@@ -47,15 +49,17 @@ class InputTables:
         return _union(read_table(self.spark, name, path, also) for path in self._parts(name))
 
     def stream(self, name: str) -> DataFrame:
-        """A Parquet table's rows as a stream, followed by those that are appended later."""
+        """A Parquet table's rows as a stream, retired or not, followed by those that are appended later."""
         # A part may be a single file, which a stream accepts only as the match of a pattern.
-        patterns = (path.removesuffix("parquet") + "{parquet}" for path in self._parts(name))
+        patterns = (path.removesuffix("parquet") + "{parquet}" for path in self._parts(name, with_retired=True))
         return _union(stream_table(self.spark, name, pattern) for pattern in patterns)
 
     def as_written(self, name: str) -> DataFrame:
         """A Parquet table under the schema found in its files, to compare with the declared one."""
         written = [path for path in self._parts(name) if not Folder(self.spark, path).is_empty()]
-        return _union(map(self.spark.read.parquet, written)) if written else self.read(name)
+        if not written or any(generation(Folder(self.spark, path)) for path in written):
+            return self.read(name)
+        return _union(map(self.spark.read.parquet, written))
 
     def history(self) -> FareHistory:
         """The snapshots with their searches and routes."""
@@ -69,9 +73,10 @@ class InputTables:
         """Other ``snapshots`` with the searches and routes of this folder."""
         return FareHistory(snapshots, self.read("search_configs"), self.read("routes"))
 
-    def _parts(self, name: str) -> list[str]:
-        earlier = self.base._parts(name) if name in STORE_TABLES and self.base else []
-        return [*earlier, self.path(name)]
+    def _parts(self, name: str, with_retired: bool = False) -> list[str]:
+        own = self.path(name)
+        continued = name in STORE_TABLES and self.base and (with_retired or not generation(Folder(self.spark, own)))
+        return [*self.base._parts(name, with_retired), own] if continued else [own]
 
 
 def read_table(spark: SparkSession, name: str, path: str, also: Iterable[StructField] = ()) -> DataFrame:
@@ -92,8 +97,26 @@ def read_table(spark: SparkSession, name: str, path: str, also: Iterable[StructF
 
 
 def read_parquet(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
-    """Exactly the columns of ``schema``, without any that Spark derives from folder names unasked."""
-    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+    """Exactly the columns of ``schema``, without any that Spark derives from folder names unasked.
+
+    Of a stored table that has retired rows, this is what its generation kept and what was appended since.
+    """
+    current = generation(Folder(spark, path))
+    if not current:
+        return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+    loads = spark.read.schema(StructType([*schema, StructField("load", TEXT)])).parquet(path)
+    appended = loads.where(F.col("load").startswith(current)).selectExpr(*schema.names)
+    return read_parquet(spark, schema, kept_folder(path, current)).union(appended)
+
+
+def generation(table: Folder) -> str:
+    """The name of a stored table's generation, which is empty until rows are first retired."""
+    return table.read_note(GENERATION_NOTE) or ""
+
+
+def kept_folder(table: str, name: str) -> str:
+    """Where a generation's first rows lie. Streams skip the folder, so they don't take those rows for new ones."""
+    return f"{table}/_kept/{name}"
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

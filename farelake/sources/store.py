@@ -17,13 +17,13 @@ from farelake.sources.inputs import BASE_NOTE, InputTables
 from farelake.sources.tables import AppendOnlyTable, TableLayout
 
 _OFFER_SOURCE = columns(run_id=BIGINT, plan_pos=BIGINT, file_name=TEXT, offer_pos=INT)
+_SNAPSHOTS = TableLayout(schemas.FARE_SNAPSHOTS, extra=_OFFER_SOURCE, daily=True, sort_by=("search_id",))
 
 LAYOUTS = {
     "routes": TableLayout(schemas.ROUTES),
     "search_configs": TableLayout(schemas.SEARCH_CONFIGS, sort_by=("route_id", "departure_date")),
-    "fare_snapshots": TableLayout(
-        schemas.FARE_SNAPSHOTS, extra=_OFFER_SOURCE, daily=True, sort_by=("search_id",)
-    ),
+    "fare_snapshots": _SNAPSHOTS,
+    "cold_snapshots": _SNAPSHOTS,
     "ingest_runs": TableLayout(
         schemas.INGEST_RUNS, extra=columns(rows_written=BIGINT, searches_archived=BIGINT)
     ),
@@ -80,6 +80,7 @@ class FareStore:
         self.routes = table("routes")
         self.search_configs = table("search_configs")
         self.fare_snapshots = table("fare_snapshots")
+        self.cold_snapshots = table("cold_snapshots")
         self.ingest_runs = table("ingest_runs")
         self.ingest_attempts = table("ingest_attempts")
         self.raw_archive = table("raw_archive")
@@ -141,7 +142,8 @@ class FareStore:
         )
         guess = _greatest(ids, HighestIds(0, 0, 0))
         beats_guess = (F.col("search_id") > guess.search_id) | (F.col("snapshot_id") > guess.snapshot_id)
-        return _greatest(history.snapshots.where(beats_guess).withColumn("route_id", F.lit(0)), guess)
+        snapshots = history.snapshots.unionByName(self.cold_snapshots.read())
+        return _greatest(snapshots.where(beats_guess).withColumn("route_id", F.lit(0)), guess)
 
     def create_views(self) -> None:
         """Open the core tables to Spark SQL under their names."""

@@ -17,7 +17,16 @@ from pyspark.sql.types import StructType
 from farelake.functions.times import as_utc, time_literal
 from farelake.schemas import DATE, DAY, STORE_TABLES, columns
 from farelake.sources.files import Folder
-from farelake.sources.inputs import NEWEST_DAY_NOTE, InputTables, empty_table, newest_day, read_parquet
+from farelake.sources.inputs import (
+    GENERATION_NOTE,
+    NEWEST_DAY_NOTE,
+    InputTables,
+    empty_table,
+    generation,
+    kept_folder,
+    newest_day,
+    read_parquet,
+)
 
 
 @dataclass(frozen=True)
@@ -53,7 +62,7 @@ class TableLayout:
 
 
 class AppendOnlyTable:
-    """A table whose rows are never changed or removed. It expects one writer at a time.
+    """A table whose files are never changed or removed. It expects one writer at a time.
 
     Each append goes to a ``load=`` folder of its own, so the leftovers of a crashed write are never
     committed by the next one. If the store continues a history in place, that history gives the table's
@@ -79,7 +88,7 @@ class AppendOnlyTable:
         if self._label:
             return reduce(DataFrame.union, map(self._open, self.folder.glob(f"load={self._label}*")), self.empty())
         appended = self.empty() if self.folder.is_empty() else self._open(self.folder.path)
-        return self._base_rows.unionByName(appended) if self._base else appended
+        return self._base_rows.unionByName(appended) if self._base and not generation(self.folder) else appended
 
     def is_recent(self) -> Column:
         """A filter that keeps at least the newest rows. It skips the folders of older days."""
@@ -91,18 +100,20 @@ class AppendOnlyTable:
 
         Set ``many_days`` where the rows span more than a few, so that they are regrouped first.
         """
-        rows = self.layout.conform(rows)
-        partitions = [DAY] if self.layout.daily else []
-        if many_days and partitions:
-            rows = regroup_by_day(rows, self.layout.sort_by)
-        if self.layout.sort_by:
-            rows = rows.sortWithinPartitions(*partitions, *self.layout.sort_by)
-        path = f"{self.folder.path}/load={self._label}{uuid4()}"
-        rows.write.partitionBy(*partitions).parquet(path)
-        if partitions:
-            self._note_newest_day(Folder(self.spark, path))
+        path = f"{self.folder.path}/load={self._label or generation(self.folder)}{uuid4()}"
+        self._write(rows, path, many_days)
+        self._note_newest_day(path)
         return self._open(path)
 
+    def keep_only(self, rows: DataFrame) -> None:
+        """Retire all rows but these, in one step once they are written. The old files are merely no longer read."""
+        name = uuid4().hex
+        path = kept_folder(self.folder.path, name)
+        self._write(rows, path, many_days=True)
+        self.folder.write_note(NEWEST_DAY_NOTE, "", replace=True)
+        self.folder.write_note(GENERATION_NOTE, name, replace=True)
+        self._note_newest_day(path)
+
     def missing(self, rows: DataFrame, key: Sequence[str], within: Column | None = None) -> DataFrame:
         """The ``rows`` whose ``key`` is not stored yet.
 
@@ -122,8 +133,17 @@ class AppendOnlyTable:
         """No rows, under the table's schema."""
         return empty_table(self.spark, self.layout.stored_schema)
 
-    def _note_newest_day(self, load: Folder) -> None:
-        last = max((path.rpartition("=")[2] for path in load.glob(f"{DAY}=[0-9]*")), default="")
+    def _write(self, rows: DataFrame, path: str, many_days: bool) -> None:
+        rows = self.layout.conform(rows)
+        partitions = [DAY] if self.layout.daily else []
+        if many_days and partitions:
+            rows = regroup_by_day(rows, self.layout.sort_by)
+        if self.layout.sort_by:
+            rows = rows.sortWithinPartitions(*partitions, *self.layout.sort_by)
+        rows.write.partitionBy(*partitions).parquet(path)
+
+    def _note_newest_day(self, written: str) -> None:
+        last = max((path.rpartition("=")[2] for path in Folder(self.spark, written).glob(f"{DAY}=[0-9]*")), default="")
         if last > (newest_day(self.folder) or ""):
             self.folder.write_note(NEWEST_DAY_NOTE, last, replace=True)
 

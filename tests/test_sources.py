@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.jobs.archive import reprocess_archive
+from farelake.jobs.ingest import ingest
 from farelake.jobs.loading import set_up_store
-from farelake.jobs.maintenance import compact_snapshots, merge_search_configs
+from farelake.jobs.maintenance import compact_snapshots, merge_search_configs, retire_departed_trips
 from farelake.operators.archive import latest_raw_offers, raw_archive_scan
 from farelake.operators.fares import latest_fares
 from farelake.operators.search import search_plan
@@ -21,6 +22,7 @@ from farelake.sources.inputs import InputTables, read_table
 from farelake.sources.scratch import Scratch, shared_folder
 from farelake.sources.store import FareStore
 from farelake.sources.text_files import read_archive_folder, read_watchlist_files
+from farelake.streaming.prices import LivePriceTrend
 from tests.building import (
     JUNE_1,
     MORNING,
@@ -29,6 +31,7 @@ from tests.building import (
     frame,
     money,
     priced,
+    response,
     route,
     rows_of,
     snapshot,
@@ -160,6 +163,29 @@ def test_a_second_repair_changes_nothing(spark, tables, tmp_path):
     assert rows_of(twice.fare_snapshots.read()) == rows_of(once.fare_snapshots.read())
 
 
+def test_retiring_survives_a_stop_and_is_seen_by_readers_but_not_by_streams(spark, tmp_path, monkeypatch):
+    old = write_tables(
+        tmp_path / "old",
+        routes=[route(1, "AAA", "CCC")],
+        search_configs=[config(1, 1), config(2, 1, departure_date=JUNE_1 - timedelta(days=1))],
+        fare_snapshots=[snapshot(1, 1, 10), snapshot(2, 9, 10), snapshot(5000, 2, 10, NEXT_DAY)],
+    )
+    store, reader = FareStore.over(InputTables(spark, old), tmp_path / "store"), InputTables(spark, tmp_path / "store")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store.fare_snapshots, "keep_only", lambda rows: None)
+        retire_departed_trips(store, JUNE_1)
+    retire_departed_trips(store, JUNE_1)
+    assert column_of(store.cold_snapshots.read(), "snapshot_id") == [5000]
+
+    ingest(frame(spark, "search_responses", [response(1, 0, [priced(40)])]), store)
+    for source in (store, reader):
+        first, second, added = sorted(column_of(source.history().latest().snapshots, "snapshot_id"))
+        assert (first, second) == (1, 2) and added > 5000
+    trend = LivePriceTrend(store, tmp_path / "trend")
+    trend.start(reader.stream("fare_snapshots")).awaitTermination()
+    assert sorted(column_of(trend.read(), "avg_price")) == [money(10), money(25)]
+
+
 def test_one_day_of_the_compact_history_can_be_read_alone(spark, tables, output):
     compact_snapshots(tables.read("fare_snapshots"), output)
     day = spark.read.parquet(f"{output.current().path}/fare_snapshots/collected_date={MORNING.date()}")
