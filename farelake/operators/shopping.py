@@ -50,22 +50,25 @@ def undominated_offers(snapshots: DataFrame) -> DataFrame:
     """The current offers that no other offer of the search beats on price, duration and stops together.
 
     Offers are never compared in pairs. Only the lowest price of each duration and number of stops can
-    survive. For each number of stops, these are swept in order of duration together with those that have
-    fewer stops, and one survives if it is cheaper than all before it.
+    survive. For each number of stops, the best offer of each duration with no more stops is swept in order of
+    duration, and one survives if it is cheaper than all before it. However busy a search is, a sweep thus has
+    at most one row per minute of flying time.
     """
     kept = ["snapshot_id", "search_id", "carrier_code", "price_total", "duration_minutes", "stops", "collected_at"]
     comparable = current_offers(snapshots).dropna(subset=["price_total", "stops"])
     candidates = materialize(comparable.where(F.col("duration_minutes") > 0).select(*kept))
 
     cell = ["search_id", "stops", "duration_minutes"]
-    sweep = Window.partitionBy("search_id", "stops_allowed").orderBy("duration_minutes", "stops")
+    cells = candidates.groupBy(*cell).agg(F.min("price_total").alias("price_total"))
+    allowances = cells.select("search_id", F.col("stops").alias("stops_allowed")).distinct()
+    sweep = Window.partitionBy("search_id", "stops_allowed").orderBy("duration_minutes")
     rival = F.min("price_total").over(sweep.rowsBetween(Window.unboundedPreceding, -1))
     frontier = (
-        candidates.groupBy(*cell)
-        .agg(F.min("price_total").alias("price_total"))
-        .withColumn("stop_counts", F.collect_set("stops").over(Window.partitionBy("search_id")))
-        .withColumn("stops_allowed", F.explode("stop_counts"))
+        join_summary(cells, allowances, ["search_id"])
         .where(F.col("stops") <= F.col("stops_allowed"))
+        .groupBy("search_id", "stops_allowed", "duration_minutes")
+        .agg(F.min(F.struct("price_total", "stops")).alias("best"))
+        .select("search_id", "stops_allowed", "duration_minutes", "best.*")
         .withColumn("unbeaten", F.coalesce(F.col("price_total") < rival, F.lit(True)))
         .where(F.col("unbeaten") & (F.col("stops") == F.col("stops_allowed")))
     )

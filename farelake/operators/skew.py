@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from farelake.sources.scratch import materialize
+
 # Values share a band if they are within about half a percent of each other.
 _BANDS_PER_LOG_UNIT = 200
 _NULL_BAND = 2**62
@@ -73,9 +75,7 @@ def with_ids_in_ranges(
     """
     tasks = _shuffle_partitions(rows)
     ranged = rows.repartitionByRange(tasks, *order, F.xxhash64(*key)).sortWithinPartitions(*order, *key)
-    # The lower 33 bits count the rows of a partition.
-    turn = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    return ranged.withColumn(name, turn * tasks + F.spark_partition_id() + (above + 1))
+    return ranged.withColumn(name, _turn_in_partition() * tasks + F.spark_partition_id() + (above + 1))
 
 
 def magnitude_band(value: Column) -> Column:
@@ -93,13 +93,15 @@ def sum_before(column: str, order: WindowSpec) -> Column:
 def with_position(rows: DataFrame, name: str, value: str, ties: Sequence[str]) -> DataFrame:
     """Number all rows from 1 by ascending ``value``, nulls last, then by ``ties``.
 
-    Rows are ranked within their band of values. Only the sizes of the bands meet in one task.
+    Rows are counted within equal ranges of that order, so a very common value is spread over several. Only the
+    sizes of the ranges meet in one task. The ranges are written out, since each plan would sample other bounds.
     """
-    banded = rows.withColumn("_band", magnitude_band(F.col(value)))
-    offsets = banded.groupBy("_band").count()
-    offsets = offsets.select("_band", sum_before("count", Window.orderBy("_band")).alias("_before"))
-    rank = F.row_number().over(Window.partitionBy("_band").orderBy(value, *ties))
-    return banded.join(offsets, "_band").select(*rows.columns, (F.col("_before") + rank).alias(name))
+    order = [F.asc_nulls_last(value), *ties]
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_turn": _turn_in_partition()}))
+    offsets = placed.groupBy("_range").count()
+    offsets = offsets.select("_range", sum_before("count", Window.orderBy("_range")).alias("_before"))
+    return placed.join(offsets, "_range").select(*rows.columns, (F.col("_before") + F.col("_turn") + 1).alias(name))
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
@@ -144,5 +146,10 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFr
     )
 
 
+def _turn_in_partition() -> Column:
+    # The lower 33 bits count the rows of a partition.
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

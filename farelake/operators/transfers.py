@@ -16,6 +16,7 @@ from farelake.sources.scratch import materialize
 
 _MICROSECOND = timedelta(microseconds=1)
 _ONWARD = ("via_iata", "destination_iata", *PARTY)
+_HALF_BLOCK = (*_ONWARD, "side", "block")
 
 
 def self_transfer_fares(
@@ -115,18 +116,30 @@ def _with_destinations(arrivals: DataFrame, departures: DataFrame, detours: Data
 
 
 def _with_cheapest_onward(travellers: DataFrame, departures: DataFrame) -> DataFrame:
-    """Each traveller with the cheapest ``second`` ticket, once for each half of their window that has one."""
-    block, offset = F.col("block"), F.col("offset")
-    head_block = F.when(F.col("first").isNotNull(), block + 1).otherwise(block)
-    halves = F.array(
-        F.struct(F.lit("tail").alias("side"), block.alias("block"), (-offset).alias("reach")),
-        F.struct(F.lit("head").alias("side"), head_block.alias("block"), offset.alias("reach")),
-    )
-    half_block = Window.partitionBy(*_ONWARD, "half.side", "half.block")
-    reachable = half_block.orderBy("half.reach").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    """Each traveller with the cheapest ``second`` ticket, once for each half of their window that has one.
+
+    Travellers only look up a step, in a join that Spark can split where very many of them meet at one hub.
+    """
+    halves = travellers.select(*TRIP, "via_iata", "first", _halves(head_block=F.col("block") + 1))
+    on_step = (F.col("reach") >= F.col("step_from")) & (F.isnull("step_until") | (F.col("reach") < F.col("step_until")))
+    return join_summary(halves, _price_steps(departures), _HALF_BLOCK).where(on_step)
+
+
+def _price_steps(departures: DataFrame) -> DataFrame:
+    """The tickets that lower the running minimum of a half block, and the range of reach in which each is cheapest."""
+    by_reach = Window.partitionBy(*_HALF_BLOCK).orderBy("step_from")
     return (
-        travellers.unionByName(departures, allowMissingColumns=True)
-        .withColumn("half", F.explode(halves))
-        .withColumn("second", F.min("second").over(reachable))
-        .dropna(subset=["first", "second"])
+        departures.select(*_ONWARD, "second", _halves(head_block=F.col("block")))
+        .withColumnRenamed("reach", "step_from")
+        .withColumn("is_lowest", F.col("second") == F.min("second").over(by_reach))
+        .where("is_lowest")
+        .select(*_HALF_BLOCK, "second", "step_from", F.lead("step_from").over(by_reach).alias("step_until"))
     )
+
+
+def _halves(head_block: Column) -> Column:
+    """Two rows of ``side``, ``block`` and ``reach``. A tail reaches back from its block's end, and a head forward."""
+    offset = F.col("offset")
+    tail = F.struct(F.lit("tail").alias("side"), "block", (-offset).alias("reach"))
+    head = F.struct(F.lit("head").alias("side"), head_block.alias("block"), offset.alias("reach"))
+    return F.inline(F.array(tail, head))

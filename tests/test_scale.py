@@ -4,7 +4,9 @@ import re
 import statistics
 from contextlib import contextmanager
 from itertools import pairwise
+from operator import le
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +20,7 @@ from farelake.operators.dashboard import departure_date_options, latest_searches
 from farelake.operators.movements import price_changes
 from farelake.operators.responses import read_answers_and_offers
 from farelake.operators.search import offer_search, search_plan
+from farelake.operators.shopping import undominated_offers
 from farelake.operators.skew import exact_medians, join_summary, with_new_ids, with_position
 from farelake.plans.catalog import all_plans
 from farelake.schemas import DAY
@@ -34,12 +37,12 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_or_sorted(result):
-    """The names of the columns that pass through an exchange or a sort."""
+def columns_through(result, *operators):
+    """The names of the columns that pass through any of these operators."""
     names, nodes = set(), [result._jdf.queryExecution().executedPlan().initialPlan()]
     for node in nodes:
         nodes += [node.children().apply(place) for place in range(node.children().size())]
-        if node.nodeName() in ("Exchange", "Sort"):
+        if node.nodeName() in operators:
             names |= set(node.schema().fieldNames())
     return names
 
@@ -135,7 +138,7 @@ def test_an_ingest_takes_text_and_offers_from_one_parse(spark, sample_dir):
     "name", ["normalize_offers", "search_row_counts", "offer_request_mismatches", "offer_layovers"]
 )
 def test_raw_json_is_neither_sorted_nor_shuffled(spark, sample_dir, large_tables, name):
-    moved = shuffled_or_sorted(PLANS[name](spark, sample_dir))
+    moved = columns_through(PLANS[name](spark, sample_dir), "Exchange", "Sort")
     assert "offer_pos" in moved and not moved & {"body", "document", "content", "offer"}
 
 
@@ -245,3 +248,31 @@ def test_positions_equal_those_of_a_full_sort(spark, values):
     order = sorted(range(len(values)), key=lambda number: (values[number] is None, values[number] or 0, number))
     numbered = with_position(rows, "position", "price_total", ["snapshot_id"])
     assert rows_of(numbered, "position", "snapshot_id") == list(enumerate(order, start=1))
+
+
+def test_rows_with_one_price_or_none_are_numbered_by_many_tasks(spark):
+    rows = spark.range(60_000).withColumn("price", F.when(F.col("id") < 30_000, 100))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = with_position(rows, "position", "price", ["id"])
+        assert numbered.where(F.col("position") == F.col("id") + 1).count() == 60_000
+        assert largest_share(numbered) < 0.3
+
+
+def test_travellers_at_a_hub_never_share_a_window(spark, sample_dir):
+    windowed = columns_through(PLANS["self_transfer_fares"](spark, sample_dir), "Window")
+    assert "second" in windowed and not windowed & {"origin_iata", "first"}
+
+
+def test_the_frontier_of_one_busy_search_equals_a_comparison_of_all_pairs(spark):
+    random = Random(1)
+    shapes = [(random.randrange(1, 60), random.randrange(12)) for _ in range(800)]
+    offers = [(200 - minutes - 5 * stops + random.randrange(6), minutes, stops) for minutes, stops in shapes]
+    rows = [
+        snapshot(number, 1, price, duration_minutes=minutes, stops=stops)
+        for number, (price, minutes, stops) in enumerate(offers)
+    ]
+    assert rows_of(undominated_offers(frame(spark, "fare_snapshots", rows)), "snapshot_id") == [
+        (number,)
+        for number, offer in enumerate(offers)
+        if not any(other != offer and all(map(le, other, offer)) for other in offers)
+    ]
