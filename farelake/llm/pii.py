@@ -68,9 +68,12 @@ _TERM = Detector("term", r"\p{L}[\p{L}\p{M}]*+")
 class Sanitiser:
     """Hides protected entities, and in the same documents the terms that disclose one.
 
-    A term co-occurs with an entity if it is within ``context_words`` of it. It takes ``min_texts`` different texts
-    to show a connection, since any rare word seems to reveal whatever it once stood beside. From a disclosure of
-    ``remove_from`` a term is removed. From ``generalise_from`` it gives way to the kind of entity that it points to.
+    A term co-occurs with an entity if it is within ``context_words`` of it. From a disclosure of ``remove_from`` a term
+    is removed. From ``generalise_from`` it gives way to the kind of entity that it points to.
+
+    It takes ``min_texts`` different texts to prove a connection, since any rare word seems to reveal whatever it once
+    stood beside. But most people are named only once. So one text is enough for a capitalised term, which is then
+    generalised at most.
     """
 
     context_words: int = 8
@@ -104,16 +107,20 @@ class Sanitiser:
         return treated.union(clean)
 
     def _co_occurrences(self, texts: DataFrame) -> DataFrame:
-        """The number of documents ``with_both`` an entity and a term near it, where enough texts show the two."""
+        """The number of documents ``with_both`` an entity and a term near it that is ``proven`` or may be a name."""
         return (
             texts.select("copies", F.inline_outer(self._neighbours(F.col("entities"), F.col("terms"))))
             .groupBy("kind", "entity", "term")
-            .agg(F.sum("copies").alias("with_both"), F.count("term").alias("texts"))
-            .where(F.col("texts") >= self.min_texts)
+            .agg(
+                F.sum("copies").alias("with_both"),
+                (F.count("term") >= self.min_texts).alias("proven"),
+                F.bool_or("capitalised").alias("capitalised"),
+            )
+            .where(F.col("proven") | F.col("capitalised"))
         )
 
     def _disclosing_terms(self, together: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
-        """``term``, its highest ``disclosure`` if that calls for treatment, and the kind of entity it ``reveals``."""
+        """Each ``term`` that calls for treatment, whether to ``remove`` it, and the kind of entity it ``reveals``."""
         mentioned = F.array_distinct(F.transform("entities", _identity))
         by_entity = texts.select("copies", F.explode(mentioned).alias("entity"))
         by_entity = by_entity.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
@@ -130,7 +137,8 @@ class Sanitiser:
         information = F.log(F.lit(docs.count()) / F.col("with_entity"))
         certainty = F.least(F.col("with_both") / F.col("with_term"), F.lit(1.0))
         disclosure = 1 + F.try_divide(F.log(certainty), information)
-        strongest = F.max(F.struct(disclosure.alias("disclosure"), F.col("kind").alias("reveals")))
+        remove = (F.col("proven") & (disclosure >= self.remove_from)).alias("remove")
+        strongest = F.max(F.struct(remove, disclosure.alias("disclosure"), F.col("kind").alias("reveals")))
         return (
             join_summary(join_summary(together, by_entity, ["entity"]), by_term, ["term"])
             .where(disclosure >= self.generalise_from)
@@ -147,16 +155,25 @@ class Sanitiser:
             pairs = F.transform(
                 F.filter(near, lambda other: other["kind"] == _TERM.kind),
                 lambda term: F.struct(
-                    item["kind"].alias("kind"), _identity(item).alias("entity"), F.lower(term["value"]).alias("term")
+                    item["kind"].alias("kind"),
+                    item["value"].alias("entity"),
+                    F.lower(term["value"]).alias("term"),
+                    term["value"].rlike(r"^[\p{Lu}\p{Lt}]").alias("capitalised"),
                 ),
             )
             return F.when(item["kind"] != _TERM.kind, pairs).otherwise(F.array())
 
         def without_repeats(pairs: Column) -> Column:
-            return F.filter(pairs, lambda pair, at: ~pair.eqNullSafe(F.get(pairs, at - 1)))
+            """The last of each run of one entity and term, which is capitalised if any of them is."""
+
+            def ends_run(pair: Column, at: Column) -> Column:
+                return ~pair.dropFields("capitalised").eqNullSafe(F.get(pairs, at + 1).dropFields("capitalised"))
+
+            return F.filter(pairs, ends_run)
 
+        identified = F.transform(entities, lambda entity: entity.withField("value", _identity(entity)))
         pairs = let(
-            F.sort_array(F.concat(entities, terms)),
+            F.sort_array(F.concat(identified, terms)),
             lambda items: F.flatten(F.transform(items, lambda item, at: around(items, item, at))),
         )
         return let(F.sort_array(pairs), without_repeats)
@@ -164,7 +181,7 @@ class Sanitiser:
     def _term_spans(self, texts: DataFrame, disclosing: DataFrame) -> DataFrame:
         """Per text, the spans of its disclosing terms. Their value is the kind of entity that they reveal."""
         found = texts.select("text_key", F.inline("terms")).withColumn("term", F.lower("value"))
-        action = F.when(F.col("disclosure") >= self.remove_from, REMOVED).otherwise(GENERALISED)
+        action = F.when(F.col("remove"), REMOVED).otherwise(GENERALISED)
         treated = span(F.col("start"), F.col("end"), len(DETECTORS), action, F.col("reveals"))
         return found.join(disclosing, "term").groupBy("text_key").agg(F.collect_list(treated).alias("terms"))
 
@@ -178,10 +195,10 @@ def _distinct_texts_with_terms(exposed: DataFrame) -> DataFrame:
 
 
 def _identity(entity: Column) -> Column:
-    """The same for all spellings of an entity."""
+    """The same for all spellings of an entity. It is text, since Spark deduplicates binary arrays pair by pair."""
     is_number = entity["kind"].isin("card", "phone")
     spelling = F.when(is_number, _digits(entity["value"])).otherwise(F.lower(entity["value"]))
-    return digest(F.concat(entity["kind"], spelling))
+    return F.base64(digest(F.concat(entity["kind"], spelling)))
 
 
 def _stand_in(found: Column, _: Column) -> Column:

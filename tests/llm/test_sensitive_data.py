@@ -60,11 +60,32 @@ def test_terms_are_treated_by_how_much_they_disclose(spark):
         "Ask , the [EMAIL_DETAIL]: [EMAIL]",
         "The [EMAIL_DETAIL]  is at [EMAIL], or ask the desk",
         texts[2],
-        *["Zorblat has [PHONE]"] * 3,
+        *["[PHONE_DETAIL] has [PHONE]"] * 3,
         *texts[6:],
     ]
 
 
+def test_a_name_seen_once_is_generalised_only_if_it_is_rare_and_near(spark):
+    texts = [
+        "Ask Émberwick about fernlore at ew@example.org, or write to émberwick",
+        f"Thistledown {'and so on ' * 3}td@example.org",
+        "Ask Marrowgate about it.",
+        *(f"Ask the {prose(seed, 5)}" for seed in range(50)),
+    ]
+    found = rows_of(Sanitiser().sanitise(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert [text for _, text in found] == [
+        "Ask [EMAIL_DETAIL] about fernlore at [EMAIL], or write to [EMAIL_DETAIL]",
+        f"Thistledown {'and so on ' * 3}[EMAIL]",
+        *texts[2:],
+    ]
+
+
+def test_a_long_list_of_different_addresses(spark):
+    listed = " ".join(f"u{number}@example.org" for number in range(50_000))
+    found = Sanitiser().sanitise(documents(spark, [(1, listed), (2, "nobody")]))
+    assert rows_of(found, "doc_id", "text") == [(1, " ".join(["[EMAIL]"] * 50_000)), (2, "nobody")]
+
+
 def test_only_live_credentials_of_few_owners_are_redacted(spark):
     rows = [
         *((n, f"é token = '{KEY}' and password={TUTORIAL_KEY} {n}", "aa", "one") for n in range(12)),
