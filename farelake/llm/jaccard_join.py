@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.llm.components import connected_components
-from farelake.llm.parity_sketch import BAND_MASK, band_signatures, spanning_links
+from farelake.llm.parity_sketch import BAND_MASK, Tile, band_signatures
 from farelake.llm.ragged import binary_rows, by_text_bytes, flat_bytes, ranges, run_bounds, scramble
 from farelake.llm.shingles import SHINGLE_WORDS, shingle_sets, spaced_words
 from farelake.llm.workspace import Workspace, broadcast_if_within, digest, shuffle_partitions, stored, whole_text
@@ -32,7 +32,7 @@ _BATCH_BYTES = 4 << 20
 _LANE_SHINGLES = 1 << 20
 # In a tile, a node counts as at least this many shingles. That bounds the tile's pairs as well as its bytes.
 _MIN_WEIGHT = 1 << 12
-_LINKS_PER_BATCH = 10_000
+_PAIRS_PER_BATCH = 10_000
 _BROADCAST_NODES = 4_000_000
 
 
@@ -50,17 +50,22 @@ class JaccardJoin:
     shingle_words: int = SHINGLE_WORDS
     tile_shingles: int = 1 << 19
 
-    def groups(self, docs: DataFrame) -> DataFrame:
+    def groups(self, docs: DataFrame, count_links: bool = False) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
+        ``count_links`` adds ``n_links``, the number of other rows that a row links with directly. Copies are counted
+        without comparing them, but the different texts of a group then all meet, which grouping alone avoids.
+
         Every row is a document, also under a repeated id. A null id is never the smallest, so ``component_id`` is
         null only if the group has no other. An empty table gives an empty result.
         """
+        has_words = F.col("n_shingles") > 0
         rows = docs.select("doc_id", digest(whole_text()).alias("text_key"))
-        return rows.join(self._grouped_texts(docs), "text_key").select(
+        return rows.join(self._grouped_texts(docs, count_links), "text_key").select(
             "doc_id",
             "n_shingles",
-            F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+            F.when(has_words, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+            *([F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links")] if count_links else []),
         )
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
@@ -73,8 +78,8 @@ class JaccardJoin:
         once = rows.withColumn("turn", turn).where(F.col("turn") == 1)
         return once.join(firsts, "row_key").select("row.*").union(docs.where(~has_words))
 
-    def _grouped_texts(self, docs: DataFrame) -> DataFrame:
-        """Per distinct text: ``text_key``, ``n_shingles`` and the ``first`` document of its group."""
+    def _grouped_texts(self, docs: DataFrame, count_links: bool = False) -> DataFrame:
+        """Per distinct text: ``text_key``, ``n_shingles``, its group's ``first`` document, and perhaps ``n_links``."""
         with Workspace(docs.sparkSession) as workspace:
             nodes = workspace.table(self._nodes(docs))
             shared = workspace.table(self._shared_signatures(nodes))
@@ -87,10 +92,14 @@ class JaccardJoin:
             if not remaining.isEmpty():
                 roots = connected_components(roots.union(self._links(remaining, texts)), workspace)
 
-            members = _with_root(nodes.select("node", "doc_id", "text_key", "n_shingles"), roots)
+            members = _with_root(nodes.select("node", "doc_id", "text_key", "n_shingles", "copies"), roots)
             seniority = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
             firsts = members.groupBy("root").agg(F.min(seniority).alias("first"))
-            return stored(join_summary(members, firsts, ["root"]).select("text_key", "n_shingles", "first"))
+            grouped, wanted = join_summary(members, firsts, ["root"]), ["text_key", "n_shingles", "first"]
+            if count_links:
+                grouped = grouped.join(self._partners(members, texts), "node", "left")
+                wanted.append((F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"))
+            return stored(grouped.select(*wanted))
 
     def _sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
         for batch in by_text_bytes(batches, _BATCH_BYTES):
@@ -105,8 +114,12 @@ class JaccardJoin:
                 batch = batch.append_column("n_shingles", pa.array(map(len, sets), pa.int64()))
                 yield batch.append_column("spare", pa.array(spare, pa.map_(pa.int64(), pa.int64())))
 
-        texts = docs.groupBy(whole_text().alias("text")).agg(F.min("doc_id").cast("bigint").alias("doc_id"))
-        measured = texts.mapInArrow(measure, "text string, doc_id bigint, n_shingles bigint, spare map<bigint, bigint>")
+        texts = docs.groupBy(whole_text().alias("text")).agg(
+            F.min("doc_id").cast("bigint").alias("doc_id"), F.count("*").alias("copies")
+        )
+        measured = texts.mapInArrow(
+            measure, "text string, doc_id bigint, copies bigint, n_shingles bigint, spare map<bigint, bigint>"
+        )
         return measured.withColumns({"node": F.monotonically_increasing_id(), "text_key": digest(F.col("text"))})
 
     def _shared_signatures(self, nodes: DataFrame) -> DataFrame:
@@ -136,24 +149,36 @@ class JaccardJoin:
 
     def _links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         """Verified links between the roots of each tile's nodes."""
+        return self._compared(tiles, texts, Tile.spanning_links, "root").toDF("node", "root").distinct()
+
+    def _partners(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """``node`` and its ``partners``: how many rows with another text link with it."""
+        tiles = _tiles_of_groups(members, self.tile_shingles)
+        counts = self._compared(tiles, texts, Tile.link_counts, "node", "side", "copies").toDF("node", "partners")
+        return counts.groupBy("node").agg(F.sum("partners").alias("partners"))
+
+    def _compared(
+        self, tiles: DataFrame, texts: DataFrame, method: Callable[..., list[tuple[int, int]]], *columns: str
+    ) -> DataFrame:
+        """The pairs of numbers that a ``method`` of :class:`Tile` makes of each tile's ``columns``."""
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             members = (
                 member
                 for batch, sets in self._sets(batches)
-                for member in zip(batch["tile"].to_pylist(), batch["root"].to_pylist(), sets)
+                for member in zip(batch["tile"].to_pylist(), sets, *(batch[name].to_pylist() for name in columns))
             )
-            links = []
+            pairs = []
             for _, tile in groupby(members, itemgetter(0)):
-                _, roots, sets = zip(*tile)
-                links += spanning_links(roots, sets, self.percent)
-                if len(links) >= _LINKS_PER_BATCH:
-                    yield _link_batch(links)
-                    links = []
-            yield _link_batch(links)
+                _, sets, *values = zip(*tile)
+                pairs += method(Tile(sets, self.percent), *map(np.array, values))
+                if len(pairs) >= _PAIRS_PER_BATCH:
+                    yield _pair_batch(pairs)
+                    pairs = []
+            yield _pair_batch(pairs)
 
-        members = spread_out(tiles.join(texts, "node").drop("node"), ["tile"]).sortWithinPartitions("tile")
-        return members.mapInArrow(compare, "node bigint, root bigint").distinct()
+        members = spread_out(tiles.join(texts, "node").select("tile", "text", *columns), ["tile"])
+        return members.sortWithinPartitions("tile").mapInArrow(compare, "label bigint, value bigint")
 
 
 def _into_lanes(signatures: np.ndarray, nodes: np.ndarray, lanes: int) -> pa.RecordBatch:
@@ -193,9 +218,7 @@ def _rarest_signatures(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     """What remains of ``shared`` once each node has spent its spare signatures on its most frequent ones."""
     counted = join_summary(shared, shared.groupBy("signature").count(), ["signature"])
     by_frequency = Window.partitionBy("node", "band").orderBy(F.desc("count"), "signature")
-    spare = nodes.select(
-        "node", F.greatest("n_shingles", F.lit(_MIN_WEIGHT)).alias("weight"), F.explode("spare").alias("band", "spare")
-    )
+    spare = nodes.select("node", _weight(), F.explode("spare").alias("band", "spare"))
     return (
         counted.withColumn("band", F.col("signature").bitwiseAND(BAND_MASK))
         .withColumn("place", F.row_number().over(by_frequency))
@@ -242,10 +265,26 @@ def _tiles_across(stars: DataFrame, roots: DataFrame, tile_shingles: int) -> Dat
     part = F.when(in_core, stray_parts + _part_among("core_parts")).otherwise(_part_among("stray_parts"))
     partners = F.when(in_core, stray_parts).otherwise(stray_parts + F.col("core_parts"))
     return members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1))).select(
-        F.array("hub", F.least(part, "partner"), F.greatest(part, "partner")).alias("tile"), "node", "root"
+        _tile_with_partner(part), "node", "root"
     )
 
 
+def _tiles_of_groups(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """Tiles in which any two nodes of a group stand on opposite sides exactly once."""
+    groups = members.select(F.col("root").alias("hub"), "node", "copies", _weight())
+    sized, part = join_summary(groups, _star_sizes(groups, tile_shingles), ["hub"]), _part_among("parts")
+    placed = sized.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return placed.select(_tile_with_partner(part), "node", (part - F.col("partner")).alias("side"), "copies")
+
+
+def _tile_with_partner(part: Column) -> Column:
+    return F.array("hub", F.least(part, "partner"), F.greatest(part, "partner")).alias("tile")
+
+
+def _weight() -> Column:
+    return F.greatest("n_shingles", F.lit(_MIN_WEIGHT)).alias("weight")
+
+
 def _star_sizes(stars: DataFrame, tile_shingles: int) -> DataFrame:
     return stars.groupBy("hub").agg(F.ceil(F.sum("weight") / tile_shingles).alias("parts"))
 
@@ -258,9 +297,9 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
-    nodes, roots = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.record_batch({"node": nodes, "root": roots})
+def _pair_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    labels, values = np.array(pairs, np.int64).reshape(-1, 2).T
+    return pa.record_batch({"label": labels, "value": values})
 
 
 def _row_key(doc_id: Column, text_key: Column) -> Column:

@@ -105,9 +105,8 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 1000, clus
         idf = (1 + np.log((1 + vectors.count()) / (1 + texts_with))).astype(np.float32)
 
         learned = vectors.groupBy("lang").applyInArrow(
-            lambda rows: _fit_language(
-                rows, idf, clusters
-            ), "lang string, cluster bigint, centroid binary, usual binary"
+            lambda rows: _fit_language(rows, idf, clusters),
+            "lang string, cluster bigint, centroid binary, usual binary",
         )
         learned = sorted(learned.collect())
     centroids = np.array([np.frombuffer(row.centroid, np.float32) for row in learned])

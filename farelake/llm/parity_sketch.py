@@ -43,26 +43,42 @@ def band_signatures(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, n
         yield band, blocks & ~BAND_MASK | band, max(len(blocks) - allowed - 1, 0)
 
 
-def spanning_links(labels: Sequence[int], sets: Sequence[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Just enough verified links between labels to connect all similar sets. Equal labels are connected already.
-
-    A pair is verified only if it is still unconnected and the Hamming distance of its bit sketches allows a link.
-    """
-    sizes = np.array([len(shingles) for shingles in sets])
-    bits = 64 << int(sizes.mean() * _BITS_PER_SHINGLE // 128).bit_length()
-    sketches = np.stack([bit_sketch(shingles, bits) for shingles in sets])
-    groups = np.array(labels)
-    for new in range(1, len(sets)):
-        others = np.flatnonzero(groups[:new] != groups[new])
-        distances = np.bitwise_count(sketches[others] ^ sketches[new]).sum(axis=1, dtype=np.int64)
-        for old in others[distances <= _allowed_difference(sizes[others] + sizes[new], percent)].tolist():
-            if groups[old] == groups[new]:
-                continue
-            shared = overlap(sets[old], sets[new])
-            if 100 * shared >= percent * (sizes[old] + sizes[new] - shared):
-                kept, merged = sorted((groups[old], groups[new]))
-                groups[groups == merged] = kept
-    return ((label, root) for label, root in set(zip(labels, groups.tolist())) if label != root)
+class Tile:
+    """The sets that one task compares. A pair is verified only if the Hamming distance of its sketches allows it."""
+
+    def __init__(self, sets: Sequence[np.ndarray], percent: int):
+        self._sets, self._percent = sets, percent
+        self._sizes = np.array([len(shingles) for shingles in sets])
+        bits = 64 << int(self._sizes.mean() * _BITS_PER_SHINGLE // 128).bit_length()
+        self._sketches = np.stack([bit_sketch(shingles, bits) for shingles in sets])
+
+    def spanning_links(self, labels: np.ndarray) -> list[tuple[int, int]]:
+        """Just enough links between labels to connect all similar sets. Equal labels are connected already."""
+        groups = labels.copy()
+        for new in range(1, len(groups)):
+            for old in self._candidates(new, np.flatnonzero(groups[:new] != groups[new])):
+                if groups[old] != groups[new] and self._are_linked(old, new):
+                    kept, merged = sorted((groups[old], groups[new]))
+                    groups[groups == merged] = kept
+        return [(label, root) for label, root in set(zip(labels.tolist(), groups.tolist())) if label != root]
+
+    def link_counts(self, labels: np.ndarray, sides: np.ndarray, copies: np.ndarray) -> list[tuple[int, int]]:
+        """Per label, the copies of all similar sets on the opposite side. Side 0 is its own opposite."""
+        counts = np.zeros_like(copies)
+        for new in range(1, len(sides)):
+            for old in self._candidates(new, np.flatnonzero(sides[:new] == -sides[new])):
+                if self._are_linked(old, new):
+                    counts[old] += copies[new]
+                    counts[new] += copies[old]
+        return list(zip(labels.tolist(), counts.tolist()))
+
+    def _candidates(self, one: int, others: np.ndarray) -> list[int]:
+        distances = np.bitwise_count(self._sketches[others] ^ self._sketches[one]).sum(axis=1, dtype=np.int64)
+        return others[distances <= _allowed_difference(self._sizes[others] + self._sizes[one], self._percent)].tolist()
+
+    def _are_linked(self, one: int, other: int) -> bool:
+        shared = overlap(self._sets[one], self._sets[other])
+        return 100 * shared >= self._percent * (self._sizes[one] + self._sizes[other] - shared)
 
 
 def bit_sketch(shingles: np.ndarray, bits: int) -> np.ndarray:

@@ -13,8 +13,17 @@ def shingles(words, width=5):
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} if words else set()
 
 
+def shingle_sets(rows, width=5):
+    return [shingles(WORD.findall((text or "").encode().lower().decode()), width) for _, text in rows]
+
+
+def jaccard_link_counts(rows, percent=75):
+    sets = shingle_sets(rows)
+    return [sum(100 * len(a & b) >= percent * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+
+
 def jaccard_groups(rows, percent=75, width=5):
-    sets = [shingles(WORD.findall((text or "").encode().lower().decode()), width) for _, text in rows]
+    sets = shingle_sets(rows, width)
     holders = defaultdict(list)
     for place, found in enumerate(sets):
         for shingle in found:

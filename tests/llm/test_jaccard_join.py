@@ -13,7 +13,7 @@ from farelake.llm.parity_sketch import band_signatures, bit_sketch
 from farelake.llm.queries import near_duplicate_groups
 from farelake.llm.workspace import Workspace
 from tests.building import rows_of
-from tests.llm.brute_force import jaccard_groups
+from tests.llm.brute_force import jaccard_groups, jaccard_link_counts
 from tests.llm.corpus import ODD_ROWS, documents, edited, in_order, prose, sample_rows
 
 
@@ -46,6 +46,14 @@ def test_chains_crowds_boilerplate_and_odd_rows(spark, join):
     assert rows_of(join.groups(documents(spark, rows))) == in_order(expected)
 
 
+def test_every_link_is_counted_once_across_tiles_and_copies(spark):
+    rows = near_copies() + near_copies()[:40] + ODD_ROWS
+    expected = [(*group, links) for group, links in zip(jaccard_groups(rows), jaccard_link_counts(rows))]
+    join = JaccardJoin(tile_shingles=40_000)
+    assert rows_of(join.groups(documents(spark, rows), count_links=True)) == in_order(expected)
+    assert rows_of(join.groups(documents(spark, []), count_links=True)) == []
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [
         # Three shingles of four are shared, which is exactly enough. Two of three are not.
