@@ -16,11 +16,17 @@ from pyspark.sql import functions as F
 
 from farelake.functions.arrays import let, total
 from farelake.llm.workspace import broadcast_if_within, stored, whole_text
+from farelake.operators.skew import join_summary
 
 # Lower-case and caseless letters, white space, capitals, sentence punctuation and digits. One more bin takes the rest.
 CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\s\p{Z}", r"\p{Lu}\p{Lt}", r".,;:?'\"()\-‘’“”。、，", r"\p{N}")
 
 _REPEAT_WINDOW = 8
+_SHORT_WORD_BYTES = 4
+_WORD_POOLS = 1024
+_UNPOOLED = -1
+# Common words are looked up in a comma-separated list. No word holds a tab, so one can stand for its commas.
+_COMMA_STAND_IN = "\t"
 # Together these bound the bytes of a broadcast reference.
 _MAX_COMMON_WORD_BYTES = 32
 _BROADCAST_LANGUAGES = 10_000
@@ -55,8 +61,9 @@ class QualityRules:
         row is a document, whatever its id. Equally common words are ranked alphabetically. An empty table gives an
         empty result.
         """
-        texts = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), whole_text().alias("text"))
-        common = broadcast_if_within(stored(self._common_words(texts)), _BROADCAST_LANGUAGES)
+        text = F.make_valid_utf8(whole_text())
+        texts = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), text.alias("text"))
+        common = broadcast_if_within(stored(most_common_words(texts, self.common_words)), _BROADCAST_LANGUAGES)
         profiles = stored(self._profiles(texts.join(common, "lang", "left")))
         references = broadcast_if_within(stored(self._references(profiles)), _BROADCAST_LANGUAGES)
 
@@ -77,15 +84,6 @@ class QualityRules:
             "doc_id", *counts, "base_failed", kept.alias("kept"), "character_distance", "word_distance"
         )
 
-    def _common_words(self, texts: DataFrame) -> DataFrame:
-        """Each language's most frequent words, counted over all its documents."""
-        words = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
-        counts = words.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES).groupBy("lang", "word").count()
-        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-        leading = counts.withColumn("place", place).where(F.col("place") <= self.common_words)
-        in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
-        return leading.groupBy("lang").agg(in_order["word"].alias("common"))
-
     def _profiles(self, texts: DataFrame) -> DataFrame:
         """The counts and both histograms of each document, from its own row."""
         text = F.col("text")
@@ -98,16 +96,28 @@ class QualityRules:
                 _shares(_common_word_counts(words, F.col("common"), self.common_words)).alias("words"),
             )
 
+        def character_profile(unusual: Column) -> Column:
+            """``unusual`` is the text without a to z and spaces, so the dearer patterns have little left to read."""
+            spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+            plain = F.array(F.octet_length(text) - F.octet_length(unusual) - spaces, spaces)
+            others = _class_counts(unusual, CHARACTER_CLASSES)
+            counts = F.zip_with(others, plain, lambda some, more: some + F.coalesce(more, F.lit(0)))
+            return F.struct(
+                F.regexp_count(unusual, F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
+                _shares(counts).alias("characters"),
+            )
+
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
         repeated_lines = let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
         profiles = texts.select(
             "doc_id",
             "lang",
-            F.inline(F.transform(F.array(_words(text)), word_profile)),
-            F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
+            "text",
+            F.inline(F.transform(F.array(_words(text, comma=_COMMA_STAND_IN)), word_profile)),
             repeated_lines.cast("bigint").alias("n_dup_lines"),
-            _shares(_class_counts(text, CHARACTER_CLASSES)).alias("characters"),
         )
+        unusual = F.regexp_replace(text, "[a-z ]+", "")
+        profiles = profiles.select("*", F.inline(F.transform(F.array(unusual), character_profile))).drop("text")
         repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
         return profiles.withColumn("base_failed", (F.col("n_words") < self.min_words) | repetitive)
 
@@ -129,6 +139,38 @@ class QualityRules:
         return references.where(F.col("documents") >= self.min_reference_documents)
 
 
+def most_common_words(texts: DataFrame, count: int) -> DataFrame:
+    """Per ``lang``, its ``count`` most ``common`` words over all of ``text``, in order. Ties go by the alphabet.
+
+    Most of a vocabulary is long, rare words. They are first counted in pools, by hash. No word is more frequent than
+    its pool, so only the pools that could beat a leading short word are counted again, word by word.
+    """
+    word, occurrences = F.col("word"), F.col("count")
+    is_short = F.octet_length(word) <= _SHORT_WORD_BYTES
+    pool = F.when(is_short, _UNPOOLED).otherwise(F.pmod(F.hash(word), F.lit(_WORD_POOLS)))
+
+    def words_of(rows: DataFrame) -> DataFrame:
+        words = rows.withColumn("word", F.explode(_words(F.col("text"))))
+        return words.where(F.octet_length(word) <= _MAX_COMMON_WORD_BYTES)
+
+    def leading(counts: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(occurrences.desc(), word))
+        return counts.select("lang", word, occurrences, place.alias("place")).where(F.col("place") <= count)
+
+    keys = "lang", F.when(is_short, word).otherwise("").alias("word"), pool.alias("pool")
+    tallies = stored(words_of(texts).groupBy(*keys).count())
+    short = leading(tallies.where(F.col("pool") == _UNPOOLED))
+    bars = short.where(F.col("place") == count).select("lang", occurrences.alias("bar"))
+    pools = join_summary(tallies.where(F.col("pool") != _UNPOOLED), bars, ["lang"], "left")
+    rivals = pools.where(occurrences >= F.coalesce("bar", F.lit(0)))
+    rivals = stored(rivals.groupBy("lang").agg(F.collect_list("pool").alias("pools")))
+
+    contested = texts.join(broadcast_if_within(rivals, _BROADCAST_LANGUAGES), "lang")
+    long = words_of(contested).where(F.array_contains("pools", pool)).groupBy("lang", word).count()
+    in_order = F.sort_array(F.collect_list(F.struct("place", word)))
+    return leading(short.drop("place").union(long)).groupBy("lang").agg(in_order["word"].alias("common"))
+
+
 def jensen_shannon_distance(shares: Column, reference: Column) -> Column:
     """The square root of the divergence in bits: 0 for equal distributions and 1 for disjoint ones."""
 
@@ -145,8 +187,9 @@ def _within(distance: str, limit: float, free_bins: int, sample_size: str) -> Co
     return F.coalesce(F.col(distance) ** 2 <= limit**2 + chance, F.lit(True))
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
+def _words(text: Column, comma: str | None = None) -> Column:
+    spaced = F.regexp_replace(text, r"[\t-\r]", " ")
+    return F.array_remove(F.split(F.replace(spaced, F.lit(","), F.lit(comma)) if comma else spaced, " "), "")
 
 
 def _shares(counts: Column) -> Column:
@@ -173,7 +216,9 @@ def _common_word_counts(words: Column, common: Column, bins: int) -> Column:
         counts = (F.size(places) - F.size(F.array_remove(places, place)) for place in range(1, bins + 1))
         return F.array(F.size(words) - F.size(places), *counts)
 
-    return let(F.array_remove(F.transform(words, lambda word: F.array_position(common, word)), 0), tally)
+    listed = F.translate(F.array_join(common, " "), ", ", f"{_COMMA_STAND_IN},")
+    places = let(listed, lambda known: F.transform(words, lambda word: F.find_in_set(word, known)))
+    return let(F.array_remove(places, 0), tally)
 
 
 def _repeated_words(words: Column) -> Column:

@@ -1,12 +1,13 @@
 """Counts equal a plain recount, and the distances tell junk from prose. The junk is made up for the tests."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.llm.quality import QualityRules, jensen_shannon_distance
+from farelake.llm.quality import QualityRules, jensen_shannon_distance, most_common_words
 from farelake.llm.queries import document_quality, read_corpus_table
 from tests.building import rows_of
 from tests.llm.brute_force import quality_counts
@@ -54,6 +55,22 @@ def test_junk_goes_and_what_cannot_be_judged_stays(spark):
     assert kept == [expected for *_, expected in cases] + [True] * len(REFERENCE)
 
 
+def test_common_words_equal_a_full_count_whatever_their_length(spark):
+    texts = {language: prose(1, 20_000, language) for language in ("aa", "bb", "cc")}
+    texts["mixed"] = prose(2, 9000) + " however, therefore" * 200
+    texts |= {"tied": "b c d e f g h i j k l m n lengthy aaaaaa", "long": "nothing short"}
+    found = most_common_words(spark.createDataFrame(list(texts.items()), "lang string, text string"), 12)
+    counts = {language: Counter(sorted(text.split())) for language, text in texts.items()}
+    assert dict(found.collect()) == {name: list(dict(seen.most_common(12))) for name, seen in counts.items()}
+
+
+def test_a_common_word_may_hold_a_comma(spark):
+    rows = [(doc_id, text.replace(" ka ", f" k{mark}a "), mark) for doc_id, text, _ in REFERENCE[:12] for mark in ",;"]
+    found = rows_of(QualityRules().assess(documents(spark, rows)), "doc_id", "word_distance")
+    distances = [distance for _, distance in found]
+    assert min(distances) > 0 and distances[::2] == pytest.approx(distances[1::2])
+
+
 def test_known_distances(spark):
     pairs = [([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([1.0, 0.0], [0.5, 0.5])]
     distances = spark.range(1).select(*(jensen_shannon_distance(F.lit(p), F.lit(q)) for p, q in pairs)).first()
