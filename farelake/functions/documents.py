@@ -18,6 +18,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Well below the thousand levels and thousand digits at which Spark's parser gives up.
 _MAX_DEPTH = 200
 _MAX_DIGITS = 200
+_PATTERN_DEPTH = 16
 
 
 def evaluated_once(value: Column) -> Column:
@@ -70,26 +71,14 @@ def array_elements(document: Column, path: str) -> Column:
 
 
 def array_text(text: Column, key: str) -> Column:
-    """The array that a valid JSON object has under ``key``, cut out of its text so that no digit changes."""
-    spelling = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
-
-    def place(depth: Column, count: Column, opened: Column, closed: Column) -> Column:
-        return F.struct(depth.alias("depth"), count.alias("seen"), opened.alias("opened"), closed.alias("closed"))
-
-    def advance(at: Column, stretch: Column) -> Column:
-        depth, seen = at["depth"] + _step(stretch), at["seen"] + 1
-        opens = (at["depth"] == 1) & stretch.rlike(rf'(?:^|,)\s*+"{spelling}"\s*+:\s*+\[$')
-        closes = (depth == 1) & (at["closed"] < at["opened"])
-        opened, closed = F.when(opens, seen).otherwise(at["opened"]), F.when(closes, seen).otherwise(at["closed"])
-        return place(depth, seen, opened, closed)
+    """The array that a valid JSON object has under ``key``, cut out of its text so that no digit changes.
 
-    def cut(stretches: Column) -> Column:
-        def inside(end: Column) -> Column:
-            return F.array_join(F.slice(stretches, end["opened"] + 1, end["closed"] - end["opened"]), "")
-
-        return F.concat(F.lit("["), F.aggregate(stretches, place(*[F.lit(0)] * 4), advance, inside))
-
-    return let(_stretches(text), cut)
+    One pattern finds it in a single pass. A pattern can't count, so brackets are counted where a text nests too deep.
+    """
+    spelling = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
+    label, part = rf'"{spelling}"\s*+:\s*+', _balanced_part(_PATTERN_DEPTH)
+    found = F.regexp_extract_all(text, F.lit(rf"\A\s*+\{{(?:{label}(\[(?:{part})*+\])|{part})*+\}}"), 1)
+    return F.coalesce(F.get(found, 0), _array_by_counting(text, label))
 
 
 def element_texts(array: Column) -> Column:
@@ -122,6 +111,32 @@ def string_value(value: Column) -> Column:
     return F.when(is_string(value), value_text(value))
 
 
+def _balanced_part(depth: int) -> str:
+    """A pattern for plain text, a string, or a whole array or object that nests at most ``depth`` deep."""
+    flat = rf'[^"\[\]{{}}]++|{_STRING}'
+    return rf"{flat}|[\[{{](?:{_balanced_part(depth - 1)})*+[\]}}]" if depth else flat
+
+
+def _array_by_counting(text: Column, label: str) -> Column:
+    def place(depth: Column, count: Column, opened: Column, closed: Column) -> Column:
+        return F.struct(depth.alias("depth"), count.alias("seen"), opened.alias("opened"), closed.alias("closed"))
+
+    def advance(at: Column, stretch: Column) -> Column:
+        depth, seen = at["depth"] + _step(stretch), at["seen"] + 1
+        opens = (at["depth"] == 1) & stretch.rlike(rf"(?:^|,)\s*+{label}\[$")
+        closes = (depth == 1) & (at["closed"] < at["opened"])
+        opened, closed = F.when(opens, seen).otherwise(at["opened"]), F.when(closes, seen).otherwise(at["closed"])
+        return place(depth, seen, opened, closed)
+
+    def cut(stretches: Column) -> Column:
+        def inside(end: Column) -> Column:
+            return F.array_join(F.slice(stretches, end["opened"] + 1, end["closed"] - end["opened"]), "")
+
+        return F.concat(F.lit("["), F.aggregate(stretches, place(*[F.lit(0)] * 4), advance, inside))
+
+    return let(_stretches(text), cut)
+
+
 def _stretches(text: Column) -> Column:
     """The text cut after every bracket or brace outside a string."""
     return F.regexp_extract_all(text, F.lit(rf'\G(?:[^"\[\]{{}}]++|{_STRING})*+[\[\]{{}}]'), 0)

@@ -125,17 +125,11 @@ def retry_plan(responses: DataFrame, store: FareStore) -> DataFrame:
 @contextmanager
 def pending_batch(responses: DataFrame, store: FareStore) -> Iterator[IngestBatch]:
     """The responses of the runs that the store has no audit row for."""
-    day = F.to_date("collected_at")
-    extent = responses.agg(F.min("run_id"), F.max("run_id"), F.min(day), F.max(day))
-    (first_run, last_run, first_day, last_day), once = in_parallel(
-        store.spark, extent.first, lambda: distinct_responses(responses)
-    )
     with Scratch(store.spark) as scratch:
-        # Few logged runs lie in this range. Knowing that, Spark can drop them without shuffling the bodies.
-        in_range = F.col("run_id").between(first_run, last_run)
-        logged = scratch.table(store.ingest_runs.read().where(in_range).select("run_id"))
-        rows = read_answers_and_offers(once.join(logged, "run_id", "left_anti"))
-        yield IngestBatch(store, scratch, rows, in_range & collected_between(first_day, last_day))
+        (logged, within), once = in_parallel(
+            store.spark, lambda: _earlier_traces(responses, store, scratch), lambda: distinct_responses(responses)
+        )
+        yield IngestBatch(store, scratch, read_answers_and_offers(once.join(logged, "run_id", "left_anti")), within)
 
 
 def ingest(responses: DataFrame, store: FareStore, now: datetime | None = None) -> IngestReport:
@@ -156,6 +150,17 @@ def preview_ingest(responses: DataFrame, store: FareStore) -> IngestReport:
         return IngestReport(materialize(run_audit(run_starts(batch.answers), batch.failures, batch.offers)))
 
 
+def _earlier_traces(responses: DataFrame, store: FareStore, scratch: Scratch) -> tuple[DataFrame, Column]:
+    """The logged runs in the responses' range of ids, and a filter for the rows that an earlier attempt left."""
+    day = F.to_date("collected_at")
+    extent = responses.agg(F.min("run_id"), F.max("run_id"), F.min(day), F.max(day))
+    first_run, last_run, first_day, last_day = extent.first()
+    # Few logged runs lie in this range. Knowing that, Spark can drop them without shuffling the bodies.
+    in_range = F.col("run_id").between(first_run, last_run)
+    logged = scratch.table(store.ingest_runs.read().where(in_range).select("run_id"))
+    return logged, in_range & collected_between(first_day, last_day)
+
+
 def _pending_outcomes(responses: DataFrame, store: FareStore) -> DataFrame:
     return materialize(store.ingest_runs.missing(read_answers(responses).drop("content").distinct(), ["run_id"]))
 
