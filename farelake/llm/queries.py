@@ -1,8 +1,13 @@
-"""Each corpus operator with its production settings, as a function of a session and a folder of tables."""
+"""Each corpus operator with its production settings, as a function of a session and a folder of tables.
+
+Where DuckDB can state a whole result, its SQL follows the query. The SQL compares plain text without any hash, sketch
+or anchor, and expects each ``doc_id`` once.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +29,16 @@ COUNTING_VOCABULARY = "piece_bpe_32k.model"
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 4096
 
+# Reads a relation called "texts" that has an "owner" and its list of "words". Fewer than five make one short shingle.
+_SHINGLES_CTE = """
+shingles AS (
+    SELECT DISTINCT owner, string_agg(word, ' ') OVER five AS shingle, count(*) OVER five AS width
+    FROM (SELECT owner, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW five AS (PARTITION BY owner ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY width = 5 OR place = 1
+),
+sizes AS (SELECT owner, count(*) AS size FROM shingles GROUP BY ALL)"""
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """The Parquet table ``name`` in ``folder``."""
@@ -35,6 +50,30 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return JaccardJoin().groups(read_corpus_table(spark, folder))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id AS owner, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS lowered,
+           regexp_extract_all(lowered, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+{_SHINGLES_CTE},
+meetings AS (
+    SELECT a.owner AS one, b.owner AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+),
+links AS MATERIALIZED (
+    SELECT one, other FROM meetings JOIN sizes a ON a.owner = one JOIN sizes b ON b.owner = other
+    WHERE 100 * shared >= 75 * (a.size + b.size - shared)
+),
+reachable(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, other FROM reachable JOIN links ON one = reached
+)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(reached) AS component_id
+FROM reachable LEFT JOIN sizes ON owner = doc_id GROUP BY ALL
+"""
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's predicted language. A quarter is ``held_out`` of training, and a null id never is."""
     docs = read_corpus_table(spark, folder)
@@ -94,6 +133,30 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+BENCHMARK_LEAKS_SQL = rf"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS owner, * EXCLUDE (text), regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words
+    FROM (
+        SELECT doc_id, text, false AS is_item FROM documents
+        UNION BY NAME SELECT item_id, text, true AS is_item FROM benchmark
+    )
+),
+{_SHINGLES_CTE},
+evidence AS (
+    SELECT * EXCLUDE (words) FROM shingles JOIN sizes USING (owner) JOIN texts USING (owner) WHERE width = 5
+),
+leaks AS (
+    SELECT doc.doc_id, item.item_id, count(*) / item.size AS containment
+    FROM evidence doc JOIN evidence item USING (shingle) WHERE item.is_item AND NOT doc.is_item
+    GROUP BY doc.doc_id, item.owner, item.item_id, item.size HAVING 100 * count(*) >= 75 * item.size
+)
+SELECT doc_id, count(containment) > 0 AS contaminated, count(containment) AS n_items,
+       coalesce(max(containment), 0) AS containment,
+       coalesce(string_agg(item_id, ',' ORDER BY item_id), '') AS item_ids
+FROM documents LEFT JOIN leaks USING (doc_id) GROUP BY doc_id
+"""
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats earlier 100-byte strings, and a checksum of what remains."""
     return SuffixDedup().remove_repeats(read_corpus_table(spark, folder)).select(
@@ -105,6 +168,34 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Bytes are written in hex, so a window of 100 has 200 digits.
+REPEATED_PASSAGES_SQL = """
+WITH blocks AS (
+    SELECT doc_id, unnest(parts) AS block, generate_subscripts(parts, 1) AS number
+    FROM (SELECT doc_id, regexp_extract_all(hex(encode(text)), '.{1,200}') AS parts FROM documents)
+),
+stretches AS (SELECT *, concat(block, lead(block) OVER (PARTITION BY doc_id ORDER BY number)) AS stretch FROM blocks),
+windows AS (
+    SELECT doc_id, 100 * number + step AS place, substring(stretch, 2 * step + 1, 200) AS ahead
+    FROM (SELECT *, unnest(range(len(block) // 2)) AS step FROM stretches)
+),
+starts AS (
+    SELECT doc_id, place, left(ahead, 2) AS byte,
+           len(ahead) = 200 AND row_number() OVER (PARTITION BY ahead ORDER BY doc_id, place) > 1 AS repeats
+    FROM windows
+),
+bytes AS (
+    SELECT *, bool_or(repeats) OVER (along ROWS 99 PRECEDING) AS removed,
+           bool_or(repeats) OVER (along ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING) AS follows_removed
+    FROM starts WINDOW along AS (PARTITION BY doc_id ORDER BY place)
+)
+SELECT doc_id, count(byte) AS n_bytes, count(*) FILTER (removed) AS n_removed,
+       count(*) FILTER (removed AND follows_removed IS NOT TRUE) AS n_spans,
+       sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), ''))) AS kept_sha256
+FROM documents LEFT JOIN bytes USING (doc_id) GROUP BY doc_id
+"""
+
+
 def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's generic candidates by kind, and their spans together with those of its live credentials."""
     found = secret_scan.SecretScan().findings(read_corpus_table(spark, folder))
