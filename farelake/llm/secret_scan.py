@@ -65,17 +65,23 @@ class SecretScan:
     example_repositories: int = 10
 
     def findings(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, the spans of all ``candidates``, and the spans of the ``live`` credentials in them."""
-        return self._judged(docs, F.struct("doc_id")).select("row.doc_id", "candidates", "live")
+        """Per row: ``doc_id``, the spans of all ``candidates``, and the spans of the ``live`` credentials in them.
+
+        The texts are read once. All later steps work on a narrow table of what was found.
+        """
+        scanned = stored(self._scanned(docs, F.struct("doc_id")))
+        return self._judged(scanned, scanned.where(_is_suspect())).select("row.doc_id", "candidates", "live")
 
     def redact(self, docs: DataFrame, mask: str = "[SECRET]", length_column: str | None = None) -> DataFrame:
         """``docs`` with each live credential in ``text`` replaced by ``mask``. Examples stay readable.
 
-        If the table has ``length_column``, changed rows get their new number of characters there.
+        If the table has ``length_column``, changed rows get their new number of characters there. Only the documents
+        with a candidate are stored. The others are read a second time, which spares a copy of the corpus.
         """
-        row = F.col("row")
+        row, scanned = F.col("row"), self._scanned(docs, F.struct("*"))
         masked = replace_spans(row["text"], F.col("live"), lambda *_: F.lit(mask))
-        rows = self._judged(docs, F.struct("*")).withColumn("row", row.withField("text", masked))
+        rows = self._judged(scanned, stored(scanned.where(_is_suspect())))
+        rows = rows.withColumn("row", row.withField("text", masked))
         if length_column in docs.columns:
             length = F.when(F.size("live") > 0, F.length(row["text"])).otherwise(row[length_column])
             rows = rows.withColumn("row", row.withField(length_column, length))
@@ -95,10 +101,8 @@ class SecretScan:
             find_spans(whole_text(), DETECTORS).alias("candidates"),
         )
 
-    def _judged(self, docs: DataFrame, row: Column) -> DataFrame:
-        """``row``, ``candidates`` and ``live``. Only the documents with a candidate are stored and shuffled."""
-        scanned = self._scanned(docs, row)
-        suspects = stored(scanned.where(F.size("candidates") > 0))
+    def _judged(self, scanned: DataFrame, suspects: DataFrame) -> DataFrame:
+        """``row``, ``candidates`` and ``live``. Only the ``suspects``, the rows with a candidate, are shuffled."""
         sightings = _sightings(suspects)
         live = join_summary(sightings, self._verdicts(sightings).where(F.col("verdict") == LIVE), ["secret_hash"])
         live_span = span(F.col("start"), F.col("end"), len(DETECTORS), F.lit(LIVE), F.col("secret_hash"))
@@ -108,7 +112,7 @@ class SecretScan:
         no_spans = F.array().cast(suspects.schema["candidates"].dataType)
         judged = suspects.join(by_text, "text_key", "left")
         judged = judged.select("row", "candidates", F.coalesce("live", no_spans).alias("live"))
-        return judged.union(scanned.where(F.size("candidates") == 0).select("row", no_spans, no_spans))
+        return judged.union(scanned.where(~_is_suspect()).select("row", no_spans, no_spans))
 
     def _verdicts(self, sightings: DataFrame) -> DataFrame:
         """Counting in three partial steps keeps a widely copied example, or a large owner, out of any one task."""
@@ -121,6 +125,10 @@ class SecretScan:
         return spread.select("secret_hash", owners, repositories, verdict.alias("verdict"))
 
 
+def _is_suspect() -> Column:
+    return F.size("candidates") > 0
+
+
 def _sightings(scanned: DataFrame) -> DataFrame:
     """One row per candidate, placed at the credential itself and carrying only its hash."""
     credential = _credential(F.col("value"))
