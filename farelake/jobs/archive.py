@@ -67,7 +67,7 @@ def backfill_archive(files: DataFrame, store: FareStore) -> DataFrame:
         offers, (routes, configs), _ = in_parallel(
             store.spark,
             read_and_quarantine,
-            lambda: (load.upsert_routes(usable), load.upsert_search_configs(usable)),
+            lambda: load.upsert_routes_and_searches(usable),
             lambda: store.unusable_files.append_missing(unusable, ["file_name"]),
         )
         snapshots = load.append_snapshots(offers, FILE_OFFER_KEY, days)

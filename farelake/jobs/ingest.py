@@ -79,8 +79,11 @@ class IngestBatch:
         """
         attempts, attempted_at = self.store.ingest_attempts, time_literal(now or utc_now())
         try:
-            self.store_offers()
-            report = self.log_runs(runs, now)
+            self._store_answers()
+            _, audit = in_parallel(
+                self.store.spark, self._store_snapshots, lambda: self._scratch.table(self.audit(runs))
+            )
+            report = self._log_runs(audit, now)
         except Exception as failure:
             outcome = {"status": "error", "rows_written": 0, "still_pending": True, "write_error": _text_of(failure)}
             outcome = {name: F.lit(value) for name, value in outcome.items()}
@@ -94,21 +97,29 @@ class IngestBatch:
 
         Routes and searches are added even where all their offers are malformed.
         """
-        store, load, storable = self.store, self._load, self.storable
+        self._store_answers()
+        return self._store_snapshots()
+
+    def audit(self, runs: DataFrame) -> DataFrame:
+        """How each of ``runs``, given as ``run_id`` and ``started_at``, ends once the batch is stored."""
+        return run_audit(runs, self.failures, self.offers)
+
+    def _store_answers(self) -> None:
+        store, storable = self.store, self.storable
         steps = [
             lambda: store.rejected_offers.append_missing(self.offers.where(~is_valid()), OFFER_KEY, self.within),
-            lambda: (load.upsert_routes(storable), load.upsert_search_configs(storable)),
+            lambda: self._load.upsert_routes_and_searches(storable),
         ]
         if not self._archived:
             steps.append(lambda: store.raw_archive.append_missing(archive_entries(storable), RESPONSE_KEY, self.within))
         in_parallel(store.spark, *steps)
-        return load.append_snapshots(self.offers, OFFER_KEY, self.within)
 
-    def log_runs(self, runs: DataFrame, now: datetime | None = None) -> IngestReport:
-        """Mark ``runs``, given as ``run_id`` and ``started_at``, as done."""
+    def _store_snapshots(self) -> DataFrame:
+        return self._load.append_snapshots(self.offers, OFFER_KEY, self.within)
+
+    def _log_runs(self, audit: DataFrame, now: datetime | None) -> IngestReport:
         finished_at = F.greatest("started_at", time_literal(now or utc_now()))
-        audit = run_audit(runs, self.failures, self.offers).withColumn("finished_at", finished_at)
-        return IngestReport(self.store.ingest_runs.append(audit))
+        return IngestReport(self.store.ingest_runs.append(audit.withColumn("finished_at", finished_at)))
 
 
 def pending_requests(responses: DataFrame, store: FareStore) -> DataFrame:
@@ -147,7 +158,7 @@ def ingest(responses: DataFrame, store: FareStore, now: datetime | None = None)
 def preview_ingest(responses: DataFrame, store: FareStore) -> IngestReport:
     """How each new run would end if it were ingested now. The store is left as it is."""
     with pending_batch(responses, store) as batch:
-        return IngestReport(materialize(run_audit(run_starts(batch.answers), batch.failures, batch.offers)))
+        return IngestReport(materialize(batch.audit(run_starts(batch.answers))))
 
 
 def _earlier_traces(responses: DataFrame, store: FareStore, scratch: Scratch) -> tuple[DataFrame, Column]:

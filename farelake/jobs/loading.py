@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.ingest import new_routes, new_search_configs, with_search_ids
+from farelake.operators.ingest import new_routes, new_search_configs, unseen_searches, with_search_ids
 from farelake.operators.offers import is_valid
 from farelake.operators.skew import with_ids_in_ranges
 from farelake.parallel import in_parallel
 from farelake.sources.inputs import InputTables
+from farelake.sources.scratch import Scratch
 from farelake.sources.store import FareStore
 from farelake.sources.tables import AppendOnlyTable
 
@@ -45,11 +46,18 @@ class Load:
         routes = self.store.routes
         return routes.append(new_routes(requests, routes.read(), self._above.pop("route_id")))
 
-    def upsert_search_configs(self, requests: DataFrame) -> DataFrame:
-        """Insert the requested searches that the store lacks, and return them. Their routes must be stored."""
-        configs, routes = self.store.search_configs, self.store.routes
-        unseen = new_search_configs(requests, configs.read(), routes.read(), self._above.pop("search_id"))
-        return configs.append(unseen)
+    def upsert_routes_and_searches(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Insert the requested routes and searches that the store lacks, and return both.
+
+        No stored search can be on a new route, so the unseen searches are found while the routes are written.
+        """
+        spark, configs, routes = self.store.spark, self.store.search_configs, self.store.routes
+        stored = configs.read(), routes.read()
+        with Scratch(spark) as scratch:
+            added, unseen = in_parallel(
+                spark, lambda: self.upsert_routes(requests), lambda: scratch.table(unseen_searches(requests, *stored))
+            )
+            return added, configs.append(new_search_configs(unseen, routes.read(), self._above.pop("search_id")))
 
     def append_snapshots(self, offers: DataFrame, key: Sequence[str], within: Column) -> DataFrame:
         """Store each valid offer as a snapshot of the search that asked for it, and return those added.

@@ -67,26 +67,22 @@ def new_routes(requests: DataFrame, routes: DataFrame, above: int) -> DataFrame:
     return with_new_ids(unseen, "route_id", ROUTE, above).withColumn("is_active", F.lit(True))
 
 
-def new_search_configs(requests: DataFrame, configs: DataFrame, routes: DataFrame, above: int) -> DataFrame:
-    """The requested searches that ``configs`` lacks, with ids greater than ``above``.
+def unseen_searches(requests: DataFrame, configs: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each requested search that ``configs`` lacks, once. The cap on offers is no part of a search."""
+    return requests.select(*REQUEST).distinct().join(_as_requests(configs, routes), list(REQUEST), "left_anti")
 
-    ``routes`` must already hold their routes. The cap on offers is no part of a search.
-    """
+
+def new_search_configs(unseen: DataFrame, routes: DataFrame, above: int) -> DataFrame:
+    """The rows of :func:`unseen_searches` with ids greater than ``above``. ``routes`` must hold their routes by now."""
     routes = routes.withColumnsRenamed(_AS_REQUEST)
     route_ids = routes.groupBy("origin", "destination").agg(F.min("route_id").alias("route_id"))
-    unseen = (
-        requests.select(*REQUEST)
-        .distinct()
-        .join(configs.join(routes, "route_id"), list(REQUEST), "left_anti")
-    )
     on_route = join_summary(unseen, route_ids, ["origin", "destination"])
     return with_new_ids(on_route, "search_id", CONFIG_KEY, above)
 
 
 def with_search_ids(offers: DataFrame, configs: DataFrame, routes: DataFrame) -> DataFrame:
     """Replace each request, which must be stored, by its ``search_id``, the lowest if it has several."""
-    searches = configs.join(routes.withColumnsRenamed(_AS_REQUEST), "route_id")
-    ids = searches.groupBy(*REQUEST).agg(F.min("search_id").alias("search_id"))
+    ids = _as_requests(configs, routes).groupBy(*REQUEST).agg(F.min("search_id").alias("search_id"))
     # In a left join the offers can't be the side that is broadcast.
     return join_summary(offers, ids, REQUEST, "left").drop(*REQUEST)
 
@@ -117,3 +113,7 @@ def run_audit(runs: DataFrame, failures: DataFrame, offers: DataFrame) -> DataFr
             "error_message",
         )
     )
+
+
+def _as_requests(configs: DataFrame, routes: DataFrame) -> DataFrame:
+    return configs.join(routes.withColumnsRenamed(_AS_REQUEST), "route_id")

@@ -140,9 +140,8 @@ def search_config_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     store = scratch_store(spark, tables)
     requests = pending_requests(tables.read("search_responses"), store)
-    load = Load(store)
-    load.upsert_routes(requests)
-    added = load.upsert_search_configs(requests).select("search_id", F.lit(True).alias("is_new"))
+    _, added = Load(store).upsert_routes_and_searches(requests)
+    added = added.select("search_id", F.lit(True).alias("is_new"))
     searches = store.search_configs.read().join(added, "search_id", "left")
     existing_id = F.when(F.isnull("is_new"), F.col("search_id")).alias("existing_search_id")
     with_route = searches.join(store.routes.read(), "route_id", "left")
