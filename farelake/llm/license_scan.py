@@ -4,6 +4,10 @@ A licence may be a whole file, a header or a single sentence. So the whole text,
 sentence is a *passage*. A passage is reduced to its set of word bigrams, ignoring case, punctuation and comment
 markers, and compared with templates by the Dice coefficient 2 |A ∩ B| / (|A| + |B|). That can reach t only if
 2 min(|A|, |B|) >= t (|A| + |B|), which rules out most templates by their size alone.
+
+A licence may also stretch over several paragraphs or lines of a longer text. So every *run* of consecutive sentences
+is compared too, which includes all runs of lines and of paragraphs. A run is followed until it has more bigrams
+foreign to the templates than any match can have, so the work is linear in the length of the text.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -22,9 +26,12 @@ from farelake.llm.license_templates import standard_templates
 from farelake.llm.workspace import whole_text
 
 _WORD = r"[\p{L}\p{N}]+"
+_SENTENCE_BREAK = r"[.!?]\s|\n"
 # What ends a paragraph (a line without a word), a line, and a sentence.
-_PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s|\n")
-_TEMPLATES = "array<struct<license: string, bigrams: array<string>>>"
+_PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", _SENTENCE_BREAK)
+_TEMPLATES = "array<struct<number: int, license: string, bigrams: array<string>>>"
+_RUNS = "array<struct<familiar: array<string>, foreign: array<string>>>"
+_RUN_MATCHES = "array<struct<license: string, number: int, rivals: array<int>, negated: double>>"
 _TOLERANCE = 1e-9
 
 
@@ -34,7 +41,9 @@ def scan_licenses(
     """Per row, ``doc_id`` and ``licenses``: each ``license`` found with its best ``dice``, best first.
 
     ``templates`` are pairs of licence and wording, by default the standard ones. A passage counts only for its
-    closest template, so that related licences aren't reported together. Ties go to the first licence by name.
+    closest template, so that related licences aren't reported together. Ties go to the first licence by name. For
+    the same reason a run doesn't count if all that it shares with its template is also in a template that the text
+    matches better: the end of the GPL-3.0 notice is no sign of GPL-2.0.
 
     Nothing is shuffled, and rows are independent, so null and repeated ids pass through. A null text, or a template
     of fewer than two words, matches nothing. An empty table gives an empty result.
@@ -42,22 +51,43 @@ def scan_licenses(
     wordings = standard_templates() if templates is None else templates
     prepared = [(name, sorted(set(pairwise(_template_words(wording))))) for name, wording in wordings]
     prepared = [(name, bigrams) for name, bigrams in prepared if bigrams]
-    listed = [{"license": name, "bigrams": [" ".join(pair) for pair in bigrams]} for name, bigrams in prepared]
+    listed = [
+        {"number": number, "license": name, "bigrams": [" ".join(pair) for pair in bigrams]}
+        for number, (name, bigrams) in enumerate(prepared)
+    ]
     catalogue = F.from_json(F.lit(json.dumps(listed)), _TEMPLATES)
-    known = sorted({bigram for template in listed for bigram in template["bigrams"]})
+    known = list(map(F.lit, sorted({bigram for template in listed for bigram in template["bigrams"]})))
     telling = sorted({word for _, bigrams in prepared for word in _telling_words(bigrams, min_dice)})
 
     def may_match(words: Column) -> Column:
         return F.exists(words, lambda word: word.isin(telling))
 
-    def closest(words: Column) -> Column:
-        match = let(_bigrams(words), lambda bigrams: _closest_template(bigrams, catalogue, known, min_dice))
-        return F.when(may_match(words), match)
+    def divided(bigrams: Column) -> Column:
+        """Only bigrams that some template has can be shared, which tightens the size bound."""
+        return let(
+            F.filter(bigrams, lambda bigram: bigram.isin(known)),
+            lambda familiar: F.struct(familiar.alias("familiar"), F.array_except(bigrams, familiar).alias("foreign")),
+        )
+
+    def bigrams_of(words: Column) -> Column:
+        return let(_bigrams(words), divided)
+
+    def matches_among(text: Column, possible: Column) -> Column:
+        def closest(words: Column) -> Column:
+            match = let(bigrams_of(words), lambda bigrams: _closest_template(bigrams, possible, min_dice))
+            return F.when(may_match(words), match)
 
-    def found_in(text: Column) -> Column:
         passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, mark) for mark in _PASSAGE_BREAKS)))
-        matches = F.array_compact(F.transform(passages, lambda passage: let(_words(passage), closest)))
-        return F.when(may_match(_words(text)), let(F.sort_array(matches), _best_per_license)).otherwise(F.array())
+        in_passages = F.array_compact(F.transform(passages, lambda passage: let(_words(passage), closest)))
+        in_runs = let(_run_matches(text, bigrams_of, possible, min_dice), _without_fragments)
+        matches = F.concat(F.transform(in_passages, _ranked), F.transform(in_runs, _ranked))
+        return F.when(F.size(possible) > 0, let(F.sort_array(matches), _best_per_license))
+
+    def found_in(text: Column) -> Column:
+        whole = let(_words(text), bigrams_of)
+        possible = let(whole, lambda bigrams: _possible_templates(bigrams, catalogue, min_dice))
+        matches = let(possible, lambda some: matches_among(text, some))
+        return F.coalesce(F.when(may_match(_words(text)), matches), F.array())
 
     normalised = F.replace(F.lower(whole_text()), F.lit("licenc"), F.lit("licens"))
     return docs.select("doc_id", let(normalised, found_in).alias("licenses"))
@@ -83,23 +113,108 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(F.array_compact(pairs))
 
 
-def _closest_template(bigrams: Column, catalogue: Column, known: list[str], min_dice: float) -> Column:
-    """The best match as a struct that sorts best first, or null."""
-    size, floor = F.size(bigrams), min_dice - _TOLERANCE
+def _dice(shared: Column, size: Column, template: Column) -> Column:
+    return 2 * shared / (size + F.size(template["bigrams"]))
+
+
+def _size(bigrams: Column) -> Column:
+    return F.size(bigrams["familiar"]) + F.size(bigrams["foreign"])
+
+
+def _possible_templates(bigrams: Column, catalogue: Column, min_dice: float) -> Column:
+    """The templates of which a text has so many bigrams that some part of it may match."""
+
+    def within_reach(template: Column) -> Column:
+        shared = F.size(F.array_intersect(template["bigrams"], bigrams["familiar"]))
+        return let(shared, lambda count: _dice(count, count, template) >= min_dice - _TOLERANCE)
+
+    return F.filter(catalogue, within_reach)
+
+
+def _closest_template(bigrams: Column, templates: Column, min_dice: float) -> Column:
+    """The best match with the bigrams that are ``shared``, or null."""
+    familiar, size, floor = bigrams["familiar"], _size(bigrams), min_dice - _TOLERANCE
+
+    def fits(template: Column) -> Column:
+        return _dice(F.least(F.size(familiar), F.size(template["bigrams"])), size, template) >= floor
+
+    def scored(template: Column) -> Column:
+        return let(
+            F.array_intersect(familiar, template["bigrams"]),
+            lambda shared: F.struct(
+                (-_dice(F.size(shared), size, template)).alias("negated"),
+                template["license"].alias("license"),
+                template["number"].alias("number"),
+                shared.alias("shared"),
+            ),
+        )
+
+    matches = F.transform(F.filter(templates, fits), scored)
+    return F.array_min(F.filter(matches, lambda match: -match["negated"] >= floor))
+
+
+def _run_matches(text: Column, bigrams_of: Callable[[Column], Column], templates: Column, min_dice: float) -> Column:
+    """The best run per template and ``rivals``, the templates that have all the run's shared bigrams."""
+    longest = F.array_max(F.transform(templates, lambda template: F.size(template["bigrams"])))
+
+    def joined(run: Column, more: Column) -> Column:
+        return F.struct(*(F.array_union(run[part], more[part]).alias(part) for part in ("familiar", "foreign")))
+
+    def still_open(runs: Column) -> Column:
+        """Each run includes the next. If their sizes are equal then so are they, and one is enough."""
+
+        def may_grow_into_match(run: Column, at: Column) -> Column:
+            best_dice = let(2 * longest, lambda shared: shared / (shared + F.size(run["foreign"])))
+            return (best_dice >= min_dice - _TOLERANCE) & ~_size(run).eqNullSafe(_size(F.get(runs, at + 1)))
+
+        return F.filter(runs, may_grow_into_match)
+
+    def with_rivals(match: Column) -> Column:
+        rivals = F.filter(templates, lambda one: F.size(F.array_except(match["shared"], one["bigrams"])) == 0)
+        return F.struct(
+            match["license"].alias("license"),
+            match["number"].alias("number"),
+            rivals["number"].alias("rivals"),
+            match["negated"].alias("negated"),
+        )
+
+    def best_of_each(matches: Column) -> Column:
+        def is_first(match: Column, at: Column) -> Column:
+            return ~match.dropFields("negated").eqNullSafe(F.get(matches, at - 1).dropFields("negated"))
+
+        return F.filter(matches, is_first)
+
+    def progress(last_word: Column, runs: Column, matches: Column) -> Column:
+        return F.struct(last_word.alias("last_word"), runs.alias("runs"), matches.alias("matches"))
+
+    def advance(so_far: Column, words: Column) -> Column:
+        def extended(added: Column) -> Column:
+            return F.concat(F.transform(so_far["runs"], lambda run: joined(run, added[0])), F.array(added[1]))
+
+        def compared(runs: Column) -> Column:
+            found = F.array_compact(F.transform(runs, lambda run: _closest_template(run, templates, min_dice)))
+            matches = F.sort_array(F.concat(so_far["matches"], F.transform(found, with_rivals)))
+            return progress(F.element_at(words, -1), runs, let(matches, best_of_each))
+
+        # Runs that go on also gain the bigram across the break. The one that starts here doesn't.
+        added = F.transform(F.array(F.concat(F.array(so_far["last_word"]), words), words), bigrams_of)
+        return let(let(let(added, extended), still_open), compared)
+
+    sentences = F.filter(F.transform(F.split(text, _SENTENCE_BREAK), _words), lambda words: F.size(words) > 0)
+    start = progress(F.lit(None).cast("string"), F.array().cast(_RUNS), F.array().cast(_RUN_MATCHES))
+    return F.aggregate(sentences, start, advance)["matches"]
+
 
-    def best(familiar: Column) -> Column:
-        def dice(template: Column, shared: Column) -> Column:
-            return 2 * shared / (size + F.size(template["bigrams"]))
+def _without_fragments(matches: Column) -> Column:
+    def explains(better: Column, match: Column) -> Column:
+        return (better["negated"] < match["negated"]) & F.array_contains(match["rivals"], better["number"])
 
-        def scored(template: Column) -> Column:
-            shared = F.size(F.array_intersect(familiar, template["bigrams"]))
-            return F.struct((-dice(template, shared)).alias("negated"), template["license"].alias("license"))
+    return F.filter(matches, lambda match: ~F.exists(matches, lambda other: explains(other, match)))
 
-        fitting = F.filter(catalogue, lambda one: dice(one, F.least(F.size(familiar), F.size(one["bigrams"]))) >= floor)
-        return F.array_min(F.filter(F.transform(fitting, scored), lambda match: -match["negated"] >= floor))
 
-    # Only bigrams that some template has can be shared, which tightens the size bound.
-    return let(F.filter(bigrams, lambda bigram: bigram.isin(known)), best)
+def _ranked(match: Column) -> Column:
+    """A match as a struct that sorts best first."""
+    return F.struct(match["negated"].alias("negated"), match["license"].alias("license"))
 
 
 def _best_per_license(matches: Column) -> Column:

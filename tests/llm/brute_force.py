@@ -92,9 +92,27 @@ def licenses(text, templates, min_dice=0.8):
         negated, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in known)
         if -negated >= min_dice:
             best[name] = max(best.get(name, 0), -negated)
+    runs = list(_matching_runs(text, known, min_dice))
+    for name, _, dice, shared in runs:
+        if not any(better > dice and shared <= wording for _, wording, better, _ in runs):
+            best[name] = max(best.get(name, 0), dice)
     return sorted(best.items(), key=lambda match: (-match[1], match[0]))
 
 
+def _matching_runs(text, known, min_dice):
+    known = [(name, other) for name, other in known if 2 * len(other & bigrams(text)) >= min_dice * len(other)]
+    sentences = re.split(r"[.!?]\s|\n", text) if known else []
+    for first in range(len(sentences)):
+        for last in range(first, len(sentences)):
+            own = bigrams(" ".join(sentences[first : last + 1]))
+            if all(min_dice * len(own) > 2 * len(other) for _, other in known):
+                break
+            scores = [(-2 * len(own & other) / (len(own) + len(other)), name, other) for name, other in known]
+            negated, name, wording = min(scores, key=lambda score: score[:2])
+            if -negated >= min_dice:
+                yield name, wording, -negated, own & wording
+
+
 def _digits(match):
     return [int(digit) for digit in re.findall("[0-9]", match[0])]
 

@@ -1,9 +1,10 @@
 """Pruning by size and by telling words loses no match."""
 
+import re
 from random import Random
 
 from farelake.llm.license_scan import scan_licenses
-from farelake.llm.license_templates import TEXTS, standard_templates
+from farelake.llm.license_templates import PROPRIETARY, TEXTS, standard_templates
 from farelake.llm.queries import document_licenses
 from tests.building import rows_of
 from tests.llm.brute_force import licenses
@@ -46,6 +47,37 @@ def test_headers_sentences_and_spellings(spark):
     assert names(spark, texts) == [["MIT"], ["CC-BY-NC-4.0", "ISC"], []]
 
 
+def in_paragraphs(name):
+    spaced = re.sub(r"\s+(?=[123]\. |THIS SOFTWARE IS)", "\n\n", TEXTS[name])
+    return "\n".join(f" * {line}" for line in spaced.splitlines())
+
+
+def test_a_licence_of_several_paragraphs_inside_a_long_text(spark):
+    before, after = prose(1, 400), prose(2, 400)
+    cases = [
+        (name, text)
+        for name in ("BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "LGPL-3.0")
+        for text in (
+            f"{in_paragraphs(name)}\n\n{after}",
+            f"{before}\n\n{in_paragraphs(name)}\n\n{after}",
+            f"{before}\n{in_paragraphs(name)}\n{after}",
+            " ".join(f"{before} {TEXTS[name]} {after}".split()),
+            "\n".join([before, *TEXTS[name].split(), after]),
+        )
+    ]
+    found = rows_of(scan_licenses(documents(spark, enumerate(text for _, text in cases))))
+    assert found == [(n, [(name, 1.0)]) for n, (name, _) in enumerate(cases)]
+
+
+def test_related_licences_in_one_text_and_many_repeated_lines(spark):
+    reworded = in_paragraphs("BSD-2-Clause").replace("COPYRIGHT HOLDER", "AUTHOR")
+    texts = [
+        f"{reworded}\n\n{in_paragraphs('BSD-3-Clause')}\n\n{prose(1, 400)}",
+        "All rights reserved.\n" * 10_000 + f"{in_paragraphs('BSD-2-Clause')}\n{prose(2, 400)}",
+    ]
+    assert names(spark, texts) == [["BSD-3-Clause", "BSD-2-Clause"], ["BSD-2-Clause", PROPRIETARY]]
+
+
 def test_own_templates(spark):
     own = [("b", "share and enjoy"), ("a", "Share, and enjoy!"), ("too short", "share")]
     assert names(spark, ["share and enjoy", "share"], templates=own) == [["a"], []]
