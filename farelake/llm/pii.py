@@ -25,6 +25,7 @@ from farelake.operators.skew import join_summary, spread_out
 REMOVED, GENERALISED = "removed", "generalised"
 
 _BROADCAST_TERMS = 2_000_000
+_BROADCAST_KEYS = 1_000_000
 
 
 def _digits(match: Column) -> Column:
@@ -66,14 +67,14 @@ _TERM = Detector("term", r"\p{L}[\p{L}\p{M}]*+")
 
 @dataclass(frozen=True)
 class Sanitiser:
-    """Hides protected entities, and in the same documents the terms that disclose one.
+    """Hides protected entities, and the terms that disclose one.
 
     A term co-occurs with an entity if it is within ``context_words`` of it. From a disclosure of ``remove_from`` a term
     is removed. From ``generalise_from`` it gives way to the kind of entity that it points to.
 
     It takes ``min_texts`` different texts to prove a connection, since any rare word seems to reveal whatever it once
-    stood beside. But most people are named only once. So one text is enough for a capitalised term, which is then
-    generalised at most.
+    stood beside. A proven term is treated in every document. But most people are named only once. So one text is enough
+    for a capitalised term, which is then generalised at most, and only in documents with an entity.
     """
 
     context_words: int = 8
@@ -84,26 +85,40 @@ class Sanitiser:
     def sanitise(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the spans of its ``entities``, all ``spans``, and the sanitised ``text``.
 
-        Terms have the kind ``removed`` or ``generalised``. Documents without an entity are left as they are and are
-        not shuffled. A null text has no spans and stays null. Every row counts as a document, whatever its id, but
-        copies are one text for ``min_texts``. An empty table gives an empty result.
+        Terms have the kind ``removed`` or ``generalised``. Documents with neither an entity nor a proven term are left
+        as they are, and are not shuffled as long as the keys of those with such a term can be broadcast. A null text
+        has no spans and stays null. Every row counts as a document, whatever its id, but copies are one text for
+        ``min_texts``. An empty table gives an empty result.
         """
         scanned = docs.select("doc_id", "text", find_spans(whole_text(), DETECTORS).alias("entities"))
         exposed = stored(scanned.where(F.size("entities") > 0).withColumn("text_key", digest(F.col("text"))))
+        no_spans = F.array().cast(exposed.schema["entities"].dataType)
+        keyed = docs.select("doc_id", "text", no_spans.alias("entities"), digest(F.col("text")).alias("text_key"))
         with Workspace(docs.sparkSession) as workspace:
             texts = workspace.table(_distinct_texts_with_terms(exposed))
             together = workspace.table(self._co_occurrences(texts))
-            disclosing = workspace.table(self._disclosing_terms(together, texts, docs))
-            term_spans = stored(self._term_spans(texts, disclosing))
+            disclosures = workspace.table(self._disclosures(together, texts, docs))
+            proven = workspace.table(_strongest(disclosures.where("proven")))
+            telling_keys = broadcast_if_within(stored(_other_texts_with(proven, docs, texts)), _BROADCAST_KEYS)
+            telling = stored(keyed.join(telling_keys, "text_key", "left_semi"))
+            term_spans = stored(
+                self._term_spans(texts, _strongest(disclosures)).union(
+                    self._term_spans(workspace.table(_distinct_texts_with_terms(telling)), proven)
+                )
+            )
 
         spans = F.sort_array(F.concat("entities", F.coalesce("terms", F.array())))
         treated = (
-            exposed.join(term_spans, "text_key", "left")
+            exposed.unionByName(telling)
+            .join(term_spans, "text_key", "left")
             .select("doc_id", "entities", spans.alias("spans"), "text")
             .withColumn("text", replace_spans(F.col("text"), F.col("spans"), _stand_in))
         )
-        no_spans = F.array().cast(treated.schema["spans"].dataType)
-        clean = scanned.where(F.size("entities") == 0).select("doc_id", no_spans, no_spans, "text")
+        clean = (
+            scanned.where(F.size("entities") == 0)
+            .join(telling_keys, digest(F.col("text")) == F.col("text_key"), "left_anti")
+            .select("doc_id", no_spans, no_spans, "text")
+        )
         return treated.union(clean)
 
     def _co_occurrences(self, texts: DataFrame) -> DataFrame:
@@ -119,16 +134,15 @@ class Sanitiser:
             .where(F.col("proven") | F.col("capitalised"))
         )
 
-    def _disclosing_terms(self, together: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
-        """Each ``term`` that calls for treatment, whether to ``remove`` it, and the kind of entity it ``reveals``."""
+    def _disclosures(self, together: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+        """Each ``disclosure`` that calls for treating a ``term``, and the kind of entity that it ``reveals``."""
         mentioned = F.array_distinct(F.transform("entities", _identity))
         by_entity = texts.select("copies", F.explode(mentioned).alias("entity"))
         by_entity = by_entity.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-        vocabulary = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM.pattern), 0))
         # If these are broadcast, Spark applies them before it counts. Otherwise each task counts first.
         wanted = broadcast_if_within(together.select(F.xxhash64("term").alias("wanted")), _BROADCAST_TERMS)
         by_term = (
-            docs.select(F.explode_outer(vocabulary).alias("term"))
+            docs.select(F.explode_outer(_vocabulary()).alias("term"))
             .groupBy("term")
             .agg(F.count("*").alias("with_term"))
             .join(wanted, F.xxhash64("term") == F.col("wanted"), "left_semi")
@@ -138,13 +152,10 @@ class Sanitiser:
         certainty = F.least(F.col("with_both") / F.col("with_term"), F.lit(1.0))
         disclosure = 1 + F.try_divide(F.log(certainty), information)
         remove = (F.col("proven") & (disclosure >= self.remove_from)).alias("remove")
-        strongest = F.max(F.struct(remove, disclosure.alias("disclosure"), F.col("kind").alias("reveals")))
         return (
             join_summary(join_summary(together, by_entity, ["entity"]), by_term, ["term"])
             .where(disclosure >= self.generalise_from)
-            .groupBy("term")
-            .agg(strongest.alias("strongest"))
-            .select("term", "strongest.*")
+            .select("term", "proven", remove, disclosure.alias("disclosure"), F.col("kind").alias("reveals"))
         )
 
     def _neighbours(self, entities: Column, terms: Column) -> Column:
@@ -194,6 +205,28 @@ def _distinct_texts_with_terms(exposed: DataFrame) -> DataFrame:
     return spread_out(texts, ["text_key"]).select("text_key", "copies", "entities", terms.alias("terms"))
 
 
+def _vocabulary() -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM.pattern), 0))
+
+
+def _strongest(disclosures: DataFrame) -> DataFrame:
+    """Each ``term`` once, with whether to ``remove`` it and the kind of entity that it ``reveals`` most."""
+    strongest = F.max(F.struct("remove", "disclosure", "reveals"))
+    return disclosures.groupBy("term").agg(strongest.alias("strongest")).select("term", "strongest.*")
+
+
+def _other_texts_with(terms: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text_key`` of each document outside ``texts`` that has one of the stored ``terms``."""
+    held = docs.select(digest(F.col("text")).alias("text_key"), "text")
+    return (
+        held.select("text_key", F.explode_outer(_vocabulary()).alias("term"))
+        .join(broadcast_if_within(terms.select("term"), _BROADCAST_TERMS), "term", "left_semi")
+        .select("text_key")
+        .distinct()
+        .join(texts, "text_key", "left_anti")
+    )
+
+
 def _identity(entity: Column) -> Column:
     """The same for all spellings of an entity. It is text, since Spark deduplicates binary arrays pair by pair."""
     is_number = entity["kind"].isin("card", "phone")

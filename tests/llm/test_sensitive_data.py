@@ -59,7 +59,7 @@ def test_terms_are_treated_by_how_much_they_disclose(spark):
     assert [text for _, text in found] == [
         "Ask , the [EMAIL_DETAIL]: [EMAIL]",
         "The [EMAIL_DETAIL]  is at [EMAIL], or ask the desk",
-        texts[2],
+        "The [EMAIL_DETAIL] plays tonight.",
         *["[PHONE_DETAIL] has [PHONE]"] * 3,
         *texts[6:],
     ]
@@ -80,6 +80,22 @@ def test_a_name_seen_once_is_generalised_only_if_it_is_rare_and_near(spark):
     ]
 
 
+def test_only_proven_terms_are_treated_where_no_entity_is(spark):
+    texts = [
+        *(f"Quibbleton {n} qb@example.org" for n in range(10)),
+        *["Zorblat has 10.0.0.1"] * 10,
+        *["Quibbleton met Zorblat."] * 2,
+        *["Nobody has met us."] * 300,
+    ]
+    found = rows_of(Sanitiser().sanitise(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert [text for _, text in found] == [
+        *(f"[EMAIL_DETAIL] {n} [EMAIL]" for n in range(10)),
+        *["[IP_DETAIL] has [IP]"] * 10,
+        *["[EMAIL_DETAIL] met Zorblat."] * 2,
+        *texts[22:],
+    ]
+
+
 def test_a_long_list_of_different_addresses(spark):
     listed = " ".join(f"u{number}@example.org" for number in range(50_000))
     found = Sanitiser().sanitise(documents(spark, [(1, listed), (2, "nobody")]))
