@@ -69,12 +69,13 @@ _TERM = Detector("term", r"\p{L}[\p{L}\p{M}]*+")
 class Sanitiser:
     """Hides protected entities, and the terms that disclose one.
 
-    A term co-occurs with an entity if it is within ``context_words`` of it. From a disclosure of ``remove_from`` a term
-    is removed. From ``generalise_from`` it gives way to the kind of entity that it points to.
+    A term co-occurs with an entity if they are in the same document, however far apart. From a disclosure of
+    ``remove_from`` a term is removed. From ``generalise_from`` it gives way to the kind of entity that it points to.
 
     It takes ``min_texts`` different texts to prove a connection, since any rare word seems to reveal whatever it once
     stood beside. A proven term is treated in every document. But most people are named only once. So one text is enough
-    for a capitalised term, which is then generalised at most, and only in documents with an entity.
+    for a capitalised term within ``context_words`` of the entity. It is then generalised at most, and only in documents
+    with an entity.
     """
 
     context_words: int = 8
@@ -94,10 +95,12 @@ class Sanitiser:
         exposed = stored(scanned.where(F.size("entities") > 0).withColumn("text_key", digest(F.col("text"))))
         no_spans = F.array().cast(exposed.schema["entities"].dataType)
         keyed = docs.select("doc_id", "text", no_spans.alias("entities"), digest(F.col("text")).alias("text_key"))
+        n_docs = docs.count()
         with Workspace(docs.sparkSession) as workspace:
             texts = workspace.table(_distinct_texts_with_terms(exposed))
-            together = workspace.table(self._co_occurrences(texts))
-            disclosures = workspace.table(self._disclosures(together, texts, docs))
+            entities = workspace.table(_entity_groups(texts))
+            suspects = workspace.table(self._suspects(workspace.table(_term_counts(texts)), docs, n_docs))
+            disclosures = workspace.table(self._disclosures(self._co_occurrences(texts, entities, suspects), n_docs))
             proven = workspace.table(_strongest(disclosures.where("proven")))
             telling_keys = broadcast_if_within(stored(_other_texts_with(proven, docs, texts)), _BROADCAST_KEYS)
             telling = stored(keyed.join(telling_keys, "text_key", "left_semi"))
@@ -121,73 +124,61 @@ class Sanitiser:
         )
         return treated.union(clean)
 
-    def _co_occurrences(self, texts: DataFrame) -> DataFrame:
-        """The number of documents ``with_both`` an entity and a term near it that is ``proven`` or may be a name."""
-        return (
-            texts.select("copies", F.inline_outer(self._neighbours(F.col("entities"), F.col("terms"))))
-            .groupBy("kind", "entity", "term")
-            .agg(
-                F.sum("copies").alias("with_both"),
-                (F.count("term") >= self.min_texts).alias("proven"),
-                F.bool_or("capitalised").alias("capitalised"),
-            )
-            .where(F.col("proven") | F.col("capitalised"))
-        )
+    def _suspects(self, counts: DataFrame, docs: DataFrame, n_docs: int) -> DataFrame:
+        """Each ``term`` that could disclose an entity, and the number of documents ``with_term``.
 
-    def _disclosures(self, together: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
-        """Each ``disclosure`` that calls for treating a ``term``, and the kind of entity that it ``reveals``."""
-        mentioned = F.array_distinct(F.transform("entities", _identity))
-        by_entity = texts.select("copies", F.explode(mentioned).alias("entity"))
-        by_entity = by_entity.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+        A term discloses most if all its ``exposed`` documents share an entity that no other document has. Ordinary
+        words fall short even then, and need not be paired with any entity.
+        """
         # If these are broadcast, Spark applies them before it counts. Otherwise each task counts first.
-        wanted = broadcast_if_within(together.select(F.xxhash64("term").alias("wanted")), _BROADCAST_TERMS)
+        wanted = broadcast_if_within(counts.select(F.xxhash64("term").alias("wanted")), _BROADCAST_TERMS)
         by_term = (
             docs.select(F.explode_outer(_vocabulary()).alias("term"))
             .groupBy("term")
             .agg(F.count("*").alias("with_term"))
             .join(wanted, F.xxhash64("term") == F.col("wanted"), "left_semi")
         )
+        at_most = F.coalesce(_disclosure(F.col("exposed"), F.col("exposed"), n_docs), F.lit(1.0))
+        return by_term.join(counts, "term").where(at_most >= self.generalise_from).select("term", "with_term")
+
+    def _co_occurrences(self, texts: DataFrame, entities: DataFrame, suspects: DataFrame) -> DataFrame:
+        """The number of documents ``with_both`` a group of entities and a term that is ``proven`` or ``named``."""
+        groups = join_summary(_mentions(texts).select("text_key", "entity"), entities, ["entity"])
+        groups = groups.select("text_key", "group", "kind", "with_entity").distinct()
+        names = texts.select(F.inline_outer(self._names_nearby(F.col("entities"), F.col("terms")))).distinct()
+        names = join_summary(names, entities, ["entity"]).select("group", "term", F.lit(True).alias("named")).distinct()
+        return (
+            join_summary(_held_terms(texts).join(suspects, "term"), groups, ["text_key"])
+            .groupBy("group", "kind", "with_entity", "term", "with_term")
+            .agg(F.sum("copies").alias("with_both"), (F.count_if("outside") >= self.min_texts).alias("proven"))
+            .join(names, ["group", "term"], "left")
+            .where(F.col("proven") | F.col("named"))
+        )
 
-        information = F.log(F.lit(docs.count()) / F.col("with_entity"))
-        certainty = F.least(F.col("with_both") / F.col("with_term"), F.lit(1.0))
-        disclosure = 1 + F.try_divide(F.log(certainty), information)
+    def _disclosures(self, together: DataFrame, n_docs: int) -> DataFrame:
+        """Each ``disclosure`` that calls for treating a ``term``, and the kind of entity that it ``reveals``."""
+        disclosure = _disclosure(F.col("with_both"), F.col("with_entity"), n_docs)
         remove = (F.col("proven") & (disclosure >= self.remove_from)).alias("remove")
-        return (
-            join_summary(join_summary(together, by_entity, ["entity"]), by_term, ["term"])
-            .where(disclosure >= self.generalise_from)
-            .select("term", "proven", remove, disclosure.alias("disclosure"), F.col("kind").alias("reveals"))
+        return together.where(disclosure >= self.generalise_from).select(
+            "term", "proven", "named", remove, disclosure.alias("disclosure"), F.col("kind").alias("reveals")
         )
 
-    def _neighbours(self, entities: Column, terms: Column) -> Column:
-        """The distinct pairs of an entity and a term near it. A mention has a bounded number of them."""
+    def _names_nearby(self, entities: Column, terms: Column) -> Column:
+        """The pairs of an entity and a capitalised term near it. A mention has a bounded number of them."""
 
         def around(items: Column, item: Column, at: Column) -> Column:
             near = F.transform(F.sequence(at - self.context_words, at + self.context_words), lambda n: F.get(items, n))
             pairs = F.transform(
-                F.filter(near, lambda other: other["kind"] == _TERM.kind),
-                lambda term: F.struct(
-                    item["kind"].alias("kind"),
-                    item["value"].alias("entity"),
-                    F.lower(term["value"]).alias("term"),
-                    term["value"].rlike(r"^[\p{Lu}\p{Lt}]").alias("capitalised"),
-                ),
+                F.filter(near, lambda other: (other["kind"] == _TERM.kind) & other["value"].rlike(r"^[\p{Lu}\p{Lt}]")),
+                lambda term: F.struct(item["value"].alias("entity"), F.lower(term["value"]).alias("term")),
             )
             return F.when(item["kind"] != _TERM.kind, pairs).otherwise(F.array())
 
-        def without_repeats(pairs: Column) -> Column:
-            """The last of each run of one entity and term, which is capitalised if any of them is."""
-
-            def ends_run(pair: Column, at: Column) -> Column:
-                return ~pair.dropFields("capitalised").eqNullSafe(F.get(pairs, at + 1).dropFields("capitalised"))
-
-            return F.filter(pairs, ends_run)
-
         identified = F.transform(entities, lambda entity: entity.withField("value", _identity(entity)))
-        pairs = let(
+        return let(
             F.sort_array(F.concat(identified, terms)),
             lambda items: F.flatten(F.transform(items, lambda item, at: around(items, item, at))),
         )
-        return let(F.sort_array(pairs), without_repeats)
 
     def _term_spans(self, texts: DataFrame, disclosing: DataFrame) -> DataFrame:
         """Per text, the spans of its disclosing terms. Their value is the kind of entity that they reveal."""
@@ -198,20 +189,62 @@ class Sanitiser:
 
 
 def _distinct_texts_with_terms(exposed: DataFrame) -> DataFrame:
-    """Per distinct text: its number of ``copies``, its ``entities`` and the ``terms`` outside them."""
+    """Per distinct text: its number of ``copies``, its ``entities``, the ``terms`` outside them and all ``words``."""
     texts = exposed.groupBy("text_key", "text", "entities").agg(F.count("*").alias("copies"))
     blanked = replace_spans(F.col("text"), F.col("entities"), lambda _, characters: F.repeat(F.lit(" "), characters))
     terms = let(blanked, lambda text: find_spans(text, [_TERM]))
-    return spread_out(texts, ["text_key"]).select("text_key", "copies", "entities", terms.alias("terms"))
+    return spread_out(texts, ["text_key"]).select(
+        "text_key", "copies", "entities", terms.alias("terms"), _vocabulary().alias("words")
+    )
 
 
 def _vocabulary() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM.pattern), 0))
 
 
+def _mentions(texts: DataFrame) -> DataFrame:
+    """One row for each text and ``entity`` in it."""
+    found = texts.select("text_key", "copies", F.explode("entities").alias("span"))
+    return found.select("text_key", "copies", "span.kind", _identity(F.col("span")).alias("entity")).distinct()
+
+
+def _entity_groups(texts: DataFrame) -> DataFrame:
+    """Per ``entity``: its ``kind``, the number of documents ``with_entity``, and its ``group``.
+
+    Entities of one kind that are in exactly the same texts have the same counts with every term. They form one group,
+    so that a long list of addresses is paired with its words once and not once per address.
+    """
+    same_texts = [F.bit_xor(F.xxhash64(F.lit(seed), "text_key")) for seed in range(2)]
+    group = F.concat_ws(":", "kind", *same_texts).alias("group")
+    return _mentions(texts).groupBy("entity", "kind").agg(F.sum("copies").alias("with_entity"), group)
+
+
+def _held_terms(texts: DataFrame) -> DataFrame:
+    """One row for each text and ``term`` in it, with whether it occurs ``outside`` the entities."""
+
+    def marked(terms: Column, outside: bool) -> Column:
+        return F.transform(terms, lambda term: F.struct(term.alias("term"), F.lit(outside).alias("outside")))
+
+    held = let(
+        F.array_distinct(F.transform("terms.value", lambda term: F.lower(term))),
+        lambda terms: F.concat(marked(terms, True), marked(F.array_except("words", terms), False)),
+    )
+    return texts.select("text_key", "copies", F.inline_outer(held))
+
+
+def _term_counts(texts: DataFrame) -> DataFrame:
+    """Per ``term``, the number of its documents that are ``exposed``, having some entity."""
+    return _held_terms(texts).groupBy("term").agg(F.sum("copies").alias("exposed"))
+
+
+def _disclosure(with_both: Column, with_entity: Column, n_docs: int) -> Column:
+    certainty = F.least(with_both / F.col("with_term"), F.lit(1.0))
+    return 1 + F.try_divide(F.log(certainty), F.log(F.lit(n_docs) / with_entity))
+
+
 def _strongest(disclosures: DataFrame) -> DataFrame:
     """Each ``term`` once, with whether to ``remove`` it and the kind of entity that it ``reveals`` most."""
-    strongest = F.max(F.struct("remove", "disclosure", "reveals"))
+    strongest = F.max(F.struct("remove", "disclosure", "named", "reveals"))
     return disclosures.groupBy("term").agg(strongest.alias("strongest")).select("term", "strongest.*")
 
 

@@ -96,6 +96,21 @@ def test_only_proven_terms_are_treated_where_no_entity_is(spark):
     ]
 
 
+def test_a_term_co_occurs_with_an_entity_anywhere_in_the_document(spark):
+    body = "and so on " * 5
+    texts = [
+        *(f"Quibbleton {body}{n} qb@example.org" for n in range(2)),
+        *(f"Zorblat {body * (n > 1)}{n} zb@example.org" for n in range(10)),
+        *[body] * 300,
+    ]
+    found = rows_of(Sanitiser().sanitise(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert [text for _, text in found] == [
+        *(f" {body}{n} [EMAIL]" for n in range(2)),
+        *(f" {body * (n > 1)}{n} [EMAIL]" for n in range(10)),
+        *texts[12:],
+    ]
+
+
 def test_a_long_list_of_different_addresses(spark):
     listed = " ".join(f"u{number}@example.org" for number in range(50_000))
     found = Sanitiser().sanitise(documents(spark, [(1, listed), (2, "nobody")]))
