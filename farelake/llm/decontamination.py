@@ -36,9 +36,10 @@ _MATCH = pa.schema({"text_key": pa.binary(), "item_id": pa.int64(), "containment
 class BenchmarkSearch:
     """Finds the items of a benchmark (``item_id``, ``text``) with ``percent`` or more of their shingles in a text.
 
-    Case and punctuation are ignored. A null text, or one with fewer than ``shingle_words`` words, is no evidence and
-    matches nothing, on either side. Repeated benchmark rows count once. A document row is judged by its text alone,
-    so null and repeated ids pass through. Either table may be empty.
+    Case and punctuation are ignored, and in scripts without spaces each character is a word. An item of fewer than
+    ``shingle_words`` words is found where a text has exactly its words in a row. A null or wordless text matches
+    nothing, on either side. Repeated benchmark rows count once. A document row is judged by its text alone, so null
+    and repeated ids pass through. Either table may be empty.
 
     The search doesn't shuffle the corpus. The benchmark is broadcast in blocks of about ``block_shingles``, and a
     larger one takes one pass over the corpus per block.
@@ -83,20 +84,26 @@ class BenchmarkSearch:
                 sets = shingle_sets(words, bounds, self.shingle_words)
                 sizes = np.array([len(shingles) for shingles in sets])
                 shingles = binary_rows(np.concatenate(sets), bounds_of(sizes))
-                items = pa.record_batch({"item_id": batch["item_id"], "size": sizes, "shingles": shingles})
-                yield items.filter(np.diff(bounds) >= self.shingle_words)
+                widths = np.minimum(np.diff(bounds), self.shingle_words)
+                items = {"item_id": batch["item_id"], "width": widths, "size": sizes, "shingles": shingles}
+                yield pa.record_batch(items).filter(widths > 0)
 
         texts = benchmark.select(F.col("item_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
-        return texts.mapInArrow(shingle, "item_id bigint, size bigint, shingles binary").distinct()
+        return texts.mapInArrow(shingle, "item_id bigint, width bigint, size bigint, shingles binary").distinct()
 
     def _search(self, texts: DataFrame, items: Broadcast) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = ContainmentIndex(items.value, self.percent)
+            widths = items.value["width"].to_numpy()
+            indexes = {
+                width: ContainmentIndex(items.value.filter(widths == width), self.percent)
+                for width in np.unique(widths).tolist()
+            }
             for batch in by_text_bytes(batches, _BATCH_BYTES):
-                sets = shingle_sets(*bare_words(batch["text"]), self.shingle_words)
+                keys, (words, bounds) = batch["text_key"].to_pylist(), bare_words(batch["text"])
                 matches = [
                     {"text_key": key, "item_id": item_id, "containment": containment}
-                    for key, shingles in zip(batch["text_key"].to_pylist(), sets)
+                    for width, index in indexes.items()
+                    for key, shingles in zip(keys, shingle_sets(words, bounds, width))
                     for item_id, containment in index.contained_in(shingles)
                 ]
                 yield pa.RecordBatch.from_pylist(matches, _MATCH)

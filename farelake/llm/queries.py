@@ -20,6 +20,7 @@ from farelake.llm.language_id import fit_language_model
 from farelake.llm.license_scan import scan_licenses
 from farelake.llm.packing import cut_into_pieces, pack
 from farelake.llm.quality import QualityRules
+from farelake.llm.shingles import UNSPACED
 from farelake.llm.spans import Detector, span_list
 from farelake.llm.suffix_dedup import SuffixDedup
 from farelake.llm.token_counts import count_tokens
@@ -135,7 +136,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 BENCHMARK_LEAKS_SQL = rf"""
 WITH texts AS MATERIALIZED (
-    SELECT row_number() OVER () AS owner, * EXCLUDE (text), regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words
+    SELECT row_number() OVER () AS owner, * EXCLUDE (text),
+           regexp_extract_all(regexp_replace(lower(text), '{UNSPACED}', ' \0 ', 'g'), '[\pL\pM\pN]+') AS words
     FROM (
         SELECT doc_id, text, false AS is_item FROM documents
         UNION BY NAME SELECT item_id, text, true AS is_item FROM benchmark
@@ -145,10 +147,17 @@ WITH texts AS MATERIALIZED (
 evidence AS (
     SELECT * EXCLUDE (words) FROM shingles JOIN sizes USING (owner) JOIN texts USING (owner) WHERE width = 5
 ),
+phrases AS (
+    SELECT * EXCLUDE (words), len(words) AS width, ' ' || array_to_string(words, ' ') || ' ' AS phrase FROM texts
+),
 leaks AS (
     SELECT doc.doc_id, item.item_id, count(*) / item.size AS containment
     FROM evidence doc JOIN evidence item USING (shingle) WHERE item.is_item AND NOT doc.is_item
     GROUP BY doc.doc_id, item.owner, item.item_id, item.size HAVING 100 * count(*) >= 75 * item.size
+    UNION ALL
+    SELECT DISTINCT doc.doc_id, item.item_id, 1
+    FROM phrases doc JOIN phrases item ON contains(doc.phrase, item.phrase)
+    WHERE item.is_item AND NOT doc.is_item AND item.width BETWEEN 1 AND 4
 )
 SELECT doc_id, count(containment) > 0 AS contaminated, count(containment) AS n_items,
        coalesce(max(containment), 0) AS containment,

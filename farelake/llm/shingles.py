@@ -11,6 +11,11 @@ import pyarrow.compute as pc
 from farelake.llm.ragged import bounds_of, eight_bytes_at, flat_bytes, ranges, run_bounds, scramble
 
 SHINGLE_WORDS = 5
+# A character of a script that is written without spaces between its words.
+UNSPACED = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tai_Le}"
+    r"\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}]"
+)
 
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
@@ -23,10 +28,12 @@ def spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bare_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The same for lower-cased runs of letters and digits, so that punctuation makes no difference."""
-    return _word_hashes(
-        pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " "), _NOT_PUNCTUATION
-    )
+    """The same for lower-cased runs of letters and digits, so that punctuation makes no difference.
+
+    In scripts without spaces such a run would be a whole clause, so there each character is a word.
+    """
+    bare = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
+    return _word_hashes(pc.replace_substring_regex(bare, UNSPACED, r" \0 "), _NOT_PUNCTUATION)
 
 
 def shingle_sets(words: np.ndarray, bounds: np.ndarray, width: int) -> list[np.ndarray]:

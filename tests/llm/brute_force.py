@@ -68,14 +68,14 @@ def without_repeats(rows, window=100):
 
 def contained_items(texts, items, percent=75):
     def bare(value):
-        words = re.findall(r"[^\W_]+", (value or "").lower())
-        return shingles(words) if len(words) >= 5 else set()
+        return re.findall(r"[^\W_]+", re.sub("[ぁ-ゖ一-鿿]", r" \g<0> ", (value or "").lower()))
 
-    def found_in(own):
+    def found_in(words):
+        own = set().union(*(shingles(words, width) for width in range(1, 6)))
         shares = [(item_id, len(own & item), len(item)) for item_id, item in wanted if item]
         return sorted((item_id, shared / size) for item_id, shared, size in shares if 100 * shared >= percent * size)
 
-    wanted = [(item_id, bare(item)) for item_id, item in set(items)]
+    wanted = [(item_id, shingles(bare(item))) for item_id, item in set(items)]
     return [found_in(bare(text)) for text in texts]
 
 

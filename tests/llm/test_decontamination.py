@@ -2,13 +2,15 @@
 
 from random import Random
 
+import duckdb
 import pytest
 
+from corpus_pipeline import drop_benchmark_leaks
 from farelake.llm.decontamination import BenchmarkSearch
-from farelake.llm.queries import benchmark_leaks
+from farelake.llm.queries import BENCHMARK_LEAKS_SQL, benchmark_leaks
 from tests.building import rows_of
 from tests.llm.brute_force import contained_items
-from tests.llm.corpus import ODD_ROWS, benchmark, documents, edited, in_order, prose, sample_rows
+from tests.llm.corpus import ODD_ROWS, benchmark, documents, edited, in_order, prose, sample_rows, write_corpus
 
 ITEMS = [(size, prose(5000 + size, size)) for size in (5, 6, 8, 12, 13, 20, 21, 37, 68, 69, 300)]
 ODD_ITEMS = [(1, None), (2, ""), (3, "one"), (None, prose(906, 60)), ITEMS[0], (6, prose(907, 40))]
@@ -43,5 +45,29 @@ def test_case_and_punctuation_hide_nothing(spark):
     kept = BenchmarkSearch().decontaminate(docs, spark.createDataFrame(benchmark(ITEMS + ODD_ITEMS)))
     assert kept.dtypes == docs.dtypes
     assert rows_of(kept, "doc_id", "text") == in_order(
-        row for row in ODD_ROWS if row[1] not in (prose(906, 60), prose(907, 40))
+        row for row in ODD_ROWS if row[1] not in ("one", prose(906, 60), prose(907, 40))
     )
+
+
+def test_short_items_and_scripts_without_spaces(spark, tmp_path):
+    # The questions are made up for the test.
+    unspaced = "哪一条河流经过这座古老的城市"
+    items = [(1, "Who tamed the zorblat?"), (2, "Quibbleton"), (3, "blue fernlore"), (4, unspaced), (5, "?!")]
+    cases = [
+        ("who tamed the zorblat", "1"),
+        (f"{prose(1, 200)} WHO tamed,\nthe Zorblat {prose(2, 200)} blue fernlore", "1,3"),
+        ("Ask Quibbleton.", "2"),
+        (f"老师问我们{unspaced}但是没有人回答", "4"),
+        ("who tamed the quibbletons, the zorblat or fernlore blue", ""),
+        ("fernlore 这座古老的城市", ""),
+        ("?!", ""),
+    ]
+    rows = [(n, text) for n, (text, _) in enumerate(cases)]
+    folder = write_corpus(tmp_path, rows, items)
+    found = rows_of(benchmark_leaks(spark, folder))
+    assert [row[-1] for row in found] == [item_ids for _, item_ids in cases]
+    assert rows_of(drop_benchmark_leaks(spark, documents(spark, rows), folder), "doc_id") == [(4,), (5,), (6,)]
+    with duckdb.connect() as database:
+        for table in ("documents", "benchmark"):
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        assert found == sorted(database.sql(BENCHMARK_LEAKS_SQL).fetchall())
