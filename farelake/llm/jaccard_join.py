@@ -25,7 +25,15 @@ from farelake.llm.components import connected_components
 from farelake.llm.parity_sketch import BAND_MASK, Tile, band_signatures
 from farelake.llm.ragged import binary_rows, by_text_bytes, flat_bytes, ranges, run_bounds, scramble
 from farelake.llm.shingles import SHINGLE_WORDS, shingle_sets, spaced_words
-from farelake.llm.workspace import Workspace, broadcast_if_within, digest, shuffle_partitions, stored, whole_text
+from farelake.llm.workspace import (
+    Workspace,
+    broadcast_if_within,
+    digest,
+    measured_broadcasts,
+    shuffle_partitions,
+    stored,
+    whole_text,
+)
 from farelake.operators.skew import join_summary, spread_out
 
 _BATCH_BYTES = 4 << 20
@@ -33,7 +41,7 @@ _LANE_SHINGLES = 1 << 20
 # In a tile, a node counts as at least this many shingles. That bounds the tile's pairs as well as its bytes.
 _MIN_WEIGHT = 1 << 12
 _PAIRS_PER_BATCH = 10_000
-_BROADCAST_NODES = 4_000_000
+_BROADCAST_MASKS = 250_000
 
 
 @dataclass(frozen=True)
@@ -76,20 +84,21 @@ class JaccardJoin:
         rows = docs.where(has_words).select(F.struct("*").alias("row"), key)
         turn = F.row_number().over(Window.partitionBy("row_key").orderBy(F.xxhash64(F.col("row").cast("string"))))
         once = rows.withColumn("turn", turn).where(F.col("turn") == 1)
-        return once.join(firsts, "row_key").select("row.*").union(docs.where(~has_words))
+        return once.join(firsts.hint("merge"), "row_key").select("row.*").union(docs.where(~has_words))
 
     def _grouped_texts(self, docs: DataFrame, count_links: bool = False) -> DataFrame:
         """Per distinct text: ``text_key``, ``n_shingles``, its group's ``first`` document, and perhaps ``n_links``."""
-        with Workspace(docs.sparkSession) as workspace:
+        with Workspace(docs.sparkSession) as workspace, measured_broadcasts(docs.sparkSession):
             nodes = workspace.table(self._nodes(docs))
             shared = workspace.table(self._shared_signatures(nodes))
             stars = workspace.table(_stars(workspace.table(_rarest_signatures(shared, nodes))))
-            suspects = broadcast_if_within(workspace.table(stars.select("node").distinct()), _BROADCAST_NODES)
-            texts = workspace.table(nodes.select("node", "text").join(suspects, "node", "left_semi"))
+            suspects = broadcast_if_within(workspace.table(_node_masks(stars)), _BROADCAST_MASKS)
+            texts = workspace.table(_masked(nodes.select("node", "text"), suspects))
 
             roots = connected_components(self._links(_tiles_within(stars, self.tile_shingles), texts), workspace)
-            remaining = workspace.table(_tiles_across(stars, roots, self.tile_shingles))
-            if not remaining.isEmpty():
+            unsettled = workspace.table(_unsettled_stars(stars, roots, self.tile_shingles))
+            if not unsettled.isEmpty():
+                remaining = workspace.table(_tiles_across(unsettled, self.tile_shingles))
                 roots = connected_components(roots.union(self._links(remaining, texts)), workspace)
 
             members = _with_root(nodes.select("node", "doc_id", "text_key", "n_shingles", "copies"), roots)
@@ -235,6 +244,25 @@ def _stars(signatures: DataFrame) -> DataFrame:
     return members.select("hub", "node", "weight").distinct()
 
 
+def _node_masks(rows: DataFrame) -> DataFrame:
+    """The nodes of ``rows`` as bits, with one ``mask`` for each ``block`` of 64 consecutive numbers."""
+    return rows.groupBy(_block().alias("block")).agg(F.bit_or(_bit_in_block()).alias("mask"))
+
+
+def _masked(rows: DataFrame, masks: DataFrame) -> DataFrame:
+    """The ``rows`` whose node is in ``masks``."""
+    is_set = F.col("mask").bitwiseAND(_bit_in_block()) != 0
+    return rows.join(masks, (_block() == F.col("block")) & is_set, "left_semi")
+
+
+def _block() -> Column:
+    return F.shiftright("node", 6)
+
+
+def _bit_in_block() -> Column:
+    return F.expr("shiftleft(1L, int(node & 63))")
+
+
 def _tiles_within(stars: DataFrame, tile_shingles: int) -> DataFrame:
     """Cut each star into tiles. Its hub is in all of them, which ties them together if it is a near copy too."""
     members = join_summary(stars, _star_sizes(stars, tile_shingles), ["hub"])
@@ -245,14 +273,18 @@ def _tiles_within(stars: DataFrame, tile_shingles: int) -> DataFrame:
     )
 
 
-def _tiles_across(stars: DataFrame, roots: DataFrame, tile_shingles: int) -> DataFrame:
-    """Tiles in which the still unconnected nodes of a large star meet, if they were in different tiles before.
+def _unsettled_stars(stars: DataFrame, roots: DataFrame, tile_shingles: int) -> DataFrame:
+    """The members of the stars that took several tiles and are not yet one component."""
+    large = _star_sizes(stars, tile_shingles).where(F.col("parts") > 1).select("hub")
+    return _with_cores(_with_root(join_summary(stars, large, ["hub"]), roots), tile_shingles)
+
+
+def _with_cores(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """Add each star's ``core``, the ``part`` that a node is in, and how many parts are its ``partners``.
 
     A star's heaviest component is its core, and the other nodes are strays. Strays meet each other and the core.
     The core never meets itself, so a large group of near copies costs no more than its size.
     """
-    large = _star_sizes(stars, tile_shingles).where(F.col("parts") > 1)
-    members = _with_root(join_summary(stars, large, ["hub"]), roots)
     components = members.groupBy("hub", "root").agg(F.sum("weight").alias("weight"))
     cores = components.groupBy("hub").agg(
         F.max(F.struct("weight", "root"))["root"].alias("core"),
@@ -264,8 +296,23 @@ def _tiles_across(stars: DataFrame, roots: DataFrame, tile_shingles: int) -> Dat
     in_core, stray_parts = F.col("root") == F.col("core"), F.col("stray_parts")
     part = F.when(in_core, stray_parts + _part_among("core_parts")).otherwise(_part_among("stray_parts"))
     partners = F.when(in_core, stray_parts).otherwise(stray_parts + F.col("core_parts"))
-    return members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1))).select(
-        _tile_with_partner(part), "node", "root"
+    return members.select("hub", "node", "root", "weight", "core", part.alias("part"), partners.alias("partners"))
+
+
+def _tiles_across(unsettled: DataFrame, tile_shingles: int) -> DataFrame:
+    """Tiles in which the still unconnected nodes of a large star meet, if they were in different tiles before.
+
+    The stars around one core mostly hold the same nodes. They are pooled into one wherever that fills fewer places
+    in tiles. A pool holds every pair of its stars, and has a negative hub to tell it from them.
+    """
+    apart = unsettled.withColumn("pool", F.bitwise_not("core"))
+    pools = apart.select(F.col("pool").alias("hub"), "node", "root", "weight").distinct()
+    both = apart.unionByName(_with_cores(pools, tile_shingles).withColumn("pool", F.col("hub")))
+    is_pooled, places = F.col("hub") < 0, F.col("partners")
+    savings = both.groupBy("pool").agg(F.sum(F.when(is_pooled, -places).otherwise(places)).alias("saved"))
+    members = join_summary(both, savings, ["pool"]).where(is_pooled == (F.col("saved") > 0))
+    return members.withColumn("partner", F.explode(F.sequence(F.lit(0), places - 1))).select(
+        _tile_with_partner(F.col("part")), "node", "root"
     )
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.session import session_settings
 from farelake.sources.scratch import Scratch
 
 # Once a step is written, a lost executor costs a reread of the table, so the step's shuffle files can go.
@@ -39,6 +42,16 @@ def broadcast_if_within(table: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(table) if table.count() <= max_rows else table.hint("merge")
 
 
+def measured_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark broadcasts a table without a hint only once it has measured the rows.
+
+    It otherwise goes by the size of the files, and a repetitive table is many times larger in memory.
+    """
+    estimated, measured = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    limit = spark.conf.get(measured, None) or spark.conf.get(estimated)
+    return session_settings(spark, {estimated: "-1", measured: limit})
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,17 +1,21 @@
 """Near-duplicate groups equal those of comparing every pair."""
 
+import re
+from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from farelake.llm.components import connected_components
-from farelake.llm.jaccard_join import JaccardJoin
+from farelake.llm.jaccard_join import JaccardJoin, _tiles_across, _unsettled_stars
 from farelake.llm.parity_sketch import band_signatures, bit_sketch
 from farelake.llm.queries import near_duplicate_groups
 from farelake.llm.workspace import Workspace
+from farelake.sources.scratch import Scratch
 from tests.building import rows_of
 from tests.llm.brute_force import jaccard_groups, jaccard_link_counts
 from tests.llm.corpus import ODD_ROWS, documents, edited, in_order, prose, sample_rows
@@ -35,6 +39,12 @@ def near_copies():
     return list(enumerate(texts, start=1000))
 
 
+def broadcast_keys(rows):
+    """The right-hand keys of the broadcast joins in the plan. Until it has run, nothing in it is measured."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return [re.sub(r"#\d+L?", "", key) for key in re.findall(r"BroadcastHashJoin \[.*?\], \[(.*?)\]", plan)]
+
+
 def test_the_sample_corpus(spark, sample_dir):
     assert rows_of(near_duplicate_groups(spark, sample_dir)) == in_order(jaccard_groups(sample_rows(sample_dir)))
 
@@ -67,6 +77,35 @@ def test_one_row_of_each_group_stays(spark):
     assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [1, 3, 4, 5, 7, 8, 9, 10, 11, None]
 
 
+def test_deduplication_broadcasts_only_node_masks_unmeasured(spark, monkeypatch):
+    keys, write = [], Scratch.table
+    monkeypatch.setattr(Scratch, "table", lambda self, rows: keys.extend(broadcast_keys(rows)) or write(self, rows))
+    rows, limit = near_copies(), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    kept = JaccardJoin(tile_shingles=40_000).deduplicate(documents(spark, rows))
+    assert keys + broadcast_keys(kept) == ["block"]
+    assert rows_of(kept, "doc_id") == sorted({(first,) for _, _, first in jaccard_groups(rows)})
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
+
+
+def test_stars_around_one_core_are_pooled_only_where_that_saves_work(spark):
+    overlapping = {hub: {*range(hub, 20), *range(100, 108)} for hub in range(6)}
+    separate = {hub: {*range(hub, hub + 4), hub + 1000} for hub in range(200, 240, 4)}
+    members = overlapping | separate
+    root_of = {node: 0 for node in range(20)} | {node: 200 for node in range(200, 240)}
+    rows = [(hub, node, 1) for hub, nodes in members.items() for node in nodes]
+    stars = spark.createDataFrame(rows, "hub bigint, node bigint, weight bigint")
+    roots = spark.createDataFrame(root_of.items(), "node bigint, root bigint")
+    with Workspace(spark) as workspace:
+        placed = _tiles_across(workspace.table(_unsettled_stars(stars, roots, 4)), 4)
+        tiles = [sorted(nodes) for _, nodes in placed.groupBy("tile").agg(F.collect_list("node")).collect()]
+
+    pairs = {pair for nodes in members.values() for pair in combinations(sorted(nodes), 2)}
+    unconnected = {(one, other) for one, other in pairs if root_of.get(one, one) != root_of.get(other, other)}
+    assert unconnected <= {pair for nodes in tiles for pair in combinations(nodes, 2)}
+    # In the pool, 20 nodes meet 2 parts and 8 meet 7. In each of the other ten stars, 4 meet 1 and 1 meets 2.
+    assert sum(map(len, tiles)) == 20 * 2 + 8 * 7 + 10 * (4 + 2)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = Random(2).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((999, node) for node in range(100, 200))]
