@@ -69,7 +69,7 @@ class JaccardJoin:
         """
         has_words = F.col("n_shingles") > 0
         rows = docs.select("doc_id", digest(whole_text()).alias("text_key"))
-        return rows.join(self._grouped_texts(docs, count_links), "text_key").select(
+        return rows.join(self._grouped_texts(docs, count_links).hint("merge"), "text_key").select(
             "doc_id",
             "n_shingles",
             F.when(has_words, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),

@@ -87,6 +87,12 @@ def test_deduplication_broadcasts_only_node_masks_unmeasured(spark, monkeypatch)
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
 
 
+def test_the_groups_of_all_texts_are_not_broadcast_to_the_documents(spark):
+    groups = JaccardJoin().groups(documents(spark, [(1, numbered(0, 8)), (2, numbered(0, 7)), (3, None)]))
+    assert rows_of(groups) == [(1, 4, 1), (2, 3, 1), (3, 0, 3)]
+    assert broadcast_keys(groups) == []
+
+
 def test_stars_around_one_core_are_pooled_only_where_that_saves_work(spark):
     overlapping = {hub: {*range(hub, 20), *range(100, 108)} for hub in range(6)}
     separate = {hub: {*range(hub, hub + 4), hub + 1000} for hub in range(200, 240, 4)}
