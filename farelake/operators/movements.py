@@ -5,6 +5,8 @@ Amounts are compared as they are, whatever their currency.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from farelake.functions.money import mean_price, price_ratio
 from farelake.history import FareHistory
 from farelake.operators.lows import collection_lows, consecutive_lows, daily_lows, newest_lows, search_calendar
 from farelake.operators.skew import exact_medians
-from farelake.operators.timeline import with_earlier, with_later, with_previous
+from farelake.operators.timeline import STRETCH, in_stretches, with_earlier, with_previous
 from farelake.schemas import ROUTE
 from farelake.sources.scratch import materialize
 
@@ -147,18 +149,21 @@ def price_spells(snapshots: DataFrame) -> DataFrame:
 
     A collection that misses the flight doesn't end a period. The current period has no ``valid_to``.
     """
-    sightings = with_previous(_flight_prices(snapshots), FLIGHT, previous_price="price")
-    change_time = F.when(F.col("price") != F.col("previous_price"), F.col("collected_at"))
-    return (
-        with_later(sightings, FLIGHT, "valid_to", F.min, change_time)
-        .groupBy(*FLIGHT, "valid_to", "price")
-        .agg(
-            F.min("collected_at").alias("valid_from"),
-            F.max("collected_at").alias("last_seen"),
-            F.count("*").alias("observations"),
-        )
-        .select(*FLIGHT, "valid_from", "valid_to", "last_seen", "price", "observations")
+    sightings = in_stretches(_flight_prices(snapshots), snapshots).select(
+        *FLIGHT,
+        STRETCH,
+        F.col("collected_at").alias("valid_from"),
+        F.lit(None).cast(snapshots.schema["collected_at"].dataType).alias("valid_to"),
+        F.col("collected_at").alias("last_seen"),
+        "price",
+        F.lit(1).alias("observations"),
     )
+    # Only a flight's first and last period in a stretch can go on in another, so only those are shuffled again.
+    periods = _joined_periods(sightings, [*FLIGHT, STRETCH])
+    at_edge = F.col("is_first") | F.col("valid_to").isNull()
+    spell = (*FLIGHT, "valid_from", "valid_to", "last_seen", "price", "observations")
+    across = _joined_periods(periods.where(at_edge).select(*spell), FLIGHT)
+    return periods.where(~at_edge).select(*spell).union(across.select(*spell))
 
 
 def flight_churn(snapshots: DataFrame) -> DataFrame:
@@ -197,3 +202,23 @@ def flight_churn(snapshots: DataFrame) -> DataFrame:
 def _flight_prices(snapshots: DataFrame) -> DataFrame:
     identified = snapshots.dropna(subset=[*FLIGHT, "price_total"])
     return identified.groupBy(*FLIGHT, "collected_at").agg(F.min("price_total").alias("price"))
+
+
+def _joined_periods(periods: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Join each open-ended period to the next of its series if the price is the same, and otherwise end it there."""
+    along = Window.partitionBy(*series).orderBy("last_seen")
+    so_far = along.rowsBetween(Window.unboundedPreceding, 0)
+    price, opens, total = F.col("price"), F.col("opens"), F.col("total")
+    marked = periods.withColumns(
+        {
+            "opens": F.lag("valid_to").over(along).isNotNull() | ~price.eqNullSafe(F.lag(price).over(along)),
+            "closes": F.col("valid_to").isNotNull() | ~price.eqNullSafe(F.lead(price).over(along)),
+            "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(along)),
+            "total": F.sum("observations").over(so_far),
+        }
+    )
+    seen_before = F.max(F.when(opens, total - F.col("observations"))).over(so_far)
+    joined = marked.withColumns(
+        {"valid_from": F.max(F.when(opens, F.col("valid_from"))).over(so_far), "observations": total - seen_before}
+    )
+    return joined.where("closes").withColumn("is_first", F.col("observations") == total)

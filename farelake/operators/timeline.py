@@ -1,7 +1,8 @@
 """Looking back and ahead along the collections of a search, a flight or a route.
 
 A series has one row per ``collected_at``. Where runs have times of their own, as backfilled ones do, it can grow
-with the data. So its hours are worked on apart, and only one summary row per hour meets in a single task.
+with the data. So the history is cut into *stretches* of whole hours with about a thousand collections each. They are
+worked on apart, and only one summary row per stretch meets in a single task.
 """
 
 from __future__ import annotations
@@ -11,9 +12,30 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.times import floor_to_minutes
+Aggregate = Callable[[Column | str], Column]
+Order = Callable[[str], Column]
 
-Aggregate = Callable[[str], Column]
+STRETCH = "_stretch"
+_STRETCH_COLLECTIONS = 1024
+_UNTIMED_STRETCH = 2**62
+
+
+def in_stretches(rows: DataFrame, times: DataFrame | None = None, order: Order = F.asc_nulls_first) -> DataFrame:
+    """Add ``STRETCH``, which counts down to 0 along ``order``. Rows without a time come before all others.
+
+    ``times`` may be a table that is cheaper to read and has every ``collected_at`` of the rows. Each function below
+    cuts its rows itself, unless they already have stretches. Those for :func:`with_later` must be cut newest first.
+    """
+    hour = F.unix_date(F.to_date("collected_at")).cast("bigint") * 24 + F.hour("collected_at")
+    collections = (rows if times is None else times).select("collected_at").distinct()
+    so_far = Window.orderBy(order("_hour")).rowsBetween(Window.unboundedPreceding, 0)
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    to_come = F.sum("count").over(overall) - F.sum("count").over(so_far)
+    # The calendar bounds this table, whatever the number of rows or collections.
+    hours = collections.groupBy(hour.alias("_hour")).count()
+    hours = hours.select("_hour", F.floor(to_come / _STRETCH_COLLECTIONS).alias(STRETCH))
+    placed = rows.join(F.broadcast(hours), hour == F.col("_hour"), "left")
+    return placed.select(*rows.columns, F.coalesce(STRETCH, F.lit(_UNTIMED_STRETCH)).alias(STRETCH))
 
 
 def with_previous(rows: DataFrame, series: Sequence[str], **sources: str) -> DataFrame:
@@ -25,27 +47,32 @@ def with_previous(rows: DataFrame, series: Sequence[str], **sources: str) -> Dat
 
 def with_earlier(rows: DataFrame, series: Sequence[str], name: str, extreme: Aggregate, value: Column) -> DataFrame:
     """Add the ``extreme``, such as ``F.min``, of ``value`` over the series' earlier rows."""
-    return _sweep(rows.withColumn(name, value), series, name, extreme, F.asc_nulls_first)
+    return _sweep(rows, series, name, extreme, value, F.asc_nulls_first)
 
 
 def with_later(rows: DataFrame, series: Sequence[str], name: str, extreme: Aggregate, value: Column) -> DataFrame:
     """Add the ``extreme``, such as ``F.min``, of ``value`` over the series' later rows."""
-    return _sweep(rows.withColumn(name, value), series, name, extreme, F.desc_nulls_first)
+    return _sweep(rows, series, name, extreme, value, F.desc_nulls_first)
 
 
 def _sweep(
-    rows: DataFrame, series: Sequence[str], name: str, extreme: Aggregate, order: Callable[[str], Column]
+    rows: DataFrame, series: Sequence[str], name: str, extreme: Aggregate, value: Column, order: Order
 ) -> DataFrame:
-    def so_far(part: Sequence[str], time: str) -> Column:
-        window = Window.partitionBy(*part).orderBy(order(time))
-        return extreme(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    placed = rows if STRETCH in rows.columns else in_stretches(rows, order=order)
 
-    # Each hour opens with a row that stands in for all hours before it. Having no time, it sorts first.
-    hourly = rows.withColumn("_hour", floor_to_minutes(F.col("collected_at"), 60))
-    hours = hourly.groupBy(*series, "_hour").agg(extreme(name).alias(name))
+    # Each stretch but the last hands a row on to the series' next one, to stand in for all that came before.
+    # Having no time, that row sorts first.
+    summaries = placed.where(F.col(STRETCH) > 0).groupBy(*series, STRETCH).agg(extreme(value).alias("_carried"))
+    onward = Window.partitionBy(*series).orderBy(F.desc(STRETCH))
+    handed_on = summaries.withColumns(
+        {STRETCH: F.lead(STRETCH, default=0).over(onward), "_carried": extreme("_carried").over(onward)}
+    )
+    is_timed = F.col("collected_at").isNotNull()
+    along = Window.partitionBy(*series, STRETCH).orderBy(order("collected_at"))
+    so_far = extreme(F.when(is_timed, value).otherwise(F.col("_carried")))
     return (
-        hourly.unionByName(hours.withColumn(name, so_far(series, "_hour")), allowMissingColumns=True)
-        .withColumn(name, so_far([*series, "_hour"], "collected_at"))
-        .where(F.col("collected_at").isNotNull())
-        .drop("_hour")
+        placed.unionByName(handed_on, allowMissingColumns=True)
+        .withColumn(name, so_far.over(along.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(is_timed)
+        .select(*rows.columns, name)
     )

@@ -3,7 +3,8 @@
 import re
 import statistics
 from contextlib import contextmanager
-from itertools import pairwise
+from datetime import timedelta
+from itertools import groupby, pairwise
 from operator import le
 from pathlib import Path
 from random import Random
@@ -17,14 +18,16 @@ from pyspark.sql import functions as F
 from farelake.functions.times import time_literal
 from farelake.jobs.ingest import ingest
 from farelake.operators.dashboard import departure_date_options, latest_searches, preselected_trends
-from farelake.operators.movements import price_changes
+from farelake.operators.movements import price_changes, price_spells
 from farelake.operators.responses import read_answers_and_offers
 from farelake.operators.search import offer_search, search_plan
 from farelake.operators.shopping import undominated_offers
 from farelake.operators.skew import exact_medians, join_summary, with_new_ids, with_position
+from farelake.operators.timeline import with_earlier, with_later
 from farelake.plans.catalog import all_plans
 from farelake.schemas import DAY
 from farelake.sources.inputs import InputTables
+from farelake.sources.scratch import materialize
 from farelake.sources.tables import collected_at, regroup_by_day
 from tests.building import MORNING, REQUEST, column_of, frame, priced, response, rows_of, snapshot, watchlist
 
@@ -58,6 +61,44 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def shuffled_rows(result):
+    """How many rows cross a shuffle while the result is collected."""
+    result.collect()
+    total, nodes = 0, [result._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
+def flight_histories(collections, step):
+    """Prices by time for flights that are seen always, often or rarely, and whose prices change often or never."""
+    random, flights = Random(1), {}
+    for seen in (1, 0.6, 0.001):
+        for changing in (0, 0.002, 0.5):
+            price, sightings = 100, flights.setdefault(f"Q{len(flights)}", {})
+            for number in range(collections):
+                price = random.choice([100, 110, 120]) if random.random() < changing else price
+                if number in (0, collections - 1) or random.random() < seen:
+                    sightings[MORNING + number * step] = price
+    return flights
+
+
+def flight_snapshots(spark, flights, searches=1):
+    """Each sighting at its price, and once more at a higher one."""
+    rows = [
+        snapshot(0, search, price + extra, time, carrier_code=carrier, departure_time=MORNING, arrival_time=MORNING)
+        for search in range(1, searches + 1)
+        for carrier, sightings in flights.items()
+        for time, price in sightings.items()
+        for extra in (0, 50)
+    ]
+    return materialize(frame(spark, "fare_snapshots", rows))
+
+
 @contextmanager
 def configured(spark, options):
     previous = {name: spark.conf.get(name) for name in options}
@@ -197,6 +238,33 @@ def test_a_search_with_a_collection_every_second_is_split(spark):
         assert largest_share(changes) < 0.3
 
 
+def test_spells_shuffle_a_sighting_only_twice(spark):
+    flights = flight_histories(200, timedelta(hours=12))
+    result = price_spells(flight_snapshots(spark, flights, searches=20))
+    assert shuffled_rows(result) < 2.5 * 20 * sum(map(len, flights.values()))
+
+
+def test_spells_run_on_through_thousands_of_collections(spark):
+    flights, expected = flight_histories(4500, timedelta(minutes=7)), []
+    for carrier, sightings in flights.items():
+        runs = [list(times) for _, times in groupby(sightings, sightings.get)]
+        for run, following in pairwise([*runs, [None]]):
+            expected.append((carrier, run[0], following[0], run[-1], sightings[run[0]], len(run)))
+    spells = price_spells(flight_snapshots(spark, flights))
+    assert rows_of(spells.drop("search_id", "departure_time", "arrival_time")) == expected
+
+
+@pytest.mark.parametrize(("sweep", "extreme", "direction"), [(with_earlier, F.max, 1), (with_later, F.min, -1)])
+def test_neighbours_are_found_across_thousands_of_collections(spark, sweep, extreme, direction):
+    flights = flight_histories(4500, timedelta(minutes=7))
+    rows = flight_snapshots(spark, flights).select("carrier_code", "collected_at").distinct()
+    assert rows_of(sweep(rows, ["carrier_code"], "neighbour", extreme, F.col("collected_at"))) == sorted(
+        (carrier, time, neighbour)
+        for carrier, sightings in flights.items()
+        for neighbour, time in pairwise([None, *list(sightings)[::direction]])
+    )
+
+
 def test_one_busy_day_and_search_are_written_by_many_tasks(spark):
     day = F.date_add(F.lit(MORNING.date()), F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 50).cast("int"))
     rows = spark.range(50_000).withColumns({DAY: day, "search_id": F.lit(1)})
