@@ -171,13 +171,13 @@ def flight_churn(snapshots: DataFrame) -> DataFrame:
     price, previous = F.col("price"), F.col("previous_price")
     moves = {"cheaper": price < previous, "dearer": price > previous, "same_price": price == previous}
     cohorts = (
-        with_previous(_flight_prices(snapshots), FLIGHT, previous_price="price")
-        .groupBy("search_id", "collected_at", F.col("previous_at").alias("seen_before"))
+        with_previous(in_stretches(_flight_prices(snapshots), snapshots), FLIGHT, previous_price="price")
+        .groupBy("search_id", STRETCH, "collected_at", F.col("previous_at").alias("seen_before"))
         .agg(F.count("*").alias("flights"), *(F.count_if(test).alias(name) for name, test in moves.items()))
     )
 
     # Only the flights that were seen most recently can have been in the previous collection.
-    collections = cohorts.groupBy("search_id", "collected_at").agg(
+    collections = cohorts.groupBy("search_id", STRETCH, "collected_at").agg(
         F.sum("flights").alias("flights"),
         F.max("seen_before").alias("seen_before"),
         *(F.max_by(name, "seen_before").alias(name) for name in moves),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from farelake.functions.times import time_literal
 from farelake.jobs.ingest import ingest
 from farelake.operators.dashboard import departure_date_options, latest_searches, preselected_trends
-from farelake.operators.movements import price_changes, price_spells
+from farelake.operators.movements import flight_churn, price_changes, price_spells
 from farelake.operators.responses import read_answers_and_offers
 from farelake.operators.search import offer_search, search_plan
 from farelake.operators.shopping import undominated_offers
@@ -265,6 +265,22 @@ def test_neighbours_are_found_across_thousands_of_collections(spark, sweep, extr
     )
 
 
+def test_churn_shuffles_a_sighting_only_twice_before_counting(spark):
+    flights = flight_histories(200, timedelta(hours=12))
+    result = flight_churn(flight_snapshots(spark, flights, searches=20))
+    assert shuffled_rows(result) < 4 * 20 * sum(map(len, flights.values()))
+
+
+def test_churn_runs_on_through_thousands_of_collections(spark):
+    flights, expected = flight_histories(4500, timedelta(minutes=7)), []
+    for then, now in pairwise(flights["Q0"]):
+        moves = [seen[now] - seen[then] for seen in flights.values() if now in seen and then in seen]
+        appeared, vanished = (sum(time in seen for seen in flights.values()) - len(moves) for time in (now, then))
+        cheaper, dearer = sum(move < 0 for move in moves), sum(move > 0 for move in moves)
+        expected.append((1, now, then, appeared, vanished, cheaper, dearer, moves.count(0)))
+    assert rows_of(flight_churn(flight_snapshots(spark, flights))) == expected
+
+
 def test_one_busy_day_and_search_are_written_by_many_tasks(spark):
     day = F.date_add(F.lit(MORNING.date()), F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 50).cast("int"))
     rows = spark.range(50_000).withColumns({DAY: day, "search_id": F.lit(1)})
