@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from farelake.history import FareHistory
 from farelake.operators.fares import CHEAPEST, cheapest_by_route, merge_cheapest
-from farelake.operators.repairs import distinct_snapshots, merge_report, move_to_survivors, repeated_searches
+from farelake.operators.repairs import (
+    SNAPSHOT_VALUES,
+    distinct_snapshots,
+    merge_report,
+    move_to_survivors,
+    repeated_searches,
+)
 from farelake.operators.sketches import weekly_flight_sketches
 from farelake.parallel import in_parallel
 from farelake.schemas import DAY
@@ -18,6 +24,8 @@ from farelake.sources.scratch import materialize
 from farelake.sources.store import FareStore
 from farelake.sources.tables import regroup_by_day
 
+COMPACTION_ROWS = 400_000
+
 
 def update_cheapest(arrived: FareHistory, output: Publication) -> DataFrame:
     """Merge newly ``arrived`` snapshots into the published ``cheapest_by_route`` table, and return it.
@@ -31,10 +39,16 @@ def update_cheapest(arrived: FareHistory, output: Publication) -> DataFrame:
         return version.write("cheapest_by_route", cheapest)
 
 
-def compact_snapshots(snapshots: DataFrame, output: Publication) -> DataFrame:
-    """Publish ``fare_snapshots`` with each offer once per collection, one folder per day, and return it."""
-    compact = distinct_snapshots(snapshots).withColumn(DAY, F.to_date("collected_at"))
-    arranged = regroup_by_day(compact, ["search_id"]).sortWithinPartitions(DAY, "search_id")
+def compact_snapshots(snapshots: DataFrame, output: Publication, rows_per_task: int = COMPACTION_ROWS) -> DataFrame:
+    """Publish ``fare_snapshots`` with each offer once per collection, one folder per day, and return it.
+
+    One shuffle both brings the copies together and lays out the files. It makes ranges of about ``rows_per_task``
+    at most, so a longer history takes more tasks rather than more memory in each.
+    """
+    tasks = max(snapshots.sparkSession.sparkContext.defaultParallelism, snapshots.count() // rows_per_task + 1)
+    derived = {DAY: F.to_date("collected_at"), "offer_hash": F.hash(*SNAPSHOT_VALUES)}
+    ranges = regroup_by_day(snapshots.withColumns(derived), ["search_id"], "offer_hash", tasks)
+    arranged = distinct_snapshots(ranges, list(derived)).drop("offer_hash").sortWithinPartitions(DAY, "search_id")
     with output.new_version() as version:
         return version.write("fare_snapshots", arranged, partition_by=[DAY])
 

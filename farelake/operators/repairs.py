@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,19 @@ from farelake.operators.ingest import CONFIG_KEY
 from farelake.operators.skew import join_summary
 from farelake.schemas import FARE_SNAPSHOTS
 
+# Snapshots that are equal in these columns are copies.
+SNAPSHOT_VALUES = tuple(name for name in FARE_SNAPSHOTS.names if name != "snapshot_id")
+
 
-def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Each offer once per collection, under its lowest id and with its number of ``copies``."""
-    values = [name for name in FARE_SNAPSHOTS.names if name != "snapshot_id"]
-    sets = snapshots.groupBy(*values).agg(F.min("snapshot_id").alias("snapshot_id"), F.count("*").alias("copies"))
-    return sets.select(*FARE_SNAPSHOTS.names, "copies")
+def distinct_snapshots(snapshots: DataFrame, derived: Sequence[str] = ()) -> DataFrame:
+    """Each offer once per collection, under its lowest id and with its number of ``copies``.
+
+    ``derived`` columns, in which copies are equal too, are kept. Rows partitioned by them aren't shuffled again.
+    """
+    sets = snapshots.groupBy(*derived, *SNAPSHOT_VALUES).agg(
+        F.min("snapshot_id").alias("snapshot_id"), F.count("*").alias("copies")
+    )
+    return sets.select(*FARE_SNAPSHOTS.names, "copies", *derived)
 
 
 def repeated_searches(configs: DataFrame) -> DataFrame:

@@ -155,12 +155,16 @@ class AppendOnlyTable:
         return self.layout.conform(self._base.read(self.name))
 
 
-def regroup_by_day(rows: DataFrame, then_by: Sequence[str]) -> DataFrame:
+def regroup_by_day(
+    rows: DataFrame, then_by: Sequence[str], row_hash: str | None = None, tasks: int | None = None
+) -> DataFrame:
     """Cut rows into equal ranges of days, so that not every task writes a small file into every day.
 
-    A large day is cut further along ``then_by``, and a very common value of that along a hash of the row.
+    A large day is cut further along ``then_by``, and a very common value of that along a hash of the row, or the
+    column ``row_hash``. Without a number of ``tasks``, Spark chooses one.
     """
-    return rows.repartitionByRange(DAY, *then_by, F.hash(*rows.columns))
+    order = (DAY, *then_by, row_hash or F.hash(*rows.columns))
+    return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
 
 
 def collected_between(first: date, last: date) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.times import time_literal
 from farelake.jobs.ingest import ingest
+from farelake.jobs.maintenance import compact_snapshots
 from farelake.operators.dashboard import departure_date_options, latest_searches, preselected_trends
 from farelake.operators.movements import flight_churn, price_changes, price_spells
 from farelake.operators.responses import read_answers_and_offers
@@ -27,6 +28,7 @@ from farelake.operators.timeline import with_earlier, with_later
 from farelake.plans.catalog import all_plans
 from farelake.schemas import DAY
 from farelake.sources.inputs import InputTables
+from farelake.sources.published import Version
 from farelake.sources.scratch import materialize
 from farelake.sources.tables import collected_at, regroup_by_day
 from tests.building import MORNING, REQUEST, column_of, frame, priced, response, rows_of, snapshot, watchlist
@@ -290,6 +292,21 @@ def test_one_busy_day_and_search_are_written_by_many_tasks(spark):
         assert regrouped.select(F.spark_partition_id(), DAY).distinct().count() < 26 + 8
 
 
+def test_compaction_groups_only_ranges_of_bounded_size(spark, output, monkeypatch):
+    plans, write = [], Version.write
+
+    def noting_plan(version, name, rows, partition_by):
+        plans.append(physical_plan(rows))
+        return write(version, name, rows, partition_by)
+
+    monkeypatch.setattr(Version, "write", noting_plan)
+    snapshots = frame(spark, "fare_snapshots", [snapshot(number, 1, number % 6000) for number in range(12_000)])
+    compact = compact_snapshots(snapshots, output, rows_per_task=400)
+    assert rows_of(compact, "snapshot_id", "price_total", "copies") == [(number, number, 2) for number in range(6000)]
+    assert max(column_of(compact.groupBy(F.input_file_name()).agg(F.sum("copies").alias("read")), "read")) < 600
+    assert re.findall("Aggregate|Exchange", plans[0]) == ["Aggregate", "Aggregate", "Exchange"]
+
+
 def test_one_long_watchlist_is_expanded_by_many_tasks(spark):
     long_list = watchlist(1, [("AAA", f"B{number}") for number in range(400)], ["2026-06-01"] * 100)
     assert largest_share(search_plan(frame(spark, "watchlists", [long_list]))) < 0.2
