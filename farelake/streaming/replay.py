@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farelake.session import session_settings
 from farelake.sources.inputs import InputTables, stream_table
 from farelake.sources.scratch import Scratch
 
 # Consecutive rows are dealt out in blocks of 2 ** _BLOCK_BITS.
 _BLOCK_BITS = 5
+# A task keeps a file open for each delivery. With one file at a time it would first have to sort all its rows.
+_DEAL_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 def replay(
@@ -33,7 +36,8 @@ def replay(
     block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
     delivery = F.pmod(F.xxhash64(keep_together) if keep_together else block, F.lit(deliveries))
     with Scratch(tables.spark) as waiting, Scratch(tables.spark) as landing:
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path, mode="append")
+        with session_settings(tables.spark, _DEAL_SETTINGS):
+            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path, mode="append")
         if not waiting.glob("delivery=*"):
             # An empty table is still delivered once, so that the query creates its output.
             rows.write.parquet(f"{waiting.path}/delivery=0")

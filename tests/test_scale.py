@@ -8,6 +8,7 @@ from itertools import groupby, pairwise
 from operator import le
 from pathlib import Path
 from random import Random
+from time import monotonic, sleep
 
 import pyarrow.parquet as pq
 import pytest
@@ -31,6 +32,8 @@ from farelake.sources.inputs import InputTables
 from farelake.sources.published import Version
 from farelake.sources.scratch import materialize
 from farelake.sources.tables import collected_at, regroup_by_day
+from farelake.streaming.live_table import start_stream
+from farelake.streaming.replay import replay
 from tests.building import MORNING, REQUEST, column_of, frame, priced, response, rows_of, snapshot, watchlist
 
 PLANS = all_plans()
@@ -307,6 +310,25 @@ def test_compaction_groups_only_ranges_of_bounded_size(spark, output, monkeypatc
     assert re.findall("Aggregate|Exchange", plans[0]) == ["Aggregate", "Aggregate", "Exchange"]
 
 
+def test_a_replay_writes_its_deliveries_before_a_task_has_read_all_its_rows(spark, tmp_path, monkeypatch):
+    def end_once_all_deliveries_are_open(batches):
+        yield from batches
+        deadline = monotonic() + 10
+        while len(list(tmp_path.rglob("delivery=*"))) < 3:
+            if monotonic() > deadline:
+                raise TimeoutError("The rows are being held back.")
+            sleep(0.05)
+
+    def start(stream):
+        return start_stream(stream.writeStream.option("path", str(tmp_path / "seen")), tmp_path / "checkpoint")
+
+    ids = spark.range(0, 100_000, 1, 1).toDF("snapshot_id")
+    monkeypatch.setattr("farelake.sources.scratch.shared_folder", lambda spark: str(tmp_path))
+    monkeypatch.setattr(InputTables, "read", lambda *_: ids.mapInArrow(end_once_all_deliveries_are_open, ids.schema))
+    replay(InputTables(spark, str(tmp_path)), "fare_snapshots", start)
+    assert rows_of(spark.read.parquet(str(tmp_path / "seen")), "snapshot_id") == rows_of(ids)
+
+
 def test_one_long_watchlist_is_expanded_by_many_tasks(spark):
     long_list = watchlist(1, [("AAA", f"B{number}") for number in range(400)], ["2026-06-01"] * 100)
     assert largest_share(search_plan(frame(spark, "watchlists", [long_list]))) < 0.2
