flight_churn: shuffle an ordinary search only once

Symptom: On 5 million snapshots (0.08 GB), flight_churn wrote 471 MB of shuffle and read 718 MB.
Evidence: Five steps each shuffled by a key of their own (123, 175, 73, 55 and 45 MB), though all include search_id, and the first shuffle was read three times.
Fix: Shuffle once by search and do every step in that task. Hot searches, found by a count and broadcast as at most 10,000 ids, are still reduced first and spread by flight.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 727 -> 434 s, shuffle 4.82 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.22 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 2963 -> 1800 s, shuffle 29.51 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 7.30 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 721 -> 509 s, shuffle 4.71 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.22 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farelake.functions.money import mean_price, price_ratio
 from farelake.history import FareHistory
 from farelake.operators.lows import collection_lows, consecutive_lows, daily_lows, newest_lows, search_calendar
-from farelake.operators.skew import exact_medians
+from farelake.operators.skew import exact_medians, split_hot
 from farelake.operators.timeline import STRETCH, in_stretches, with_earlier, with_previous
 from farelake.schemas import ROUTE
 from farelake.sources.scratch import materialize
@@ -168,24 +168,67 @@ def price_spells(snapshots: DataFrame) -> DataFrame:
 
 def flight_churn(snapshots: DataFrame) -> DataFrame:
     """Per search and collection, the flights that appeared, vanished or changed price since the last one."""
-    price, previous = F.col("price"), F.col("previous_price")
-    moves = {"cheaper": price < previous, "dearer": price > previous, "same_price": price == previous}
-    cohorts = (
-        with_previous(in_stretches(_flight_prices(snapshots), snapshots), FLIGHT, previous_price="price")
-        .groupBy("search_id", STRETCH, "collected_at", F.col("previous_at").alias("seen_before"))
-        .agg(F.count("*").alias("flights"), *(F.count_if(test).alias(name) for name, test in moves.items()))
+    hot, ordinary = _sightings(snapshots)
+    hot_moves, moves = _flight_moves(hot), _flight_moves(ordinary, whole=True)
+    # Only a hot search's moves are shuffled again, so only they are worth counting beforehand.
+    hot_churn = _churn(hot_moves.groupBy(*hot_moves.columns).count())
+    return hot_churn.union(_churn(moves.withColumn("count", F.lit(1)), whole=True))
+
+
+def _sightings(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each flight's lowest ``price`` per collection, for the hot searches and for the ordinary ones.
+
+    A hot search loses its repeats before it is shuffled, and is cut into stretches for many tasks to share.
+    An ordinary search goes to one task whole, so no later step by search or flight shuffles it again.
+    """
+    hot, ordinary = split_hot(snapshots, "search_id")
+    # Looking along a flight needs this sort anyway, whereas an aggregate would hold the rows a second time.
+    cheapest_first = Window.partitionBy(*FLIGHT, "collected_at").orderBy("price_total")
+    lowest = (
+        ordinary.dropna(subset=[*FLIGHT, "price_total"])
+        .repartition("search_id")
+        .withColumn("place", F.row_number().over(cheapest_first))
+        .where(F.col("place") == 1)
+        .select(*FLIGHT, "collected_at", F.col("price_total").alias("price"))
     )
+    return in_stretches(_flight_prices(hot)), lowest
+
+
+def _flight_prices(snapshots: DataFrame) -> DataFrame:
+    lows = snapshots.dropna(subset=FLIGHT).groupBy(*FLIGHT, "collected_at").agg(F.min("price_total").alias("price"))
+    return lows.where(F.col("price").isNotNull())
+
 
-    # Only the flights that were seen most recently can have been in the previous collection.
-    collections = cohorts.groupBy("search_id", STRETCH, "collected_at").agg(
-        F.sum("flights").alias("flights"),
-        F.max("seen_before").alias("seen_before"),
-        *(F.max_by(name, "seen_before").alias(name) for name in moves),
+def _flight_moves(sightings: DataFrame, *, whole: bool = False) -> DataFrame:
+    """For each sighting, when its flight was last ``seen_before``, and the sign of the price's ``move`` since."""
+    return (
+        with_previous(sightings, FLIGHT, whole=whole, previous_price="price")
+        .withColumn("move", F.signum(F.col("price") - F.col("previous_price")).cast("int"))
+        .withColumnRenamed("previous_at", "seen_before")
+        .drop("carrier_code", "departure_time", "arrival_time", "price", "previous_price")
     )
+
+
+def _churn(flight_moves: DataFrame, *, whole: bool = False) -> DataFrame:
+    """The rows of :func:`flight_churn` from moves that each stand for a ``count`` of flights."""
+    moves = {"cheaper": -1, "dearer": 1, "same_price": 0}
+    moved = {name: F.sum(F.when(F.col("move") == sign, F.col("count")).otherwise(0)) for name, sign in moves.items()}
+
+    # Only the flights that were seen most recently can have been in the previous collection. They sort first,
+    # and a running total takes in all rows that tie.
+    recent_first = Window.partitionBy("search_id", "collected_at").orderBy(F.desc("seen_before"))
+    all_flights = recent_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    collections = flight_moves.withColumns(
+        {
+            "place": F.row_number().over(recent_first),
+            "flights": F.sum("count").over(all_flights),
+            **{name: total.over(recent_first) for name, total in moved.items()},
+        }
+    ).where(F.col("place") == 1)
     carried_over = F.col("seen_before") == F.col("previous_at")
     stayed = F.col("cheaper") + F.col("dearer") + F.col("same_price")
     return (
-        with_previous(collections, ["search_id"], previous_flights="flights")
+        with_previous(collections, ["search_id"], whole=whole, previous_flights="flights")
         .where(F.col("previous_at").isNotNull())
         .withColumns({name: F.when(carried_over, F.col(name)).otherwise(0) for name in moves})
         .select(
@@ -199,11 +242,6 @@ def flight_churn(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _flight_prices(snapshots: DataFrame) -> DataFrame:
-    identified = snapshots.dropna(subset=[*FLIGHT, "price_total"])
-    return identified.groupBy(*FLIGHT, "collected_at").agg(F.min("price_total").alias("price"))
-
-
 def _joined_periods(periods: DataFrame, series: Sequence[str]) -> DataFrame:
     """Join each open-ended period to the next of its series if the price is the same, and otherwise end it there."""
     along = Window.partitionBy(*series).orderBy("last_seen")

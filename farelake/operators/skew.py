@@ -15,6 +15,20 @@ _BANDS_PER_LOG_UNIT = 200
 _NULL_BAND = 2**62
 _LANES_PER_TASK = 16
 _MAX_READERS = 8
+# A task has room for dozens of keys of this size, so hashing spreads them about evenly.
+_HOT_KEY_ROWS = 10_000
+_HOT_KEYS = 10_000
+
+
+def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is too common to leave to one task, and all the others.
+
+    Only the ten thousand commonest keys can be hot, so their list is small enough to broadcast however large the
+    table is. No key beyond those holds more than a ten-thousandth of the rows.
+    """
+    common = rows.groupBy(key).count().where(F.col("count") > _HOT_KEY_ROWS)
+    hot = F.broadcast(common.orderBy(F.desc("count"), key).limit(_HOT_KEYS).select(key))
+    return rows.join(hot, key, "left_semi"), rows.join(hot, key, "left_anti")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

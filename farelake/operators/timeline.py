@@ -38,9 +38,16 @@ def in_stretches(rows: DataFrame, times: DataFrame | None = None, order: Order =
     return placed.select(*rows.columns, F.coalesce(STRETCH, F.lit(_UNTIMED_STRETCH)).alias(STRETCH))
 
 
-def with_previous(rows: DataFrame, series: Sequence[str], **sources: str) -> DataFrame:
-    """Add ``previous_at``, and under each name in ``sources`` that column's value at that time."""
+def with_previous(rows: DataFrame, series: Sequence[str], *, whole: bool = False, **sources: str) -> DataFrame:
+    """Add ``previous_at``, and under each name in ``sources`` that column's value at that time.
+
+    Series that are known to be short can be taken ``whole``, without stretches.
+    """
     values = {"previous_at": "collected_at", **sources}
+    if whole:
+        along = Window.partitionBy(*series).orderBy("collected_at")
+        previous = {name: F.lag(source).over(along) for name, source in values.items()}
+        return rows.withColumns(previous).where(F.col("collected_at").isNotNull())
     packed = F.struct(*(F.col(source).alias(name) for name, source in values.items()))
     return with_earlier(rows, series, "_previous", F.max, packed).select(*rows.columns, "_previous.*")
 

@@ -24,7 +24,7 @@ from farelake.operators.movements import flight_churn, price_changes, price_spel
 from farelake.operators.responses import read_answers_and_offers
 from farelake.operators.search import offer_search, search_plan
 from farelake.operators.shopping import undominated_offers
-from farelake.operators.skew import exact_medians, join_summary, with_new_ids, with_position
+from farelake.operators.skew import exact_medians, join_summary, split_hot, with_new_ids, with_position
 from farelake.operators.timeline import with_earlier, with_later
 from farelake.plans.catalog import all_plans
 from farelake.schemas import DAY
@@ -37,6 +37,7 @@ from farelake.streaming.replay import replay
 from tests.building import MORNING, REQUEST, column_of, frame, priced, response, rows_of, snapshot, watchlist
 
 PLANS = all_plans()
+DAYS = [MORNING + timedelta(days=number) for number in range(3)]
 few_examples = settings(max_examples=10, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 prices = st.one_of(st.none(), st.decimals("99.9", "100.1", places=2), st.decimals("-9e9", "9e9", places=2))
 
@@ -79,6 +80,20 @@ def shuffled_rows(result):
     return total
 
 
+def largest_shuffle_share(result):
+    """The share of all shuffled bytes that the largest partition of any one shuffle gets."""
+    result.collect()
+    sizes, nodes = {}, [result._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        if node.nodeName() == "ShuffleQueryStage":
+            shuffle = node.mapStats().get()
+            sizes[shuffle.shuffleId()] = list(shuffle.bytesByPartitionId())
+    return max(map(max, sizes.values())) / sum(map(sum, sizes.values()))
+
+
 def flight_histories(collections, step):
     """Prices by time for flights that are seen always, often or rarely, and whose prices change often or never."""
     random, flights = Random(1), {}
@@ -104,6 +119,35 @@ def flight_snapshots(spark, flights, searches=1):
     return materialize(frame(spark, "fare_snapshots", rows))
 
 
+def odd_snapshots(spark):
+    """One search of ten snapshots and one of two, with repeated ids and rows and a null in every column."""
+    flight = {"carrier_code": "Q1", "departure_time": MORNING, "arrival_time": MORNING}
+    rows = [
+        *[snapshot(1, 1, price, DAYS[0], **flight) for price in (30, 10, 10, None)],
+        snapshot(2, 1, None, DAYS[1], **flight),
+        snapshot(3, 1, 20, DAYS[2], **flight),
+        snapshot(4, 1, 10, None, **flight),
+        *[snapshot(5, 1, 5, DAYS[1], **{**flight, name: None}) for name in flight],
+        *[snapshot(6, None, 5, day, **flight) for day in DAYS],
+        snapshot(7, 2, 0, DAYS[0], **{**flight, "carrier_code": ""}),
+        snapshot(8, 2, 0, DAYS[1], **flight),
+    ]
+    return frame(spark, "fare_snapshots", rows)
+
+
+def skewed_snapshots(spark, flights):
+    """Fifty collections in which search 0 holds a third of the snapshots, spread over so many flights."""
+    is_hot = F.col("id") % 3 == 0
+    return spark.range(0, 360_000, 1, 8).select(
+        F.when(is_hot, 0).otherwise(F.floor(F.col("id") / 200) + 1).alias("search_id"),
+        F.pmod(F.floor(F.col("id") / 50), F.when(is_hot, flights).otherwise(4)).cast("string").alias("carrier_code"),
+        time_literal(MORNING).alias("departure_time"),
+        time_literal(MORNING).alias("arrival_time"),
+        (time_literal(MORNING) + F.make_dt_interval(hours=F.col("id") % 50)).alias("collected_at"),
+        (F.col("id") % 7).cast("decimal(12,2)").alias("price_total"),
+    )
+
+
 @contextmanager
 def configured(spark, options):
     previous = {name: spark.conf.get(name) for name in options}
@@ -124,6 +168,12 @@ def large_tables(spark):
         yield
 
 
+@pytest.fixture(params=[10**9, 5], ids=["ordinary", "hot"])
+def either_kind_of_search(request, monkeypatch):
+    """Run a test with no hot search, and again with every search of more than five snapshots counting as hot."""
+    monkeypatch.setattr("farelake.operators.skew._HOT_KEY_ROWS", request.param)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -276,7 +326,36 @@ def test_churn_shuffles_a_sighting_only_twice_before_counting(spark):
     assert shuffled_rows(result) < 4 * 20 * sum(map(len, flights.values()))
 
 
-def test_churn_runs_on_through_thousands_of_collections(spark):
+def test_churn_shuffles_an_ordinary_search_once(spark):
+    snapshots = flight_snapshots(spark, flight_histories(200, timedelta(hours=12)), searches=20)
+    sightings = snapshots.where(F.col("price_total") < 150)
+    assert shuffled_rows(flight_churn(sightings)) < 1.1 * sightings.count()
+
+
+@pytest.mark.parametrize("flights", [1, 10_000])
+def test_churn_sends_no_hot_search_or_flight_to_one_task(spark, flights):
+    assert largest_shuffle_share(flight_churn(skewed_snapshots(spark, flights))) < 0.2
+
+
+def test_churn_passes_over_nulls_and_repeats(spark, either_kind_of_search):
+    snapshots = odd_snapshots(spark)
+    assert rows_of(flight_churn(snapshots)) == [
+        (1, DAYS[2], DAYS[0], 0, 0, 0, 1, 0),
+        (2, DAYS[1], DAYS[0], 1, 1, 0, 0, 0),
+    ]
+    assert flight_churn(snapshots.limit(0)).isEmpty()
+
+
+def test_the_list_of_hot_keys_is_bounded_and_no_row_is_lost(spark, monkeypatch):
+    monkeypatch.setattr("farelake.operators.skew._HOT_KEY_ROWS", 1)
+    monkeypatch.setattr("farelake.operators.skew._HOT_KEYS", 2)
+    keys = [1, 2, 2, 2, 3, 3, 3, 4, 4, 4, 4, None, None]
+    hot, others = split_hot(spark.createDataFrame([(key,) for key in keys], "key int"), "key")
+    assert rows_of(hot.groupBy("key").count()) == [(2, 3), (4, 4)]
+    assert rows_of(others.groupBy("key").count()) == [(1, 1), (3, 3), (None, 2)]
+
+
+def test_churn_runs_on_through_thousands_of_collections(spark, either_kind_of_search):
     flights, expected = flight_histories(4500, timedelta(minutes=7)), []
     for then, now in pairwise(flights["Q0"]):
         moves = [seen[now] - seen[then] for seen in flights.values() if now in seen and then in seen]
