price_spells: shuffle an ordinary search only once

Symptom: On 5 million snapshots (0.08 GB), price_spells wrote 295 MB of shuffle and read 452 MB.
Evidence: Every price was shuffled to find its flight's lowest (123 MB) and again to order the flight (157 MB). That second shuffle was read and sorted twice, to join spells across time stretches.
Fix: Shuffle an ordinary search once and find its flights' spells in one sort. Only hot searches are still reduced first, cut into stretches and joined up again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 632 -> 432 s, shuffle 2.92 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.22 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 3000 -> 1560 s, shuffle 17.77 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 7.30 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 470 -> 268 MB; with hot keys, at 1 GB of input CPU 654 -> 477 s, shuffle 3.00 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.22 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -149,21 +149,20 @@ def price_spells(snapshots: DataFrame) -> DataFrame:
 
     A collection that misses the flight doesn't end a period. The current period has no ``valid_to``.
     """
-    sightings = in_stretches(_flight_prices(snapshots), snapshots).select(
-        *FLIGHT,
-        STRETCH,
-        F.col("collected_at").alias("valid_from"),
-        F.lit(None).cast(snapshots.schema["collected_at"].dataType).alias("valid_to"),
-        F.col("collected_at").alias("last_seen"),
-        "price",
-        F.lit(1).alias("observations"),
-    )
+    one_observation = {
+        "valid_from": F.col("collected_at"),
+        "valid_to": F.lit(None).cast(snapshots.schema["collected_at"].dataType),
+        "last_seen": F.col("collected_at"),
+        "observations": F.lit(1),
+    }
+    hot, ordinary = (sightings.withColumns(one_observation) for sightings in _sightings(snapshots))
     # Only a flight's first and last period in a stretch can go on in another, so only those are shuffled again.
-    periods = _joined_periods(sightings, [*FLIGHT, STRETCH])
+    periods = _joined_periods(hot, [*FLIGHT, STRETCH])
     at_edge = F.col("is_first") | F.col("valid_to").isNull()
     spell = (*FLIGHT, "valid_from", "valid_to", "last_seen", "price", "observations")
     across = _joined_periods(periods.where(at_edge).select(*spell), FLIGHT)
-    return periods.where(~at_edge).select(*spell).union(across.select(*spell))
+    hot_spells = periods.where(~at_edge).select(*spell).union(across.select(*spell))
+    return hot_spells.union(_joined_periods(ordinary, FLIGHT).select(*spell))
 
 
 def flight_churn(snapshots: DataFrame) -> DataFrame:

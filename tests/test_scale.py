@@ -299,7 +299,29 @@ def test_spells_shuffle_a_sighting_only_twice(spark):
     assert shuffled_rows(result) < 2.5 * 20 * sum(map(len, flights.values()))
 
 
-def test_spells_run_on_through_thousands_of_collections(spark):
+def test_spells_shuffle_an_ordinary_search_once(spark):
+    snapshots = flight_snapshots(spark, flight_histories(200, timedelta(hours=12)), searches=20)
+    sightings = snapshots.where(F.col("price_total") < 150)
+    assert shuffled_rows(price_spells(sightings)) < 1.1 * sightings.count()
+
+
+@pytest.mark.parametrize("flights", [1, 10_000])
+def test_spells_send_no_hot_search_or_flight_to_one_task(spark, flights):
+    assert largest_shuffle_share(price_spells(skewed_snapshots(spark, flights))) < 0.2
+
+
+def test_spells_pass_over_nulls_and_repeats_and_put_a_missing_time_first(spark, either_kind_of_search):
+    snapshots = odd_snapshots(spark)
+    assert rows_of(price_spells(snapshots).drop("departure_time", "arrival_time")) == [
+        (1, "Q1", DAYS[2], None, DAYS[2], 20, 1),
+        (1, "Q1", None, DAYS[2], DAYS[0], 10, 2),
+        (2, "", DAYS[0], None, DAYS[0], 0, 1),
+        (2, "Q1", DAYS[1], None, DAYS[1], 0, 1),
+    ]
+    assert price_spells(snapshots.limit(0)).isEmpty()
+
+
+def test_spells_run_on_through_thousands_of_collections(spark, either_kind_of_search):
     flights, expected = flight_histories(4500, timedelta(minutes=7)), []
     for carrier, sightings in flights.items():
         runs = [list(times) for _, times in groupby(sightings, sightings.get)]
